@@ -29,8 +29,9 @@ NULL_WORDS = (
 )
 
 # Every character with the Unicode White_Space property. Spark's own trim removes only the space.
-WHITE_SPACE = "".join(
-    map(chr, [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
+    map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
 # Forms of address that are not part of a card holder's name.
@@ -70,10 +71,10 @@ def without_null_words(text: Column) -> Column:
 def trim_white_space(text: Column) -> Column:
     """Remove Unicode white space from both ends.
 
-    Trimming by a set of characters is slow, so only text that is padded goes through it.
+    Trimming takes time in proportion to the set of characters, so ASCII text gets the short set.
     """
-    is_padded = F.substring(text, 1, 1).isin(*WHITE_SPACE) | F.substring(text, -1, 1).isin(*WHITE_SPACE)
-    return F.when(is_padded, F.btrim(text, F.lit(WHITE_SPACE))).otherwise(text)
+    is_ascii = F.length(text) == F.octet_length(text)
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
 
 
 def normalize_text(text: Column) -> Column:

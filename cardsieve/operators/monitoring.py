@@ -80,11 +80,14 @@ def approx_top_failing_cards(attempts: DataFrame) -> DataFrame:
     """
     failures = attempts.where((F.col("status") == "fail") & is_stated(F.col("card_mask_hash")))
     groups = (
-        failures.selectExpr("card_mask_hash", f"pmod(xxhash64(card_mask_hash), {_MERGE_GROUPS}) AS merge_group")
+        failures.selectExpr("card_mask_hash", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(card_mask_hash, {_TRACKED_CARDS}) AS sketch"), F.expr("count(*) AS failures"))
     )
-    merged = groups.selectExpr(f"approx_top_k_combine(sketch, {_TRACKED_CARDS}) AS sketch", "sum(failures) AS total_failures")
+    # Spark cannot combine zero sketches. Grouping by a constant gives no row in that case.
+    merged = groups.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CARDS}) AS sketch"), F.expr("sum(failures) AS total_failures")
+    )
     frequent = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_CARDS}))", "total_failures")
     return frequent.where("count * 1000 > total_failures").selectExpr(
         "item AS card_mask_hash", "count AS estimated_failures", "total_failures"

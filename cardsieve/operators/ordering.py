@@ -48,14 +48,11 @@ class Running:
         The summary that is broadcast has fewer rows than there are groups and shuffle partitions
         together, so this is for a bounded number of large groups: hot keys, features or cohorts.
         """
-        inside = Window.partitionBy(*keys, "_slice").orderBy("_place")
-        so_far = inside.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        scanned = slices.withColumns(
-            {
-                **{name: F.sum(F.expr(source)).over(so_far) for name, source in self.sums.items()},
-                **{name: F.lag(source).over(inside) for name, source in self.previous.items()},
-            }
-        )
+        scanned = slices
+        if self.sums or self.previous:
+            # One task per slice; hashing would give some tasks several and others none.
+            placed = slices.repartitionById(max(len(slices.inputFiles()), 1), "_slice")
+            scanned = Running(sums=self.sums, previous=self.previous).in_windows(placed, [*keys, "_slice"], ["_place"])
         continued = {
             **{name: f"{name} + coalesce(_carry.{name}, 0)" for name in self.sums},
             **{name: f"_carry.{name}" for name in self.totals},

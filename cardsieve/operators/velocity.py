@@ -19,6 +19,7 @@ from cardsieve.functions.times import DAY, HOUR
 from cardsieve.operators.history import USER, history_order, with_outcome_flags, with_second
 from cardsieve.operators.ordering import Running, sliced
 from cardsieve.operators.skew import HotKeys
+from cardsieve.sources.scratch import materialize
 
 SPANS = {"1h": HOUR, "6h": 6 * HOUR, "24h": DAY}
 
@@ -160,7 +161,10 @@ def velocity_per_attempt(attempts: DataFrame, spans: Mapping[str, int] = SPANS)
         counted = counts.in_windows(counts.with_card_pauses(rows))
         return counted.where("tx_second IS NOT NULL").select("tx_seq", "id_user", *counts.peak_names)
 
-    return HotKeys.of(attempts).route(with_second(with_outcome_flags(attempts)), ordinary_users, counts.spread_counts)
+    def hot_users(rows: DataFrame) -> DataFrame:
+        return counts.spread_counts(materialize(rows))
+
+    return HotKeys.of(attempts).route(_countable(attempts), ordinary_users, hot_users)
 
 
 def rolling_peaks(
@@ -177,11 +181,16 @@ def rolling_peaks(
         return counted.groupBy("id_user").agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.peak_measures.items()])
 
     def hot_users(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
         users = rows.select("id_user").distinct()
         return users.join(counts.spread_peaks(rows), "id_user", "left").fillna(0, list(counts.peak_measures))
 
     hot = HotKeys.of(attempts) if hot is None else hot
-    return hot.route(with_second(with_outcome_flags(attempts)), ordinary_users, hot_users)
+    return hot.route(_countable(attempts), ordinary_users, hot_users)
+
+
+def _countable(attempts: DataFrame) -> DataFrame:
+    return with_second(with_outcome_flags(attempts).select("tx_seq", "id_user", "timestamp_tr", "card_mask_hash", "is_fail"))
 
 
 def _enters(thing: str, seconds: int) -> str:

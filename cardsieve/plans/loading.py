@@ -1,11 +1,11 @@
 """Load raw exports into Parquet tables, so that later jobs need not parse CSV again."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.readers import read_transactions, read_users
 from cardsieve.sources.sinks import write_table
 
@@ -18,5 +18,4 @@ def load_transactions(spark: SparkSession, log_path: str, out_dir: str) -> DataF
 def load_users(spark: SparkSession, paths_by_side: Mapping[str, str], out_dir: str) -> DataFrame:
     """Store several user files, labelled or not, in ``out_dir/users``, told apart by ``side``."""
     files = [read_users(spark, path).select(F.lit(side).alias("side"), "*") for side, path in paths_by_side.items()]
-    users = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), files)
-    return write_table(users, out_dir, "users")
+    return write_table(union_by_name(files), out_dir, "users")

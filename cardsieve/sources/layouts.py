@@ -1,6 +1,8 @@
 """The declared columns of the payment log and the user file."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,6 +96,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
+    """Stack tables. A column that one of them lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def _convert(name: str, found: str | None, wanted: str) -> Column:
     if found is None:
         return F.lit(None).cast(wanted)
@@ -104,6 +111,8 @@ def _convert(name: str, found: str | None, wanted: str) -> Column:
         return F.date_format(column, TIMESTAMP_FORMAT)
     if wanted == "string" or found == "boolean":
         return column.cast(wanted)
+    if found in ("float", "double"):
+        column = column.try_cast("decimal(38, 6)")
     return _whole_number(name, column.cast("string"), wanted)
 
 

@@ -2,7 +2,7 @@
 
 import csv
 from collections import defaultdict
-from functools import reduce
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,29 +18,37 @@ from cardsieve.sources.layouts import (
     Layout,
     MissingColumnError,
     quoted,
+    union_by_name,
 )
 from cardsieve.sources.scratch import materialize
 
-# RFC 4180: a quoted field may span lines, and a quote inside it is doubled.
-CSV_READ_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "encoding": "UTF-8", "enforceSchema": False}
+# Where a record came from: its file and the split of that file, and its place within the split.
+_SPLIT = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
+_RECORD = "monotonically_increasing_id() AS _record"
 
-_ORIGIN = ("_metadata.file_path AS _file", "monotonically_increasing_id() AS _record")
 
+class _CsvShape(NamedTuple):
+    """What files must share to be read in one scan. ``line_end`` is set only if fields hold line breaks."""
 
-def read_transactions(spark: SparkSession, path: str) -> DataFrame:
+    header: tuple[str, ...]
+    line_end: str | None
+
+
+def read_transactions(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
     """Read a raw payment log from a file, a folder or a glob.
 
     ``tx_seq`` breaks ties in time. If the files lack it, it becomes the line's position from 1
-    over all files in name order.
+    over all files in name order. With ``numbered`` they must have it, as when it serves as a key.
     """
+    layout = TRANSACTIONS if numbered else TRANSACTION_FILES
     if _is_parquet(spark, path):
         lines = spark.read.parquet(path)
-        TRANSACTION_FILES.check(lines.columns, path)
+        layout.check(lines.columns, path)
         if "tx_seq" not in lines.columns:
-            lines = _number_lines(lines.selectExpr("*", _ORIGIN[0], "_metadata.row_index AS _record"))
+            lines = _number_lines(lines.selectExpr("*", "_metadata.file_path AS _split", "_metadata.row_index AS _record"))
     else:
-        lines = _stage_csv(spark, path, TRANSACTION_FILES)
-        lines = lines.drop("_file", "_record") if "tx_seq" in lines.columns else _number_lines(lines)
+        lines = _stage_csv(spark, path, layout)
+        lines = lines.drop("_split", "_record") if "tx_seq" in lines.columns else _number_lines(lines)
     return TRANSACTIONS.conform(lines)
 
 
@@ -51,7 +59,7 @@ def read_users(spark: SparkSession, path: str, labelled: bool = False) -> DataFr
         users = spark.read.parquet(path)
         layout.check(users.columns, path)
     else:
-        users = _stage_csv(spark, path, layout).drop("_file", "_record")
+        users = _stage_csv(spark, path, layout).drop("_split", "_record")
     return layout.conform(users)
 
 
@@ -64,34 +72,44 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _stage_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Parse the CSV files once into a scratch table of text, with null words turned into nulls.
 
-    Spark maps CSV fields by position, so each group of files with one header gets its own scan.
+    The dialect is RFC 4180. Spark maps fields by position, so files with different headers get
+    different scans. A file is split over tasks unless its fields hold line breaks.
     """
     scans = []
-    for header, files in _files_by_header(spark, path, layout).items():
-        schema = StructType([StructField(name, StringType()) for name in header])
-        records = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(files)
-        fields = [without_null_words(F.col(quoted(name))).alias(name) for name in header if name]
-        scans.append(records.select(*fields, *map(F.expr, _ORIGIN)))
-    return materialize(reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans))
-
-
-def _files_by_header(spark: SparkSession, path: str, layout: Layout) -> dict[tuple[str, ...], list[str]]:
-    """Group the files by their column names. One row per file is collected, like Spark's own listing."""
-    text = spark.read.text(path)
-    first_lines = (
-        text.where("_metadata.file_block_start = 0 AND value != ''")
-        .selectExpr("value", *_ORIGIN)
-        .groupBy("_file")
-        .agg(F.min_by("value", "_record"))
+    for shape, files in _files_by_shape(spark, path, layout).items():
+        records = spark.read.csv(
+            files,
+            StructType([StructField(name, StringType()) for name in shape.header]),
+            header=True,
+            escape='"',
+            multiLine=shape.line_end is not None,
+            lineSep=shape.line_end,
+        )
+        fields = [without_null_words(F.col(quoted(name))).alias(name) for name in shape.header if name]
+        scans.append(records.select(*fields, F.expr(_SPLIT), F.expr(_RECORD)))
+    return materialize(union_by_name(scans))
+
+
+def _files_by_shape(spark: SparkSession, path: str, layout: Layout) -> dict[_CsvShape, list[str]]:
+    """Skim the files as plain lines. One row per file is collected, like Spark's own file listing."""
+    breaks_inside = r"""(length(value) - length(replace(value, '"'))) % 2 = 1
+        OR instr(value, '\r') BETWEEN 1 AND length(value) - 1"""
+    summaries = (
+        spark.read.text(path, lineSep="\n")
+        .where(r"value NOT IN ('', '\r')")
+        .selectExpr(_SPLIT, _RECORD, "value", f"{breaks_inside} AS breaks_inside")
+        .groupBy("_split.file_path")
+        .agg(F.expr("min_by(value, struct(_split.file_block_start, _record))"), F.expr("bool_or(breaks_inside)"))
     )
     groups = defaultdict(list)
-    for file, line in sorted(first_lines.collect()):
-        header = next(csv.reader([line.removeprefix("\N{BYTE ORDER MARK}")]))
+    for file, first_line, has_breaks in sorted(summaries.collect()):
+        header = next(csv.reader([first_line.removeprefix("\N{BYTE ORDER MARK}")]))
         layout.check(header, file)
-        groups[tuple(header)].append(_literal_path(file))
+        line_end = "\r\n" if first_line.endswith("\r") else "\n"
+        groups[_CsvShape(tuple(header), line_end if has_breaks else None)].append(_literal_path(file))
     if not groups:
         raise MissingColumnError(f"{path} holds no CSV file with a header line")
-    if len({"tx_seq" in header for header in groups}) > 1:
+    if len({"tx_seq" in shape.header for shape in groups}) > 1:
         raise MissingColumnError(f"Either all files of {path} or none of them must have the column tx_seq")
     return groups
 
@@ -102,12 +120,12 @@ def _literal_path(uri: str) -> str:
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``_file`` and ``_record`` by a gapless ``tx_seq`` without shuffling the lines.
+    """Replace ``_split`` and ``_record`` by a gapless ``tx_seq`` without shuffling the lines.
 
-    Only one row per file is ordered and broadcast.
+    Only one row per input split is ordered and broadcast, so no more than the scan has tasks and files.
     """
-    files = lines.groupBy("_file").agg(F.count("*").alias("records"), F.min("_record").alias("first"))
-    earlier = F.sum("records").over(Window.orderBy("_file")) - F.col("records")
-    shifts = files.select("_file", (earlier - F.col("first") + 1).alias("_shift"))
-    numbered = lines.join(F.broadcast(shifts), "_file").withColumn("tx_seq", F.col("_record") + F.col("_shift"))
-    return numbered.drop("_file", "_record", "_shift")
+    splits = lines.groupBy("_split").agg(F.count("*").alias("records"), F.min("_record").alias("first"))
+    earlier = F.sum("records").over(Window.orderBy("_split")) - F.col("records")
+    shifts = splits.select("_split", (earlier - F.col("first") + 1).alias("_shift"))
+    numbered = lines.join(F.broadcast(shifts), "_split").withColumn("tx_seq", F.col("_record") + F.col("_shift"))
+    return numbered.drop("_split", "_record", "_shift")

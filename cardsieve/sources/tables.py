@@ -33,10 +33,10 @@ class _CommittedFolders:
         rows.write.parquet(f"{self.path}/{name}")
         SharedPath(self.spark, f"{self.path}/_commits/{name}").create_empty_file()
 
-    def _read(self, commits: Sequence[str]) -> DataFrame:
+    def _read(self, commits: Sequence[str], merge_schemas: bool = False) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        return self.spark.read.parquet(*[f"{self.path}/{name}" for name in commits])
+        return self.spark.read.parquet(*[f"{self.path}/{name}" for name in commits], mergeSchema=merge_schemas)
 
 
 class AppendTable(_CommittedFolders):
@@ -67,7 +67,7 @@ class KeyedTable(_CommittedFolders):
         snapshot = self._read(commits[:1])
         if len(commits) == 1:
             return snapshot
-        changes = self._read(commits[1:])
+        changes = self._read(commits[1:], merge_schemas=len(commits) > 2)
         if len(commits) > 2:
             changes = first_rows(changes, self.keys, [F.desc("_version")], 1, "_age")
         return self._apply(snapshot, changes)

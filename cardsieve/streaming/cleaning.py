@@ -25,15 +25,19 @@ class CleanedLog:
             for name, rows in outputs.items()
         ]
 
-    def drain(self, lines: DataFrame) -> DataFrame:
-        """Process everything that has arrived and return all attempts so far."""
-        queries = self.start(lines)
+    def run(self, lines: DataFrame, every: str | None = None) -> None:
+        """Like ``start``, but wait until both outputs end. If either fails, the other is stopped too."""
+        queries = self.start(lines, every)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while not all([query.awaitTermination(timeout=1) for query in queries]):
+                continue
         finally:
             for query in queries:
                 query.stop()
+
+    def drain(self, lines: DataFrame) -> DataFrame:
+        """Process everything that has arrived and return all attempts so far."""
+        self.run(lines)
         return self.read()
 
     def read(self) -> DataFrame:

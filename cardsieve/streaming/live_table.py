@@ -39,9 +39,13 @@ class LiveTable(ABC):
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         return triggered(writer, f"{self.folder}/checkpoint", every).start()
 
+    def run(self, *streams: DataFrame, every: str | None = None) -> None:
+        """Like ``start``, but wait until the job ends."""
+        self.start(*streams, every=every).awaitTermination()
+
     def drain(self, *streams: DataFrame) -> DataFrame:
         """Process everything that has arrived and return the result."""
-        self.start(*streams).awaitTermination()
+        self.run(*streams)
         return self.read()
 
     def read(self) -> DataFrame:
