@@ -27,16 +27,6 @@ def coerce_amount(trimmed: Column) -> Column:
     return F.coalesce(parse_decimal(trimmed), F.lit(0.0))
 
 
-def fill_non_finite(number: Column, value: float = UNDEFINED) -> Column:
-    """Replace null, NaN and infinities."""
-    return F.when(is_finite(number), number).otherwise(value)
-
-
-def as_flag(condition: Column) -> Column:
-    """1 where the condition holds, 0 where it does not or is unknown."""
-    return F.when(condition, 1).otherwise(0)
-
-
 def apply_threshold(probability: Column, threshold: float | Column) -> Column:
     """1 for a probability at or above the threshold; 0 otherwise, also for null and NaN."""
-    return as_flag((probability >= threshold) & ~F.isnan(probability))
+    return F.when((probability >= threshold) & ~F.isnan(probability), 1).otherwise(0)

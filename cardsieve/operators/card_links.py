@@ -1,39 +1,46 @@
 """Accounts that are tied to each other by the cards they tried.
 
 Users are only ever joined to cards, never to each other, so a card with a million users costs a
-million rows and not their pairs. Every step of a loop is stored, which keeps plans short and lets
-the job survive lost executors.
+million rows and not their pairs.
 """
 
-from functools import reduce
+from collections import defaultdict
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import named
 from cardsieve.functions.text import is_stated
+from cardsieve.operators.components import connected_components
 from cardsieve.operators.skew import HotKeys
+from cardsieve.settings import hot_key_rows
+from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize, materialize_counted
 
 CARD = "card_mask_hash"
 
+# A search that has not ended after this many links is following long chains.
+_HOPS_BEFORE_SHORTCUT = 6
+
 
 def shared_cards(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The cards that several users tried, with their holders, attempts, failures and known fraud users."""
     uses = (
         attempts.where(is_stated(F.col(CARD)))
         .groupBy(CARD, "id_user", "card_holder_norm")
-        .agg(F.expr("count(*) AS attempts"), F.expr("count_if(status = 'fail') AS failures"))
+        .agg(*named(attempts="count(*)", failures="count_if(status = 'fail')"))
     )
-    labelled = HotKeys.of(attempts).join(uses, _known_frauds(profiles), spread=CARD)
-    cards = labelled.groupBy(CARD).agg(
-        F.expr("count(DISTINCT id_user) AS users"),
-        F.expr("count(DISTINCT card_holder_norm) AS holders"),
-        F.expr("sum(attempts) AS attempts"),
-        F.expr("sum(failures) AS failures"),
-        F.expr("count(DISTINCT id_user) FILTER (WHERE is_fraud = 1) AS fraud_users"),
+    summary = named(
+        users="count(DISTINCT id_user)",
+        holders="count(DISTINCT card_holder_norm)",
+        attempts="sum(attempts)",
+        failures="sum(failures)",
+        fraud_users="count(DISTINCT id_user) FILTER (WHERE is_fraud = 1)",
     )
-    return cards.where("users > 1")
+    labelled = HotKeys.of(attempts).join(uses, _known_frauds(profiles), spread=CARD)
+    return labelled.groupBy(CARD).agg(*summary).where("users > 1")
 
 
 def card_sharing_rings(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -41,41 +48,45 @@ def card_sharing_rings(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
 
     ``ring_id`` is the ring's smallest user id. A user without links is a ring of one.
     """
-    links = _card_members(attempts).where("id_user != first_user").selectExpr("id_user AS node", "first_user AS neighbour")
-    components = _connected_components(links).withColumnRenamed("node", "id_user")
-    members, size = materialize_counted(components.join(_known_frauds(profiles), "id_user", "left"))
-    rings = members.groupBy("component").agg(
-        F.expr("min(id_user) AS ring_id"), F.expr("count(*) AS ring_size"), F.expr("count(is_fraud) AS ring_frauds")
-    )
-    linked = HotKeys.of(members, "component", size).join(members.drop("is_fraud"), rings, "inner", spread="id_user")
+    members, size = _card_members(attempts)
     users = attempts.select("id_user").distinct().join(_known_frauds(profiles), "id_user", "left")
-    return users.join(linked, "id_user", "left").selectExpr(
-        "id_user",
-        "coalesce(ring_id, id_user) AS ring_id",
-        "coalesce(ring_size, 1) AS ring_size",
-        "coalesce(ring_frauds, is_fraud, 0) AS ring_frauds",
+    users, size = materialize_counted(users.join(_user_components(members, size), "id_user", "left"))
+    alone = users.where("component IS NULL").selectExpr("id_user", "id_user", "1L", "bigint(coalesce(is_fraud, 0))")
+    linked = users.where("component IS NOT NULL")
+    rings = linked.groupBy("component").agg(
+        *named(ring_id="min(id_user)", ring_size="count(*)", ring_frauds="count(is_fraud)")
     )
+    in_rings = HotKeys.of(linked, "component", size).join(linked, rings, "inner", spread="id_user")
+    return in_rings.select("id_user", "ring_id", "ring_size", "ring_frauds").union(alone)
 
 
 def hops_from_known_fraud(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """For every user connected to a known fraud, the fewest links to one and the smallest such fraud id.
 
-    The search goes outward from all known frauds at once, one link per step, until it finds nobody new.
+    The search goes outward from all known frauds at once, one link per step, until it finds nobody
+    new. So that a long chain does not cost a step per link, the parts of the graph that are left and
+    small enough are now and then searched to their end, each inside one task.
     """
-    members, size = materialize_counted(_card_members(attempts).select("id_user", CARD))
+    members, size = _card_members(attempts)
     hot_users, hot_cards = HotKeys.of(members, "id_user", size), HotKeys.of(members, CARD, size)
     frauds = _known_frauds(profiles).join(attempts.select("id_user").distinct(), "id_user")
     levels = [materialize(frauds.selectExpr("id_user", "0 AS hops", "id_user AS nearest_fraud_user"))]
-    nearest = F.expr("min(nearest_fraud_user) AS nearest_fraud_user")
+    finished, next_shortcut = [], _HOPS_BEFORE_SHORTCUT
+    nearest = named(nearest_fraud_user="min(nearest_fraud_user)")
     for hops in count(1):
-        cards = hot_users.join(members, levels[-1], "inner", spread=CARD).groupBy(CARD).agg(nearest)
-        users = hot_cards.join(members, cards, "inner", spread="id_user").groupBy("id_user").agg(nearest)
+        cards = hot_users.join(members, levels[-1], "inner", spread=CARD).groupBy(CARD).agg(*nearest)
+        users = hot_cards.join(members, cards, "inner", spread="id_user").groupBy("id_user").agg(*nearest)
         # Links go both ways, so anyone reached again lies in one of the last two levels.
-        seen = _union(levels[-2:]).selectExpr("id_user", "hops AS earlier")
+        seen = union_by_name(levels[-2:]).selectExpr("id_user", "hops AS earlier")
         new = users.join(seen, "id_user", "left").where("earlier IS NULL")
         level, found = materialize_counted(new.selectExpr("id_user", f"{hops} AS hops", "nearest_fraud_user"))
         if not found:
-            return _union(levels)
+            return union_by_name(levels + finished)
+        if hops == next_shortcut:
+            ahead = hot_users.join(members, union_by_name(levels).select("id_user"), "left_anti", spread=CARD)
+            reached, members = _finish_small_parts(hot_users.join(ahead, level, spread=CARD), level)
+            finished.append(reached)
+            next_shortcut *= 4
         levels.append(level)
 
 
@@ -83,44 +94,49 @@ def _known_frauds(profiles: DataFrame) -> DataFrame:
     return profiles.where("is_fraud = 1").select("id_user", "is_fraud")
 
 
-def _card_members(attempts: DataFrame) -> DataFrame:
-    """One row per shared card and user of it, with the card's smallest user id in ``first_user``."""
+def _card_members(attempts: DataFrame) -> tuple[DataFrame, int]:
+    """One stored row per shared card and user of it, and the number of these rows."""
     members, size = materialize_counted(attempts.where(is_stated(F.col(CARD))).select(CARD, "id_user").distinct())
-    cards = members.groupBy(CARD).agg(F.expr("count(*) AS count"), F.expr("min(id_user) AS first_user"))
-    shared = cards.where("count > 1").drop("count")
-    return HotKeys.of(members, CARD, size).join(members, shared, "inner", spread="id_user")
+    shared = members.groupBy(CARD).count().where("count > 1").select(CARD)
+    return materialize_counted(HotKeys.of(members, CARD, size).join(members, shared, "left_semi", spread="id_user"))
+
+
+def _user_components(members: DataFrame, size: int) -> DataFrame:
+    """``id_user`` and ``component`` of the users who share a card, found by linking each to the card's first user."""
+    first_users = members.groupBy(CARD).agg(*named(neighbour="min(id_user)"))
+    links = HotKeys.of(members, CARD, size).join(members, first_users, "inner", spread="id_user")
+    components = connected_components(links.where("id_user != neighbour").selectExpr("id_user AS node", "neighbour"))
+    return components.withColumnRenamed("node", "id_user")
 
 
-def _connected_components(links: DataFrame) -> DataFrame:
-    """Give every ``node`` of the links a ``component`` label, by randomised contraction.
+def _finish_small_parts(members: DataFrame, level: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Search the small connected parts to their end. Returns the users found and the members of the large parts.
 
-    In each step every node merges into whichever of itself and its neighbours has the smallest hash.
-    That removes a steady share of the nodes whatever the graph's shape, so even a long chain takes
-    only logarithmically many steps (Boegeholz, Brand and Todor, "In-database connected component
-    analysis", 2020).
+    The members of the current ``level`` carry its columns; for all others these are null.
     """
-    merges = []
-    links, size = materialize_counted(links.distinct())
-    labels = links.limit(0).selectExpr("node", "struct(0 AS step, node AS leader) AS component")
-    while size:
-        step = len(merges)
-        ends = links.selectExpr("inline(array(struct(node, neighbour), struct(neighbour AS node, node AS neighbour)))")
-        candidates = [f"struct(xxhash64({step}, {end}) AS rank, {end} AS leader)" for end in ("node", "neighbour")]
-        leaders = materialize(ends.groupBy("node").agg(F.expr(f"min(least({', '.join(candidates)})).leader AS leader")))
-        merges.append((leaders, 2 * size))
-        hot = HotKeys.of(ends, "node", size)
-        half = hot.join(links, leaders, "inner", spread="neighbour").selectExpr("neighbour AS node", "leader AS other", "node AS origin")
-        merged = hot.join(half, leaders, "inner", spread="origin").where("leader != other")
-        links, size = materialize_counted(
-            merged.selectExpr("greatest(leader, other) AS node", "least(leader, other) AS neighbour").distinct()
-        )
-
-    # Going back through the steps, a node takes its leader's label, or a new one if the leader ended there.
-    for step, (leaders, size) in reversed(list(enumerate(merges))):
-        inherited = HotKeys.of(leaders, "leader", size).join(leaders, labels.withColumnRenamed("node", "leader"), spread="node")
-        labels = inherited.selectExpr("node", f"coalesce(component, struct({step} AS step, leader)) AS component")
-    return labels
-
-
-def _union(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+    members, size = materialize_counted(members)
+    components = _user_components(members, size)
+    members = materialize(HotKeys.of(members, "id_user", size).join(members, components, "inner", spread=CARD))
+    parts = members.groupBy("component").agg(*named(rows="count(*)", starts="count(hops)")).where("starts > 0")
+    reachable = HotKeys.of(members, "component", size).join(members, parts, "inner", spread="id_user")
+    is_small = F.col("rows") <= hot_key_rows(members.sparkSession)
+
+    def search(part: pa.Table) -> pa.Table:
+        cards_of, users_of, found = defaultdict(list), defaultdict(list), {}
+        for row in part.to_pylist():
+            cards_of[row["id_user"]].append(row[CARD])
+            users_of[row[CARD]].append(row["id_user"])
+            if row["hops"] is not None:
+                found[row["id_user"]] = row
+        # Starting in order of the fraud id keeps every level in that order, so the first visit is the best.
+        queue = sorted(found.values(), key=lambda row: row["nearest_fraud_user"])
+        starts = len(queue)
+        for row in queue:
+            for user in (user for card in cards_of[row["id_user"]] for user in users_of.pop(card, ())):
+                if user not in found:
+                    found[user] = {**row, "id_user": user, "hops": row["hops"] + 1}
+                    queue.append(found[user])
+        return pa.Table.from_pylist(queue[starts:], part.schema).select(["id_user", "hops", "nearest_fraud_user"])
+
+    reached = reachable.where(is_small).groupBy("component").applyInArrow(search, level.schema)
+    return reached, materialize(reachable.where(~is_small).select(CARD, "id_user"))

@@ -1,10 +1,9 @@
 """Work out what a new delivery of log lines changes. A delivered line replaces the one with its ``tx_seq``."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import quoted
 from cardsieve.operators.skew import lookup_join
-from cardsieve.sources.layouts import quoted
 
 _NOTES = ("merge_action", "previous_user")
 
@@ -16,12 +15,11 @@ def compare_delivery(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     new = delivery.distinct().unionByName(log.limit(0), allowMissingColumns=True)
     whole_line = f"struct({', '.join(map(quoted, new.columns))})"
-    old = log.unionByName(delivery.limit(0), allowMissingColumns=True).selectExpr("tx_seq", f"{whole_line} AS _old")
-    return new.join(old, "tx_seq", "left").selectExpr(
-        *map(quoted, new.columns),
-        f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _old <=> {whole_line} THEN 'unchanged' ELSE 'updated' END AS merge_action",
-        "_old.id_user AS previous_user",
-    )
+    stored = _lines_in_reach(log, delivery).unionByName(delivery.limit(0), allowMissingColumns=True)
+    old = stored.selectExpr("tx_seq", f"{whole_line} AS _old")
+    action = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _old <=> {whole_line} THEN 'unchanged' ELSE 'updated' END"
+    notes = f"{action} AS merge_action", "_old.id_user AS previous_user"
+    return new.join(old, "tx_seq", "left").selectExpr("*", *notes).drop("_old")
 
 
 def changed_lines(compared: DataFrame) -> DataFrame:
@@ -31,7 +29,8 @@ def changed_lines(compared: DataFrame) -> DataFrame:
 
 def affected_users(compared: DataFrame) -> DataFrame:
     """The users on a delivered line or on a line that the delivery replaces."""
-    return compared.selectExpr("explode(array(id_user, previous_user)) AS id_user").where("id_user IS NOT NULL").distinct()
+    users = compared.selectExpr("explode(array(id_user, previous_user)) AS id_user")
+    return users.where("id_user IS NOT NULL").distinct()
 
 
 def merged_histories(log: DataFrame, compared: DataFrame, users: DataFrame) -> DataFrame:
@@ -53,3 +52,13 @@ def flag_transitions(users: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
         .join(new.selectExpr("id_user", "fraud_proba AS new_proba", "is_fraud AS new_flag"), "id_user", "left")
         .selectExpr("id_user", "old_proba", "new_proba", transition)
     )
+
+
+def _lines_in_reach(log: DataFrame, delivery: DataFrame) -> DataFrame:
+    """The stored lines that share a ``tx_seq`` with the delivery.
+
+    Corrections mostly concern recent lines, so the scan is first narrowed to the delivery's range,
+    which lets it skip most of a log that is stored in order of arrival.
+    """
+    first, last = delivery.selectExpr("min(tx_seq)", "max(tx_seq)").first()
+    return log.where(log.tx_seq.between(first, last)).join(delivery.select("tx_seq").distinct(), "tx_seq", "left_semi")

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import array_of_names
+from cardsieve.functions.text import MISSING
 from cardsieve.operators.features.catalog import BASE_INPUTS, CATEGORICAL_FEATURES, category_cells, feature_cells
 from cardsieve.operators.ordering import numbered
 from cardsieve.operators.skew import dictionary_join
@@ -17,7 +19,7 @@ from cardsieve.sources.scratch import materialize
 
 def indicator_name(feature: str) -> str:
     """SQL for the name of the indicator that a user's value of a categorical feature sets."""
-    return f"concat('{feature}_', {feature})"
+    return f"concat('{feature}_', coalesce({feature}, '{MISSING}'))"
 
 
 def training_vocabulary(labelled: DataFrame) -> DataFrame:
@@ -26,9 +28,9 @@ def training_vocabulary(labelled: DataFrame) -> DataFrame:
     The base inputs come first, then every category that occurs, however rare, with the number of
     users who have it.
     """
-    base = labelled.sparkSession.sql(f"SELECT posexplode(array{BASE_INPUTS!r}) AS (column_pos, feature)")
+    base = labelled.sparkSession.sql(f"SELECT posexplode({array_of_names(BASE_INPUTS)}) AS (column_pos, feature)")
     categories = category_cells(labelled).groupBy("feature", "category").agg(F.count("*").alias("users"))
-    order = [F.expr(f"array_position(array{CATEGORICAL_FEATURES!r}, feature)"), "category"]
+    order = [F.expr(f"array_position({array_of_names(CATEGORICAL_FEATURES)}, feature)"), "category"]
     indicators = numbered(categories, "place", order).selectExpr(
         f"{len(BASE_INPUTS)} + place - 1 AS column_pos", "feature", "category", "users"
     )

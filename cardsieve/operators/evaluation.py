@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import apply_threshold
+from cardsieve.functions.sql import array_of_names, named
 from cardsieve.operators.features.catalog import category_cells
 from cardsieve.operators.ordering import cumulated, numbered
 
@@ -14,6 +15,8 @@ HIGHEST_THRESHOLD_PCT = 98
 
 COHORTS = ("caught", "missed", "false_alarm", "cleared")
 
+_CLASS_SIZES = {"frauds": "count_if(is_fraud = 1)", "others": "count_if(is_fraud = 0)"}
+
 
 def cohort(threshold: float | Column) -> Column:
     """Which of the ``COHORTS`` a scored user falls into at a threshold."""
@@ -26,27 +29,28 @@ def f1_curve(scored: DataFrame) -> DataFrame:
     """The confusion counts and the F1 of the fraud class at every candidate threshold.
 
     Users are counted once, by the highest whole percent that their score reaches. All thresholds
-    are then worked out from those hundred or so counts.
+    are then worked out from those 101 or fewer counts.
     """
     nearest = "rint(fraud_proba * 100)"
-    reached = F.expr(f"nanvl(if(fraud_proba >= {nearest} / 100, {nearest}, {nearest} - 1), 0) AS reached")
-    counts = scored.groupBy(reached).agg(F.expr("count_if(is_fraud = 1) AS frauds"), F.expr("count_if(is_fraud = 0) AS others"))
-    histogram = counts.selectExpr("collect_list(struct(*)) AS bins")
-
-    def total(label: str, flagged: bool) -> str:
-        counted = f"if(coalesce(bin.reached >= threshold_pct, false) = {flagged}, bin.{label}, 0)"
-        return f"aggregate(bins, 0L, (users, bin) -> users + {counted})"
-
-    confusion = histogram.selectExpr("bins", f"explode(sequence(1, {HIGHEST_THRESHOLD_PCT})) AS threshold_pct").selectExpr(
-        "threshold_pct",
-        "threshold_pct / 100 AS threshold",
-        f"{total('frauds', True)} AS true_positives",
-        f"{total('others', True)} AS false_positives",
-        f"{total('frauds', False)} AS false_negatives",
-        f"{total('others', False)} AS true_negatives",
-    )
-    return confusion.selectExpr(
-        "*", "coalesce(try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives), 0D) AS f1"
+    reached = f"coalesce(nanvl(if(fraud_proba >= {nearest} / 100, {nearest}, {nearest} - 1), 0), 0)"
+    bins = scored.groupBy(*named(reached=reached)).agg(*named(**_CLASS_SIZES))
+
+    def users(label: str, comparison: str) -> str:
+        return f"aggregate(bins, 0L, (n, bin) -> n + if(bin.reached {comparison} threshold_pct, bin.{label}, 0))"
+
+    f1 = "coalesce(try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives), 0D)"
+    return (
+        bins.selectExpr("collect_list(struct(*)) AS bins")
+        .selectExpr("bins", f"explode(sequence(1, {HIGHEST_THRESHOLD_PCT})) AS threshold_pct")
+        .selectExpr(
+            "threshold_pct",
+            "threshold_pct / 100 AS threshold",
+            f"{users('frauds', '>=')} AS true_positives",
+            f"{users('others', '>=')} AS false_positives",
+            f"{users('frauds', '<')} AS false_negatives",
+            f"{users('others', '<')} AS true_negatives",
+        )
+        .selectExpr("*", f"{f1} AS f1")
     )
 
 
@@ -63,13 +67,14 @@ def tuned_threshold(scored: DataFrame) -> float:
 
 def confusion_cohorts(scored: DataFrame, cuts: Mapping[str, float]) -> DataFrame:
     """Size and mean score of all four cohorts at each named threshold, empty cohorts included."""
-    each_cut = F.inline(F.array(*[F.struct(F.lit(cut).alias("cut"), F.lit(at).alias("threshold")) for cut, at in cuts.items()]))
+    rows = [F.struct(F.lit(cut).alias("cut"), F.lit(threshold).alias("threshold")) for cut, threshold in cuts.items()]
+    each_cut = F.inline(F.array(*rows))
     members = scored.select("is_fraud", "fraud_proba", each_cut).withColumn("cohort", cohort(F.col("threshold")))
-    every_cohort = scored.sparkSession.sql(f"SELECT explode(array{COHORTS!r}) AS cohort").select("cohort", each_cut)
+    every_cohort = scored.sparkSession.sql(f"SELECT explode({array_of_names(COHORTS)}) AS cohort")
     return (
-        members.unionByName(every_cohort, allowMissingColumns=True)
+        members.unionByName(every_cohort.select("cohort", each_cut), allowMissingColumns=True)
         .groupBy("cut", "cohort", "threshold")
-        .agg(F.count("is_fraud").alias("users"), F.avg("fraud_proba").alias("mean_proba"))
+        .agg(*named(users="count(is_fraud)", mean_proba="avg(fraud_proba)"))
     )
 
 
@@ -82,45 +87,44 @@ def ranked_cohorts(scored: DataFrame, threshold: float) -> DataFrame:
 
 def segment_error_rates(scored: DataFrame, threshold: float) -> DataFrame:
     """Cohort sizes, miss rate and false alarm rate for every value of the categorical features."""
-    cells = category_cells(scored.withColumn("cohort", cohort(threshold)), ["cohort"])
-    sizes = cells.groupBy("feature", "category").agg(
-        F.expr("count_if(cohort = 'caught') AS caught"),
-        F.expr("count_if(cohort = 'missed') AS missed"),
-        F.expr("count_if(cohort = 'false_alarm') AS false_alarms"),
-        F.expr("count_if(cohort = 'cleared') AS cleared"),
+    sizes = named(
+        caught="count_if(cohort = 'caught')",
+        missed="count_if(cohort = 'missed')",
+        false_alarms="count_if(cohort = 'false_alarm')",
+        cleared="count_if(cohort = 'cleared')",
     )
-    return sizes.selectExpr(
-        "*",
-        "try_divide(missed, caught + missed) AS miss_rate",
-        "try_divide(false_alarms, false_alarms + cleared) AS false_alarm_rate",
+    rates = named(
+        miss_rate="try_divide(missed, caught + missed)",
+        false_alarm_rate="try_divide(false_alarms, false_alarms + cleared)",
     )
+    cells = category_cells(scored.withColumn("cohort", cohort(threshold)), ["cohort"])
+    return cells.groupBy("feature", "category").agg(*sizes).select("*", *rates)
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
     """One row with the exact ROC AUC and average precision, from running counts over the distinct scores."""
-    counts = scored.groupBy("fraud_proba").agg(
-        F.expr("count_if(is_fraud = 1) AS hits"), F.expr("count_if(is_fraud = 0) AS others")
-    )
-    return cumulated(counts, ["hits", "others"], [F.desc("fraud_proba")]).selectExpr(
-        "coalesce(sum(hits + others), 0) AS users",
-        "coalesce(sum(hits), 0) AS frauds",
-        "try_divide(sum(hits * (others_in_all - others_so_far + others / 2)), double(sum(hits)) * sum(others)) AS roc_auc",
-        "try_divide(sum(hits * (hits_so_far / (hits_so_far + others_so_far))), sum(hits)) AS average_precision",
+    counts = scored.groupBy("fraud_proba").agg(*named(**_CLASS_SIZES))
+    others_beaten = "others_in_all - others_so_far + others / 2"
+    precision = "frauds_so_far / (frauds_so_far + others_so_far)"
+    return cumulated(counts, list(_CLASS_SIZES), [F.desc("fraud_proba")]).selectExpr(
+        "coalesce(sum(frauds + others), 0) AS users",
+        "coalesce(sum(frauds), 0) AS frauds",
+        f"try_divide(sum(frauds * ({others_beaten})), double(sum(frauds)) * sum(others)) AS roc_auc",
+        f"try_divide(sum(frauds * ({precision})), sum(frauds)) AS average_precision",
     )
 
 
 def score_calibration(scored: DataFrame, bands: int = 10) -> DataFrame:
     """Mean score against observed fraud rate in equally wide score bands, empty bands included."""
-    members = scored.selectExpr(f"int(least(floor({bands} * fraud_proba), {bands - 1})) AS band", "is_fraud", "fraud_proba")
+    band = f"int(least(floor({bands} * fraud_proba), {bands - 1})) AS band"
     every_band = scored.sparkSession.sql(f"SELECT explode(sequence(0, {bands - 1})) AS band")
-    return (
-        members.unionByName(every_band, allowMissingColumns=True)
-        .groupBy("band")
-        .agg(
-            F.expr("count(is_fraud) AS users"),
-            F.expr("count_if(is_fraud = 1) AS frauds"),
-            F.expr("avg(fraud_proba) AS mean_proba"),
-            F.expr("avg(is_fraud) AS fraud_rate"),
+    members = scored.selectExpr(band, "is_fraud", "fraud_proba").unionByName(every_band, allowMissingColumns=True)
+    return members.groupBy("band").agg(
+        *named(
+            users="count(is_fraud)",
+            frauds="count_if(is_fraud = 1)",
+            mean_proba="avg(fraud_proba)",
+            fraud_rate="avg(is_fraud)",
         )
     )
 

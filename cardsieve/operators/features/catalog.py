@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from cardsieve.functions.sql import array_of, array_of_names
 from cardsieve.operators.features import measures as m
 from cardsieve.operators.velocity import SPANS
 
@@ -55,13 +56,13 @@ def feature_cells(features: DataFrame, keys: Sequence[str] = ("id_user",), trail
 
     Numbers and the organic flag go to ``feature_value``, text goes to ``category``.
     """
-    values = ", ".join("NULL" if name in CATEGORICAL_FEATURES else f"double({name})" for name in FEATURES)
+    values = array_of("NULL" if name in CATEGORICAL_FEATURES else f"double({name})" for name in FEATURES)
     categories = " ".join(f"WHEN {FEATURES.index(name)} THEN {name}" for name in CATEGORICAL_FEATURES)
     return features.selectExpr(
-        *keys, *trailing, *CATEGORICAL_FEATURES, f"posexplode(array({values})) AS (slot, feature_value)"
+        *keys, *trailing, *CATEGORICAL_FEATURES, f"posexplode({values}) AS (slot, feature_value)"
     ).selectExpr(
         *keys,
-        f"{_name_at('slot', FEATURES)} AS feature",
+        f"{array_of_names(FEATURES)}[slot] AS feature",
         "slot + 1 AS feature_pos",
         "feature_value",
         f"CASE slot {categories} END AS category",
@@ -71,15 +72,11 @@ def feature_cells(features: DataFrame, keys: Sequence[str] = ("id_user",), trail
 
 def numeric_cells(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per input row and numeric feature, with ``feature`` and ``value``."""
-    values = ", ".join(f"double({name})" for name in NUMERIC_FEATURES)
-    exploded = features.selectExpr(*keys, f"posexplode(array({values})) AS (slot, value)")
-    return exploded.selectExpr(*keys, f"{_name_at('slot', NUMERIC_FEATURES)} AS feature", "value")
+    values = array_of(f"double({name})" for name in NUMERIC_FEATURES)
+    exploded = features.selectExpr(*keys, f"posexplode({values}) AS (slot, value)")
+    return exploded.selectExpr(*keys, f"{array_of_names(NUMERIC_FEATURES)}[slot] AS feature", "value")
 
 
 def category_cells(features: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per input row and categorical feature, with ``feature`` and ``category``."""
     return features.unpivot(list(keys), list(CATEGORICAL_FEATURES), "feature", "category")
-
-
-def _name_at(slot: str, names: Sequence[str]) -> str:
-    return f"array({', '.join(map(repr, names))})[{slot}]"

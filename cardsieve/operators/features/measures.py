@@ -8,9 +8,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import UNDEFINED
+from cardsieve.functions.sql import named
 from cardsieve.functions.text import MISSING
 from cardsieve.operators.history import COUNTRY_FLAGS, USER, FirstSession
 
@@ -51,11 +51,12 @@ class Family:
 
     def measure(self, attempts: DataFrame, keys: Sequence[str] = USER) -> DataFrame:
         """Aggregate the measures, one row per key."""
-        return attempts.groupBy(*keys).agg(*[F.expr(f"{sql} AS {name}") for name, sql in self.measures.items()])
+        return attempts.groupBy(*keys).agg(*named(**self.measures))
 
     def derive(self, measured: DataFrame, keys: Sequence[str] = USER, names: Sequence[str] | None = None) -> DataFrame:
         """Apply the formulas and select the named features, by default all of them."""
-        return measured.selectExpr(*keys, *[f"{self.formulas.get(name, name)} AS {name}" for name in names or self.names])
+        features = [f"{self.formulas.get(name, name)} AS {name}" for name in names or self.names]
+        return measured.selectExpr(*keys, *features)
 
     def compute(self, attempts: DataFrame) -> DataFrame:
         """Measure and derive, one row per user."""

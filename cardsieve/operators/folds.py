@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import array_of, named
 from cardsieve.operators.ordering import numbered
 
 FOLDS = 5
@@ -31,14 +32,14 @@ def positive_weight(negatives: int, positives: int) -> float:
 
 def fold_class_weights(folded: DataFrame, folds: int = FOLDS) -> DataFrame:
     """For each fold, the class sizes outside it and the ``positive_weight`` that follows from them."""
-    outside = ", ".join(
+    outside = array_of(
         f"struct({fold} AS fold,"
         f" count_if(is_fraud = 1 AND fold != {fold}) AS train_positives,"
         f" count_if(is_fraud = 0 AND fold != {fold}) AS train_negatives)"
         for fold in range(1, folds + 1)
     )
-    sizes = folded.selectExpr(
-        "count_if(is_fraud = 1) AS all_positives", "count_if(is_fraud = 0) AS all_negatives", f"array({outside}) AS outside"
+    sizes = folded.select(
+        *named(all_positives="count_if(is_fraud = 1)", all_negatives="count_if(is_fraud = 0)", outside=outside)
     )
     return sizes.selectExpr("*", "inline(outside)").selectExpr(
         "fold",

@@ -1,4 +1,4 @@
-"""Walk a batch of users through decision trees with numpy. This is the only Python that runs in tasks.
+"""Walk a batch of users through decision trees with numpy.
 
 A model has thousands of splits. As nested CASE expressions they would exceed what the JVM compiles.
 """
@@ -11,6 +11,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 
+from cardsieve.functions.numbers import UNDEFINED
+
 # Tasks receive this module with the model, so executors need no copy of the library.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -49,6 +51,7 @@ class Forest:
         """Lay out lists of base input values and of set indicator names as matrices of inputs by users."""
         users = len(numbers)
         values = numbers.flatten().to_numpy(zero_copy_only=False).reshape(users, -1)
+        values = np.where(np.isfinite(values), values, UNDEFINED)
         set_rows = pc.index_in(indicators.flatten(), pa.array(self.inputs, indicators.type.value_type))
         set_rows = set_rows.fill_null(self._spare).to_numpy().reshape(users, -1)
         step = max(1, _BLOCK_CELLS // max(self._spare + 1, len(self._roots)))
@@ -80,7 +83,8 @@ class Forest:
         nodes = self._start(block)
         for _ in range(self._depth):
             children = self._descend(block, nodes)
-            np.add.at(credits, (self._input[nodes], np.arange(block.shape[1])), self._value[children] - self._value[nodes])
+            change = self._value[children] - self._value[nodes]
+            np.add.at(credits, (self._input[nodes], np.arange(block.shape[1])), change)
             nodes = children
         return credits[: self._spare]
 

@@ -1,8 +1,13 @@
-"""Reports on the flow of payments: declines over time, and sketches of cards and users."""
+"""Reports on the flow of payments: declines over time, and sketches of cards and users.
+
+Undated attempts are left out by counting times rather than by filtering on them. Spark would push
+such a filter below the cleaning and parse every time twice.
+"""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import named
 from cardsieve.functions.text import is_stated
 from cardsieve.functions.times import utc_date, utc_hour
 from cardsieve.operators.history import with_outcome_flags
@@ -27,11 +32,11 @@ def daily_decline_report(attempts: DataFrame) -> DataFrame:
         "transaction_type",
         F.when(failed, F.col("error_group")).alias("error_group"),
         F.when(failed, F.col("id_user")).alias("id_user"),
-    ).agg(F.expr("count(timestamp_tr) AS dated"), F.expr("sum(amount) AS amount"))
+    ).agg(*named(dated="count(timestamp_tr)", amount="sum(amount)"))
     per_class = (
         per_user.where("dated > 0")
         .groupBy(*day, "error_group")
-        .agg(F.expr("sum(dated) AS failures"), F.expr("count(*) AS users"), F.expr("sum(amount) AS failed_amount"))
+        .agg(*named(failures="sum(dated)", users="count(*)", failed_amount="sum(amount)"))
     )
     share = F.col("failures") / F.sum("failures").over(Window.partitionBy(*day))
     return per_class.withColumn("share_of_attempts", share).where("error_group IS NOT NULL")
@@ -42,11 +47,7 @@ def hourly_declines(attempts: DataFrame) -> DataFrame:
     hours = (
         with_outcome_flags(attempts)
         .groupBy(utc_hour(F.col("timestamp_tr")).alias("hour_start"), "payment_country")
-        .agg(
-            F.expr("count(timestamp_tr) AS attempts"),
-            F.expr("sum(is_fail) AS failures"),
-            F.expr("sum(is_fraud_error) AS fraud_errors"),
-        )
+        .agg(*named(attempts="count(timestamp_tr)", failures="sum(is_fail)", fraud_errors="sum(is_fraud_error)"))
     )
     return hours.where("attempts > 0").selectExpr("*", "failures / attempts AS fail_rate")
 
@@ -57,19 +58,16 @@ def approx_distinct_cards(attempts: DataFrame) -> DataFrame:
     A country's total is the union of its monthly sketches, so the log is read once.
     """
     counted = {"cards": "card_mask_hash", "holders": "card_holder_norm", "users": "id_user"}
-    month = F.coalesce(F.substring(utc_date(F.col("timestamp_tr")).cast("string"), 1, len("yyyy-mm")), F.lit("undated"))
-    # The sketch would skip empty text, so it is fed hashes.
-    monthly = attempts.groupBy("payment_country", month.alias("tx_month")).agg(
-        F.expr("count(*) AS attempts"),
-        *[F.expr(f"hll_sketch_agg(xxhash64({column}), {_SKETCH_BITS}) AS {name}") for name, column in counted.items()],
-    )
+    # A sketch would skip empty text, so it is fed hashes.
+    sketches = {name: f"hll_sketch_agg(xxhash64({column}), {_SKETCH_BITS})" for name, column in counted.items()}
+    estimates = {name: f"hll_sketch_estimate(hll_union_agg({name}))" for name in counted}
+    month = F.substring(utc_date(F.col("timestamp_tr")).cast("string"), 1, len("yyyy-mm"))
     return (
-        monthly.withColumn("tx_month", F.expr("explode(array(tx_month, 'all'))"))
+        attempts.groupBy("payment_country", month.alias("tx_month"))
+        .agg(*named(attempts="count(*)", **sketches))
+        .withColumn("tx_month", F.expr("explode(array(coalesce(tx_month, 'undated'), 'all'))"))
         .groupBy("payment_country", "tx_month")
-        .agg(
-            F.expr("sum(attempts) AS attempts"),
-            *[F.expr(f"hll_sketch_estimate(hll_union_agg({name})) AS {name}") for name in counted],
-        )
+        .agg(*named(attempts="sum(attempts)", **estimates))
     )
 
 
@@ -78,17 +76,15 @@ def approx_top_failing_cards(attempts: DataFrame) -> DataFrame:
 
     Estimates are never too low, so no such card is missed; one just under the share may appear too.
     """
-    failures = attempts.where((F.col("status") == "fail") & is_stated(F.col("card_mask_hash")))
-    groups = (
-        failures.selectExpr("card_mask_hash", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
+    return (
+        attempts.where((F.col("status") == "fail") & is_stated(F.col("card_mask_hash")))
+        .selectExpr("card_mask_hash", f"pmod(spark_partition_id(), {_MERGE_GROUPS}) AS merge_group")
         .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(card_mask_hash, {_TRACKED_CARDS}) AS sketch"), F.expr("count(*) AS failures"))
-    )
-    # Spark cannot combine zero sketches. Grouping by a constant gives no row in that case.
-    merged = groups.groupBy(F.lit(True)).agg(
-        F.expr(f"approx_top_k_combine(sketch, {_TRACKED_CARDS}) AS sketch"), F.expr("sum(failures) AS total_failures")
-    )
-    frequent = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_CARDS}))", "total_failures")
-    return frequent.where("count * 1000 > total_failures").selectExpr(
-        "item AS card_mask_hash", "count AS estimated_failures", "total_failures"
+        .agg(*named(sketch=f"approx_top_k_accumulate(card_mask_hash, {_TRACKED_CARDS})", failures="count(*)"))
+        # Spark cannot combine zero sketches. Grouping by a constant gives no row in that case.
+        .groupBy(F.lit(True))
+        .agg(*named(sketch=f"approx_top_k_combine(sketch, {_TRACKED_CARDS})", total_failures="sum(failures)"))
+        .selectExpr(f"inline(approx_top_k_estimate(sketch, {_TRACKED_CARDS}))", "total_failures")
+        .where("count * 1000 > total_failures")
+        .selectExpr("item AS card_mask_hash", "count AS estimated_failures", "total_failures")
     )

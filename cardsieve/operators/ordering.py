@@ -11,6 +11,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import named
 from cardsieve.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -97,7 +98,8 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     every evaluation, so the slices are stored to give all later steps, and retries, the same ones.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    return materialize(ranged.selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _place"))
+    marks = named(_slice="spark_partition_id()", _place="monotonically_increasing_id()")
+    return materialize(ranged.select("*", *marks))
 
 
 def numbered(rows: DataFrame, name: str, order: Order, keys: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.operators.features.catalog import CATEGORICAL_FEATURES, NUMERIC_FEATURES, category_cells, numeric_cells
+from cardsieve.functions.sql import array_of, array_of_names, named
+from cardsieve.operators.features.catalog import NUMERIC_FEATURES, category_cells, numeric_cells
 from cardsieve.operators.ordering import cumulated
 from cardsieve.sources.scratch import materialize
 
@@ -21,53 +22,48 @@ _DECIMALS = 6
 
 def fraud_rate_by_category(labelled: DataFrame) -> DataFrame:
     """The fraud rate of every category value, and its ``lift`` over the rate of all labelled users."""
-    cells = category_cells(labelled, ["is_fraud"])
-    counts = materialize(cells.groupBy("feature", "category").agg(F.expr("count(*) AS users"), F.expr("sum(is_fraud) AS frauds")))
-    overall = counts.where(F.col("feature") == CATEGORICAL_FEATURES[0]).selectExpr("sum(frauds) / sum(users)").scalar()
-    return counts.selectExpr("*", "frauds / users AS fraud_rate").withColumn("lift", F.try_divide("fraud_rate", overall))
+    by_value = category_cells(labelled, ["is_fraud"]).groupBy("feature", "category")
+    rates = materialize(by_value.agg(*named(users="count(*)", frauds="sum(is_fraud)", fraud_rate="avg(is_fraud)")))
+    overall = rates.selectExpr("sum(frauds) / sum(users)").scalar()
+    return rates.withColumn("lift", F.try_divide("fraud_rate", overall))
 
 
 def feature_profile(features: DataFrame, group: str) -> DataFrame:
     """Mean, exact median and range of every numeric feature in each of a few groups, such as cohorts."""
-    counts = numeric_cells(features, [group]).groupBy(group, "feature", "value").agg(F.expr("count(*) AS n"))
 
     def value_at(position: str) -> str:
         return f"min(if(n_so_far >= {position}, value, NULL))"
 
-    return (
-        cumulated(counts, ["n"], ["value"], keys=[group, "feature"])
-        .groupBy(group, "feature")
-        .agg(
-            F.expr("sum(n) AS users"),
-            F.expr("least(greatest(sum(n * value) / sum(n), min(value)), max(value)) AS mean_value"),
-            F.expr(f"{value_at('(n_in_all + 1) DIV 2')} / 2 + {value_at('n_in_all DIV 2 + 1')} / 2 AS median_value"),
-            F.expr("min(value) AS min_value"),
-            F.expr("max(value) AS max_value"),
-        )
+    statistics = named(
+        users="sum(n)",
+        mean_value="least(greatest(sum(n * value) / sum(n), min(value)), max(value))",
+        median_value=f"{value_at('(n_in_all + 1) DIV 2')} / 2 + {value_at('n_in_all DIV 2 + 1')} / 2",
+        min_value="min(value)",
+        max_value="max(value)",
     )
+    counts = numeric_cells(features, [group]).groupBy(group, "feature", "value").agg(*named(n="count(*)"))
+    return cumulated(counts, ["n"], ["value"], keys=[group, "feature"]).groupBy(group, "feature").agg(*statistics)
 
 
 def feature_label_separation(labelled: DataFrame) -> DataFrame:
     """For every numeric feature, its mean in both classes and the ROC AUC it would reach alone."""
     return _compare(
         labelled.selectExpr("*", "is_fraud = 1 AS in_a"),
-        "try_divide(sum(a_sum), sum(a)) AS mean_fraud",
-        "try_divide(sum(b_sum), sum(b)) AS mean_other",
-        "try_divide(sum(a * (b_so_far - b / 2)), double(sum(a)) * sum(b)) AS roc_auc",
+        mean_fraud="try_divide(sum(a_sum), sum(a))",
+        mean_other="try_divide(sum(b_sum), sum(b))",
+        roc_auc="try_divide(sum(a * (b_so_far - b / 2)), double(sum(a)) * sum(b))",
     )
 
 
 def feature_drift(train_features: DataFrame, test_features: DataFrame) -> DataFrame:
     """For every numeric feature, its mean on both sides and the exact Kolmogorov-Smirnov distance."""
-    sides = [
-        features.selectExpr(*NUMERIC_FEATURES, f"{is_train} AS in_a")
-        for features, is_train in ((train_features, True), (test_features, False))
-    ]
+    train = train_features.selectExpr(*NUMERIC_FEATURES, "true AS in_a")
+    test = test_features.selectExpr(*NUMERIC_FEATURES, "false AS in_a")
     return _compare(
-        sides[0].unionByName(sides[1]),
-        "try_divide(sum(a_sum), sum(a)) AS train_mean",
-        "try_divide(sum(b_sum), sum(b)) AS test_mean",
-        "max(abs(try_divide(a_so_far, a_in_all) - try_divide(b_so_far, b_in_all))) AS ks_distance",
+        train.unionByName(test),
+        train_mean="try_divide(sum(a_sum), sum(a))",
+        test_mean="try_divide(sum(b_sum), sum(b))",
+        ks_distance="max(abs(try_divide(a_so_far, a_in_all) - try_divide(b_so_far, b_in_all)))",
     )
 
 
@@ -75,27 +71,30 @@ def approx_feature_quantiles(
     labelled: DataFrame, percentiles: Sequence[int] = PERCENTILES, rank_error: float = 0.001
 ) -> DataFrame:
     """Estimated percentiles of every numeric feature in each class, from mergeable summaries."""
-    shares = ", ".join(f"{pct / 100}D" for pct in percentiles)
-    summaries = numeric_cells(labelled, ["is_fraud"]).groupBy("feature", "is_fraud").agg(
-        F.expr("count(*) AS users"), F.expr(f"percentile_approx(value, array({shares}), {round(1 / rank_error)}) AS estimates")
+    shares = array_of(f"{pct / 100}D" for pct in percentiles)
+    return (
+        numeric_cells(labelled, ["is_fraud"])
+        .groupBy("feature", "is_fraud")
+        .agg(*named(users="count(*)", estimates=f"percentile_approx(value, {shares}, {round(1 / rank_error)})"))
+        .selectExpr("*", f"explode(map_from_arrays({array_of(percentiles)}, estimates)) AS (pct, estimate)")
+        .select("feature", "is_fraud", "pct", "users", "estimate")
     )
-    by_percentile = f"explode(map_from_arrays(array({', '.join(map(str, percentiles))}), estimates)) AS (pct, estimate)"
-    return summaries.selectExpr("*", by_percentile).select("feature", "is_fraud", "pct", "users", "estimate")
 
 
-def _compare(features: DataFrame, *statistics: str) -> DataFrame:
+def _compare(features: DataFrame, **statistics: str) -> DataFrame:
     """Compare the users with ``in_a`` to the others, with one row for every numeric feature.
 
     The statistics aggregate over a feature's distinct values. For each side, ``a`` and ``b``, they
     can use its users with that value, its ``_so_far`` and ``_in_all`` counts and its ``_sum``.
     """
-    rounded = F.expr(f"if(value = rint(value), value, round(value, {_DECIMALS})) AS level")
-    counts = numeric_cells(features, ["in_a"]).groupBy("feature", rounded).agg(
-        F.expr("count_if(in_a) AS a"),
-        F.expr("count_if(NOT in_a) AS b"),
-        F.expr("sum(if(in_a, value, 0D)) AS a_sum"),
-        F.expr("sum(if(in_a, 0D, value)) AS b_sum"),
+    level = named(level=f"if(value = rint(value), value, round(value, {_DECIMALS}))")
+    sides = named(
+        a="count_if(in_a)",
+        b="count_if(NOT in_a)",
+        a_sum="sum(if(in_a, value, 0D))",
+        b_sum="sum(if(in_a, 0D, value))",
     )
-    every_feature = features.sparkSession.sql(f"SELECT explode(array{NUMERIC_FEATURES!r}) AS feature")
+    counts = numeric_cells(features, ["in_a"]).groupBy("feature", *level).agg(*sides)
+    every_feature = features.sparkSession.sql(f"SELECT explode({array_of_names(NUMERIC_FEATURES)}) AS feature")
     running = cumulated(counts, ["a", "b"], ["level"], keys=["feature"])
-    return running.unionByName(every_feature, allowMissingColumns=True).groupBy("feature").agg(*map(F.expr, statistics))
+    return running.unionByName(every_feature, allowMissingColumns=True).groupBy("feature").agg(*named(**statistics))

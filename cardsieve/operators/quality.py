@@ -1,15 +1,16 @@
 """Checks of the raw inputs: what cleaning would hide, and what would mislead the features."""
 
 from collections.abc import Mapping
-from functools import reduce
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions import text
 from cardsieve.functions.numbers import parse_decimal
-from cardsieve.functions.text import classify_error, is_null_word, is_stated, normalize_holder, normalize_text, trim_white_space
+from cardsieve.functions.sql import named, quoted
 from cardsieve.functions.times import parse_utc
-from cardsieve.sources.layouts import quoted
+from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize
 
 _DEFECTS = ("null_values", "null_words", "blank_values", "unreadable_values")
@@ -18,82 +19,78 @@ _NOT_CLEANED = ("tx_seq", "device")
 
 def input_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """For every column of the named raw tables, how many values cleaning would replace or drop, and why."""
-    reports = [_column_defects(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
-    return reduce(DataFrame.unionByName, reports)
+    fields, columns = [], []
+    for table_name, rows in tables.items():
+        names = [name for name in rows.columns if name not in _NOT_CLEANED]
+        texts = rows.selectExpr(*[f"string({quoted(name)}) AS {quoted(name)}" for name in names])
+        fields.append(texts.unpivot([], None, "column_name", "field").withColumn("table_name", F.lit(table_name)))
+        columns += [{"table_name": table_name, "column_name": name} for name in names]
+    judged = (
+        union_by_name(fields)
+        .withColumn("trimmed", text.trim_white_space(F.col("field")))
+        .select("table_name", "column_name", _defect().alias("defect"))
+    )
+    every_column = judged.sparkSession.createDataFrame(pa.Table.from_pylist(columns))
+    counts = named(total_rows="count(defect)", **{name: f"count_if(defect = '{name}')" for name in _DEFECTS})
+    return union_by_name([judged, every_column]).groupBy("table_name", "column_name").agg(*counts)
 
 
 def user_key_check(lines: DataFrame, users: DataFrame) -> DataFrame:
     """The user ids that are unknown, have conflicting or repeated rows, or would get no prediction."""
-    versions = users.where("id_user IS NOT NULL").groupBy(*map(quoted, users.columns)).agg(F.expr("count(*) AS _copies"))
-    listed = versions.groupBy("id_user").agg(F.expr("sum(_copies) AS user_rows"), F.expr("count(*) AS distinct_rows"))
-    paying = lines.where("id_user IS NOT NULL").groupBy("id_user").agg(F.expr("count(*) AS attempts"))
+    versions = users.groupBy(*map(quoted, users.columns)).agg(*named(_copies="count(*)"))
+    mentions = versions.select("id_user", "_copies").unionByName(lines.selectExpr("id_user", "0L AS _copies"))
+    counts = named(user_rows="sum(_copies)", distinct_rows="count_if(_copies > 0)", attempts="count_if(_copies = 0)")
     problem = """CASE
         WHEN user_rows = 0 THEN 'unknown_user'
         WHEN distinct_rows > 1 THEN 'conflicting_rows'
         WHEN user_rows > 1 THEN 'repeated_rows'
         WHEN attempts = 0 THEN 'no_attempts'
     END AS problem"""
-    counts = listed.join(paying, "id_user", "full").fillna(0, ["user_rows", "distinct_rows", "attempts"])
-    return counts.selectExpr("*", problem).where("problem IS NOT NULL")
+    per_user = mentions.where("id_user IS NOT NULL").groupBy("id_user").agg(*counts)
+    return per_user.selectExpr("*", problem).where("problem IS NOT NULL")
 
 
 def decline_classes(lines: DataFrame) -> DataFrame:
     """Every decline text in a raw log with its error class and number of uses."""
-    texts = lines.where("id_user IS NOT NULL").groupBy(normalize_text(F.col("error_group")).alias("decline_text")).count()
-    return texts.select(
-        "decline_text", classify_error(F.col("decline_text")).alias("error_group"), F.col("count").alias("attempts")
-    )
+    decline_text = text.normalize_text(F.col("error_group")).alias("decline_text")
+    uses = lines.where("id_user IS NOT NULL").groupBy(decline_text).agg(*named(attempts="count(*)"))
+    return uses.select("decline_text", text.classify_error(F.col("decline_text")).alias("error_group"), "attempts")
 
 
 def holder_name_variants(attempts: DataFrame) -> DataFrame:
     """How many attempts, spellings and users stand behind each normalized holder name."""
     uses = attempts.groupBy("card_holder", "id_user").count()
-    return uses.groupBy(normalize_holder(F.col("card_holder")).alias("card_holder_norm")).agg(
-        F.expr("sum(count) AS attempts"),
-        F.expr("count(DISTINCT card_holder) AS spellings"),
-        F.expr("count(DISTINCT id_user) AS users"),
+    return uses.groupBy(text.normalize_holder(F.col("card_holder")).alias("card_holder_norm")).agg(
+        *named(attempts="sum(count)", spellings="count(DISTINCT card_holder)", users="count(DISTINCT id_user)")
     )
 
 
 def country_spelling_gaps(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every payment country with its usual card country, and whether no other column ever spells it so."""
     pairs = materialize(attempts.groupBy("payment_country", "card_country").count())
-    countries = (
-        pairs.where(is_stated(F.col("payment_country")))
-        .groupBy("payment_country")
-        .agg(
-            F.expr("sum(count) AS attempts"),
-            F.expr("sum(if(card_country = payment_country, count, 0)) AS matching_attempts"),
-            F.expr("min(struct(-count, card_country)).card_country AS usual_card_country"),
-        )
+    summary = named(
+        attempts="sum(count)",
+        matching_attempts="sum(if(card_country = payment_country, count, 0))",
+        usual_card_country="min(struct(-count, card_country)).card_country",
     )
+    countries = pairs.where(text.is_stated(F.col("payment_country"))).groupBy("payment_country").agg(*summary)
     spellings = pairs.selectExpr("card_country AS spelling").union(profiles.select("reg_country")).distinct()
     matched = countries.join(spellings, F.expr("payment_country = spelling"), "left")
     return matched.selectExpr(*countries.columns, "spelling IS NULL AS never_matches")
 
 
-def _column_defects(rows: DataFrame) -> DataFrame:
-    names = [name for name in rows.columns if name not in _NOT_CLEANED]
-    fields = rows.selectExpr(f"posexplode(array({', '.join(f'string({quoted(name)})' for name in names)})) AS (slot, text)")
-    text, trimmed = F.col("text"), F.col("trimmed")
-
-    def is_one_of(*wanted: str):
-        return F.col("slot").isin([slot for slot, name in enumerate(names) if name in wanted])
-
+def _defect() -> Column:
+    """The first of the ``_DEFECTS`` that a ``field`` has, given its ``column_name`` and its ``trimmed`` text."""
+    column, field, trimmed = F.col("column_name"), F.col("field"), F.col("trimmed")
     unreadable = (
-        F.when(is_one_of("timestamp_tr", "timestamp_reg"), parse_utc(trimmed).isNull())
-        .when(is_one_of("amount"), parse_decimal(trimmed).isNull())
-        .when(is_one_of("is_fraud"), ~trimmed.isin("0", "1"))
+        F.when(column.isin("timestamp_tr", "timestamp_reg"), parse_utc(trimmed).isNull())
+        .when(column == "amount", parse_decimal(trimmed).isNull())
+        .when(column == "is_fraud", ~trimmed.isin("0", "1"))
     )
-    defect = F.when(text.isNull(), 0).when(is_null_word(text), 1).when(trimmed == "", 2).when(unreadable, 3).otherwise(-1)
-    judged = fields.withColumn("trimmed", trim_white_space(text)).select("slot", defect.alias("defect"))
-    every_column = rows.sparkSession.sql(f"SELECT explode(sequence(0, {len(names) - 1})) AS slot")
-    counts = (
-        judged.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("slot")
-        .agg(
-            F.expr("count(defect) AS total_rows"),
-            *[F.expr(f"count_if(defect = {code}) AS {name}") for code, name in enumerate(_DEFECTS)],
-        )
+    return (
+        F.when(field.isNull(), "null_values")
+        .when(text.is_null_word(field), "null_words")
+        .when(trimmed == "", "blank_values")
+        .when(unreadable, "unreadable_values")
+        .otherwise("none")
     )
-    return counts.select(F.get(F.lit(names), "slot").alias("column_name"), "total_rows", *_DEFECTS)

@@ -1,7 +1,7 @@
 """Apply a model to feature rows. Scoring is a map over Arrow batches and needs no shuffle.
 
-Inputs are matched to the model by name: a category that it has no indicator for sets none, and an
-input that the features lack is 0.
+Inputs are matched to the model by name: a category that it has no indicator for sets none, an input
+that the features lack is 0, and a null or infinite one is -1.
 """
 
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.numbers import apply_threshold
+from cardsieve.functions.sql import array_of, named
 from cardsieve.operators.encoding import indicator_name
 from cardsieve.operators.features.catalog import BASE_INPUTS, CATEGORICAL_FEATURES
 from cardsieve.operators.forest import Forest
@@ -44,7 +45,7 @@ def out_of_fold_scores(folded: DataFrame, model: FraudModel) -> DataFrame:
 
 def fold_model_agreement(features: DataFrame, model: FraudModel, threshold: float = FLAG_THRESHOLD) -> DataFrame:
     """Every user's mean, least and greatest probability over all folds, and how many folds flag them."""
-    scored = features.select("id_user", F.transform(_fold_margins(features, model.forest), _probability).alias("scores"))
+    scored = features.withColumn("scores", F.transform(_fold_margins(features, model.forest), _probability))
     return scored.selectExpr(
         "id_user",
         # Rounding could leave the mean of equal scores just outside their range.
@@ -70,16 +71,17 @@ def staged_log_loss(labelled: DataFrame, model: FraudModel, held_out: bool = Fal
         for batch in batches:
             for part, block in forest.blocks(batch["numbers"], batch["indicators"]):
                 with np.errstate(over="ignore"):
-                    fraud = np.clip(1 / (1 + np.exp(-forest.staged_margins(block))), _LOG_LOSS_CLIP, 1 - _LOG_LOSS_CLIP)
+                    fraud = (1 / (1 + np.exp(-forest.staged_margins(block)))).clip(_LOG_LOSS_CLIP, 1 - _LOG_LOSS_CLIP)
                 loss = -np.log(np.where(batch["is_fraud"][part].to_numpy() == 1, fraud, 1 - fraud))
                 counted = forest.tree_folds[:, None] == batch["fold"][part].to_numpy() if held_out else np.True_
                 losses += loss.sum(axis=1, where=counted)
                 users += np.broadcast_to(counted, loss.shape).sum(axis=1)
-        yield pa.record_batch({"fold": forest.tree_folds, "round_no": forest.tree_rounds, "users": users, "loss": losses})
+        columns = {"fold": forest.tree_folds, "round_no": forest.tree_rounds, "users": users, "loss": losses}
+        yield pa.record_batch(columns)
 
     rows = labelled.select("is_fraud", *(["fold"] if held_out else []), *_model_inputs(labelled))
     sums = rows.mapInArrow(sum_losses, "fold int, round_no int, users bigint, loss double").where("users > 0")
-    return sums.groupBy("fold", "round_no").agg(F.expr("sum(users) AS users"), F.expr("sum(loss) / sum(users) AS logloss"))
+    return sums.groupBy("fold", "round_no").agg(*named(users="sum(users)", logloss="sum(loss) / sum(users)"))
 
 
 def top_reasons(features: DataFrame, model: FraudModel, count: int = 3) -> DataFrame:
@@ -118,7 +120,7 @@ def _model_inputs(features: DataFrame) -> list[Column]:
     present = set(features.columns)
     numbers = [f"double({name})" if name in present else "0D" for name in BASE_INPUTS]
     indicators = [indicator_name(name) if name in present else "string(NULL)" for name in CATEGORICAL_FEATURES]
-    return [F.expr(f"array({', '.join(numbers)}) AS numbers"), F.expr(f"array({', '.join(indicators)}) AS indicators")]
+    return named(numbers=array_of(numbers), indicators=array_of(indicators))
 
 
 def _fold_margins(features: DataFrame, forest: Forest) -> Column:

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.settings import hot_key_rows
+from cardsieve.settings import hot_key_rows, shuffle_partitions
 
 # Bounds what is collected and broadcast here. A key that misses the list holds less than
 # 1 / MAX_HOT_KEYS of all rows and goes the ordinary way, with the same result.
@@ -41,23 +41,19 @@ class HotKeys:
         ``at_most`` is a known bound on the rows of any key. A low one saves the count.
         """
         spark = rows.sparkSession
-        task_rows = hot_key_rows(spark)
-        if at_most is not None and at_most <= task_rows:
+        least = hot_key_rows(spark)
+        if at_most is not None and at_most <= least:
             return cls(key, None)
-        largest = (
-            rows.groupBy(key)
-            .count()
-            .where(f"{key} IS NOT NULL AND count > {task_rows}")
-            .selectExpr(f"xxhash64({key}) AS key_hash", "count")
-            .orderBy(F.desc("count"))
-            .limit(MAX_HOT_KEYS)
-        )
-        sizes = dict(largest.collect())
-        if not sizes:
+        counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+        largest = counts.where(f"count > {least}").selectExpr(f"xxhash64({key})", "count").orderBy(F.desc("count"))
+        sizes = dict(largest.limit(MAX_HOT_KEYS).collect())
+        task_rows = hot_key_rows(spark, rows.count()) if sizes else least
+        hot = [key_hash for key_hash, size in sizes.items() if size > task_rows]
+        if not hot:
             return cls(key, None)
-        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        shards = [_SHARDS_PER_TASK * min(math.ceil(size / task_rows), tasks) for size in sizes.values()]
-        return cls(key, F.broadcast(spark.createDataFrame(pa.table({"_key_hash": list(sizes), "_shards": shards}))))
+        tasks = shuffle_partitions(spark)
+        shards = [_SHARDS_PER_TASK * min(math.ceil(sizes[key_hash] / task_rows), tasks) for key_hash in hot]
+        return cls(key, F.broadcast(spark.createDataFrame(pa.table({"_key_hash": hot, "_shards": shards}))))
 
     def __bool__(self) -> bool:
         return self.shards is not None

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import array_of, named
 from cardsieve.functions.times import DAY, HOUR
 from cardsieve.operators.history import USER, history_order, with_outcome_flags, with_second
 from cardsieve.operators.ordering import Running, sliced
@@ -149,7 +150,7 @@ class TrailingCounts:
         for span, seconds in self.spans.items():
             departure = move(f"last_second + {seconds + 1}", "if(false, line, NULL)", {f"{thing}_{span}": "-1"})
             moves.append(f"if({_leaves(thing, seconds)} = 1, {departure}, NULL)")
-        exploded = stays.selectExpr(*self.keys, f"explode(array({', '.join(moves)})) AS move")
+        exploded = stays.selectExpr(*self.keys, f"explode({array_of(moves)}) AS move")
         return exploded.where("move IS NOT NULL").select(*self.keys, "move.*")
 
 
@@ -178,7 +179,7 @@ def rolling_peaks(
 
     def ordinary_users(rows: DataFrame) -> DataFrame:
         counted = counts.in_windows(counts.with_card_pauses(rows))
-        return counted.groupBy("id_user").agg(*[F.expr(f"{sql} AS {name}") for name, sql in counts.peak_measures.items()])
+        return counted.groupBy("id_user").agg(*named(**counts.peak_measures))
 
     def hot_users(rows: DataFrame) -> DataFrame:
         rows = materialize(rows)
@@ -190,7 +191,8 @@ def rolling_peaks(
 
 
 def _countable(attempts: DataFrame) -> DataFrame:
-    return with_second(with_outcome_flags(attempts).select("tx_seq", "id_user", "timestamp_tr", "card_mask_hash", "is_fail"))
+    flagged = with_outcome_flags(attempts)
+    return with_second(flagged.select("tx_seq", "id_user", "timestamp_tr", "card_mask_hash", "is_fail"))
 
 
 def _enters(thing: str, seconds: int) -> str:

@@ -60,7 +60,7 @@ class Ledger:
         """
         self._check_nothing_goes_stale()
         delivery = TRANSACTIONS.conform(delivery)
-        compared = materialize(compare_delivery(self.log.lookup(delivery), delivery))
+        compared = materialize(compare_delivery(self.log.read(), delivery))
         affected = affected_users(compared)
         transitions = None
         if self.users is not None:

@@ -5,13 +5,27 @@ from pyspark.sql import SparkSession
 HOT_KEY_ROWS = "spark.cardsieve.hotKeyRows"
 USER_ID_TYPE = "spark.cardsieve.userIdType"
 
+# Below the first size, splitting a key costs more than it saves. The second bounds a task's memory.
+_HOT_KEY_ROWS_RANGE = (50_000, 500_000)
 
-def hot_key_rows(spark: SparkSession) -> int:
-    """The most rows of one key that a single task is asked to handle."""
-    rows = int(spark.conf.get(HOT_KEY_ROWS, "50000"))
-    if rows < 1:
-        raise ValueError(f"{HOT_KEY_ROWS} must be at least 1, not {rows}")
-    return rows
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
+    """The most rows of one key that a single task is asked to handle.
+
+    Unless it is set, this is an average task's share of ``total_rows``, but at most an eighth of
+    them and within a fixed range.
+    """
+    chosen = spark.conf.get(HOT_KEY_ROWS, None)
+    if chosen is None:
+        least, most = _HOT_KEY_ROWS_RANGE
+        return min(max(total_rows // max(shuffle_partitions(spark), 8), least), most)
+    if int(chosen) < 1:
+        raise ValueError(f"{HOT_KEY_ROWS} must be at least 1, not {chosen}")
+    return int(chosen)
 
 
 def user_id_type(spark: SparkSession) -> str:

@@ -3,6 +3,9 @@
 They go through Hadoop's file system layer, so they work wherever Spark itself can write.
 """
 
+from collections.abc import Iterable
+from urllib.parse import unquote, urlsplit
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +25,11 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._path))
 
+    def holds_any(self, uris: Iterable[str]) -> bool:
+        """Whether any of the files lies at or below this path."""
+        own = _location(self._files.makeQualified(self._path).toUri().toString())
+        return any(_location(uri).startswith(own) for uri in uris)
+
     def create_empty_file(self) -> None:
         """Create the file, failing if it is already there."""
         self._files.create(self._path, False).close()
@@ -42,3 +50,8 @@ class OwnFolder(SharedPath):
 
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
+
+
+def _location(uri: str) -> str:
+    parts = urlsplit(uri)
+    return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import quoted
 from cardsieve.functions.text import trim_white_space, without_null_words
 from cardsieve.functions.times import TIMESTAMP_FORMAT
 from cardsieve.settings import USER_ID_TYPE, user_id_type
@@ -91,11 +92,6 @@ USERS = Layout(
 LABELLED_USERS = replace(USERS, name="labelled user file", required=(*USERS.required, "is_fraud"))
 
 
-def quoted(name: str) -> str:
-    """Quote a column name that came from a file and so may hold dots or spaces."""
-    return "`" + name.replace("`", "``") + "`"
-
-
 def union_by_name(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables. A column that one of them lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

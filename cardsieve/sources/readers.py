@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cardsieve.functions.sql import named, quoted
 from cardsieve.functions.text import without_null_words
 from cardsieve.sources.layouts import (
     LABELLED_USERS,
@@ -17,7 +18,6 @@ from cardsieve.sources.layouts import (
     USERS,
     Layout,
     MissingColumnError,
-    quoted,
     union_by_name,
 )
 from cardsieve.sources.scratch import materialize
@@ -45,7 +45,8 @@ def read_transactions(spark: SparkSession, path: str, numbered: bool = False) ->
         lines = spark.read.parquet(path)
         layout.check(lines.columns, path)
         if "tx_seq" not in lines.columns:
-            lines = _number_lines(lines.selectExpr("*", "_metadata.file_path AS _split", "_metadata.row_index AS _record"))
+            origin = named(_split="_metadata.file_path", _record="_metadata.row_index")
+            lines = _number_lines(lines.select("*", *origin))
     else:
         lines = _stage_csv(spark, path, layout)
         lines = lines.drop("_split", "_record") if "tx_seq" in lines.columns else _number_lines(lines)
@@ -124,7 +125,7 @@ def _number_lines(lines: DataFrame) -> DataFrame:
 
     Only one row per input split is ordered and broadcast, so no more than the scan has tasks and files.
     """
-    splits = lines.groupBy("_split").agg(F.count("*").alias("records"), F.min("_record").alias("first"))
+    splits = lines.groupBy("_split").agg(*named(records="count(*)", first="min(_record)"))
     earlier = F.sum("records").over(Window.orderBy("_split")) - F.col("records")
     shifts = splits.select("_split", (earlier - F.col("first") + 1).alias("_shift"))
     numbered = lines.join(F.broadcast(shifts), "_split").withColumn("tx_seq", F.col("_record") + F.col("_shift"))

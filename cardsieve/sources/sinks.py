@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.times import TIMESTAMP_FORMAT
 from cardsieve.settings import user_id_type
+from cardsieve.sources.filesystem import SharedPath
 
 # RFC 4180, with padding kept and times in UTC.
 CSV_WRITE_OPTIONS = {
@@ -33,19 +34,20 @@ SNAPSHOTS = "feature_snapshots"
 
 def write_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Store the rows as a Parquet table and return them as stored."""
-    rows.write.parquet(f"{out_dir}/{name}", mode="overwrite")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{out_dir}/{name}")
+    path = f"{out_dir}/{name}"
+    _replace(rows, path, "parquet")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(spark: SparkSession, record: Mapping, out_dir: str, name: str) -> None:
     """Store one small record, such as a run's summary, as a line of JSON."""
-    spark.sql("SELECT ? AS value", [json.dumps(record)]).write.mode("overwrite").text(f"{out_dir}/{name}")
+    _replace(spark.sql("SELECT ? AS value", [json.dumps(record)]), f"{out_dir}/{name}", "text")
 
 
 def write_snapshots(snapshots: DataFrame, out_dir: str) -> DataFrame:
     """Store one folder per ``snapshot_month``, replacing only the months given. Returns all stored months."""
     path = f"{out_dir}/{SNAPSHOTS}"
-    snapshots.write.option("partitionOverwriteMode", "dynamic").parquet(path, "overwrite", partitionBy="snapshot_month")
+    _replace(snapshots, path, "parquet", partitionBy="snapshot_month", partitionOverwriteMode="dynamic")
     return snapshots.sparkSession.read.schema(snapshots.schema).parquet(path)
 
 
@@ -68,7 +70,7 @@ def write_audit_trail(trail: DataFrame, out_dir: str) -> None:
 def write_case_batches(cases: DataFrame, out_dir: str) -> None:
     """Write each batch as one file of JSON lines in its own ``batch=N`` folder."""
     ordered = cases.repartition("batch").sortWithinPartitions("batch", "line_no")
-    ordered.select("batch", "case_json").write.mode("overwrite").partitionBy("batch").text(f"{out_dir}/{CASES}")
+    _replace(ordered.select("batch", "case_json"), f"{out_dir}/{CASES}", "text", partitionBy="batch")
 
 
 def read_case_batches(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -87,4 +89,11 @@ def read_case_batches(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def _write_csv(rows: DataFrame, path: str, separator: str = ",") -> None:
-    rows.write.options(**CSV_WRITE_OPTIONS, sep=separator).csv(path, mode="overwrite")
+    _replace(rows, path, "csv", sep=separator, **CSV_WRITE_OPTIONS)
+
+
+def _replace(rows: DataFrame, path: str, file_format: str, **options: object) -> None:
+    """Spark clears the target before it reads, so a result must not replace its own input."""
+    if SharedPath(rows.sparkSession, path).holds_any(rows.inputFiles()):
+        raise ValueError(f"{path} is an input of this job; choose another output folder")
+    rows.write.save(path, file_format, mode="overwrite", **options)

@@ -4,8 +4,9 @@ import pytest
 
 from cardsieve.operators.card_links import card_sharing_rings, hops_from_known_fraud, shared_cards
 from cardsieve.operators.cleaning import clean_transactions, clean_users
+from cardsieve.settings import HOT_KEY_ROWS
 from tests.brute_force import distances
-from tests.rows import log, tuples, user_file
+from tests.rows import log, session_settings, tuples, user_file
 
 
 def inputs(spark, cards_of, frauds):
@@ -52,9 +53,13 @@ def test_a_long_chain_is_one_ring(spark):
     assert tuples(card_sharing_rings(*inputs(spark, chain, {7}))) == [(user, 0, 300, 1) for user in chain]
 
 
-def test_the_smaller_fraud_id_wins_in_the_middle_of_a_chain(spark):
-    chain = {user: {f"c{user}", f"c{user + 1}"} for user in range(9)}
-    assert tuples(hops_from_known_fraud(*inputs(spark, chain, {0, 8})))[3:6] == [(3, 3, 0), (4, 4, 0), (5, 3, 8)]
+@pytest.mark.parametrize("length, rows_per_task", [(400, 1000), (26, 20)])
+def test_long_chains_are_searched_to_their_end(spark, length, rows_per_task):
+    """A chain between two frauds, a chain with one, and a chain with none. A low limit leaves parts too large."""
+    users = [*range(length + 1), *range(1000, 1012), *range(2000, 2009)]
+    chains = {user: {f"c{user}", f"c{user + 1}"} for user in users}, {length, 0, 1000}
+    with session_settings(spark, {HOT_KEY_ROWS: str(rows_per_task)}):
+        assert tuples(hops_from_known_fraud(*inputs(spark, *chains))) == expected_hops(*chains)
 
 
 def test_without_shared_cards_everyone_is_alone(spark):

@@ -138,7 +138,6 @@ def test_unreadable_amounts_are_zero(spark):
     assert_maps(spark, numbers.coerce_amount, readable | dict.fromkeys(unreadable, 0.0))
 
 
-def test_undefined_numbers_are_filled_and_never_flagged(spark):
+def test_undefined_numbers_are_never_flagged(spark):
     values = [0.9, 0.8999, math.nan, -math.inf, None]
-    assert evaluate(spark, numbers.fill_non_finite, values, "double") == [0.9, 0.8999, -1, -1, -1]
     assert evaluate(spark, lambda value: numbers.apply_threshold(value, 0.9), values, "double") == [1, 0, 0, 0, 0]

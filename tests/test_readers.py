@@ -124,3 +124,6 @@ def test_a_second_load_replaces_the_first_and_nothing_else(spark, tmp_path):
         loaded = load_transactions(spark, path, str(tmp_path))
     assert tuples(loaded, "id_user") == [(2,)]
     assert (tmp_path / "1.csv").exists()
+    with pytest.raises(ValueError, match="is an input of this job"):
+        load_transactions(spark, f"{tmp_path}/transactions", str(tmp_path))
+    assert tuples(loaded, "id_user") == [(2,)]

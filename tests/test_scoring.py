@@ -84,6 +84,14 @@ def test_the_same_leaves_give_exactly_the_same_score_in_any_batch(spark, users):
     assert len(set(tuples(scoring.score_users(alone_and_together, model), "margin"))) == 1
 
 
+def test_undefined_inputs_count_as_minus_one_and_missing(spark):
+    rows = [(1, None, None), (2, math.nan, None), (3, math.inf, None), (4, -math.inf, None), (5, 0.0, "x")]
+    is_minus_one = [split("fail_rate", -1), leaf(0.0), split("fail_rate", -0.5, 3, 4), leaf(1.0), leaf(0.0)]
+    model = model_of(spark, {5: [is_minus_one, [split("gender_missing", 0.5), leaf(0.0), leaf(2.0)]]})
+    scored = scoring.score_users(frame(spark, rows, "id_user bigint, fail_rate double, gender string"), model)
+    assert tuples(scored, "id_user", "margin") == [(1, 3), (2, 3), (3, 3), (4, 3), (5, 0)]
+
+
 def test_fold_agreement_averages_probabilities(users, model):
     rows = by_key(scoring.fold_model_agreement(users, model, threshold=0.6))
     for user in USERS:
