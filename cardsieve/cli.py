@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.boosting import BoosterSettings
 from cardsieve.operators.cases import CASES_PER_BATCH
@@ -134,7 +134,7 @@ def _analyse(spark: SparkSession, args: Arguments) -> None:
     write_table(ANALYSES[args.name](spark, args.data), args.out, args.name).show(truncate=False)
 
 
-def _arriving(spark: SparkSession, args: Arguments):
+def _arriving(spark: SparkSession, args: Arguments) -> DataFrame:
     return arriving_transactions(spark, args.inbox, args.files_per_batch)
 
 
@@ -184,5 +184,6 @@ def _parser() -> argparse.ArgumentParser:
         live.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; default: stop when drained")
         live.add_argument("--files-per-batch", type=int)
 
-    command("analyse", _analyse, "data").add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
+    analyse = command("analyse", _analyse, "data")
+    analyse.add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
     return parser

@@ -21,7 +21,9 @@ def monthly_snapshots(attempts: DataFrame, profiles: DataFrame, months: Sequence
     """
     stored = materialize(attempts.select(*FEATURE_SOURCES, utc_month(F.col("timestamp_tr")).alias("tx_month")))
     dated = stored.where("tx_month IS NOT NULL")
-    wanted = dated if months is None else dated.where(F.col("tx_month").isin([month.replace(day=1) for month in months]))
+    wanted = dated
+    if months is not None:
+        wanted = dated.where(F.col("tx_month").isin([month.replace(day=1) for month in months]))
     active = wanted.groupBy("id_user").agg(F.collect_set("tx_month").alias("active_months"))
     hot = HotKeys.of(dated)
     visible = hot.join(dated, active, "inner").withColumn("snapshot_month", F.explode("active_months"))

@@ -38,10 +38,12 @@ FEATURE_SOURCES = (
 )
 
 # Families whose aggregation buffers stay small however long a history is.
-_MERGEABLE = (
-    m.OUTCOMES + m.AMOUNTS + m.COUNTRY_MATCHES + m.TIMING + m.CHANGES + m.first_session_family() + recent_activity_family()
-)
+_BY_POSITION = m.CHANGES + m.first_session_family() + recent_activity_family()
+_MERGEABLE = m.OUTCOMES + m.AMOUNTS + m.COUNTRY_MATCHES + m.TIMING + _BY_POSITION
+
+# Families that keep every different value of a user.
 _BY_VALUE = m.VARIETY + m.TOP_CATEGORIES
+
 _ALL = _MERGEABLE + _BY_VALUE + m.PRESSURE + m.PROFILE
 _HISTORY = history_columns(previous=list(m.CHANGES_OF.values()))
 

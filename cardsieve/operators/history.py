@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import quoted
 from cardsieve.functions.times import HOUR, seconds_between
 from cardsieve.operators.cleaning import PROFILE_TEXT
 from cardsieve.operators.ordering import Running, first_rows, sliced
@@ -101,6 +102,14 @@ def last_attempts(attempts: DataFrame, count: int) -> DataFrame:
     return first_rows(attempts, USER, [F.desc_nulls_first("timestamp_tr"), F.desc("tx_seq")], count, "order_from_end")
 
 
+def first_session_attempts(
+    attempts: DataFrame, profiles: DataFrame, session: FirstSession = FirstSession()
+) -> DataFrame:
+    """The attempts of each user's first session, with their ``transactions_order``."""
+    ordered = with_history(attempts, profiles=profiles.select("id_user", "timestamp_reg"))
+    return ordered.where(session.includes).select(*map(quoted, attempts.columns), "transactions_order")
+
+
 def enrich_transactions(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Give every attempt its user's profile, its flags and its ``seconds_from_registration``."""
     joined = lookup_join(attempts, profiles.select("id_user", "timestamp_reg", *PROFILE_TEXT))

@@ -37,6 +37,11 @@ def predict(features: DataFrame, model: FraudModel, threshold: float = FLAG_THRE
     return scored.withColumn("is_fraud", apply_threshold(F.col("fraud_proba"), threshold))
 
 
+def flagged_users(features: DataFrame, model: FraudModel, threshold: float = FLAG_THRESHOLD) -> DataFrame:
+    """The feature rows that are predicted to be fraud, with their ``fraud_proba``."""
+    return predict(features, model, threshold).where("is_fraud = 1").drop("is_fraud")
+
+
 def out_of_fold_scores(folded: DataFrame, model: FraudModel) -> DataFrame:
     """Add ``fraud_proba`` from the trees of each user's own ``fold``, which were fitted without them."""
     own_fold = F.array_position(F.lit(model.forest.folds), F.col("fold")).cast("int")

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +18,7 @@ from cardsieve.operators.folds import FOLDS, stratified_folds
 from cardsieve.operators.importance import gain_importance, top_features
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import out_of_fold_scores, score_users, staged_log_loss
+from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.models import load_model, save_model
 from cardsieve.sources.readers import read_transactions, read_users
 from cardsieve.sources.scratch import materialize
@@ -115,7 +115,11 @@ def validation_curve(lines: DataFrame, users: DataFrame, settings: BoosterSettin
     folded = folded_features(lines, users, settings)
     (model,) = cross_validate(folded, [settings])
     return staged_log_loss(folded, model, held_out=True).selectExpr(
-        "fold", "round_no", "sum(users) OVER (PARTITION BY round_no) AS labelled_users", "users AS held_out_users", "logloss"
+        "fold",
+        "round_no",
+        "sum(users) OVER (PARTITION BY round_no) AS labelled_users",
+        "users AS held_out_users",
+        "logloss",
     )
 
 
@@ -136,7 +140,7 @@ def compare_settings(lines: DataFrame, users: DataFrame, candidates: Sequence[Bo
         for setting_no, (settings, model) in enumerate(zip(candidates, cross_validate(folded, candidates)), 1)
     ]
     rank = F.row_number().over(Window.orderBy(F.desc("f1"), "setting_no"))
-    return reduce(DataFrame.unionByName, results).withColumn("is_best", rank == 1)
+    return union_by_name(results).withColumn("is_best", rank == 1)
 
 
 def validate_out_of_time(

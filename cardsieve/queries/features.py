@@ -15,6 +15,11 @@ def user_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return DataFolder(spark, data_dir).features()
 
 
+def labelled_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows that a model can learn from, with their label."""
+    return DataFolder(spark, data_dir).labelled_features()
+
+
 def build_user_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feature table and return its cells, one row per user and feature."""
     paths = DataFolder(spark, data_dir).paths(TRAIN)
@@ -24,7 +29,8 @@ def build_user_features(spark: SparkSession, data_dir: str, out_dir: str | None
 def monthly_feature_snapshots(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the feature table as of every month's end and return the cells of all snapshots."""
     paths = DataFolder(spark, data_dir).paths(TRAIN)
-    return feature_cells(backfill_snapshots(spark, *paths, output_folder(spark, out_dir)), ["snapshot_month", "id_user"])
+    snapshots = backfill_snapshots(spark, *paths, output_folder(spark, out_dir))
+    return feature_cells(snapshots, ["snapshot_month", "id_user"])
 
 
 def outcome_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators import history, quality, velocity
 from cardsieve.operators.cleaning import PROFILE_TEXT
+from cardsieve.operators.features.measures import RECENT_COUNTS
 from cardsieve.queries.data_folder import TEST, TRAIN, DataFolder
 
 
@@ -38,6 +39,17 @@ def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.transaction_history(data.attempts(), data.profiles())
 
 
+def first_session_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts behind every user's first-session features."""
+    data = DataFolder(spark, data_dir)
+    return history.first_session_attempts(data.attempts(), data.profiles())
+
+
+def recent_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The attempts behind every user's last-10 and last-20 features."""
+    return history.last_attempts(DataFolder(spark, data_dir).attempts(), max(RECENT_COUNTS))
+
+
 def velocity_per_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dated attempt with its user's failures and different cards in the trailing 1, 6 and 24 hours."""
     return velocity.velocity_per_attempt(DataFolder(spark, data_dir).attempts())

@@ -127,6 +127,15 @@ SELECT tx_seq, id_user, timestamp_tr,
 FROM ({ATTEMPTS}) LEFT JOIN ({PROFILES}) USING (id_user)
 """
 
+FIRST_SESSION_ATTEMPTS = f"""
+SELECT a.*, transactions_order FROM ({ATTEMPTS}) a JOIN ({ORDERED_HISTORIES}) USING (tx_seq) WHERE in_first_session
+"""
+
+RECENT_ATTEMPTS = f"""
+SELECT a.*, order_from_end::INT AS order_from_end
+FROM ({ATTEMPTS}) a JOIN ({ORDERED_HISTORIES}) USING (tx_seq) WHERE order_from_end <= 20
+"""
+
 TRAILING_COUNTS = f"""
 WITH dated AS MATERIALIZED (
     SELECT *, floor(epoch_us(timestamp_tr) / 1e6)::BIGINT AS sec, row_number() OVER ({HISTORY}) AS place

@@ -42,7 +42,8 @@ GROUP BY feature
 """
 
 FEATURE_DRIFT = f"""
-SELECT feature, avg(feature_value) FILTER (is_train) AS train_mean, avg(feature_value) FILTER (NOT is_train) AS test_mean,
+SELECT feature, avg(feature_value) FILTER (is_train) AS train_mean,
+    avg(feature_value) FILTER (NOT is_train) AS test_mean,
     max(abs(train_share - test_share)) AS ks_distance
 FROM (
     SELECT *,
@@ -61,7 +62,8 @@ accounts AS MATERIALIZED (
     FROM attempts),
 members AS (SELECT DISTINCT id_user, card_mask_hash FROM attempts WHERE card_mask_hash NOT IN ('missing', '')),
 links AS MATERIALIZED (
-    SELECT DISTINCT own.id_user, other.id_user AS linked_user FROM members own JOIN members other USING (card_mask_hash))
+    SELECT DISTINCT own.id_user, other.id_user AS linked_user
+    FROM members own JOIN members other USING (card_mask_hash))
 """
 
 SHARED_CARDS = f"""{_CARD_LINKS}

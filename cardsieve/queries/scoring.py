@@ -42,11 +42,17 @@ def fold_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.fold_model_agreement(data.features(TEST), data.model())
 
 
+def flagged_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole feature rows of the flagged users, with their scores."""
+    data = DataFolder(spark, data_dir)
+    return scoring.flagged_users(data.features(TEST), data.model())
+
+
 def flagged_user_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three inputs that pushed each flagged user's score up the most."""
     data = DataFolder(spark, data_dir)
     model = data.model()
-    return scoring.top_reasons(scoring.predict(data.features(TEST), model).where("is_fraud = 1"), model)
+    return scoring.top_reasons(scoring.flagged_users(data.features(TEST), model), model)
 
 
 def merge_new_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

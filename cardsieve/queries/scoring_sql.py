@@ -55,6 +55,10 @@ SELECT id_user, transaction_number, fraud_proba, (fraud_proba >= 0.9)::INT AS is
 FROM scores JOIN features USING (id_user)
 """
 
+FLAGGED_FEATURES = f"""{walks_of(TEST_FEATURES)}
+SELECT features.*, fraud_proba FROM features JOIN scores USING (id_user) WHERE fraud_proba >= 0.9
+"""
+
 FOLD_AGREEMENT = f"""{walks_of(TEST_FEATURES, trees="true")}
 SELECT id_user, avg(fraud_proba) AS mean_proba, min(fraud_proba) AS min_proba, max(fraud_proba) AS max_proba,
     (count(*) FILTER (fraud_proba >= 0.9))::INT AS votes

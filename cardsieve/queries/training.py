@@ -73,8 +73,8 @@ def fit_weighted_classifier(
     """Fit and save one model on all labelled users, and return their scores from the reloaded model."""
     paths = DataFolder(spark, data_dir).paths(TRAIN)
     model, scored = training.fit_service_model(spark, *paths, output_folder(spark, out_dir), BoosterSettings(rounds))
-    weight = model.settings["positive_weight"]
-    return scored.selectExpr("id_user", "is_fraud", f"{weight!r}D AS positive_weight", "fraud_proba", f"{rounds} AS rounds")
+    weight = F.lit(model.settings["positive_weight"]).alias("positive_weight")
+    return scored.select("id_user", "is_fraud", weight, "fraud_proba", F.lit(rounds).alias("rounds"))
 
 
 def cross_validation_curve(spark: SparkSession, data_dir: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
@@ -102,6 +102,6 @@ def tune_booster_settings(spark: SparkSession, data_dir: str, rounds: int = QUIC
 
 def out_of_time_validation(spark: SparkSession, data_dir: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
     """Score the users who registered from ``HELD_OUT_FROM`` on with a model of the earlier ones."""
-    data = DataFolder(spark, data_dir)
-    scored = training.validate_out_of_time(data.lines(), data.users(labelled=True), HELD_OUT_FROM, BoosterSettings(rounds))
+    data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
+    scored = training.validate_out_of_time(data.lines(), data.users(labelled=True), HELD_OUT_FROM, settings)
     return scored.withColumn("rounds", F.lit(rounds))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.operators.ordering import first_rows
 from cardsieve.sources.filesystem import SharedPath
@@ -19,6 +20,8 @@ class _CommittedFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        # Schemas of the commits written here, which saves a job for looking at the files on every read.
+        self._schemas: dict[str, StructType] = {}
 
     @property
     def version(self) -> int:
@@ -32,11 +35,16 @@ class _CommittedFolders:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{name}")
         SharedPath(self.spark, f"{self.path}/_commits/{name}").create_empty_file()
+        self._schemas[name] = rows.schema.toNullable()
 
-    def _read(self, commits: Sequence[str], merge_schemas: bool = False) -> DataFrame:
+    def _read(self, commits: Sequence[str]) -> DataFrame:
         if not commits:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        return self.spark.read.parquet(*[f"{self.path}/{name}" for name in commits], mergeSchema=merge_schemas)
+        schema, *others = {self._schemas.get(name) for name in commits}
+        reader = self.spark.read.option("mergeSchema", len(commits) > 1)
+        if schema and not others:
+            reader = reader.schema(schema)
+        return reader.parquet(*[f"{self.path}/{name}" for name in commits])
 
 
 class AppendTable(_CommittedFolders):
@@ -67,7 +75,7 @@ class KeyedTable(_CommittedFolders):
         snapshot = self._read(commits[:1])
         if len(commits) == 1:
             return snapshot
-        changes = self._read(commits[1:], merge_schemas=len(commits) > 2)
+        changes = self._read(commits[1:])
         if len(commits) > 2:
             changes = first_rows(changes, self.keys, [F.desc("_version")], 1, "_age")
         return self._apply(snapshot, changes)

@@ -21,7 +21,9 @@ class CleanedLog:
         """Start or resume both outputs."""
         outputs = {"attempts": clean_transactions(lines), "quarantine": lines.where("id_user IS NULL")}
         return [
-            triggered(rows.writeStream, f"{self.folder}/checkpoint/{name}", every).start(f"{self.folder}/{name}", "parquet")
+            triggered(rows.writeStream, f"{self.folder}/checkpoint/{name}", every)
+            .format("parquet")
+            .start(f"{self.folder}/{name}")
             for name, rows in outputs.items()
         ]
 

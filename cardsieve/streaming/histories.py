@@ -35,7 +35,8 @@ class RecentActivity(LiveTable):
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
         candidates = materialize(last_attempts(batch, max(RECENT_COUNTS)).drop("order_from_end"))
         if self.table.version:
-            candidates = candidates.unionByName(self.table.lookup(candidates).selectExpr("id_user", "inline(last_attempts)"))
+            kept = self.table.lookup(candidates).selectExpr("id_user", "inline(last_attempts)")
+            candidates = candidates.unionByName(kept)
         family = recent_activity_family() + Family({"last_attempts": f"collect_list(struct({', '.join(self._KEPT)}))"})
         measured = family.measure(with_outcome_flags(last_attempts(candidates, max(RECENT_COUNTS))))
         return family.derive(measured, names=[*recent_feature_names(), "last_attempts"])
@@ -67,9 +68,11 @@ class RollingPeaks(_WithHistory):
         new = self.history.append(batch, version)
         if not self.table.version:
             return rolling_peaks(new).select("id_user", *PEAK_FEATURES)
-        hot = HotKeys.of(self.history.read())
+        first_day, last_day = new.selectExpr("min(tx_day) - 1", "max(tx_day) + 1").first()
+        in_reach = self.history.read(before=version).where(F.col("tx_day").between(first_day, last_day))
+        hot = HotKeys.of(new.unionByName(in_reach))
         touched = new.groupBy("id_user").agg(F.collect_set("tx_day").alias("new_days"))
-        earlier = hot.join(self.history.read(before=version), touched, "inner")
+        earlier = hot.join(in_reach, touched, "inner")
         nearby = earlier.where("arrays_overlap(new_days, array(tx_day - 1, tx_day, tx_day + 1))").drop("new_days")
         peaks = rolling_peaks(new.unionByName(nearby), hot=hot).unionByName(self.table.lookup(touched))
         return peaks.groupBy("id_user").agg(*[F.max(name).alias(name) for name in PEAK_FEATURES])
@@ -89,7 +92,7 @@ class FirstSessions(_WithHistory):
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
         registrations = self.history.append(batch, version).select("id_user", "timestamp_reg")
         if self.table.version:
-            registrations = registrations.unionByName(self.table.lookup(registrations).select("id_user", "timestamp_reg"))
+            registrations = registrations.unionByName(self.table.lookup(registrations).select(registrations.columns))
         touched = materialize(registrations.groupBy("id_user").agg(F.min("timestamp_reg").alias("timestamp_reg")))
         attempts = self.history.read().where("is_attempt").drop("timestamp_reg")
         hot = HotKeys.of(attempts)
@@ -121,4 +124,5 @@ class FraudScores(_WithHistory):
         hot = HotKeys.of(history)
         profiles = self.profiles.join(touched, "id_user", "left_semi")
         features = feature_table(hot.join(history, touched, "left_semi"), profiles, hot=hot)
-        return predict(features, self.model, self.threshold).select("id_user", "transaction_number", "fraud_proba", "is_fraud")
+        predictions = predict(features, self.model, self.threshold)
+        return predictions.select("id_user", "transaction_number", "fraud_proba", "is_fraud")

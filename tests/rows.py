@@ -23,7 +23,8 @@ def at(seconds: float) -> str:
 
 def arrow_table(rows: Sequence[Mapping | tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark: SparkSession, rows: Sequence[Mapping | tuple], schema: str) -> DataFrame:

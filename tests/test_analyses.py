@@ -23,6 +23,8 @@ STATEMENTS = {
     inputs.clean_users: inputs_sql.PROFILES,
     inputs.enriched_transactions: inputs_sql.ENRICHED_ATTEMPTS,
     inputs.transaction_history: inputs_sql.ORDERED_HISTORIES,
+    inputs.first_session_attempts: inputs_sql.FIRST_SESSION_ATTEMPTS,
+    inputs.recent_attempts: inputs_sql.RECENT_ATTEMPTS,
     inputs.velocity_per_attempt: inputs_sql.TRAILING_COUNTS,
     inputs.holder_name_variants: inputs_sql.HOLDER_NAME_VARIANTS,
     inputs.decline_classes: inputs_sql.DECLINE_CLASSES,
@@ -30,6 +32,7 @@ STATEMENTS = {
     inputs.input_quality_report: inputs_sql.COLUMN_DEFECTS,
     inputs.user_key_check: inputs_sql.USER_KEY_PROBLEMS,
     features.user_feature_table: features_sql.FEATURE_TABLE,
+    features.labelled_feature_table: features_sql.LABELLED_FEATURES,
     features.build_user_features: features_sql.FEATURE_CELLS,
     features.monthly_feature_snapshots: features_sql.SNAPSHOT_CELLS,
     features.outcome_features: features_sql.OUTCOME_FEATURES,
@@ -65,6 +68,7 @@ STATEMENTS = {
     scoring.aligned_scoring_matrix: scoring_sql.ALIGNED_MATRIX,
     scoring.unseen_categories: scoring_sql.UNSEEN_CATEGORIES,
     scoring.fold_model_agreement: scoring_sql.FOLD_AGREEMENT,
+    scoring.flagged_user_features: scoring_sql.FLAGGED_FEATURES,
     scoring.flagged_user_reasons: scoring_sql.FLAG_REASONS,
     scoring.merge_new_transactions: scoring_sql.MERGED_LOG,
     scoring.refresh_user_features: scoring_sql.REFRESHED_CELLS,

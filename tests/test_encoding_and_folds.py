@@ -28,7 +28,8 @@ def test_the_vocabulary_lists_base_inputs_then_categories_by_code_point(features
     names = [name for _, name in listed]
     assert [position for position, _ in listed] == list(range(len(listed)))
     assert names[:65] == [*BASE_INPUTS, "top_error_group_none"]
-    assert names[-6:] == ["gender_", "gender_a.b, c", "gender_z", "gender_é", "reg_country_missing", "email_domain_missing"]
+    assert names[-6:-2] == ["gender_", "gender_a.b, c", "gender_z", "gender_é"]
+    assert names[-2:] == ["reg_country_missing", "email_domain_missing"]
 
 
 def test_scored_data_cannot_change_the_layout(spark, features):

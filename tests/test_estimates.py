@@ -23,8 +23,9 @@ def assert_finds_the_frequent_cards(reported, failures):
 def test_distinct_counts_are_close(spark, medium_data):
     groups = defaultdict(list)
     for row in DataFolder(spark, medium_data).attempts().toArrow().to_pylist():
+        counted = row["card_mask_hash"], row["card_holder_norm"], row["id_user"]
         for month in (f"{row['timestamp_tr']:%Y-%m}" if row["timestamp_tr"] else "undated", "all"):
-            groups[row["payment_country"], month].append((row["card_mask_hash"], row["card_holder_norm"], row["id_user"]))
+            groups[row["payment_country"], month].append(counted)
 
     reported = tuples(insights.approx_distinct_cards(spark, medium_data))
     assert [row[:3] for row in reported] == sorted((*key, len(rows)) for key, rows in groups.items())
@@ -45,7 +46,8 @@ def test_quantiles_are_close_in_rank(spark, medium_data):
 
 
 def test_frequent_failing_cards_of_the_log(spark, medium_data):
-    failed = DataFolder(spark, medium_data).attempts().where("status = 'fail' AND card_mask_hash NOT IN ('', 'missing')")
+    attempts = DataFolder(spark, medium_data).attempts()
+    failed = attempts.where("status = 'fail' AND card_mask_hash NOT IN ('', 'missing')")
     failures = Counter(card for (card,) in tuples(failed, "card_mask_hash"))
     assert_finds_the_frequent_cards(tuples(insights.approx_top_failing_cards(spark, medium_data)), failures)
 

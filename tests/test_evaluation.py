@@ -1,5 +1,6 @@
 import math
 import random
+from collections import Counter
 from statistics import fmean
 
 import pytest
@@ -19,12 +20,13 @@ def scored(spark, pairs):
 
 
 def test_the_curve_is_exact_on_and_just_below_every_threshold(spark):
-    def users(label, flagged, threshold):
-        return sum(own == label and (score >= threshold) == flagged for own, score in SCORES)
+    def confusion(threshold):
+        users = Counter((label, score >= threshold) for label, score in SCORES)
+        return users[1, True], users[0, True], users[1, False], users[0, False]
 
     assert tuples(evaluation.f1_curve(scored(spark, SCORES))) == [
-        (pct, t, users(1, True, t), users(0, True, t), users(1, False, t), users(0, False, t), brute_force.f1(SCORES, t))
-        for pct, t in enumerate(ON_THE_GRID[1:99], 1)
+        (pct, threshold, *confusion(threshold), brute_force.f1(SCORES, threshold))
+        for pct, threshold in enumerate(ON_THE_GRID[1:99], 1)
     ]
 
 
@@ -63,7 +65,8 @@ def test_empty_cohorts_and_bands_are_listed(spark):
         ("missed", 0, None),
     ]
     bands = tuples(evaluation.score_calibration(users))
-    assert (len(bands), bands[0], bands[2], bands[9]) == (10, (0, 0, 0, None, None), (2, 1, 0, 0.25, 0), (9, 2, 2, 0.95, 1))
+    assert len(bands) == 10
+    assert (bands[0], bands[2], bands[9]) == ((0, 0, 0, None, None), (2, 1, 0, 0.25, 0), (9, 2, 2, 0.95, 1))
 
 
 def test_queues_are_ranked_by_score_then_id(spark, many_slices):

@@ -87,7 +87,13 @@ def test_the_first_matching_phrase_decides_the_error_class(spark):
 
 
 def test_email_domain_is_what_follows_the_last_sign(spark):
-    expected = {"c@d@post.example": "post.example", "no-sign": "no-sign", "e@": "missing", "": "missing", None: "missing"}
+    expected = {
+        "c@d@post.example": "post.example",
+        "no-sign": "no-sign",
+        "e@": "missing",
+        "": "missing",
+        None: "missing",
+    }
     assert_maps(spark, text.email_domain, expected)
 
 

@@ -34,7 +34,11 @@ def exports(spark, raw, tmp_path_factory):
 
 @pytest.fixture
 def files(exports, tmp_path):
-    return [f"--transactions={exports}/train_transactions.csv", f"--users={exports}/train_users.csv", f"--out={tmp_path}"]
+    return [
+        f"--transactions={exports}/train_transactions.csv",
+        f"--users={exports}/train_users.csv",
+        f"--out={tmp_path}",
+    ]
 
 
 def test_features_from_csv_replace_what_a_stopped_run_left(spark, raw, files, tmp_path):
@@ -63,7 +67,8 @@ def test_exported_cases_hold_the_features_of_the_flagged_users(spark, medium_dat
     assert [case[:3] for case in cases] == [(*row, index % 80 + 1) for index, row in enumerate(batches)]
     for user, _, _, case in cases:
         assert " " not in case
-        assert json.loads(case) == pytest.approx({"id_user": str(user), **{n: features[user][n] for n in CASE_FEATURES}})
+        shown = {name: features[user][name] for name in CASE_FEATURES}
+        assert json.loads(case) == pytest.approx({"id_user": str(user), **shown})
 
 
 def test_a_backfill_replaces_only_its_months(spark, files, tmp_path):

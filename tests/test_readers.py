@@ -78,7 +78,8 @@ def test_a_file_larger_than_a_split_keeps_its_order(spark, tmp_path, note):
 
 
 def test_parquet_without_line_numbers_gets_them_from_file_order(spark, tmp_path):
-    spark.range(1, 41, numPartitions=4).selectExpr("id AS id_user", "'t' AS timestamp_tr").write.parquet(f"{tmp_path}/log")
+    lines = spark.range(1, 41, numPartitions=4).selectExpr("id AS id_user", "'t' AS timestamp_tr")
+    lines.write.parquet(f"{tmp_path}/log")
     assert tuples(read_transactions(spark, f"{tmp_path}/log"), "tx_seq", "id_user") == [(n, n) for n in range(1, 41)]
 
 

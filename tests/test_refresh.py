@@ -15,14 +15,21 @@ STORED = [line(1, 1, "fail"), line(2, 2, "success"), line(3, 3, "fail"), line(4,
 
 # User 1's line is corrected, user 2 gets a late line, user 3's only line moves to the new user 6,
 # user 4's line comes again, and user 5 is left alone.
-DELIVERED = [line(1, 1, None), line(6, 2, "fail", -50), line(3, 6, "pending"), line(4, 4, "fail"), line(7, None, "fail")]
+DELIVERED = [
+    line(1, 1, None),
+    line(6, 2, "fail", -50),
+    line(3, 6, "pending"),
+    line(4, 4, "fail"),
+    line(7, None, "fail"),
+]
 
 TRANSITIONS = [(1, "cleared"), (2, "newly_flagged"), (3, "cleared"), (4, "still_flagged"), (6, "not_flagged")]
 
 
 @pytest.fixture
 def ledger(spark, tmp_path):
-    started = Ledger(spark, str(tmp_path), user_file(spark, [{"id_user": 2, "timestamp_reg": at(-60)}]), failure_model(spark))
+    users = user_file(spark, [{"id_user": 2, "timestamp_reg": at(-60)}])
+    started = Ledger(spark, str(tmp_path), users, failure_model(spark))
     started.start(log(spark, STORED))
     return started
 

@@ -14,7 +14,9 @@ from cardsieve.sources.models import load_model, save_model
 from tests.brute_force import walk
 from tests.rows import by_key, failure_model, frame, leaf, model_of, split, tuples
 
-SCHEMA = "id_user bigint, is_fraud int, fold int, fail_count bigint, fail_rate double, is_orgainc boolean, gender string"
+SCHEMA = (
+    "id_user bigint, is_fraud int, fold int, fail_count bigint, fail_rate double, is_orgainc boolean, gender string"
+)
 SPLIT_ON = ["fail_count", "fail_rate", "is_orgainc", "gender_x", "gender_", "gender_a.b", "retired_input"]
 
 
@@ -125,7 +127,8 @@ def test_reasons_are_the_greatest_positive_credits(users, model):
                 credits[node["feature"]] += child["node_value"] - node["node_value"]
         best = sorted(+credits, key=lambda name: (-credits[name], name))[:3]
         expected += [
-            (user["id_user"], rank, name, credits[name], inputs_of(user).get(name, 0)) for rank, name in enumerate(best, 1)
+            (user["id_user"], rank, name, credits[name], inputs_of(user).get(name, 0))
+            for rank, name in enumerate(best, 1)
         ]
     assert tuples(scoring.top_reasons(users, model)) == expected
 
@@ -165,5 +168,6 @@ def test_importance_averages_only_over_the_folds_that_use_an_input(spark):
     def stump(feature, gain):
         return [split(feature, 1, gain=gain), leaf(0.0), leaf(0.0)]
 
-    model = model_of(spark, {1: [stump("b", 4), stump("b", 16)], 2: [stump("b", 20)], 3: [stump("a", 15), stump("c", 99)]})
+    trees = {1: [stump("b", 4), stump("b", 16)], 2: [stump("b", 20)], 3: [stump("a", 15), stump("c", 99)]}
+    model = model_of(spark, trees)
     assert tuples(gain_importance(model.trees)) == [("a", 15, 1, 1, 2), ("b", 15, 2, 3, 3), ("c", 99, 1, 1, 1)]

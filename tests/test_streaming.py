@@ -105,13 +105,15 @@ def test_registrations_may_come_before_or_after_the_attempts(spark, inbox, user_
     FirstSessions(spark, folder).run(*streams)
     user_inbox.receive(users[:10])
 
-    expected = families.first_session_features(clean_transactions(log(spark, LINES)), clean_users(user_file(spark, users)))
+    attempts, profiles = clean_transactions(log(spark, LINES)), clean_users(user_file(spark, users))
+    expected = families.first_session_features(attempts, profiles)
     assert_same_rows(FirstSessions(spark, folder).drain(*streams), expected)
 
 
 def test_a_flag_is_withdrawn_when_later_attempts_lower_the_score(spark, inbox, folder):
     users, model = user_file(spark, random_users(seed=6)), failure_model(spark)
-    own = [{"tx_seq": -seq, "id_user": 77, "status": status} for seq, status in enumerate(["fail", "success", "success"], 1)]
+    statuses = ["fail", "success", "success"]
+    own = [{"tx_seq": -seq, "id_user": 77, "status": status} for seq, status in enumerate(statuses, 1)]
 
     inbox.receive(LINES[:280] + own[:1])
     scores = FraudScores(spark, folder, users, model).drain(inbox.stream)

@@ -48,8 +48,8 @@ def run(spark, medium_data, out_dir):
 
 def test_the_default_settings_reach_the_learner(spark):
     learner = BoosterSettings().classifier()
-    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getStepSize(), learner.getSeed()) == (900, 5, 0.035, 42)
-    assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy()) == (0.82, "0.82")
+    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getStepSize()) == (900, 5, 0.035)
+    assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy(), learner.getSeed()) == (0.82, "0.82", 42)
 
 
 def test_the_tree_table_scores_like_the_fitted_learner(labelled):
@@ -107,12 +107,14 @@ def test_the_saved_model_is_that_of_the_last_fold(spark, medium_data, run, tmp_p
 
 def test_new_users_with_fraud_declines_score_higher(spark, medium_data):
     scores = training.train_and_score_new_users(spark, medium_data, rounds=3)
-    rows = tuples(scores.join(DataFolder(spark, medium_data).features(TEST), "id_user"), "antifraud_count", "fraud_proba")
+    features = DataFolder(spark, medium_data).features(TEST)
+    rows = tuples(scores.join(features, "id_user"), "antifraud_count", "fraud_proba")
     assert fmean(score for count, score in rows if count >= 2) > fmean(score for count, score in rows if count == 0)
 
 
 def test_the_service_model_weighs_the_classes_equally(spark, small_data):
-    rows = tuples(training.fit_weighted_classifier(spark, small_data, rounds=3), "is_fraud", "fraud_proba", "positive_weight")
+    scores = training.fit_weighted_classifier(spark, small_data, rounds=3)
+    rows = tuples(scores, "is_fraud", "fraud_proba", "positive_weight")
     frauds = sum(label for label, *_ in rows)
     assert {weight for *_, weight in rows} == {(len(rows) - frauds) / frauds}
     assert brute_force.roc_auc([row[:2] for row in rows]) >= 0.8
