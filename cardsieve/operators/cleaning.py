@@ -60,6 +60,11 @@ def clean_users(users: DataFrame) -> DataFrame:
     return first_rows(rows, ["id_user"], order, 1, "_choice").drop("_choice")
 
 
+def registration_times(users: DataFrame) -> DataFrame:
+    """Just ``id_user`` and ``timestamp_reg`` of ``clean_users``, without reading the columns that break ties."""
+    return clean_user_rows(users).groupBy("id_user").agg(F.min("timestamp_reg").alias("timestamp_reg"))
+
+
 @cache
 def _attempt_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     """Two projections, so that each field is trimmed once however often the second one looks at it."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.sql import quoted
-from cardsieve.operators.skew import lookup_join
+from cardsieve.operators.skew import restrict_to_users
 
 _NOTES = ("merge_action", "previous_user")
 
@@ -35,7 +35,7 @@ def affected_users(compared: DataFrame) -> DataFrame:
 
 def merged_histories(log: DataFrame, compared: DataFrame, users: DataFrame) -> DataFrame:
     """All lines that the affected ``users`` will have once the delivery is merged."""
-    kept = lookup_join(log, users, how="left_semi").join(compared.select("tx_seq"), "tx_seq", "left_anti")
+    kept = restrict_to_users(log, users).join(compared.select("tx_seq"), "tx_seq", "left_anti")
     return compared.drop(*_NOTES).unionByName(kept, allowMissingColumns=True)
 
 

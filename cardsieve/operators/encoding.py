@@ -13,7 +13,7 @@ from cardsieve.functions.sql import array_of_names
 from cardsieve.functions.text import MISSING
 from cardsieve.operators.features.catalog import BASE_INPUTS, CATEGORICAL_FEATURES, category_cells, feature_cells
 from cardsieve.operators.ordering import numbered
-from cardsieve.operators.skew import dictionary_join
+from cardsieve.operators.skew import join_by_size
 from cardsieve.sources.scratch import materialize
 
 
@@ -48,7 +48,7 @@ def input_cells(features: DataFrame, vocabulary: DataFrame, keys: Sequence[str]
     cells = feature_cells(features, keys).selectExpr(
         *keys, "concat_ws('_', feature, category) AS column_name", "coalesce(feature_value, 1D) AS input_value"
     )
-    placed = dictionary_join(cells, vocabulary.select("column_name", "column_pos"), "column_name", spread="id_user")
+    placed = join_by_size(cells, vocabulary.select("column_name", "column_pos"), "column_name", spread="id_user")
     return placed.select(*keys, "column_pos", "column_name", "input_value")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import utc_month
-from cardsieve.operators.features.table import FEATURE_SOURCES, feature_table
+from cardsieve.operators.features.table import FEATURE_SOURCES, FeatureBuilder
 from cardsieve.operators.skew import HotKeys
 from cardsieve.sources.scratch import materialize
 
@@ -26,5 +26,17 @@ def monthly_snapshots(attempts: DataFrame, profiles: DataFrame, months: Sequence
         wanted = dated.where(F.col("tx_month").isin([month.replace(day=1) for month in months]))
     active = wanted.groupBy("id_user").agg(F.collect_set("tx_month").alias("active_months"))
     hot = HotKeys.of(dated)
-    visible = hot.join(dated, active, "inner").withColumn("snapshot_month", F.explode("active_months"))
-    return feature_table(visible.where("tx_month <= snapshot_month"), profiles, ("id_user", "snapshot_month"), hot=hot)
+    builder = FeatureBuilder(profiles, hot, keys=["id_user", "snapshot_month"])
+
+    def ordinary_users(rows: DataFrame) -> DataFrame:
+        # The copies are made after the one shuffle, so each attempt travels once.
+        return builder.ordinary_users(_per_snapshot(rows.repartition("id_user").join(active, "id_user")))
+
+    def hot_users(rows: DataFrame) -> DataFrame:
+        return builder.hot_users(_per_snapshot(hot.join_in_place(rows, active)))
+
+    return hot.route(dated, ordinary_users, hot_users)
+
+
+def _per_snapshot(attempts: DataFrame) -> DataFrame:
+    return attempts.withColumn("snapshot_month", F.explode("active_months")).where("tx_month <= snapshot_month")

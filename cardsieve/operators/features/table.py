@@ -9,7 +9,6 @@ from cardsieve.operators.features import measures as m
 from cardsieve.operators.features.catalog import FEATURES
 from cardsieve.operators.features.families import profile_inputs, recent_activity_family, spread_variety
 from cardsieve.operators.history import (
-    OUTCOME_FLAGS,
     USER,
     history_columns,
     history_order,
@@ -60,7 +59,7 @@ def user_features(lines: DataFrame, users: DataFrame, carry: Sequence[str] = ())
     if not hot and len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism:
         # Few files keep few cores busy, so the one shuffle is better spent before the cleaning.
         lines = lines.repartition("id_user")
-    return feature_table(clean_transactions(lines), clean_users(users), carry=carry, hot=hot)
+    return FeatureBuilder(clean_users(users), hot, carry=carry).build(clean_transactions(lines))
 
 
 def labelled_features(lines: DataFrame, users: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -69,44 +68,51 @@ def labelled_features(lines: DataFrame, users: DataFrame, carry: Sequence[str] =
     return user_features(lines, users, ["is_fraud", *carry]).where("is_fraud IS NOT NULL")
 
 
-def feature_table(
-    attempts: DataFrame,
-    profiles: DataFrame,
-    keys: Sequence[str] = USER,
-    carry: Sequence[str] = (),
-    hot: HotKeys | None = None,
-) -> DataFrame:
-    """Build the feature table from cleaned attempts and profiles.
+def feature_table(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Build the feature table from attempts and profiles that are already clean."""
+    return FeatureBuilder(profiles, HotKeys.of(attempts)).build(attempts)
 
-    Ordinary users cost one shuffle of each input: the windows, the join and a single aggregation
-    all share the partitioning by user. Hot users are cut into slices and never meet in one task.
 
-    ``keys`` identify a history and include ``id_user``. ``hot`` saves a count if the caller already
-    knows the hot users.
+class FeatureBuilder:
+    """The two ways from attempts to feature rows, which give the same result.
+
+    ``keys`` identify a history and start with ``id_user``.
     """
-    hot = HotKeys.of(attempts) if hot is None else hot
-    trailing = TrailingCounts(keys)
-    profiles = profile_inputs(profiles, carry)
-    kept = m.Family({name: f"first({name})" for name in profiles.columns if name != "id_user"})
-
-    def ordinary_users(rows: DataFrame) -> DataFrame:
-        ordered = trailing.in_windows(trailing.with_card_pauses(rows), _HISTORY).join(profiles, "id_user", "left")
-        return (_MERGEABLE + _BY_VALUE + m.Family(trailing.peak_measures) + kept).measure(_annotated(ordered), keys)
-
-    def hot_users(rows: DataFrame) -> DataFrame:
-        slices = sliced(rows, keys, history_order())
-        ordered = hot.join_in_place(_HISTORY.across_slices(slices, keys), profiles)
-        return (
-            (_MERGEABLE + kept)
-            .measure(_annotated(ordered), keys)
-            .join(spread_variety(slices, list(_BY_VALUE.measures), keys), list(keys))
-            .join(trailing.spread_peaks(slices), list(keys), "left")
-            .fillna(0, list(trailing.peak_measures))
+
+    def __init__(self, profiles: DataFrame, hot: HotKeys, keys: Sequence[str] = USER, carry: Sequence[str] = ()):
+        self.hot = hot
+        self.keys = list(keys)
+        self.names = [*FEATURES, *carry]
+        self.profiles = profile_inputs(profiles, carry)
+        self.trailing = TrailingCounts(keys)
+        profile_values = {name: f"first({name})" for name in self.profiles.columns if name != "id_user"}
+        self.mergeable = _MERGEABLE + m.Family(profile_values)
+
+    def build(self, attempts: DataFrame) -> DataFrame:
+        return self.hot.route(attempts, self.ordinary_users, self.hot_users)
+
+    def ordinary_users(self, attempts: DataFrame) -> DataFrame:
+        """One shuffle of each input: the windows, the join and a single aggregation share the partitioning."""
+        ordered = self.trailing.in_windows(self.trailing.with_card_pauses(self._prepared(attempts)), _HISTORY)
+        everything = self.mergeable + _BY_VALUE + m.Family(self.trailing.peak_measures)
+        measured = everything.measure(_annotated(ordered.join(self.profiles, "id_user", "left")), self.keys)
+        return _ALL.derive(measured, self.keys, self.names)
+
+    def hot_users(self, attempts: DataFrame) -> DataFrame:
+        """Histories are cut into slices and only partial results meet, so no task ever holds a whole one."""
+        slices = sliced(self._prepared(attempts), self.keys, history_order())
+        ordered = self.hot.join_in_place(_HISTORY.across_slices(slices, self.keys), self.profiles)
+        measured = (
+            self.mergeable.measure(_annotated(ordered), self.keys)
+            .join(spread_variety(slices, list(_BY_VALUE.measures), self.keys), self.keys)
+            .join(self.trailing.spread_peaks(slices), self.keys, "left")
+            .fillna(0, list(self.trailing.peak_measures))
         )
+        return _ALL.derive(measured, self.keys, self.names)
 
-    needed = dict.fromkeys([*keys, *FEATURE_SOURCES, *OUTCOME_FLAGS])
-    rows = with_second(with_outcome_flags(attempts).select(*needed))
-    return _ALL.derive(hot.route(rows, ordinary_users, hot_users), keys, [*FEATURES, *carry])
+    def _prepared(self, attempts: DataFrame) -> DataFrame:
+        needed = attempts.select(*dict.fromkeys([*self.keys, *FEATURE_SOURCES]))
+        return with_second(with_outcome_flags(needed).drop("status"))
 
 
 def _annotated(ordered: DataFrame) -> DataFrame:

@@ -76,15 +76,13 @@ def history_columns(previous: Sequence[str] = ()) -> Running:
     )
 
 
-def with_history(
-    attempts: DataFrame, previous: Sequence[str] = (), profiles: DataFrame | None = None, hot: HotKeys | None = None
-) -> DataFrame:
+def with_history(attempts: DataFrame, previous: Sequence[str] = (), profiles: DataFrame | None = None) -> DataFrame:
     """Add the ``history_columns`` to every attempt and, if given, the columns of its user's profile.
 
     Ordinary users take one shuffle, which the join shares. Hot users are spread over many tasks.
     """
     running = history_columns(previous)
-    hot = HotKeys.of(attempts) if hot is None else hot
+    hot = HotKeys.of(attempts)
 
     def ordinary_users(rows: DataFrame) -> DataFrame:
         rows = running.in_windows(rows, USER, history_order())

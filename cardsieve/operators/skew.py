@@ -21,7 +21,7 @@ MAX_HOT_KEYS = 100_000
 # Shards are kept well below a task's share, so that hashing spreads them evenly.
 _SHARDS_PER_TASK = 8
 
-# The largest dictionary that is sent to every executor, measured as JSON.
+# The largest lookup table that is sent to every executor, measured as JSON.
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -91,9 +91,16 @@ def lookup_join(
     return HotKeys.of(rows, key).join(rows, lookup, how, spread)
 
 
-def dictionary_join(rows: DataFrame, dictionary: DataFrame, key: str, spread: str) -> DataFrame:
-    """Inner-join a table that is usually small: broadcast it if it measures so, else salt the join."""
-    size = dictionary.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+def join_by_size(
+    rows: DataFrame, lookup: DataFrame, key: str = "id_user", how: str = "inner", spread: str = "tx_seq"
+) -> DataFrame:
+    """Like ``lookup_join``, for a table that is often small. If it measures so, it is broadcast instead."""
+    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     if size <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(dictionary), key)
-    return lookup_join(rows, dictionary, key, "inner", spread)
+        return rows.join(F.broadcast(lookup), key, how)
+    return lookup_join(rows, lookup, key, how, spread)
+
+
+def restrict_to_users(lines: DataFrame, users: DataFrame) -> DataFrame:
+    """The log lines of the given users, who are listed once each. A small cohort costs no shuffle of the log."""
+    return join_by_size(lines, users.select("id_user"), how="left_semi")

@@ -169,10 +169,7 @@ def velocity_per_attempt(attempts: DataFrame, spans: Mapping[str, int] = SPANS)
 
 
 def rolling_peaks(
-    attempts: DataFrame,
-    spans: Mapping[str, int] = SPANS,
-    things: Sequence[str] = (FAILS, CARDS),
-    hot: HotKeys | None = None,
+    attempts: DataFrame, spans: Mapping[str, int] = SPANS, things: Sequence[str] = (FAILS, CARDS)
 ) -> DataFrame:
     """For every user, the most failures and the most different cards within any window of each span."""
     counts = TrailingCounts(spans=spans, things=things)
@@ -186,8 +183,7 @@ def rolling_peaks(
         users = rows.select("id_user").distinct()
         return users.join(counts.spread_peaks(rows), "id_user", "left").fillna(0, list(counts.peak_measures))
 
-    hot = HotKeys.of(attempts) if hot is None else hot
-    return hot.route(_countable(attempts), ordinary_users, hot_users)
+    return HotKeys.of(attempts).route(_countable(attempts), ordinary_users, hot_users)
 
 
 def _countable(attempts: DataFrame) -> DataFrame:

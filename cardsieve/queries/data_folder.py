@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators.cleaning import clean_transactions, clean_users
+from cardsieve.operators.cleaning import clean_transactions, clean_users, registration_times
 from cardsieve.operators.features.table import labelled_features, user_features
 from cardsieve.operators.model import FraudModel
 from cardsieve.sources.filesystem import SharedPath
@@ -48,6 +48,9 @@ class DataFolder:
     def profiles(self, side: str = TRAIN) -> DataFrame:
         return clean_users(self.users(side))
 
+    def registrations(self, side: str = TRAIN) -> DataFrame:
+        return registration_times(self.users(side))
+
     def features(self, side: str = TRAIN) -> DataFrame:
         return user_features(self.lines(side), self.users(side))
 

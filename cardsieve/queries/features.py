@@ -57,7 +57,7 @@ def country_match_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def timing_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """How soon after registering and how fast every user pays."""
     data = DataFolder(spark, data_dir)
-    return families.timing_features(data.attempts(), data.profiles())
+    return families.timing_features(data.attempts(), data.registrations())
 
 
 def pressure_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def top_category_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_session_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What happened in every user's first five attempts and first hour."""
     data = DataFolder(spark, data_dir)
-    return families.first_session_features(data.attempts(), data.profiles())
+    return families.first_session_features(data.attempts(), data.registrations())
 
 
 def recent_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,13 +36,13 @@ def enriched_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transaction_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every attempt's place in its user's history."""
     data = DataFolder(spark, data_dir)
-    return history.transaction_history(data.attempts(), data.profiles())
+    return history.transaction_history(data.attempts(), data.registrations())
 
 
 def first_session_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The attempts behind every user's first-session features."""
     data = DataFolder(spark, data_dir)
-    return history.first_session_attempts(data.attempts(), data.profiles())
+    return history.first_session_attempts(data.attempts(), data.registrations())
 
 
 def recent_attempts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,13 @@
 """DuckDB statements of the exact results in ``insights``."""
 
+from cardsieve.operators.features.catalog import NUMERIC_FEATURES
 from cardsieve.queries.features_sql import FEATURE_CELLS, cells_of
 from cardsieve.queries.inputs_sql import ATTEMPTS, PROFILES, attempts_of
 from cardsieve.queries.scoring_sql import TEST_FEATURES
 from cardsieve.queries.training_sql import LABELLED_CELLS
 
 _NUMERIC = "category IS NULL AND feature != 'is_orgainc'"
+_EVERY_FEATURE = f"SELECT unnest({list(NUMERIC_FEATURES)}) AS feature"
 
 DAILY_DECLINES = f"""
 SELECT tx_date, transaction_type, error_group, count(*) AS failures, count(DISTINCT id_user) AS users,
@@ -38,7 +40,7 @@ FROM (
     SELECT *, (rank() OVER by_value + count(*) OVER by_value) / 2 AS mid_rank
     FROM ({LABELLED_CELLS}) WHERE {_NUMERIC}
     WINDOW by_value AS (PARTITION BY feature ORDER BY feature_value::VARCHAR::DECIMAL(38, 6)))
-GROUP BY feature
+RIGHT JOIN ({_EVERY_FEATURE}) USING (feature) GROUP BY feature
 """
 
 FEATURE_DRIFT = f"""
@@ -52,7 +54,7 @@ FROM (
     FROM (SELECT *, true AS is_train FROM ({FEATURE_CELLS}) UNION ALL SELECT *, false FROM ({cells_of(TEST_FEATURES)}))
     WHERE {_NUMERIC}
     WINDOW whole AS (PARTITION BY feature), by_value AS (whole ORDER BY feature_value::VARCHAR::DECIMAL(38, 6)))
-GROUP BY feature
+RIGHT JOIN ({_EVERY_FEATURE}) USING (feature) GROUP BY feature
 """
 
 _CARD_LINKS = f"""

@@ -1,5 +1,6 @@
 """DuckDB statements of those results in ``training`` that do not depend on a shuffle or a fit."""
 
+from cardsieve.operators.features.catalog import BASE_INPUTS
 from cardsieve.queries.features_sql import LABELLED_FEATURES, cells_of
 
 LABELLED_CELLS = cells_of(LABELLED_FEATURES, "id_user, is_fraud")
@@ -7,7 +8,9 @@ LABELLED_CELLS = cells_of(LABELLED_FEATURES, "id_user, is_fraud")
 VOCABULARY = f"""
 SELECT row_number() OVER (ORDER BY category IS NOT NULL, feature_pos, category) - 1 AS column_pos,
     coalesce(feature || '_' || category, feature) AS column_name, feature, category
-FROM (SELECT DISTINCT feature, feature_pos, category FROM ({LABELLED_CELLS}))
+FROM (
+    SELECT unnest({list(BASE_INPUTS)}) AS feature, unnest(range(64)) AS feature_pos, NULL::VARCHAR AS category
+    UNION SELECT feature, feature_pos, category FROM ({LABELLED_CELLS}) WHERE category IS NOT NULL)
 """
 
 TRAINING_MATRIX = f"""

@@ -15,7 +15,7 @@ from cardsieve.operators.features.table import FEATURE_SOURCES, feature_table
 from cardsieve.operators.history import last_attempts, with_outcome_flags
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import FLAG_THRESHOLD, predict
-from cardsieve.operators.skew import HotKeys
+from cardsieve.operators.skew import join_by_size, restrict_to_users
 from cardsieve.operators.velocity import SPANS, rolling_peaks
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import AppendTable
@@ -70,11 +70,10 @@ class RollingPeaks(_WithHistory):
             return rolling_peaks(new).select("id_user", *PEAK_FEATURES)
         first_day, last_day = new.selectExpr("min(tx_day) - 1", "max(tx_day) + 1").first()
         in_reach = self.history.read(before=version).where(F.col("tx_day").between(first_day, last_day))
-        hot = HotKeys.of(new.unionByName(in_reach))
         touched = new.groupBy("id_user").agg(F.collect_set("tx_day").alias("new_days"))
-        earlier = hot.join(in_reach, touched, "inner")
+        earlier = join_by_size(in_reach, touched)
         nearby = earlier.where("arrays_overlap(new_days, array(tx_day - 1, tx_day, tx_day + 1))").drop("new_days")
-        peaks = rolling_peaks(new.unionByName(nearby), hot=hot).unionByName(self.table.lookup(touched))
+        peaks = rolling_peaks(new.unionByName(nearby)).unionByName(self.table.lookup(touched))
         return peaks.groupBy("id_user").agg(*[F.max(name).alias(name) for name in PEAK_FEATURES])
 
 
@@ -95,8 +94,7 @@ class FirstSessions(_WithHistory):
             registrations = registrations.unionByName(self.table.lookup(registrations).select(registrations.columns))
         touched = materialize(registrations.groupBy("id_user").agg(F.min("timestamp_reg").alias("timestamp_reg")))
         attempts = self.history.read().where("is_attempt").drop("timestamp_reg")
-        hot = HotKeys.of(attempts)
-        sessions = first_session_features(hot.join(attempts, touched.select("id_user"), "left_semi"), touched, hot=hot)
+        sessions = first_session_features(restrict_to_users(attempts, touched), touched)
         # Users who have not paid yet keep a row, which remembers their registration.
         return touched.join(sessions, "id_user", "left")
 
@@ -120,9 +118,7 @@ class FraudScores(_WithHistory):
 
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
         touched = self.history.append(batch, version).select("id_user").distinct()
-        history = self.history.read()
-        hot = HotKeys.of(history)
         profiles = self.profiles.join(touched, "id_user", "left_semi")
-        features = feature_table(hot.join(history, touched, "left_semi"), profiles, hot=hot)
+        features = feature_table(restrict_to_users(self.history.read(), touched), profiles)
         predictions = predict(features, self.model, self.threshold)
         return predictions.select("id_user", "transaction_number", "fraud_proba", "is_fraud")

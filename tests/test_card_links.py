@@ -48,7 +48,7 @@ def test_hops_equal_a_search_from_every_fraud(spark, tangle, either_path):
     assert tuples(hops_from_known_fraud(*inputs(spark, *tangle))) == expected_hops(*tangle)
 
 
-def test_a_long_chain_is_one_ring(spark):
+def test_a_long_chain_is_one_ring(spark, either_path):
     chain = {user: {f"c{user}", f"c{user + 1}"} for user in range(300)}
     assert tuples(card_sharing_rings(*inputs(spark, chain, {7}))) == [(user, 0, 300, 1) for user in chain]
 
