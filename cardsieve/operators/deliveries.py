@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.sql import quoted
-from cardsieve.operators.skew import restrict_to_users
 
 _NOTES = ("merge_action", "previous_user")
 
@@ -15,7 +14,9 @@ def compare_delivery(log: DataFrame, delivery: DataFrame) -> DataFrame:
     """
     new = delivery.distinct().unionByName(log.limit(0), allowMissingColumns=True)
     whole_line = f"struct({', '.join(map(quoted, new.columns))})"
-    stored = _lines_in_reach(log, delivery).unionByName(delivery.limit(0), allowMissingColumns=True)
+    # Corrections mostly concern recent lines, so this range lets the scan skip most of a long log.
+    first, last = delivery.selectExpr("min(tx_seq)", "max(tx_seq)").first()
+    stored = log.where(log.tx_seq.between(first, last)).unionByName(delivery.limit(0), allowMissingColumns=True)
     old = stored.selectExpr("tx_seq", f"{whole_line} AS _old")
     action = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _old <=> {whole_line} THEN 'unchanged' ELSE 'updated' END"
     notes = f"{action} AS merge_action", "_old.id_user AS previous_user"
@@ -33,9 +34,9 @@ def affected_users(compared: DataFrame) -> DataFrame:
     return users.where("id_user IS NOT NULL").distinct()
 
 
-def merged_histories(log: DataFrame, compared: DataFrame, users: DataFrame) -> DataFrame:
-    """All lines that the affected ``users`` will have once the delivery is merged."""
-    kept = restrict_to_users(log, users).join(compared.select("tx_seq"), "tx_seq", "left_anti")
+def merged_histories(histories: DataFrame, compared: DataFrame) -> DataFrame:
+    """From the stored lines of the affected users, the lines they will have once the delivery is merged."""
+    kept = histories.join(compared.select("tx_seq"), "tx_seq", "left_anti")
     return compared.drop(*_NOTES).unionByName(kept, allowMissingColumns=True)
 
 
@@ -52,13 +53,3 @@ def flag_transitions(users: DataFrame, old: DataFrame, new: DataFrame) -> DataFr
         .join(new.selectExpr("id_user", "fraud_proba AS new_proba", "is_fraud AS new_flag"), "id_user", "left")
         .selectExpr("id_user", "old_proba", "new_proba", transition)
     )
-
-
-def _lines_in_reach(log: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The stored lines that share a ``tx_seq`` with the delivery.
-
-    Corrections mostly concern recent lines, so the scan is first narrowed to the delivery's range,
-    which lets it skip most of a log that is stored in order of arrival.
-    """
-    first, last = delivery.selectExpr("min(tx_seq)", "max(tx_seq)").first()
-    return log.where(log.tx_seq.between(first, last)).join(delivery.select("tx_seq").distinct(), "tx_seq", "left_semi")

@@ -32,7 +32,8 @@ class HotKeys:
     """The hot values of a key column, as 64-bit hashes with a number of shards each."""
 
     key: str
-    shards: DataFrame | None
+    key_hash: str
+    shards: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, key: str = "id_user", at_most: int | None = None) -> "HotKeys":
@@ -41,19 +42,25 @@ class HotKeys:
         ``at_most`` is a known bound on the rows of any key. A low one saves the count.
         """
         spark = rows.sparkSession
+        # Hashes depend on the type, which the tables joined later need not share.
+        key_hash = f"xxhash64(CAST({key} AS {dict(rows.dtypes)[key]}))"
         least = hot_key_rows(spark)
         if at_most is not None and at_most <= least:
-            return cls(key, None)
-        counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
-        largest = counts.where(f"count > {least}").selectExpr(f"xxhash64({key})", "count").orderBy(F.desc("count"))
-        sizes = dict(largest.limit(MAX_HOT_KEYS).collect())
-        task_rows = hot_key_rows(spark, rows.count()) if sizes else least
-        hot = [key_hash for key_hash, size in sizes.items() if size > task_rows]
-        if not hot:
-            return cls(key, None)
+            return cls(key, key_hash)
+
+        counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {least}")
+        largest = counts.selectExpr(key_hash, "count").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        task_rows = hot_key_rows(spark, rows.count()) if largest else least
         tasks = shuffle_partitions(spark)
-        shards = [_SHARDS_PER_TASK * min(math.ceil(sizes[key_hash] / task_rows), tasks) for key_hash in hot]
-        return cls(key, F.broadcast(spark.createDataFrame(pa.table({"_key_hash": hot, "_shards": shards}))))
+        shards = {
+            hashed: _SHARDS_PER_TASK * min(math.ceil(size / task_rows), tasks)
+            for hashed, size in largest
+            if size > task_rows
+        }
+        if not shards:
+            return cls(key, key_hash)
+        table = pa.table({"_key_hash": list(shards), "_shards": list(shards.values())})
+        return cls(key, key_hash, F.broadcast(spark.createDataFrame(table)))
 
     def __bool__(self) -> bool:
         return self.shards is not None
@@ -78,7 +85,7 @@ class HotKeys:
         return hot_rows.join(F.broadcast(self._match(lookup, "left_semi")), self.key, "left")
 
     def _match(self, rows: DataFrame, how: str) -> DataFrame:
-        return rows.join(self.shards, F.expr(f"xxhash64({self.key}) = _key_hash"), how)
+        return rows.join(self.shards, F.expr(f"{self.key_hash} = _key_hash"), how)
 
     def _with_salt(self, rows: DataFrame, salt: Column) -> DataFrame:
         return self._match(rows, "left").withColumn("_salt", salt).drop("_key_hash", "_shards")

@@ -14,6 +14,7 @@ from cardsieve.operators.deliveries import (
 from cardsieve.operators.features.table import user_features
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import predict
+from cardsieve.operators.skew import restrict_to_users
 from cardsieve.sources.layouts import TRANSACTIONS
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.tables import AppendTable, KeyedTable
@@ -60,12 +61,13 @@ class Ledger:
         """
         self._check_nothing_goes_stale()
         delivery = TRANSACTIONS.conform(delivery)
-        compared = materialize(compare_delivery(self.log.read(), delivery))
+        compared = materialize(compare_delivery(self.log.lookup(delivery), delivery))
         affected = affected_users(compared)
         transitions = None
         if self.users is not None:
             affected = materialize(affected)
-            transitions = self._refresh(materialize(merged_histories(self.log.read(), compared, affected)), affected)
+            histories = self.log.read(only=lambda lines: restrict_to_users(lines, affected))
+            transitions = self._refresh(materialize(merged_histories(histories, compared)), affected)
         self.log.upsert(changed_lines(compared))
         return DeliveryReport(compared, affected, transitions)
 

@@ -12,6 +12,9 @@ from cardsieve.functions.text import trim_white_space, without_null_words
 from cardsieve.functions.times import TIMESTAMP_FORMAT
 from cardsieve.settings import USER_ID_TYPE, user_id_type
 
+# RFC 4180: a quote inside a quoted field is doubled, and no other character escapes anything.
+CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 class MissingColumnError(ValueError):
     """An input lacks a column that the job cannot do without."""

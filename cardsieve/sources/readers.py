@@ -12,6 +12,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cardsieve.functions.sql import named, quoted
 from cardsieve.functions.text import without_null_words
 from cardsieve.sources.layouts import (
+    CSV_DIALECT,
     LABELLED_USERS,
     TRANSACTION_FILES,
     TRANSACTIONS,
@@ -73,18 +74,17 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
 def _stage_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Parse the CSV files once into a scratch table of text, with null words turned into nulls.
 
-    The dialect is RFC 4180. Spark maps fields by position, so files with different headers get
-    different scans. A file is split over tasks unless its fields hold line breaks.
+    Spark maps fields by position, so files with different headers get different scans. A file is
+    split over tasks unless its fields hold line breaks.
     """
     scans = []
     for shape, files in _files_by_shape(spark, path, layout).items():
         records = spark.read.csv(
             files,
             StructType([StructField(name, StringType()) for name in shape.header]),
-            header=True,
-            escape='"',
             multiLine=shape.line_end is not None,
             lineSep=shape.line_end,
+            **CSV_DIALECT,
         )
         fields = [without_null_words(F.col(quoted(name))).alias(name) for name in shape.header if name]
         scans.append(records.select(*fields, F.expr(_SPLIT), F.expr(_RECORD)))

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from cardsieve.functions.times import TIMESTAMP_FORMAT
 from cardsieve.settings import user_id_type
 from cardsieve.sources.filesystem import SharedPath
+from cardsieve.sources.layouts import CSV_DIALECT
 
-# RFC 4180, with padding kept and times in UTC.
+# Padding is kept and times are written in UTC.
 CSV_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "encoding": "UTF-8",
+    **CSV_DIALECT,
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timeZone": "UTC",

@@ -6,7 +6,7 @@ Each table is meant to have one writer at a time.
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,20 +69,24 @@ class KeyedTable(_CommittedFolders):
         self.keys = list(keys)
         self.max_changes = max_changes
 
-    def read(self) -> DataFrame:
-        """The current rows. The result keeps showing this version while the table moves on."""
+    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. The result keeps showing this version while the table moves on.
+
+        ``only`` picks rows before the changes are merged in, so that the rest is never shuffled.
+        """
         commits = self._since_snapshot()
-        snapshot = self._read(commits[:1])
+        snapshot = only(self._read(commits[:1]))
         if len(commits) == 1:
             return snapshot
         changes = self._read(commits[1:])
         if len(commits) > 2:
             changes = first_rows(changes, self.keys, [F.desc("_version")], 1, "_age")
-        return self._apply(snapshot, changes)
+        return self._merge(snapshot, changes, only(changes.where("NOT _deleted").drop("_deleted", "_version", "_age")))
 
     def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``. If those keys are few, the table is not shuffled."""
-        return self.read().join(wanted.select(*self.keys).distinct(), self.keys, "left_semi")
+        """The current rows whose key occurs in ``wanted``."""
+        keys = wanted.select(*self.keys).distinct()
+        return self.read(only=lambda rows: rows.join(keys, self.keys, "left_semi"))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
@@ -102,7 +106,7 @@ class KeyedTable(_CommittedFolders):
         if deleted is not None:
             changes = changes.unionByName(deleted.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
         if len(commits) > self.max_changes:
-            self._commit(self._apply(self.read(), changes), version, "snapshot")
+            self._commit(self._merge(self.read(), changes, rows), version, "snapshot")
         else:
             self._commit(changes.selectExpr("*", f"{version}L AS _version"), version, "changes")
 
@@ -110,11 +114,9 @@ class KeyedTable(_CommittedFolders):
         commits = self._commits()
         return commits[max((index for index, name in enumerate(commits) if "-snapshot-" in name), default=0) :]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merge(self, rows: DataFrame, changes: DataFrame, replacements: DataFrame) -> DataFrame:
         untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(
-            changes.where("NOT _deleted").drop("_deleted", "_version", "_age"), allowMissingColumns=True
-        )
+        return untouched.unionByName(replacements, allowMissingColumns=True)
 
 
 def _version_of(commit: str) -> int:

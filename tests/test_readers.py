@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import random
 
 import pytest
 from pyspark.errors import PySparkException
@@ -55,6 +56,17 @@ def test_written_csv_reads_back_exactly(spark, tmp_path):
     assert tuples(read_transactions(spark, f"{tmp_path}/export")) == tuples(lines)
 
 
+@pytest.mark.parametrize("breaks", ["", "\r\n"])
+def test_random_text_survives_writing_and_reading(spark, tmp_path, breaks):
+    rng = random.Random(3)
+    alphabet = "ab ,\"'\\#\t\0é\N{LINE SEPARATOR}\N{NEXT LINE}\N{BYTE ORDER MARK}" + breaks
+    columns = ["timestamp_tr", "card_holder", "device"]
+    rows = [{name: "".join(rng.choices(alphabet, k=rng.randint(1, 5))) for name in columns} for _ in range(3000)]
+    lines = log(spark, rows)
+    lines.select("id_user", *columns).write.options(**CSV_WRITE_OPTIONS).csv(f"{tmp_path}/export")
+    assert tuples(read_transactions(spark, f"{tmp_path}/export")) == tuples(lines)
+
+
 def test_lines_are_numbered_over_files_whose_columns_differ(spark, tmp_path):
     write_csv(tmp_path / "b [1].csv", ["timestamp_tr", "shop", "id_user"], ["t3", "web", 30], ["t4", "app", ""])
     write_csv(tmp_path / "a.csv", ["id_user", "timestamp_tr"], [10, "t1"], [20, "t2"], encoding="utf-8-sig")
