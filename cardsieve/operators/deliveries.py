@@ -13,9 +13,11 @@ def compare_delivery(log: DataFrame, delivery: DataFrame) -> DataFrame:
     The action is ``inserted``, ``updated`` or ``unchanged``. A column that one side lacks counts as null.
     """
     new = delivery.distinct().unionByName(log.limit(0), allowMissingColumns=True)
+    first, last, conflicts = new.selectExpr("min(tx_seq)", "max(tx_seq)", "count(*) - count(DISTINCT tx_seq)").first()
+    if conflicts:
+        raise ValueError(f"{conflicts} delivered lines have no tx_seq or share it with a different line")
     whole_line = f"struct({', '.join(map(quoted, new.columns))})"
     # Corrections mostly concern recent lines, so this range lets the scan skip most of a long log.
-    first, last = delivery.selectExpr("min(tx_seq)", "max(tx_seq)").first()
     stored = log.where(log.tx_seq.between(first, last)).unionByName(delivery.limit(0), allowMissingColumns=True)
     old = stored.selectExpr("tx_seq", f"{whole_line} AS _old")
     action = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _old <=> {whole_line} THEN 'unchanged' ELSE 'updated' END"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from cardsieve.functions.sql import array_of, array_of_names
 from cardsieve.operators.features import measures as m
-from cardsieve.operators.velocity import SPANS
+from cardsieve.operators.velocity import TrailingCounts
 
 ORGANIC_FLAG = "is_orgainc"
 
@@ -17,7 +17,7 @@ def recent_feature_names(counts: Sequence[int] = m.RECENT_COUNTS) -> list[str]:
     return [name for family in families for name in family.names]
 
 
-PEAK_FEATURES = tuple(f"max_{thing}_in_{span}" for span in SPANS for thing in ("fails", "unique_cards"))
+PEAK_FEATURES = tuple(TrailingCounts().peak_of.values())
 
 FEATURES = (
     *m.OUTCOMES.measures,

@@ -18,7 +18,7 @@ from cardsieve.operators.history import (
 )
 from cardsieve.operators.ordering import sliced
 from cardsieve.operators.skew import HotKeys
-from cardsieve.operators.velocity import TrailingCounts
+from cardsieve.operators.velocity import SpreadCounts, WindowedCounts
 from cardsieve.sources.layouts import LABELLED_USERS, TRANSACTIONS
 
 # The columns of a cleaned attempt that features are made from.
@@ -84,7 +84,6 @@ class FeatureBuilder:
         self.keys = list(keys)
         self.names = [*FEATURES, *carry]
         self.profiles = profile_inputs(profiles, carry)
-        self.trailing = TrailingCounts(keys)
         profile_values = {name: f"first({name})" for name in self.profiles.columns if name != "id_user"}
         self.mergeable = _MERGEABLE + m.Family(profile_values)
 
@@ -93,8 +92,9 @@ class FeatureBuilder:
 
     def ordinary_users(self, attempts: DataFrame) -> DataFrame:
         """One shuffle of each input: the windows, the join and a single aggregation share the partitioning."""
-        ordered = self.trailing.in_windows(self.trailing.with_card_pauses(self._prepared(attempts)), _HISTORY)
-        everything = self.mergeable + _BY_VALUE + m.Family(self.trailing.peak_measures)
+        trailing = WindowedCounts(self.keys)
+        ordered = trailing.add_to(self._prepared(attempts), alongside=_HISTORY)
+        everything = self.mergeable + _BY_VALUE + m.Family(trailing.peak_measures)
         measured = everything.measure(_annotated(ordered.join(self.profiles, "id_user", "left")), self.keys)
         return _ALL.derive(measured, self.keys, self.names)
 
@@ -102,12 +102,9 @@ class FeatureBuilder:
         """Histories are cut into slices and only partial results meet, so no task ever holds a whole one."""
         slices = sliced(self._prepared(attempts), self.keys, history_order())
         ordered = self.hot.join_in_place(_HISTORY.across_slices(slices, self.keys), self.profiles)
-        measured = (
-            self.mergeable.measure(_annotated(ordered), self.keys)
-            .join(spread_variety(slices, list(_BY_VALUE.measures), self.keys), self.keys)
-            .join(self.trailing.spread_peaks(slices), self.keys, "left")
-            .fillna(0, list(self.trailing.peak_measures))
-        )
+        totals = self.mergeable.measure(_annotated(ordered), self.keys)
+        variety = spread_variety(slices, list(_BY_VALUE.measures), self.keys)
+        measured = SpreadCounts(self.keys).add_peaks(totals.join(variety, self.keys), slices)
         return _ALL.derive(measured, self.keys, self.names)
 
     def _prepared(self, attempts: DataFrame) -> DataFrame:

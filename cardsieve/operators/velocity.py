@@ -10,7 +10,6 @@ Times are whole seconds and a window includes both of its ends. Undated attempts
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +19,7 @@ from cardsieve.functions.times import DAY, HOUR
 from cardsieve.operators.history import USER, history_order, with_outcome_flags, with_second
 from cardsieve.operators.ordering import Running, sliced
 from cardsieve.operators.skew import HotKeys
+from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize
 
 SPANS = {"1h": HOUR, "6h": 6 * HOUR, "24h": DAY}
@@ -29,171 +29,173 @@ CARDS = "cards"
 _PEAK_NAMES = {FAILS: "max_fails_in", CARDS: "max_unique_cards_in"}
 
 
+def velocity_per_attempt(attempts: DataFrame, spans: Mapping[str, int] = SPANS) -> DataFrame:
+    """For every dated attempt, the user's failures and different cards in each span up to and including it."""
+    windowed, spread = WindowedCounts(spans=spans), SpreadCounts(spans=spans)
+    columns = ["tx_seq", "id_user", *(f"{kind}_{span}" for kind in (FAILS, CARDS) for span in spans)]
+
+    def ordinary_users(rows: DataFrame) -> DataFrame:
+        return windowed.add_to(rows).where("tx_second IS NOT NULL").select(columns)
+
+    def hot_users(rows: DataFrame) -> DataFrame:
+        return spread.per_attempt(materialize(rows)).select(columns)
+
+    return HotKeys.of(attempts).route(_countable(attempts), ordinary_users, hot_users)
+
+
+def rolling_peaks(
+    attempts: DataFrame, spans: Mapping[str, int] = SPANS, kinds: Sequence[str] = (FAILS, CARDS)
+) -> DataFrame:
+    """For every user, the most failures and the most different cards within any window of each span."""
+    windowed, spread = WindowedCounts(spans=spans, kinds=kinds), SpreadCounts(spans=spans, kinds=kinds)
+
+    def ordinary_users(rows: DataFrame) -> DataFrame:
+        return windowed.add_to(rows).groupBy("id_user").agg(*named(**windowed.peak_measures))
+
+    def hot_users(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
+        return spread.add_peaks(rows.select("id_user").distinct(), rows)
+
+    return HotKeys.of(attempts).route(_countable(attempts), ordinary_users, hot_users)
+
+
 @dataclass(frozen=True)
 class TrailingCounts:
-    """Which things to count over which spans, in histories identified by ``keys``.
+    """Which kinds of count to take over which spans, in histories identified by ``keys``.
 
-    The methods expect attempts with ``tx_second`` and ``is_fail``.
+    Both ways of counting expect attempts with ``tx_second`` and ``is_fail``.
     """
 
     keys: Sequence[str] = USER
     spans: Mapping[str, int] = field(default_factory=SPANS.copy)
-    things: Sequence[str] = (FAILS, CARDS)
+    kinds: Sequence[str] = (FAILS, CARDS)
 
     @property
-    def peak_names(self) -> dict[str, str]:
+    def peak_of(self) -> dict[str, str]:
         """The name of each count, such as ``fails_1h``, with the name of its maximum."""
-        return {f"{thing}_{span}": f"{_PEAK_NAMES[thing]}_{span}" for thing in self.things for span in self.spans}
+        return {f"{kind}_{span}": f"{_PEAK_NAMES[kind]}_{span}" for span in self.spans for kind in self.kinds}
 
-    @property
-    def peak_measures(self) -> dict[str, str]:
-        """Aggregates that reduce the output of ``in_windows`` to its maxima."""
-        return {peak: f"max(if(tx_second IS NULL, 0L, {count}))" for count, peak in self.peak_names.items()}
+    def _window(self, *within: str, order: str) -> str:
+        return f"PARTITION BY {', '.join([*self.keys, *within])} ORDER BY {order}"
 
-    def with_card_pauses(self, attempts: DataFrame) -> DataFrame:
-        """Add the seconds since the card's previous use and until its next, as ``in_windows`` needs them.
 
-        The rows are partitioned by user alone, so that the windows that follow need no second shuffle.
-        """
-        uses = f"PARTITION BY {self._key_list}, card_mask_hash ORDER BY timestamp_tr NULLS LAST, tx_seq"
-        return attempts.repartition("id_user").selectExpr(
+class WindowedCounts(TrailingCounts):
+    """Counting with window functions, for histories that are small enough for one task."""
+
+    @property
+    def peak_measures(self) -> dict[str, str]:
+        """Aggregates that reduce the output of ``add_to`` to its maxima."""
+        return {peak: f"max(if(tx_second IS NULL, 0L, {count}))" for count, peak in self.peak_of.items()}
+
+    def add_to(self, attempts: DataFrame, alongside: Running = Running()) -> DataFrame:
+        """Add the counts to every attempt, and the columns of ``alongside`` in the same pass."""
+        uses = self._window("card_mask_hash", order="timestamp_tr NULLS LAST, tx_seq")
+        # Partitioning by user alone lets all the windows here share one shuffle.
+        paused = attempts.repartition("id_user").selectExpr(
             "*",
             f"tx_second - lag(tx_second) OVER ({uses}) AS pause_before",
             f"lead(tx_second) OVER ({uses}) - tx_second AS pause_after",
         )
+        by_second = self._window(order="tx_second NULLS LAST")
+        entered, counts = dict(alongside.sums), {}
+        for span, seconds in self.spans.items():
+            too_old = f"{by_second} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING"
+            for kind in self.kinds:
+                name = f"{kind}_{span}"
+                entered[name] = _enters(kind, seconds)
+                counts[name] = F.expr(f"{name} - coalesce(sum({_leaves(kind, seconds)}) OVER ({too_old}), 0)")
+        return replace(alongside, sums=entered).in_windows(paused, self.keys, history_order()).withColumns(counts)
 
-    def in_windows(self, attempts: DataFrame, alongside: Running = Running()) -> DataFrame:
-        """Add the counts to every attempt of histories that are small enough for one task.
 
-        The columns of ``alongside`` are added in the same pass.
-        """
-        by_second = f"PARTITION BY {self._key_list} ORDER BY tx_second NULLS LAST"
-        entered, counts = dict(alongside.sums), {}
-        for thing in self.things:
-            for span, seconds in self.spans.items():
-                name = f"{thing}_{span}"
-                too_old = f"{by_second} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING"
-                entered[name] = _enters(thing, seconds)
-                counts[name] = F.expr(f"{name} - coalesce(sum({_leaves(thing, seconds)}) OVER ({too_old}), 0)")
-        return replace(alongside, sums=entered).in_windows(attempts, self.keys, history_order()).withColumns(counts)
-
-    def spread_counts(self, attempts: DataFrame) -> DataFrame:
-        """The counts at every dated attempt, for a bounded number of histories of any length."""
-        dated = attempts.where("tx_second IS NOT NULL").selectExpr("*", "struct(timestamp_tr, tx_seq) AS line")
-        steps = self._steps(dated)
-        running = Running(sums={name: f"{name}_step" for name in self.peak_names})
+class SpreadCounts(TrailingCounts):
+    """Counting for a bounded number of histories of any length.
+
+    A *stay* is a failure, or the uses of one card within a short block of time. Each stay moves a
+    count up when it enters the window and down when it leaves. The moves of one moment add up to a
+    *step*, and a count is the running sum of its steps.
+    """
+
+    def per_attempt(self, attempts: DataFrame) -> DataFrame:
+        """``tx_seq``, the keys and the counts of every dated attempt."""
+        steps = self._steps(attempts, line="struct(timestamp_tr, tx_seq)")
+        running = Running(sums={name: f"{name}_step" for name in self.peak_of})
         # Departures have no line, so they sort before the attempts of their second.
         counted = running.across_slices(sliced(steps, self.keys, ["tx_second", "line"]), self.keys)
-        return counted.where("line IS NOT NULL").select("line.tx_seq", *self.keys, *self.peak_names)
+        return counted.where("line IS NOT NULL").select("line.tx_seq", *self.keys, *self.peak_of)
 
-    def spread_peaks(self, attempts: DataFrame) -> DataFrame:
-        """The maxima for histories of any length; those without a dated attempt get no row.
+    def add_peaks(self, histories: DataFrame, attempts: DataFrame) -> DataFrame:
+        """Add the maxima over the attempts to one row per history.
 
         Steps are summed per second and then per day, so no window holds more than the seconds of
         one day or the days of one history.
         """
-        names = self.peak_names
-        seconds = self._steps(attempts.where("tx_second IS NOT NULL").selectExpr("*", "CAST(NULL AS INT) AS line"))
-        in_day = f"PARTITION BY {self._key_list}, day ORDER BY tx_second ROWS UNBOUNDED PRECEDING"
+        in_day = self._window("day", order="tx_second ROWS UNBOUNDED PRECEDING")
+        earlier_days = self._window(order="day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+
+        def for_each_count(template: str) -> list[str]:
+            return [template.format(count=count, peak=peak) for count, peak in self.peak_of.items()]
+
         days = (
-            seconds.selectExpr("*", f"floor(tx_second / {DAY}) AS day")
-            .selectExpr("*", *[f"sum({name}_step) OVER ({in_day}) AS {name}" for name in names])
+            self._steps(attempts, line="NULL")
+            .selectExpr("*", f"floor(tx_second / {DAY}) AS day")
+            .selectExpr("*", *for_each_count("sum({count}_step) OVER (" + in_day + ") AS {count}_rise"))
             .groupBy(*self.keys, "day")
             .agg(
-                *[F.expr(f"sum({name}_step) AS {name}_step") for name in names],
-                *[F.expr(f"max({name}) AS {name}_rise") for name in names],
+                *map(F.expr, for_each_count("sum({count}_step) AS {count}_step")),
+                *map(F.expr, for_each_count("max({count}_rise) AS {count}_rise")),
             )
         )
-        before = f"PARTITION BY {self._key_list} ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-        highs = days.selectExpr(
-            *self.keys, *[f"coalesce(sum({name}_step) OVER ({before}), 0) + {name}_rise AS {name}" for name in names]
+        peaks = (
+            days.selectExpr("*", *for_each_count("sum({count}_step) OVER (" + earlier_days + ") AS {count}_start"))
+            .groupBy(*self.keys)
+            .agg(*map(F.expr, for_each_count("max(coalesce({count}_start, 0) + {count}_rise) AS {peak}")))
         )
-        return highs.groupBy(*self.keys).agg(*[F.expr(f"max({name}) AS {peak}") for name, peak in names.items()])
+        return histories.join(peaks, list(self.keys), "left").fillna(0, list(self.peak_of.values()))
 
-    @property
-    def _key_list(self) -> str:
-        return ", ".join(self.keys)
-
-    def _steps(self, dated: DataFrame) -> DataFrame:
-        """By how much each count moves, per second and ``line`` within it."""
-        stays = {
-            FAILS: dated.selectExpr("*", "tx_second AS last_second"),
-            CARDS: self._card_stays(dated),
-        }
-        moves = reduce(DataFrame.unionByName, [self._moves(stays[thing], thing) for thing in self.things])
-        return moves.groupBy(*self.keys, "tx_second", "line").agg(
-            *[F.expr(f"sum({name}) AS {name}_step") for name in self.peak_names]
-        )
+    def _steps(self, attempts: DataFrame, line: str) -> DataFrame:
+        """One row per second and ``line``, which is SQL for an attempt's place within its second."""
+        dated = attempts.where("tx_second IS NOT NULL").selectExpr("*", f"{line} AS line")
+        stays = {FAILS: dated.selectExpr("*", "tx_second AS last_second"), CARDS: self._card_stays(dated)}
+        moves = union_by_name(self._moves(stays[kind], kind) for kind in self.kinds)
+        steps = {f"{name}_step": f"sum({name})" for name in self.peak_of}
+        return moves.groupBy(*self.keys, "tx_second", "line").agg(*named(**steps))
 
     def _card_stays(self, dated: DataFrame) -> DataFrame:
         """One row per card and block of time. No pause inside a block can outlast the shortest span."""
-        block = F.expr(f"floor(tx_second / {min(self.spans.values()) + 1}) AS block")
-        stays = dated.groupBy(*self.keys, "card_mask_hash", block).agg(
-            F.expr("min(tx_second) AS tx_second"), F.expr("max(tx_second) AS last_second"), F.expr("min(line) AS line")
-        )
-        blocks = f"PARTITION BY {self._key_list}, card_mask_hash ORDER BY block"
+        block = named(block=f"floor(tx_second / {min(self.spans.values()) + 1})")
+        extent = named(tx_second="min(tx_second)", last_second="max(tx_second)", line="min(line)")
+        blocks = self._window("card_mask_hash", order="block")
+        stays = dated.groupBy(*self.keys, "card_mask_hash", *block).agg(*extent)
         return stays.selectExpr(
             "*",
             f"tx_second - lag(last_second) OVER ({blocks}) AS pause_before",
             f"lead(tx_second) OVER ({blocks}) - last_second AS pause_after",
         )
 
-    def _moves(self, stays: DataFrame, thing: str) -> DataFrame:
+    def _moves(self, stays: DataFrame, kind: str) -> DataFrame:
         """Each stay's entry into the windows and its departure from each of them."""
 
         def move(second: str, line: str, changes: dict[str, str]) -> str:
-            counts = ", ".join(f"{changes.get(name, 0)} AS {name}" for name in self.peak_names)
+            counts = ", ".join(f"{changes.get(name, 0)} AS {name}" for name in self.peak_of)
             return f"struct({second} AS tx_second, {line} AS line, {counts})"
 
-        entering = {f"{thing}_{span}": _enters(thing, seconds) for span, seconds in self.spans.items()}
+        entering = {f"{kind}_{span}": _enters(kind, seconds) for span, seconds in self.spans.items()}
         moves = [move("tx_second", "line", entering)]
         for span, seconds in self.spans.items():
-            departure = move(f"last_second + {seconds + 1}", "if(false, line, NULL)", {f"{thing}_{span}": "-1"})
-            moves.append(f"if({_leaves(thing, seconds)} = 1, {departure}, NULL)")
+            departure = move(f"last_second + {seconds + 1}", "NULL", {f"{kind}_{span}": "-1"})
+            moves.append(f"if({_leaves(kind, seconds)} = 1, {departure}, NULL)")
         exploded = stays.selectExpr(*self.keys, f"explode({array_of(moves)}) AS move")
         return exploded.where("move IS NOT NULL").select(*self.keys, "move.*")
 
 
-def velocity_per_attempt(attempts: DataFrame, spans: Mapping[str, int] = SPANS) -> DataFrame:
-    """For every dated attempt, the user's failures and different cards in each span up to and including it."""
-    counts = TrailingCounts(spans=spans)
-
-    def ordinary_users(rows: DataFrame) -> DataFrame:
-        counted = counts.in_windows(counts.with_card_pauses(rows))
-        return counted.where("tx_second IS NOT NULL").select("tx_seq", "id_user", *counts.peak_names)
-
-    def hot_users(rows: DataFrame) -> DataFrame:
-        return counts.spread_counts(materialize(rows))
-
-    return HotKeys.of(attempts).route(_countable(attempts), ordinary_users, hot_users)
-
-
-def rolling_peaks(
-    attempts: DataFrame, spans: Mapping[str, int] = SPANS, things: Sequence[str] = (FAILS, CARDS)
-) -> DataFrame:
-    """For every user, the most failures and the most different cards within any window of each span."""
-    counts = TrailingCounts(spans=spans, things=things)
-
-    def ordinary_users(rows: DataFrame) -> DataFrame:
-        counted = counts.in_windows(counts.with_card_pauses(rows))
-        return counted.groupBy("id_user").agg(*named(**counts.peak_measures))
-
-    def hot_users(rows: DataFrame) -> DataFrame:
-        rows = materialize(rows)
-        users = rows.select("id_user").distinct()
-        return users.join(counts.spread_peaks(rows), "id_user", "left").fillna(0, list(counts.peak_measures))
-
-    return HotKeys.of(attempts).route(_countable(attempts), ordinary_users, hot_users)
-
-
 def _countable(attempts: DataFrame) -> DataFrame:
     flagged = with_outcome_flags(attempts)
     return with_second(flagged.select("tx_seq", "id_user", "timestamp_tr", "card_mask_hash", "is_fail"))
 
 
-def _enters(thing: str, seconds: int) -> str:
-    return "is_fail" if thing == FAILS else f"if(pause_before <= {seconds}, 0, 1)"
+def _enters(kind: str, seconds: int) -> str:
+    return "is_fail" if kind == FAILS else f"if(pause_before <= {seconds}, 0, 1)"
 
 
-def _leaves(thing: str, seconds: int) -> str:
-    return "is_fail" if thing == FAILS else f"if(pause_after <= {seconds}, 0, 1)"
+def _leaves(kind: str, seconds: int) -> str:
+    return "is_fail" if kind == FAILS else f"if(pause_after <= {seconds}, 0, 1)"

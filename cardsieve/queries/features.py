@@ -88,12 +88,12 @@ def recent_activity_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def peak_failure_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's most failures within 1, 6 and 24 hours."""
-    return velocity.rolling_peaks(DataFolder(spark, data_dir).attempts(), things=[velocity.FAILS])
+    return velocity.rolling_peaks(DataFolder(spark, data_dir).attempts(), kinds=[velocity.FAILS])
 
 
 def peak_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every user's most different cards within 1, 6 and 24 hours."""
-    return velocity.rolling_peaks(DataFolder(spark, data_dir).attempts(), things=[velocity.CARDS])
+    return velocity.rolling_peaks(DataFolder(spark, data_dir).attempts(), kinds=[velocity.CARDS])
 
 
 def profile_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,15 @@
 """Read arriving Parquet files as streams with declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.sources.layouts import TRANSACTIONS, USERS, Layout
 
 
 def arriving_transactions(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
     """Raw log lines from the files that appear in a folder. The files must carry ``tx_seq``."""
-    return _arriving(spark, inbox, TRANSACTIONS, files_per_batch)
+    checked = F.coalesce("tx_seq", F.raise_error(f"Every line that arrives in {inbox} needs a tx_seq"))
+    return _arriving(spark, inbox, TRANSACTIONS, files_per_batch).withColumn("tx_seq", checked)
 
 
 def arriving_users(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:

@@ -67,7 +67,7 @@ class RollingPeaks(_WithHistory):
     def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
         new = self.history.append(batch, version)
         if not self.table.version:
-            return rolling_peaks(new).select("id_user", *PEAK_FEATURES)
+            return rolling_peaks(new)
         first_day, last_day = new.selectExpr("min(tx_day) - 1", "max(tx_day) + 1").first()
         in_reach = self.history.read(before=version).where(F.col("tx_day").between(first_day, last_day))
         touched = new.groupBy("id_user").agg(F.collect_set("tx_day").alias("new_days"))

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from cardsieve.session import build_session
 from cardsieve.settings import HOT_KEY_ROWS
-from tests.rows import session_settings
+from tests.rows import session_settings, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -39,6 +39,13 @@ def medium_data() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
+@pytest.fixture(scope="session")
+def made_up_data(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("made_up")
+    write_data_folder(spark, folder)
+    return str(folder)
+
+
 @pytest.fixture
 def many_slices(spark: SparkSession) -> Iterator[None]:
     """Treat keys with more than a few rows as hot, and keep Spark from merging tiny slices."""

@@ -4,8 +4,10 @@ import random
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -116,6 +118,23 @@ def random_users(seed: int, users: int = 30) -> list[dict]:
     ]
 
 
+def write_data_folder(spark: SparkSession, folder: Path) -> None:
+    """Untidy train and test tables in which the users labelled as fraud mostly get fraud declines."""
+    for seed, side in enumerate(["train", "test"]):
+        rng = random.Random(seed)
+        lines, users = random_lines(seed, count=6000, users=400), random_users(seed, users=400)
+        frauds = set(rng.sample(range(400), 100))
+        for line in lines:
+            if line["id_user"] in frauds and rng.random() < 0.8:
+                line |= {"status": "fail", "error_group": "Suspected fraud"}
+        for user in users:
+            if user["is_fraud"] in (0, 1):
+                user["is_fraud"] = int(user["id_user"] in frauds)
+        pq.write_table(arrow_table(lines, TRANSACTIONS.schema(spark)), folder / f"{side}_transactions.parquet")
+        table = arrow_table(users, USERS.schema(spark))
+        pq.write_table(table if side == "train" else table.drop_columns("is_fraud"), folder / f"{side}_users.parquet")
+
+
 def leaf(value: float) -> dict:
     return {"node_value": value}
 

@@ -3,6 +3,8 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+import pytest
+
 from cardsieve.operators import monitoring, profiling
 from cardsieve.operators.features.catalog import NUMERIC_FEATURES
 from cardsieve.queries import insights
@@ -10,6 +12,11 @@ from cardsieve.queries.data_folder import DataFolder
 from tests.rows import tuples
 
 
+@pytest.fixture(params=["made_up_data", "medium_data"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def assert_finds_the_frequent_cards(reported, failures):
     total = failures.total()
     estimates = {card: estimate for card, estimate, _ in reported}
@@ -20,23 +27,23 @@ def assert_finds_the_frequent_cards(reported, failures):
     assert len(estimates) == len(reported)
 
 
-def test_distinct_counts_are_close(spark, medium_data):
+def test_distinct_counts_are_close(spark, data_dir):
     groups = defaultdict(list)
-    for row in DataFolder(spark, medium_data).attempts().toArrow().to_pylist():
+    for row in DataFolder(spark, data_dir).attempts().toArrow().to_pylist():
         counted = row["card_mask_hash"], row["card_holder_norm"], row["id_user"]
         for month in (f"{row['timestamp_tr']:%Y-%m}" if row["timestamp_tr"] else "undated", "all"):
             groups[row["payment_country"], month].append(counted)
 
-    reported = tuples(insights.approx_distinct_cards(spark, medium_data))
+    reported = tuples(insights.approx_distinct_cards(spark, data_dir))
     assert [row[:3] for row in reported] == sorted((*key, len(rows)) for key, rows in groups.items())
     for country, month, _, *estimates in reported:
         for estimate, values in zip(estimates, zip(*groups[country, month])):
             assert abs(estimate - len(set(values))) <= 0.05 * len(set(values))
 
 
-def test_quantiles_are_close_in_rank(spark, medium_data):
-    users = DataFolder(spark, medium_data).labelled_features().toArrow().to_pylist()
-    reported = tuples(insights.approx_feature_quantiles(spark, medium_data))
+def test_quantiles_are_close_in_rank(spark, data_dir):
+    users = DataFolder(spark, data_dir).labelled_features().toArrow().to_pylist()
+    reported = tuples(insights.approx_feature_quantiles(spark, data_dir))
     assert len(reported) == len(NUMERIC_FEATURES) * 2 * len(profiling.PERCENTILES)
     for feature, label, pct, count, estimate in reported:
         values = sorted(user[feature] for user in users if user["is_fraud"] == label)
@@ -45,11 +52,11 @@ def test_quantiles_are_close_in_rank(spark, medium_data):
         assert bisect_right(values, estimate) >= (pct / 100 - 0.005) * count - 1
 
 
-def test_frequent_failing_cards_of_the_log(spark, medium_data):
-    attempts = DataFolder(spark, medium_data).attempts()
+def test_frequent_failing_cards_of_the_log(spark, data_dir):
+    attempts = DataFolder(spark, data_dir).attempts()
     failed = attempts.where("status = 'fail' AND card_mask_hash NOT IN ('', 'missing')")
     failures = Counter(card for (card,) in tuples(failed, "card_mask_hash"))
-    assert_finds_the_frequent_cards(tuples(insights.approx_top_failing_cards(spark, medium_data)), failures)
+    assert_finds_the_frequent_cards(tuples(insights.approx_top_failing_cards(spark, data_dir)), failures)
 
 
 def test_frequent_cards_stand_out_from_more_cards_than_the_sketch_holds(spark):

@@ -74,6 +74,14 @@ def test_a_delivery_may_not_leave_derived_tables_behind(spark, ledger, tmp_path)
         Ledger(spark, str(tmp_path), ledger.users).apply(log(spark, DELIVERED))
 
 
+def test_a_delivery_that_contradicts_itself_is_refused(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path))
+    ledger.start(log(spark, STORED))
+    with pytest.raises(ValueError, match="share it with a different line"):
+        ledger.apply(log(spark, [line(9, 1, "fail"), line(9, 1, "success")]))
+    assert ledger.log.version == 1
+
+
 def test_a_later_delivery_may_bring_a_new_column(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     ledger.start(log(spark, STORED[:1]))

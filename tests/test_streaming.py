@@ -80,7 +80,7 @@ def test_stops_lose_and_double_nothing(spark, inbox, folder, job, operator):
     inbox.receive(LINES[290:])
 
     result = job(spark, folder).drain(inbox.stream)
-    assert_same_rows(result, operator(clean_transactions(log(spark, LINES))).select(result.columns))
+    assert_same_rows(result, operator(clean_transactions(log(spark, LINES))))
 
 
 def test_a_late_line_raises_a_past_peak_across_midnight(spark, inbox, folder, either_path):
@@ -126,6 +126,13 @@ def test_a_flag_is_withdrawn_when_later_attempts_lower_the_score(spark, inbox, f
     assert_same_rows(scores, predict(user_features(log(spark, LINES + own), users), model).select(scores.columns))
 
 
+def test_lines_without_a_number_stop_the_stream(spark, inbox, folder):
+    inbox.receive([{"id_user": 1}])
+    with pytest.raises(StreamingQueryException, match="needs a tx_seq"):
+        CleanedLog(spark, folder).run(inbox.stream)
+    assert not spark.streams.active
+
+
 def test_every_line_lands_once_in_the_table_or_in_quarantine(spark, inbox, folder):
     for part in (LINES[:100], LINES[100:]):
         inbox.receive(part)

@@ -1,6 +1,7 @@
 import csv
 import json
 import math
+from dataclasses import replace
 from datetime import UTC, datetime
 from statistics import fmean
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from cardsieve.operators import boosting
 from cardsieve.operators.boosting import BoosterSettings, TrainingMatrix, fit_classifier
 from cardsieve.operators.features.catalog import FEATURES
 from cardsieve.operators.scoring import score_users
@@ -32,8 +34,8 @@ def csv_rows(folder):
 
 
 @pytest.fixture(scope="module")
-def labelled(spark, small_data):
-    return materialize(DataFolder(spark, small_data).labelled_features())
+def labelled(spark, made_up_data):
+    return materialize(DataFolder(spark, made_up_data).labelled_features())
 
 
 @pytest.fixture(scope="module")
@@ -53,7 +55,7 @@ def test_the_default_settings_reach_the_learner(spark):
 
 
 def test_the_tree_table_scores_like_the_fitted_learner(labelled):
-    matrix = TrainingMatrix(labelled, min_leaf_users=3)
+    matrix = TrainingMatrix(labelled, min_users=3)
     fitted = matrix.fit(BoosterSettings(rounds=12), negatives=190, positives=19)
     scored = score_users(fitted.transform(matrix.rows), matrix.model({1: matrix.tree_nodes(fitted)}, {}))
     ours, learners = zip(*tuples(scored.select("fraud_proba", vector_to_array("probability")[1])))
@@ -61,6 +63,19 @@ def test_the_tree_table_scores_like_the_fitted_learner(labelled):
     assert ours == pytest.approx(learners, abs=1e-12)
 
 
+def test_a_planted_pattern_is_found_in_users_the_model_never_saw(labelled):
+    model = fit_classifier(labelled.where("id_user % 2 = 0"), FEW_TREES)
+    held_out = score_users(labelled.where("id_user % 2 = 1"), model)
+    assert brute_force.roc_auc(tuples(held_out, "is_fraud", "fraud_proba")) >= 0.8
+
+
+def test_too_many_categories_are_refused_until_rare_ones_are_left_out(labelled, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_LEARNER_INDICATORS", 0)
+    with pytest.raises(ValueError, match="raise min_category_users"):
+        fit_classifier(labelled, FEW_TREES)
+    assert set(fit_classifier(labelled, replace(FEW_TREES, min_category_users=10_000)).forest.inputs) <= set(FEATURES)
+
+
 def test_training_needs_honest_users_and_a_label(spark, small_data, labelled, tmp_path):
     with pytest.raises(ValueError, match="at least one user"):
         fit_classifier(labelled.where("is_fraud = 1"), FEW_TREES)
@@ -112,8 +127,8 @@ def test_new_users_with_fraud_declines_score_higher(spark, medium_data):
     assert fmean(score for count, score in rows if count >= 2) > fmean(score for count, score in rows if count == 0)
 
 
-def test_the_service_model_weighs_the_classes_equally(spark, small_data):
-    scores = training.fit_weighted_classifier(spark, small_data, rounds=3)
+def test_the_service_model_weighs_the_classes_equally(spark, made_up_data):
+    scores = training.fit_weighted_classifier(spark, made_up_data, rounds=3)
     rows = tuples(scores, "is_fraud", "fraud_proba", "positive_weight")
     frauds = sum(label for label, *_ in rows)
     assert {weight for *_, weight in rows} == {(len(rows) - frauds) / frauds}
@@ -139,9 +154,9 @@ def test_the_validation_curve_has_every_fold_and_tree(spark, medium_data):
     assert all(0 < row[4] < math.log(2) for row in rows)
 
 
-def test_top_features_are_inputs_of_the_vocabulary(spark, small_data):
-    rows = tuples(training.trained_top_features(spark, small_data, rounds=2))
-    vocabulary = {name for (name,) in tuples(training.training_vocabulary(spark, small_data), "column_name")}
+def test_top_features_are_inputs_of_the_vocabulary(spark, made_up_data):
+    rows = tuples(training.trained_top_features(spark, made_up_data, rounds=2))
+    vocabulary = {name for (name,) in tuples(training.training_vocabulary(spark, made_up_data), "column_name")}
     assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
     assert rows == sorted(rows, key=lambda row: (-row[2], row[1]))
     assert all(feature in vocabulary and gain > 0 and 1 <= folds <= 5 for _, feature, gain, folds in rows)
