@@ -3,39 +3,40 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsieve.functions.times import utc_month
-from cardsieve.operators.features.table import FEATURE_SOURCES, FeatureBuilder
-from cardsieve.operators.skew import HotKeys
+from cardsieve.operators.cleaning import clean_users
+from cardsieve.operators.features.table import FEATURE_SOURCES, FeatureBuilder, attempts_and_hot_users
 from cardsieve.sources.scratch import materialize
 
 
-def monthly_snapshots(attempts: DataFrame, profiles: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
+def monthly_snapshots(lines: DataFrame, users: DataFrame, months: Sequence[date] | None = None) -> DataFrame:
     """One feature row per user and UTC month in which they paid, from their attempts up to its end.
 
     ``snapshot_month`` is the month's first day, and ``months`` limits the result to those given.
     Undated attempts belong to no snapshot. Each attempt is processed once for every later month in
     which its user paid, so a long backfill is best run a few months at a time.
     """
-    stored = materialize(attempts.select(*FEATURE_SOURCES, utc_month(F.col("timestamp_tr")).alias("tx_month")))
-    dated = stored.where("tx_month IS NOT NULL")
-    wanted = dated
+    attempts, hot = attempts_and_hot_users(lines)
+    builder = FeatureBuilder(clean_users(users), hot, keys=["id_user", "snapshot_month"])
+    wanted = F.col("tx_month")
     if months is not None:
-        wanted = dated.where(F.col("tx_month").isin([month.replace(day=1) for month in months]))
-    active = wanted.groupBy("id_user").agg(F.collect_set("tx_month").alias("active_months"))
-    hot = HotKeys.of(dated)
-    builder = FeatureBuilder(profiles, hot, keys=["id_user", "snapshot_month"])
+        wanted = F.when(wanted.isin([month.replace(day=1) for month in months]), wanted)
 
     def ordinary_users(rows: DataFrame) -> DataFrame:
         # The copies are made after the one shuffle, so each attempt travels once.
-        return builder.ordinary_users(_per_snapshot(rows.repartition("id_user").join(active, "id_user")))
+        active = F.collect_set(wanted).over(Window.partitionBy("id_user"))
+        return builder.ordinary_users(_per_snapshot(rows.withColumn("active_months", active)))
 
     def hot_users(rows: DataFrame) -> DataFrame:
+        rows = materialize(rows)
+        active = rows.groupBy("id_user").agg(F.collect_set(wanted).alias("active_months"))
         return builder.hot_users(_per_snapshot(hot.join_in_place(rows, active)))
 
-    return hot.route(dated, ordinary_users, hot_users)
+    by_month = attempts.select(*FEATURE_SOURCES, utc_month(F.col("timestamp_tr")).alias("tx_month"))
+    return hot.route(by_month, ordinary_users, hot_users)
 
 
 def _per_snapshot(attempts: DataFrame) -> DataFrame:

@@ -54,12 +54,8 @@ def user_features(lines: DataFrame, users: DataFrame, carry: Sequence[str] = ())
     that cannot be computed is -1 and an unknown category is ``missing``. ``carry`` names profile
     columns to append unchanged.
     """
-    lines = TRANSACTIONS.conform(lines)
-    hot = HotKeys.of(lines)
-    if not hot and len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism:
-        # Few files keep few cores busy, so the one shuffle is better spent before the cleaning.
-        lines = lines.repartition("id_user")
-    return FeatureBuilder(clean_users(users), hot, carry=carry).build(clean_transactions(lines))
+    attempts, hot = attempts_and_hot_users(lines)
+    return FeatureBuilder(clean_users(users), hot, carry=carry).build(attempts)
 
 
 def labelled_features(lines: DataFrame, users: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -73,6 +69,16 @@ def feature_table(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     return FeatureBuilder(profiles, HotKeys.of(attempts)).build(attempts)
 
 
+def attempts_and_hot_users(lines: DataFrame) -> tuple[DataFrame, HotKeys]:
+    """Clean a raw log for a ``FeatureBuilder`` and find its hot users."""
+    lines = TRANSACTIONS.conform(lines)
+    hot = HotKeys.of(lines)
+    if not hot and len(lines.inputFiles()) < lines.sparkSession.sparkContext.defaultParallelism:
+        # Few files keep few cores busy, so the builder's one shuffle is better spent before the cleaning.
+        lines = lines.repartition("id_user")
+    return clean_transactions(lines), hot
+
+
 class FeatureBuilder:
     """The two ways from attempts to feature rows, which give the same result.
 

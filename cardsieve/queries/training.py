@@ -1,7 +1,7 @@
 """From labelled users to models: the training matrix, folds, fits and model studies.
 
-The analyses that fit trees grow only ``QUICK_ROUNDS`` of them unless told otherwise, to give a first
-look in seconds. The jobs in ``cardsieve.plans.training`` default to the full number.
+The analyses that fit trees grow only a few of them unless told otherwise, to give a quick first
+look. The jobs in ``cardsieve.plans.training`` default to the full number.
 """
 
 from datetime import UTC, datetime
@@ -19,6 +19,9 @@ from cardsieve.sources.scratch import materialize
 
 QUICK_ROUNDS = 10
 
+# The first tree lifts a probability to 0.88 at most. It takes about this many to pass the flag threshold.
+FLAGGING_ROUNDS = 20
+
 COMPARED_DEPTHS = (3, 5)
 COMPARED_LEARNING_RATES = (0.035, 0.1)
 
@@ -58,7 +61,7 @@ def train_fraud_model(
 
 
 def train_and_score_new_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = FLAGGING_ROUNDS
 ) -> DataFrame:
     """Train and save the last fold's model, then score the test users from the saved folder alone."""
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)

@@ -42,7 +42,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 
 
 def enable_checkpoints(spark: SparkSession) -> None:
-    """Let MLlib cut the lineage of long fits in the shared folder."""
+    """Make ``checkpoint()``, which long MLlib fits also use, write to the shared folder."""
     root = _shared_root(spark)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)

@@ -6,6 +6,7 @@ from io import StringIO
 
 import pytest
 
+from cardsieve.operators.features.snapshots import monthly_snapshots
 from cardsieve.operators.features.table import feature_table
 from cardsieve.queries import backtest, features, inputs, scoring
 from cardsieve.queries.data_folder import DataFolder
@@ -29,7 +30,8 @@ def plan(rows, mode="simple"):
 
 def test_the_feature_table_shuffles_each_input_once_and_stays_in_the_jvm(spark, small_data):
     data = DataFolder(spark, small_data)
-    for table in (data.features(), feature_table(data.attempts(), data.profiles())):
+    snapshots = monthly_snapshots(data.lines(), data.users())
+    for table in (data.features(), feature_table(data.attempts(), data.profiles()), snapshots):
         text = plan(table)
         assert text.count("Exchange") == 2
         assert text.count("FileScan") == 2
