@@ -45,7 +45,8 @@ def top_category_features(attempts: DataFrame) -> DataFrame:
 
 def country_match_features(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """How often registration, card and payment country agree."""
-    enriched = lookup_join(attempts, profiles.select("id_user", "reg_country"))
+    countries = attempts.select("tx_seq", "id_user", "card_country", "payment_country")
+    enriched = lookup_join(countries, profiles.select("id_user", "reg_country"))
     return m.COUNTRY_MATCHES.compute(with_country_flags(enriched))
 
 
