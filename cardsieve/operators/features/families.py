@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.text import email_domain
 from cardsieve.operators.features import measures as m
-from cardsieve.operators.features.catalog import recent_feature_names
+from cardsieve.operators.features.catalog import CATEGORICAL_FEATURES, recent_feature_names
 from cardsieve.operators.history import (
     USER,
     FirstSession,
@@ -103,6 +103,12 @@ def profile_features(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     return m.PROFILE.derive(attempts.select("id_user").distinct().join(profile_inputs(profiles), "id_user", "left"))
 
 
+def categorical_features(attempts: DataFrame, profiles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """The eight categorical features and the profile columns in ``carry``. They need no ordering of attempts."""
+    joined = top_category_features(attempts).join(profile_inputs(profiles, carry), "id_user", "left")
+    return m.PROFILE.derive(joined, names=[*CATEGORICAL_FEATURES, *carry])
+
+
 def profile_inputs(profiles: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """What features need of a profile, plus ``carry``. The mail address is cut down to its domain."""
     columns = dict.fromkeys(["id_user", "timestamp_reg", *m.PROFILE_CATEGORIES, *carry])

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.cleaning import clean_transactions, clean_users, registration_times
+from cardsieve.operators.features.families import categorical_features
 from cardsieve.operators.features.table import labelled_features, user_features
 from cardsieve.operators.model import FraudModel
 from cardsieve.sources.filesystem import SharedPath
@@ -57,6 +58,13 @@ class DataFolder:
     def labelled_features(self) -> DataFrame:
         return labelled_features(self.lines(), self.users(labelled=True))
 
+    def categories(self, side: str = TRAIN) -> DataFrame:
+        return categorical_features(self.attempts(side), self.profiles(side))
+
+    def labelled_categories(self) -> DataFrame:
+        profiles = clean_users(self.users(labelled=True))
+        return categorical_features(self.attempts(), profiles, ["is_fraud"]).where("is_fraud IS NOT NULL")
+
     def model(self) -> FraudModel:
         return load_model(self.spark, self.path)
 

@@ -23,7 +23,7 @@ def approx_top_failing_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled fraud rate and its lift for every category value."""
-    return profiling.fraud_rate_by_category(DataFolder(spark, data_dir).labelled_features())
+    return profiling.fraud_rate_by_category(DataFolder(spark, data_dir).labelled_categories())
 
 
 def feature_label_separation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def aligned_scoring_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The test users' category values that the saved model silently ignores."""
-    return encoding.unseen_categories(DataFolder(spark, data_dir).features(TEST), load_columns(spark, data_dir))
+    return encoding.unseen_categories(DataFolder(spark, data_dir).categories(TEST), load_columns(spark, data_dir))
 
 
 def fold_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:

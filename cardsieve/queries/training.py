@@ -30,7 +30,7 @@ HELD_OUT_FROM = datetime(2025, 5, 1, tzinfo=UTC)
 
 def training_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive and save the ordered list of model inputs."""
-    vocabulary = encoding.training_vocabulary(DataFolder(spark, data_dir).labelled_features())
+    vocabulary = encoding.training_vocabulary(DataFolder(spark, data_dir).labelled_categories())
     return save_columns(vocabulary.drop("users"), output_folder(spark, out_dir))
 
 

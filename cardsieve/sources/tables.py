@@ -20,6 +20,7 @@ class _CommittedFolders:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._known: list[str] = []
         # Schemas of the commits written here, which saves a job for looking at the files on every read.
         self._schemas: dict[str, StructType] = {}
 
@@ -29,12 +30,17 @@ class _CommittedFolders:
         return max(map(_version_of, self._commits()), default=0)
 
     def _commits(self) -> list[str]:
-        return SharedPath(self.spark, f"{self.path}/_commits").children()
+        # Commits are only ever added, so an unchanged count means unchanged names.
+        folder = SharedPath(self.spark, f"{self.path}/_commits")
+        if folder.child_count() != len(self._known):
+            self._known = folder.children()
+        return self._known
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{name}")
         SharedPath(self.spark, f"{self.path}/_commits/{name}").create_empty_file()
+        self._known = [*self._known, name]
         self._schemas[name] = rows.schema.toNullable()
 
     def _read(self, commits: Sequence[str]) -> DataFrame:

@@ -47,6 +47,13 @@ def test_a_change_counts_only_once_it_is_committed(spark, tmp_path, monkeypatch)
     assert tuples(table.read()) == [(1, "new")]
 
 
+def test_a_reader_follows_the_writer(spark, tmp_path):
+    writer, reader = (KeyedTable(spark, str(tmp_path), ["key"]) for _ in range(2))
+    for value in ("a", "b"):
+        writer.upsert(rows(spark, (1, value)))
+        assert tuples(reader.read()) == [(1, value)]
+
+
 def test_a_version_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.append(rows(spark, (1, "a")), version=1)
