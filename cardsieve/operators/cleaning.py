@@ -17,6 +17,7 @@ from cardsieve.functions.times import parse_utc
 from cardsieve.operators.ordering import first_rows
 from cardsieve.sources.layouts import TRANSACTIONS, USERS, quoted
 
+# The text columns of a log line and of a user row that are normalized.
 ATTEMPT_TEXT = (
     "status",
     "error_group",

@@ -68,8 +68,8 @@ def write_audit_trail(trail: DataFrame, out_dir: str) -> None:
 
 def write_case_batches(cases: DataFrame, out_dir: str) -> None:
     """Write each batch as one file of JSON lines in its own ``batch=N`` folder."""
-    ordered = cases.repartition("batch").sortWithinPartitions("batch", "line_no")
-    _replace(ordered.select("batch", "case_json"), f"{out_dir}/{CASES}", "text", partitionBy="batch")
+    ordered = cases.repartition("batch").sortWithinPartitions("batch", "line_no").select("batch", "case_json")
+    _replace(ordered, f"{out_dir}/{CASES}", "text", partitionBy="batch", partitionOverwriteMode="static")
 
 
 def read_case_batches(spark: SparkSession, out_dir: str) -> DataFrame:

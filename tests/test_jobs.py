@@ -42,6 +42,7 @@ def files(exports, tmp_path):
 
 
 def test_features_from_csv_replace_what_a_stopped_run_left(spark, raw, files, tmp_path):
+    # A made-up remnant of a write that was cut off.
     (tmp_path / "user_features").mkdir()
     (tmp_path / "user_features" / "part-torn.parquet").write_text("half a file")
     main(["features", *files], spark)
