@@ -1,38 +1,39 @@
 """Connected components of a graph of any size and shape."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from cardsieve.functions.sql import named
 from cardsieve.operators.skew import HotKeys
-from cardsieve.settings import hot_key_rows
 from cardsieve.sources.scratch import materialize, materialize_counted
 
+# Under one ranking a star of any size collapses in two steps; fresh rankings bound the worst case.
+_STEPS_PER_RANKING = 4
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Give every end of the links, ``node`` and ``neighbour``, one row with ``node`` and its ``component``.
 
+    A component is named after one of its nodes.
+
     This is randomised contraction (Boegeholz, Brand and Todor, "In-database connected component
     analysis", 2020). In each step every node merges into whichever of itself and its neighbours has
-    the smallest hash. That removes a steady share of the nodes, so even a long chain takes only
-    logarithmically many steps. Each step is stored, which keeps plans short and survives lost executors.
-    The last steps are saved by finishing in one task once the links that remain are counted to fit it.
+    the smallest hash, until no link is left. That removes a steady share of the nodes, so even a long
+    chain takes only logarithmically many steps. Each step is stored, which keeps plans short and
+    survives lost executors.
     """
     steps = []
-    links, size = materialize_counted(links.distinct())
-    while size > hot_key_rows(links.sparkSession):
-        leaders, merged = _contract(links, size, seed=len(steps))
+    links, size = materialize_counted(links.select("node", "neighbour").distinct())
+    while size:
+        leaders, merged = _contract(links, size, seed=len(steps) // _STEPS_PER_RANKING)
         steps.append((leaders, size))
         links, size = materialize_counted(merged)
 
-    labels = _final_leaders(links).selectExpr("node", f"struct({len(steps)} AS step, leader) AS component")
-    # Going back through the steps, a node takes its leader's label, or a new one if the leader ended there.
-    for step, (leaders, size) in reversed(list(enumerate(steps))):
+    labels = links.selectExpr("node", "neighbour AS component").limit(0)
+    # Going back through the steps, a node takes its leader's label, or the leader's name if it ended there.
+    for leaders, size in reversed(steps):
         hot = HotKeys.of(leaders, "leader", at_most=size + 1)
         inherited = hot.join(leaders, labels.withColumnRenamed("node", "leader"), spread="node")
-        labels = inherited.selectExpr("node", f"coalesce(component, struct({step} AS step, leader)) AS component")
+        labels = inherited.selectExpr("node", "coalesce(component, leader) AS component")
     return labels
 
 
@@ -47,25 +48,3 @@ def _contract(links: DataFrame, size: int, seed: int) -> tuple[DataFrame, DataFr
     turned = one_end.selectExpr("neighbour AS node", "node AS neighbour", "leader AS other")
     between = hot.join(turned, leaders, "inner", spread="neighbour").where("leader != other")
     return leaders, between.select(*named(node="greatest(leader, other)", neighbour="least(leader, other)")).distinct()
-
-
-def _final_leaders(links: DataFrame) -> DataFrame:
-    """Every node of a few links with one ``leader`` per component, by union-find."""
-
-    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for batch in batches:
-            for link in batch.to_pylist():
-                parent[root(link["node"])] = root(link["leader"])
-        if parent:
-            yield pa.record_batch([list(parent), [root(node) for node in parent]], schema=batch.schema)
-
-    pairs = links.withColumnRenamed("neighbour", "leader")
-    return pairs.coalesce(1).mapInArrow(unite, pairs.schema)
