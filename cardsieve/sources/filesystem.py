@@ -4,6 +4,7 @@ They go through Hadoop's file system layer, so they work wherever Spark itself c
 """
 
 from collections.abc import Iterable, Sequence
+from contextlib import closing
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import SparkSession
@@ -16,6 +17,11 @@ class SharedPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme and authority, as other processes can use it."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -29,12 +35,13 @@ class SharedPath:
 
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the files lies at or below this path."""
-        own = _location(self._files.makeQualified(self._path).toUri().toString())
+        own = _location(self.uri)
         return any(_location(uri).startswith(own) for uri in uris)
 
-    def create_empty_file(self) -> None:
-        """Create the file, failing if it is already there."""
-        self._files.create(self._path, False).close()
+    def create_file(self, content: bytes = b"") -> None:
+        """Create a small file, failing if it is already there."""
+        with closing(self._files.create(self._path, False)) as stream:
+            stream.write(content)
 
     def _listing(self) -> Sequence:
         return self._files.listStatus(self._path) if self.exists() else []

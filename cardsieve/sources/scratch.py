@@ -27,6 +27,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
 
+def lasting_scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused shared path that lasts until the application ends, even if it is asked for inside a scope."""
+    return f"{_application_folder(spark).path}/{label}-{uuid.uuid4().hex}"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, store them durably and read them from there from now on."""
     spark = rows.sparkSession

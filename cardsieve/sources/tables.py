@@ -39,7 +39,7 @@ class _CommittedFolders:
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(f"{self.path}/{name}")
-        SharedPath(self.spark, f"{self.path}/_commits/{name}").create_empty_file()
+        SharedPath(self.spark, f"{self.path}/_commits/{name}").create_file()
         self._known = [*self._known, name]
         self._schemas[name] = rows.schema.toNullable()
 

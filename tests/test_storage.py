@@ -40,7 +40,7 @@ def test_a_change_counts_only_once_it_is_committed(spark, tmp_path, monkeypatch)
         table.read()
     table.replace(rows(spark, (1, "old")))
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SharedPath, "create_empty_file", interrupt)
+        patch.setattr(SharedPath, "create_file", interrupt)
         table.upsert(rows(spark, (1, "lost")))
     assert tuples(table.read()) == [(1, "old")]
     table.upsert(rows(spark, (1, "new")))
