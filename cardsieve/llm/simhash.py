@@ -53,7 +53,7 @@ def near_duplicate_groups(
     """
     return _with_first_of_group(docs, shingle_words, max_distance, tile_fingerprints).select(
         "doc_id",
-        *named(fingerprint="lower(lpad(hex(simhash), 16, '0'))", component_id="if(first.unnamed, NULL, first.doc_id)"),
+        *named(fingerprint="format_string('%016x', simhash)", component_id="if(first.unnamed, NULL, first.doc_id)"),
     )
 
 
