@@ -18,7 +18,7 @@ from cardsieve.llm.arrays import Ragged, numbered_within, split_words
 from cardsieve.llm.learning import Adam, Weights, sigmoid, summed_by_row
 
 _GRAM_BYTES = (3, 4, 5)
-_WINDOWS_AT_ONCE = 512
+_WINDOWS_AT_ONCE = 384
 _WORDS_AT_ONCE = 16_384
 
 _IN_WORD = np.array([byte >= 0x80 or chr(byte).isalnum() for byte in range(256)])
@@ -34,17 +34,17 @@ _CHANCE_MARGIN = 1.0
 class NetworkSettings:
     """The size of the network and the length of its training. The two vocabularies bound the model's size."""
 
-    window_words: int = 48
-    stride_words: int = 40
+    window_words: int = 256
+    stride_words: int = 224
     embedding_size: int = 6
-    units: int = 12
+    units: int = 8
     max_words: int = 50_000
     max_grams: int = 100_000
     rounds: int = 4
-    steps_per_round: int = 150
-    batch_windows: int = 96
+    steps_per_round: int = 60
+    batch_windows: int = 48
     learning_rate: float = 0.02
-    embedding_rate: float = 0.0005
+    embedding_rate: float = 0.0001
     seed: int = 42
 
     def __post_init__(self) -> None:
