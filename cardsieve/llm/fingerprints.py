@@ -57,7 +57,7 @@ class MultisetHash:
         return F.lower(F.array_join(F.transform(vector, lambda lane: F.lpad(F.hex(lane), self.bits // 4, "0")), ""))
 
     def from_hex(self, fingerprint: Column) -> Column:
-        return self._numbers(fingerprint, self.bits // 4)
+        return F.when(fingerprint.isNotNull(), self._numbers(fingerprint, self.bits // 4))
 
     def _of_paragraph(self, paragraph: Column) -> Column:
         """Odd entries around zero: they add no drift, and repeats of a paragraph cancel only at the modulus."""
