@@ -44,6 +44,14 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     return join_by_size(rows, unwanted.select("identity"), "identity", "left_anti", spread="origin").select("row.*")
 
 
+def with_fields(rows: DataFrame, added: Column) -> DataFrame:
+    """The rows with the fields of a struct as further columns. These replace any columns of the same names."""
+    paired = rows.select(F.struct("*").alias("row"), added.alias("added"))
+    replaced = paired.schema["added"].dataType.names
+    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in replaced]
+    return paired.select(*kept, "added.*")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Spark would recompute it for every element inside a lambda."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import named
 from cardsieve.llm.arrays import Ragged
-from cardsieve.llm.corpus import texts
+from cardsieve.llm.corpus import texts, with_fields
 from cardsieve.llm.tokenizing import Encoder, SharedTokenizer, cut_segments
-from cardsieve.llm.workers import Columns, map_slices
+from cardsieve.llm.workers import Columns, computed, map_slices
 from cardsieve.operators.ordering import Running, numbered
 from cardsieve.operators.skew import HotKeys, join_by_size
 from cardsieve.sources.scratch import materialize
@@ -27,9 +27,7 @@ from cardsieve.sources.scratch import materialize
 LEAF_BYTES = 256
 EDITS_PER_PASS = 10_000
 
-_TREE_SCHEMA = """
-    doc_id bigint, text string, n_tokens bigint, encoded_chars bigint, char_sums array<int>, token_sums array<int>
-"""
+_TREE_SCHEMA = "text string, n_tokens bigint, encoded_chars bigint, char_sums array<int>, token_sums array<int>"
 
 
 def build_token_trees(docs: DataFrame, tokenizer: SharedTokenizer, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
@@ -44,7 +42,7 @@ def build_token_trees(docs: DataFrame, tokenizer: SharedTokenizer, leaf_bytes: i
         trees = [TokenTree.of_leaves(chars[row].tolist(), tokens[row].tolist()) for row in range(part.num_rows)]
         return _tree_columns(trees) | {"encoded_chars": chars.reduced(np.add)}
 
-    return map_slices(texts(docs), build, _TREE_SCHEMA)
+    return map_slices(texts(docs), build, f"doc_id bigint, {_TREE_SCHEMA}")
 
 
 def apply_edits(trees: DataFrame, tokenizer: SharedTokenizer, leaf_bytes: int = LEAF_BYTES) -> DataFrame:
@@ -70,7 +68,8 @@ def apply_edits(trees: DataFrame, tokenizer: SharedTokenizer, leaf_bytes: int =
         refreshed = [tree.refreshed(parts) for tree, parts in zip(trees, counted)]
         return _tree_columns(refreshed) | {"text": edited, "encoded_chars": encoded}
 
-    return map_slices(trees, edit, trees.drop("edits").schema)
+    inputs = F.struct("text", "char_sums", "token_sums", "edits")
+    return with_fields(trees, computed(trees.sparkSession, inputs, edit, _TREE_SCHEMA)).drop("edits")
 
 
 def apply_edit_log(

@@ -10,13 +10,13 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import named
-from cardsieve.llm.corpus import TEXT, texts
+from cardsieve.llm.corpus import TEXT, texts, with_fields
 from cardsieve.llm.toxicity_model import NetworkSettings, ToxicityModel, fit
-from cardsieve.llm.workers import Columns, map_slices, map_tasks
+from cardsieve.llm.workers import Columns, computed, map_tasks
 from cardsieve.sources.scratch import materialize
 
 THRESHOLD = 0.3
@@ -26,6 +26,9 @@ SAMPLE_BYTES = 16 * 1024 * 1024
 # The most of a sample that each label may fill. Clean text varies more than abuse does.
 _SAMPLE_SHARES = {True: 0.25, False: 0.75}
 
+# Each distinct word of a slice is spelled out once, so large slices save work.
+_SLICE_BYTES = 8 * 1024 * 1024
+
 
 def train_toxicity_model(
     docs: DataFrame,
@@ -46,13 +49,13 @@ def train_toxicity_model(
     sample, toxic_share = _labelled_sample(docs, labels, sample_documents, sample_bytes)
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        parts = list(parts)
-        examples = pa.concat_arrays([part["text"] for part in parts] or [pa.array([], pa.string())])
-        toxic = np.array([label for part in parts for label in part["toxic"].to_pylist()], bool)
-        yield {"model": [pickle.dumps(fit(examples, toxic, toxic_share, settings))]}
+        if parts := list(parts):
+            examples = pa.concat_batches(parts)
+            yield {"model": [pickle.dumps(fit(examples["text"], np.asarray(examples["toxic"]), toxic_share, settings))]}
 
-    fitted = map_tasks(sample.repartition(1).sortWithinPartitions("digest"), learn, "model binary").collect()
-    return pickle.loads(fitted[0].model if fitted else next(learn(iter([])))["model"][0])
+    if fitted := map_tasks(sample.repartition(1).sortWithinPartitions("digest"), learn, "model binary").collect():
+        return pickle.loads(fitted[0].model)
+    return fit(pa.array([], pa.string()), np.empty(0, bool), toxic_share, settings)
 
 
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -61,24 +64,22 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Texts without words, null ones included, score 0. Every row is scored on its own, so null ids, repeated
     rows and empty tables need no care. The added columns replace any of the same names.
     """
-    kept = [name for name in docs.columns if name.lower() not in ("score", "worst_word")]
-    return _scored(docs, model).select(*[F.col("row")[name].alias(name) for name in kept], "score", "worst_word")
+    return with_fields(docs, _verdict(docs.sparkSession, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, to which ``with_toxicity`` gives a score below the threshold."""
-    return _scored(docs, model).where(F.col("score") < threshold).select("row.*")
+    return docs.where(_verdict(docs.sparkSession, model)["score"] < threshold)
 
 
-def _scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
+    shared = spark.sparkContext.broadcast(model)
 
     def score(part: pa.RecordBatch) -> Columns:
         scores, first_words = shared.value.scores(part["text"])
         return {"score": scores, "worst_word": first_words}
 
-    rows = docs.selectExpr("struct(*) AS row", f"{TEXT} AS text")
-    return map_slices(rows, score, rows.selectExpr("row", "0D AS score", "0L AS worst_word").schema, 8 * 1024 * 1024)
+    return computed(spark, F.expr(f"struct({TEXT} AS text)"), score, "score double, worst_word bigint", _SLICE_BYTES)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> tuple[DataFrame, float]:

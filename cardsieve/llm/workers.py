@@ -7,7 +7,8 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -32,15 +33,10 @@ def map_tasks(
 
     A slice is never empty, and it exceeds ``slice_bytes`` only if a single row does.
     """
-    spark = rows.sparkSession
-    _supply_library(spark)
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
-    layout = to_arrow_schema(fields, prefers_large_types=large)
+    fields, as_batch = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in task(part for batch in batches for part in _slices(batch, slice_bytes)):
-            yield pa.record_batch([_typed(columns[field.name], field.type) for field in layout], schema=layout)
+        return map(as_batch, task(part for batch in batches for part in _slices(batch, slice_bytes)))
 
     return rows.mapInArrow(run, fields)
 
@@ -60,6 +56,38 @@ def map_slices(
     return map_tasks(rows, task, schema, slice_bytes)
 
 
+def computed(
+    spark: SparkSession,
+    inputs: Column,
+    function: Callable[[pa.RecordBatch], Columns],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
+) -> Column:
+    """A struct that ``function`` computes for every row from the struct ``inputs``. Other columns stay in the JVM."""
+    fields, as_batch = _prepare(spark, schema)
+
+    @F.arrow_udf(fields)
+    def compute(rows: pa.Array) -> pa.Array:
+        parts = _slices(pa.RecordBatch.from_struct_array(rows), slice_bytes)
+        return pa.concat_arrays([as_batch(function(part)).to_struct_array() for part in parts])
+
+    # The result is deterministic, but saying so would let Spark copy the call into every filter on it.
+    return compute.asNondeterministic()(inputs)
+
+
+def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
+    """The parsed schema, and a function that gives columns its order and types."""
+    _supply_library(spark)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
+    layout = to_arrow_schema(fields, prefers_large_types=large)
+
+    def as_batch(columns: Columns) -> pa.RecordBatch:
+        return pa.record_batch([_typed(columns[field.name], field.type) for field in layout], schema=layout)
+
+    return fields, as_batch
+
+
 def _slices(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
     if batch.num_rows > 1 and batch.nbytes > limit:
         step = -(-batch.num_rows // (batch.nbytes * 9 // (limit * 8) + 1))
