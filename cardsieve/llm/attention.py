@@ -33,7 +33,7 @@ class AttentionSettings:
     width: int = 16
     classes: int = 48
     embedded: int = 4096
-    batch_windows: int = 256
+    batch_windows: int = 512
     learning_rate: float = 0.02
     seed: int = 42
 
