@@ -17,7 +17,7 @@ The corpus is scanned where it lies; only candidate passages are shuffled.
 
 import math
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import batched, combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,7 @@ _BLOCK_BITS = 64 // _BLOCKS
 
 # Words that vote on a fingerprint. In longer windows they are evenly spaced.
 _VOTES = 63
+_VOTES_PER_METHOD = 16
 
 
 @dataclass(frozen=True)
@@ -111,20 +112,27 @@ def window_shapes(shortest: int, longest: int) -> list[tuple[int, int]]:
 def with_simhash(windows: DataFrame) -> DataFrame:
     """Replace ``hashes``, the word hashes of a window, by their ``simhash``.
 
-    All 64 bit positions are counted at once by a tree of bitwise full adders. With 63 votes its last carry
-    is the majority. Where a window has no word, zeros and ones take turns and so cancel.
+    All 64 bit positions are counted at once by bitwise full adders, and the highest binary digit of a count
+    of 63 votes is their majority. Where a window has no word, zeros and ones take turns and so cancel.
     """
     kept = [name for name in windows.columns if name != "hashes"]
-    spaced = windows.selectExpr("*", f"int((size(hashes) + {_VOTES - 1}) DIV {_VOTES}) AS spacing")
-    layer = [(0, f"coalesce(get(hashes, {vote} * spacing), {-(vote % 2)}L)") for vote in range(_VOTES)]
-    while len(layer) > 1:
-        spaced = spaced.selectExpr(*kept, *[f"{sql} AS _{number}" for number, (_, sql) in enumerate(layer)])
-        layer = _adder_layer([(digit, f"_{number}") for number, (digit, _) in enumerate(layer)])
-    return spaced.selectExpr(*kept, f"{layer[0][1]} AS simhash")
+    rows = windows.selectExpr("*", f"int((size(hashes) + {_VOTES - 1}) DIV {_VOTES}) AS spacing")
+    terms = []
+    for votes in batched(range(_VOTES), _VOTES_PER_METHOD):
+        # Spark begins a new Java method at every generator. The JVM would not compile all votes as one.
+        rows = rows.selectExpr("*", "explode(array(0)) AS once")
+        terms += [(0, f"coalesce(get(hashes, {vote} * spacing), {-(vote % 2)}L)") for vote in votes]
+        while True:
+            rows = rows.selectExpr(*kept, "hashes", "spacing", *[f"{sql} AS _{at}" for at, (_, sql) in enumerate(terms)])
+            columns = [(digit, f"_{at}") for at, (digit, _) in enumerate(terms)]
+            terms = _adder_layer(columns)
+            if len(terms) == len(columns):
+                break
+    return rows.selectExpr(*kept, f"{max(terms)[1]} AS simhash")
 
 
 def _adder_layer(terms: list[tuple[int, str]]) -> list[tuple[int, str]]:
-    """Turn every three terms of one binary digit into a sum and a carry, and drop digits that can carry no more."""
+    """Turn every three terms of one binary digit into a sum of that digit and a carry into the next."""
     added = []
     for digit in sorted({digit for digit, _ in terms}):
         names = [name for own, name in terms if own == digit]
@@ -132,9 +140,6 @@ def _adder_layer(terms: list[tuple[int, str]]) -> list[tuple[int, str]]:
             a, b, c, *names = names
             added += [(digit, f"{a} ^ {b} ^ {c}"), (digit + 1, f"({a} & {b}) | ({c} & ({a} | {b}))")]
         added += [(digit, name) for name in names]
-    added.sort()
-    while len(added) > 1 and added[0][0] < added[1][0]:
-        added.pop(0)
     return added
 
 
@@ -193,8 +198,8 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame
     windows = _item_windows(items)
     flips = [
         sum(1 << bit for bit in bits)
-        for count in range(rule.radius // _BLOCKS + 1)
-        for bits in combinations(range(_BLOCK_BITS), count)
+        for flipped in range(rule.radius // _BLOCKS + 1)
+        for bits in combinations(range(_BLOCK_BITS), flipped)
     ]
     counts = windows.groupBy("width", "stride").count().collect()
     probes = _document_probes(docs, sorted((row.width, row.stride) for row in counts))
@@ -214,7 +219,7 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame
         passage = "slice(words, first_word + 1, start - item_start + n_words - first_word) AS passage"
         return materialize(placed.selectExpr("identity", "item", "first_word", passage).distinct())
 
-    return union_by_name([scan(number) for number in range(scans)]).distinct()
+    return union_by_name([scan(number) for number in range(scans)])
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
