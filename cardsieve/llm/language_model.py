@@ -107,7 +107,8 @@ def train_language_model(corpus: EncodedCorpus, settings: AttentionSettings = At
     documents = blocks.selectExpr("coalesce(sum(size(array_remove(held_out, true))), 0)").first()[0]
 
     counts = np.append(_subword_counts(corpus), documents)
-    network = AttentionModel.untrained(counts, np.append(corpus.tokenizer.alphabetical_ids(), len(counts) - 1), settings)
+    alphabetical = np.append(corpus.tokenizer.alphabetical_ids(), corpus.tokenizer.size)
+    network = AttentionModel.untrained(counts, alphabetical, settings)
     for start, stop in pairwise(_ROUND_BOUNDS):
         network = _train_round(blocks, network, start, stop)
     return LanguageModel(network, word_counts, documents, words + documents, distinct_words + (documents > 0))

@@ -153,6 +153,7 @@ def _run_epoch(arrivals: DataFrame, epoch: int, capacity: int, settings: Evoluti
         *named(lengths="any_value(lengths)", packings="array_sort(collect_list(packings))")
     )
     schema = """
-        pool bigint, island int, lengths array<int>, population binary, elite binary, bins array<int>, cost array<bigint>
+        pool bigint, island int, lengths array<int>,
+        population binary, elite binary, bins array<int>, cost array<bigint>
     """
     return map_tasks(gathered, evolve, schema)

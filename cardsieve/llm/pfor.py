@@ -64,7 +64,8 @@ def decode_blocks(content: bytes, starts: np.ndarray) -> np.ndarray:
         values += np.unpackbits(plane.ravel()).reshape(values.shape).astype(np.uint32) << bit
     block, slot = np.nonzero(_first(headers["count"]))
     for byte, part in enumerate(high_bytes):
-        values[block, positions[block, slot]] += part[block, slot].astype(np.uint32) << headers["width"][block] + 8 * byte
+        shift = headers["width"][block] + 8 * byte
+        values[block, positions[block, slot]] += part[block, slot].astype(np.uint32) << shift
     return values.ravel()
 
 

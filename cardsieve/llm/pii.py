@@ -113,7 +113,8 @@ def _replacements(mentions: DataFrame) -> DataFrame:
     so_far = Window.partitionBy("document").orderBy("place")
     placed = framed.withColumn("stop", F.sum(F.col("gap_length") + F.length("text")).over(so_far))
     span = "struct(kind, stop - length(text) + length(lead) AS start, length(text) - length(lead) AS length)"
-    return placed.groupBy("document").agg(*named(replaced=f"sort_array(collect_list(struct(place, text, {span} AS span)))"))
+    in_order = named(replaced=f"sort_array(collect_list(struct(place, text, {span} AS span)))")
+    return placed.groupBy("document").agg(*in_order)
 
 
 def _in_layout_of(kind: Column, value: Column, surrogate: Column) -> Column:

@@ -51,7 +51,7 @@ def candidate(kind: Column, canon: Column, attempt: Column, key: str, given_name
             .when(kind == "card", _card(canon, seed))
             .when(kind == "iban", _iban(canon, seed))
             .when(kind == "ipv4", _ipv4(canon, extra, seed))
-            .when(kind == "phone", F.concat(_pick("23456789", seed, F.lit(-1)), _scrambled(F.substr(longer, F.lit(2)), seed)))
+            .when(kind == "phone", _phone(longer, seed))
             .otherwise(_scrambled(longer, seed))
         )
 
@@ -81,8 +81,8 @@ def _draw(seed: Column, place: Column, choices: Column | int) -> Column:
     return F.pmod(F.xxhash64(seed, place), choices).cast("int")
 
 
-def _pick(alphabet: str, seed: Column, place: Column) -> Column:
-    return F.substring(F.lit(alphabet), _draw(seed, place, len(alphabet)) + 1, 1)
+def _pick(alphabet: Column | str, seed: Column, place: Column) -> Column:
+    return F.substring(F.lit(alphabet), _draw(seed, place, F.length(F.lit(alphabet))) + 1, 1)
 
 
 def _respelled(text: Column, replace: Callable[[Column, Column], Column]) -> Column:
@@ -103,7 +103,7 @@ def _scrambled(text: Column, seed: Column) -> Column:
             alphabet = F.when(is_hex & character.rlike("[a-f]"), "abcdef")
             for members, letters in _ALPHABETS.items():
                 alphabet = alphabet.when(character.rlike(members), letters)
-            return let(alphabet.otherwise(character), lambda own: F.substring(own, _draw(seed, place, F.length(own)) + 1, 1))
+            return let(alphabet.otherwise(character), lambda letters: _pick(letters, seed, place))
 
         return _respelled(text, replace)
 
@@ -138,6 +138,11 @@ def _email(address: Column, extra: Column, seed: Column, key: str) -> Column:
     return F.concat(_scrambled(mailbox, seed), F.lit("@"), other_host, top_level)
 
 
+def _phone(number: Column, seed: Column) -> Column:
+    """Random digits, of which the first can begin an area code."""
+    return F.concat(_pick("23456789", seed, F.lit(-1)), _scrambled(F.substr(number, F.lit(2)), seed))
+
+
 def _card(number: Column, seed: Column) -> Column:
     """The first digit, which names the network, then random digits and their Luhn check digit."""
 

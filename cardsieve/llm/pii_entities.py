@@ -62,11 +62,12 @@ class Form:
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
+_ASSIGNMENT = r" ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S{0,64}\d))"
 
 # Where several forms match at one place, the first wins.
 FORMS = (
     Form("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Form("secret", r"[^\s\"']{5,4096}[^\s\"'.,;)]", lead=rf"{_SECRET_NAME} ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S{{0,64}}\d))"),
+    Form("secret", r"[^\s\"']{5,4096}[^\s\"'.,;)]", lead=_SECRET_NAME + _ASSIGNMENT),
     Form("secret", r"[A-Z0-9]{16}", lead="AKIA|ASIA"),
     Form("secret", r"[\w-]{20,255}", lead="gh[pousr]_|xox[abp]-|sk-"),
     Form("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2}(?: ?[A-Z0-9]{4}){0,4}(?: ?\d{1,3})?"),
@@ -149,13 +150,13 @@ def _mention(found: Column, names: Column) -> Column:
         return framed(kind, F.lit(""), ending)
 
     def with_value(frame: Column) -> Column:
-        value = F.substring(found, F.length(frame.lead) + 1, F.length(found) - F.length(F.concat(frame.lead, frame.tail)))
+        value = F.substr(F.left(found, F.length(found) - F.length(frame.tail)), F.length(frame.lead) + 1)
         canon = (
             F.when(frame.kind.isin(*SPACED_KINDS), F.regexp_replace(value, LAYOUT, ""))
             .when(frame.kind.isin(*CASELESS_KINDS), F.lower(value))
             .otherwise(value)
         )
-        return F.struct(*[frame[name].alias(name) for name in ("kind", "lead", "tail")], value.alias("value"), canon.alias("canon"))
+        return frame.withField("value", value).withField("canon", canon)
 
     name_kind = F.get(names["kind"], (F.array_position(names["word"], found) - 1).cast("int"))
     return let(F.coalesce(*map(of_form, FORMS), let(name_kind, of_name)), with_value)

@@ -40,7 +40,8 @@ class ChatTemplate:
 
     def render(self, turns: Column) -> Column:
         opening, middle, closing = map(F.lit, (self.before_role, self.after_role, self.end_of_turn + self.after_turn))
-        return F.array_join(F.transform(turns, lambda turn: F.concat(opening, turn.role, middle, turn.text, closing)), "")
+        written = F.transform(turns, lambda turn: F.concat(opening, turn.role, middle, turn.text, closing))
+        return F.array_join(written, "")
 
 
 def format_preferences(
@@ -76,9 +77,8 @@ def format_preferences(
         "slice(chosen, 1, shared) AS prompt",
         *[f"slice({side}, shared + 1, {turns_per_row}) AS {side}" for side in _SIDES],
     )
-    return _with_ids(sections, tokenizer, template).withColumns(
-        {f"{name}_turns": F.size(name) for name in _SECTIONS} | {name: template.render(F.col(name)) for name in _SECTIONS}
-    )
+    counted = _with_ids(sections, tokenizer, template).withColumns({f"{own}_turns": F.size(own) for own in _SECTIONS})
+    return counted.withColumns({name: template.render(F.col(name)) for name in _SECTIONS})
 
 
 def _turns(conversations: DataFrame, side: str) -> DataFrame:

@@ -113,7 +113,8 @@ class ToxicityModel:
     def logits(self, windows: Windows, inputs: dict[str, Ragged]) -> np.ndarray:
         """The log odds of every window."""
         places = np.arange(len(windows.vocabulary))
-        vectors = np.vstack([self.vectors(_of(inputs, places[part])) for part in _portions(len(places), _WORDS_AT_ONCE)])
+        portions = (_of(inputs, places[part]) for part in _portions(len(places), _WORDS_AT_ONCE))
+        vectors = np.vstack([self.vectors(portion) for portion in portions])
         logits = np.empty(len(windows.stops), np.float32)
         for part in _portions(len(logits), _WINDOWS_AT_ONCE):
             words, present = windows.select(part)
@@ -179,7 +180,8 @@ def _initial_model(
         counted.append(_totals(pa.table({"key": spelled.values, "clean": clean_uses, "toxic": toxic_uses})))
     by_word = pa.table({"key": windows.vocabulary, "clean": uses[0], "toxic": uses[1]})
     words, word_table = _embedding_table(by_word, settings.max_words, settings.embedding_size)
-    grams, gram_table = _embedding_table(_totals(pa.concat_tables(counted)), settings.max_grams, settings.embedding_size)
+    by_gram = _totals(pa.concat_tables(counted))
+    grams, gram_table = _embedding_table(by_gram, settings.max_grams, settings.embedding_size)
     network = recurrent.initial_weights(rng, 2 * settings.embedding_size, settings.units)
     return ToxicityModel(settings, words, grams, {"word": word_table, "gram": gram_table / len(_GRAM_BYTES)}, network)
 
@@ -204,7 +206,8 @@ def _embedding_table(uses: pa.Table, limit: int, size: int) -> tuple[pa.Array, n
 
 def _initial_suspicion(model: ToxicityModel, windows: Windows, inputs: dict[str, Ragged]) -> np.ndarray:
     """Before the network knows anything, a window is as suspect as the leanings of its words."""
-    leaning = sum(rows.holding(model.embeddings[table][rows.values, 0]).reduced(np.add) for table, rows in inputs.items())
+    leanings = (rows.holding(model.embeddings[table][rows.values, 0]) for table, rows in inputs.items())
+    leaning = sum(rows.reduced(np.add) for rows in leanings)
     so_far = np.append(0, np.cumsum((leaning**2)[windows.words.values], dtype=np.float64))
     return so_far[np.minimum(windows.starts.values + windows.width, windows.stops)] - so_far[windows.starts.values]
 

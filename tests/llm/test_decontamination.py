@@ -19,7 +19,8 @@ from tests.test_plans import JIT_LIMIT, plan
 
 BENCHMARK = "item_id bigint, text string"
 TEMPLATE = words("template", 40)
-ITEMS = [*[words(f"item {size}", size) for size in (5, 6, 13, 31, 64, 90, 250)], *[TEMPLATE + words(n, 4) for n in range(9)]]
+ITEMS = [words(f"item {size}", size) for size in (5, 6, 13, 31, 64, 90, 250)]
+ITEMS += [TEMPLATE + words(question, 4) for question in range(9)]
 
 
 def majority(hashes):
@@ -34,11 +35,12 @@ def shingles(found):
 
 def best_similarities(text):
     """The best weighted similarity of each item with any passage of its length, where that reaches 0.8."""
-    found, holders = re.findall(r"[^\W_]+", (text or "").lower()), Counter(own for item in ITEMS for own in shingles(item))
+    found = re.findall(r"[^\W_]+", (text or "").lower())
+    holders = Counter(own for item in ITEMS for own in shingles(item))
     for item_id, item in enumerate(ITEMS):
         weights = {own: 1 / holders[own] for own in shingles(item)}
         if shingles(found) & set(weights):
-            passages = (shingles(found[max(start, 0) : start + len(item)]) for start in range(5 - len(item), len(found)))
+            passages = (shingles(found[max(stop - len(item), 0) : stop]) for stop in range(5, len(found) + len(item)))
             best = max(
                 sum(weights.get(own, 0) for own in passage) / (sum(weights.values()) + len(passage - set(weights)))
                 for passage in passages
@@ -100,7 +102,8 @@ def test_odd_rows_are_reported_and_filtered_one_by_one(spark, benchmark):
 
 
 def test_the_scan_is_one_compiled_stage_without_python_or_shuffle(spark, small_data):
-    probes = decontamination._document_probes(spark.read.parquet(f"{small_data}/documents.parquet"), window_shapes(9, 99))
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    probes = decontamination._document_probes(docs, window_shapes(9, 99))
     assert not runs_python(probes) and "Exchange" not in plan(probes)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         assert not re.search(r"- Generate", plan(probes))

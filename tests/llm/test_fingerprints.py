@@ -22,7 +22,8 @@ def test_fingerprints_equal_plain_sums(spark, shape):
     rows = [*enumerate([*AWKWARD_TEXTS, prose(1, 30_000), "again\n" * 300]), (None, "no id"), (3, "one")]
     result = with_fingerprints(with_clashing_columns(corpus(spark, rows)), MultisetHash(**shape))
     assert not runs_python(result)
-    assert tuples(result, "doc_id", "fingerprint") == in_order([(key, plain_fingerprint(text, **shape)) for key, text in rows])
+    expected = [(key, plain_fingerprint(text, **shape)) for key, text in rows]
+    assert tuples(result, "doc_id", "fingerprint") == in_order(expected)
 
 
 def test_order_does_not_count_but_repeats_do(spark):
@@ -44,7 +45,8 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
 
     empty = plain_fingerprint("", lanes=128)
     pairs = [*[(numbers(0), numbers(start)) for start in (0, 10, 50, 100)], (empty, empty), (empty, numbers(0))]
-    rows = frame(spark, [(key, *pair) for key, pair in enumerate([*pairs, (None, empty)])], "key int, a string, b string")
+    pairs.append((None, empty))
+    rows = frame(spark, [(key, *pair) for key, pair in enumerate(pairs)], "key int, a string, b string")
     found = dict(tuples(rows.select("key", likeness(F.col("a"), F.col("b"), MultisetHash(128)).alias("likeness"))))
     assert [found[key] for key in (0, 4, 5, 6)] == [1, 1, 0, None]
     assert [found[key] for key in (1, 2, 3)] == pytest.approx([0.9, 0.5, 0], abs=0.18)

@@ -56,7 +56,8 @@ def test_gradients_equal_finite_differences(network):
     ((_, ids, scored),) = network.batches(Ragged.of_rows([[1, 2, 3, 1, 8, 0, 5], [4]]))
     gradients, rows = network.gradients(ids, scored)
     for name, gradient in gradients.items():
-        direction, before = 1e-7 * np.random.default_rng(2).normal(size=gradient.shape), network.forward(ids)["log_class"]
+        direction = 1e-7 * np.random.default_rng(2).normal(size=gradient.shape)
+        before = network.forward(ids)["log_class"]
         network.weights[name][rows if name == "embedding" else ...] += direction
         change = (before - network.forward(ids)["log_class"])[scored.ravel()].mean()
         assert change == pytest.approx((gradient * direction).sum(), rel=1e-3), name
@@ -95,7 +96,7 @@ def test_held_out_text_in_the_learnt_order_beats_the_same_words_shuffled(spark,
     rows += [(-1, " ".join(cycle * 10)), (-2, " ".join(rng.sample(cycle * 10, 60)))]
     encoded = encode_corpus(corpus(spark, rows, partitions=3), byte_tokenizer, F.col("doc_id") < 0)
     scored = score_documents(encoded, train_language_model(encoded, AttentionSettings(batch_windows=16)))
-    (shuffled_base, shuffled), (base, ordered) = [row[1:] for row in tuples(scored, "doc_id", "base_score", "score")[:2]]
+    (_, shuffled_base, shuffled), (_, base, ordered) = tuples(scored, "doc_id", "base_score", "score")[:2]
     assert base == pytest.approx(shuffled_base)
     assert shuffled < base < 4 * ordered
 

@@ -49,7 +49,8 @@ def test_evolution_beats_best_fit_decreasing(spark):
 def test_many_pools_lose_at_most_a_sequence_each(spark):
     rng = random.Random(1)
     lengths = [min(math.ceil(rng.lognormvariate(6, 1)), 2048) for _ in range(2000)] + [300] * 1000
-    placed = materialize(place_pieces(frame(spark, [(n,) for n in lengths], "length int"), 2048, EvolutionSettings(750)))
+    pieces = frame(spark, [(length,) for length in lengths], "length int")
+    placed = materialize(place_pieces(pieces, 2048, EvolutionSettings(pool_pieces=750)))
     assert [length for (length,) in tuples(placed, "length")] == sorted(lengths)
     assert sequences_of(placed, 2048) <= 1.005 * sum(lengths) / 2048 + 4
 

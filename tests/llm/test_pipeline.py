@@ -24,7 +24,7 @@ PLANTED = {
 def folder(spark, tmp_path_factory):
     path = tmp_path_factory.mktemp("corpus")
     texts = {key: insulting(key, 60) if key % 8 == 0 else prose(key, 60) for key in range(320)} | PLANTED
-    docs = with_clashing_columns(corpus(spark, list(texts.items()))).withColumn("n_chars", F.expr("bigint(length(text))"))
+    docs = with_clashing_columns(corpus(spark, list(texts.items())).selectExpr("*", "bigint(length(text)) AS n_chars"))
     docs.write.parquet(f"{path}/documents.parquet")
     labels = frame(spark, [(key, int(key % 8 == 0)) for key in range(280)], "doc_id bigint, toxic int")
     labels.write.parquet(f"{path}/labels.parquet")

@@ -45,7 +45,7 @@ def decoded(ids):
 
 def test_pairs_equal_a_plain_comparison_of_turns(spark, tokenizer, either_path):
     chosen, rejected = (
-        frame(spark, [(key, (1 + side) * at, *turn) for key in PAIRS for at, turn in enumerate(PAIRS[key][side])], SCHEMA)
+        frame(spark, [(key, at << side, *turn) for key in PAIRS for at, turn in enumerate(PAIRS[key][side])], SCHEMA)
         for side in (0, 1)
     )
     result = format_preferences(with_clashing_columns(chosen), rejected, tokenizer, turns_per_row=4)
@@ -58,7 +58,8 @@ def test_pairs_equal_a_plain_comparison_of_turns(spark, tokenizer, either_path):
     for key, sides in PAIRS.items():
         shared = max(size for size in range(min(map(len, sides)) + 1) if sides[0][:size] == sides[1][:size])
         pair = whole[key]
-        for name, turns in {"prompt": sides[0][:shared], "chosen": sides[0][shared:], "rejected": sides[1][shared:]}.items():
+        sections = {"prompt": sides[0][:shared], "chosen": sides[0][shared:], "rejected": sides[1][shared:]}
+        for name, turns in sections.items():
             assert pair[name] == decoded(pair[f"{name}_ids"]) == rendered(turns)
             assert pair[f"{name}_turns"] == pair[f"{name}_ids"].count(END_ID) == len(turns)
             if name != "prompt":

@@ -69,7 +69,8 @@ def test_groups_equal_those_of_all_pairs(spark, rows, tile_fingerprints):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 50)
-    rows = [(3, text), (3, text), (4, text.replace(" ", "\t")), (None, text), (None, "alone"), (3, "other"), (8, None), (9, "")]
+    rows = [(3, text), (3, text), (4, text.replace(" ", "\t")), (None, text)]
+    rows += [(None, "alone"), (3, "other"), (8, None), (9, "")]
     docs = with_clashing_columns(corpus(spark, rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

@@ -30,7 +30,8 @@ def test_counts_stay_exact_through_rounds_of_random_edits(spark, byte_tokenizer)
         edited = trees.join(frame(spark, list(edits.items()), EDITS), "doc_id")
         trees = materialize(apply_edits(edited, byte_tokenizer, leaf_bytes=12))
         for key, row in by_key(trees, "doc_id").items():
-            assert (row["text"], row["n_tokens"], row["char_sums"][1]) == (texts[key], count(texts[key]), len(texts[key]))
+            text = texts[key]
+            assert (row["text"], row["n_tokens"], row["char_sums"][1]) == (text, count(text), len(text))
             for sums in (row["char_sums"], row["token_sums"]):
                 assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
 

@@ -81,7 +81,8 @@ def test_the_sample_is_bounded_whatever_the_partitioning(examples):
     sample, toxic_share = _labelled_sample(docs.union(docs), labels, documents=40, size=10**6)
     assert toxic_share == 1 / 8 and sorted(toxic for (toxic,) in tuples(sample, "toxic")) == [False] * 30 + [True] * 10
     assert tuples(_labelled_sample(docs.repartition(5), labels, 40, 10**6)[0]) == tuples(sample)
-    assert 7000 < sum(len(text.encode()) for (text,) in tuples(_labelled_sample(docs, labels, 400, 8000)[0], "text")) <= 8000
+    by_size, _ = _labelled_sample(docs, labels, documents=400, size=8000)
+    assert 7000 < sum(len(text.encode()) for (text,) in tuples(by_size, "text")) <= 8000
 
 
 @pytest.mark.parametrize("labels, share", [([], 0), ([(1, 0), (2, 0)], 0), ([(8, 1)], 1)])
