@@ -20,6 +20,7 @@ from cardsieve.operators.ordering import sliced
 from cardsieve.operators.skew import HotKeys
 from cardsieve.operators.velocity import SpreadCounts, WindowedCounts
 from cardsieve.sources.layouts import LABELLED_USERS, TRANSACTIONS
+from cardsieve.sources.scratch import materialize
 
 # The columns of a cleaned attempt that features are made from.
 FEATURE_SOURCES = (
@@ -43,7 +44,7 @@ _MERGEABLE = m.OUTCOMES + m.AMOUNTS + m.COUNTRY_MATCHES + m.TIMING + _BY_POSITIO
 # Families that keep every different value of a user.
 _BY_VALUE = m.VARIETY + m.TOP_CATEGORIES
 
-_ALL = _MERGEABLE + _BY_VALUE + m.PRESSURE + m.PROFILE
+ALL_FAMILIES = _MERGEABLE + _BY_VALUE + m.PRESSURE + m.PROFILE
 _HISTORY = history_columns(previous=list(m.CHANGES_OF.values()))
 
 
@@ -102,16 +103,16 @@ class FeatureBuilder:
         ordered = trailing.add_to(self._prepared(attempts), alongside=_HISTORY)
         everything = self.mergeable + _BY_VALUE + m.Family(trailing.peak_measures)
         measured = everything.measure(_annotated(ordered.join(self.profiles, "id_user", "left")), self.keys)
-        return _ALL.derive(measured, self.keys, self.names)
+        return ALL_FAMILIES.derive(measured, self.keys, self.names)
 
     def hot_users(self, attempts: DataFrame) -> DataFrame:
         """Histories are cut into slices and only partial results meet, so no task ever holds a whole one."""
-        slices = sliced(self._prepared(attempts), self.keys, history_order())
+        slices = sliced(materialize(self._prepared(attempts)), self.keys, history_order())
         ordered = self.hot.join_in_place(_HISTORY.across_slices(slices, self.keys), self.profiles)
         totals = self.mergeable.measure(_annotated(ordered), self.keys)
         variety = spread_variety(slices, list(_BY_VALUE.measures), self.keys)
         measured = SpreadCounts(self.keys).add_peaks(totals.join(variety, self.keys), slices)
-        return _ALL.derive(measured, self.keys, self.names)
+        return ALL_FAMILIES.derive(measured, self.keys, self.names)
 
     def _prepared(self, attempts: DataFrame) -> DataFrame:
         needed = attempts.select(*dict.fromkeys([*self.keys, *FEATURE_SOURCES]))

@@ -11,6 +11,7 @@ from cardsieve.functions.times import HOUR, seconds_between
 from cardsieve.operators.cleaning import PROFILE_TEXT
 from cardsieve.operators.ordering import Running, first_rows, sliced
 from cardsieve.operators.skew import HotKeys, lookup_join
+from cardsieve.sources.scratch import materialize
 
 USER = ("id_user",)
 
@@ -89,7 +90,7 @@ def with_history(attempts: DataFrame, previous: Sequence[str] = (), profiles: Da
         return rows if profiles is None else rows.join(profiles, "id_user", "left")
 
     def hot_users(rows: DataFrame) -> DataFrame:
-        rows = running.across_slices(sliced(rows, USER, history_order()), USER)
+        rows = running.across_slices(sliced(materialize(rows), USER, history_order()), USER)
         return rows if profiles is None else hot.join_in_place(rows, profiles)
 
     return hot.route(with_second(attempts), ordinary_users, hot_users).drop("tx_second")

@@ -96,6 +96,7 @@ def sliced(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
 
     The keys must not be null and the order must leave no ties. Range bounds are sampled anew on
     every evaluation, so the slices are stored to give all later steps, and retries, the same ones.
+    That sampling computes the rows a second time, so costly ones should be stored first.
     """
     ranged = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
     marks = named(_slice="spark_partition_id()", _place="monotonically_increasing_id()")

@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsieve.functions.sql import named
 from cardsieve.settings import hot_key_rows, shuffle_partitions
 
 # Bounds what is collected and broadcast here. A key that misses the list holds less than
@@ -25,6 +26,7 @@ _SHARDS_PER_TASK = 8
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 Transform = Callable[[DataFrame], DataFrame]
+Spread = Column | str
 
 
 @dataclass(frozen=True)
@@ -48,14 +50,16 @@ class HotKeys:
         if at_most is not None and at_most <= least:
             return cls(key, key_hash)
 
-        counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count().where(f"count > {least}")
-        largest = counts.selectExpr(key_hash, "count").orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        task_rows = hot_key_rows(spark, rows.count()) if largest else least
+        # All other keys are summed up under a null hash, so that the same pass gives the total.
+        counts = rows.where(f"{key} IS NOT NULL").groupBy(key).count()
+        sizes = counts.groupBy(*named(hashed=f"if(count > {least}, {key_hash}, NULL)")).agg(*named(size="sum(count)"))
+        largest = dict(sizes.orderBy(F.isnotnull("hashed"), F.desc("size")).limit(MAX_HOT_KEYS + 1).collect())
+        task_rows = hot_key_rows(spark, sum(largest.values()))
         tasks = shuffle_partitions(spark)
         shards = {
             hashed: _SHARDS_PER_TASK * min(math.ceil(size / task_rows), tasks)
-            for hashed, size in largest
-            if size > task_rows
+            for hashed, size in largest.items()
+            if hashed is not None and size > task_rows
         }
         if not shards:
             return cls(key, key_hash)
@@ -71,7 +75,7 @@ class HotKeys:
             return ordinary(rows)
         return ordinary(self._match(rows, "left_anti")).unionByName(hot(self._match(rows, "left_semi")))
 
-    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", spread: str = "tx_seq") -> DataFrame:
+    def join(self, rows: DataFrame, lookup: DataFrame, how: str = "left", spread: Spread = "tx_seq") -> DataFrame:
         """Join a table with at most one row per key, salting hot keys by a hash of ``spread``."""
         if not self:
             return rows.join(lookup, self.key, how)
@@ -92,18 +96,21 @@ class HotKeys:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, key: str = "id_user", how: str = "left", spread: str = "tx_seq"
+    rows: DataFrame, lookup: DataFrame, key: str = "id_user", how: str = "left", spread: Spread = "tx_seq"
 ) -> DataFrame:
     """Join a table with at most one row per key to rows whose key may be badly skewed."""
     return HotKeys.of(rows, key).join(rows, lookup, how, spread)
 
 
+def fits_broadcast(lookup: DataFrame) -> bool:
+    return lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def join_by_size(
-    rows: DataFrame, lookup: DataFrame, key: str = "id_user", how: str = "inner", spread: str = "tx_seq"
+    rows: DataFrame, lookup: DataFrame, key: str = "id_user", how: str = "inner", spread: Spread = "tx_seq"
 ) -> DataFrame:
     """Like ``lookup_join``, for a table that is often small. If it measures so, it is broadcast instead."""
-    size = lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    if size <= MAX_BROADCAST_BYTES:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), key, how)
     return lookup_join(rows, lookup, key, how, spread)
 

@@ -5,9 +5,10 @@ from contextlib import redirect_stdout
 from io import StringIO
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from cardsieve.operators.features.snapshots import monthly_snapshots
-from cardsieve.operators.features.table import feature_table
+from cardsieve.operators.features.table import feature_table, user_features
 from cardsieve.queries import backtest, features, inputs, scoring
 from cardsieve.queries.data_folder import DataFolder
 from tests.rows import session_settings
@@ -38,6 +39,19 @@ def test_the_feature_table_shuffles_each_input_once_and_stays_in_the_jvm(spark,
         assert "Python" not in text and "Arrow" not in text
 
 
+def test_a_hot_user_costs_one_narrow_and_two_full_passes_over_the_log(spark, small_data, many_slices, monkeypatch):
+    data, plans = DataFolder(spark, small_data), []
+    lines, users = data.lines(), data.users()
+    collect, write = type(lines).collect, DataFrameWriter.parquet
+    monkeypatch.setattr(type(lines), "count", lambda rows: rows.groupBy().count().first()[0])
+    monkeypatch.setattr(type(lines), "collect", lambda rows: plans.append(plan(rows)) or collect(rows))
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda own, path: plans.append(plan(own._df)) or write(own, path))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plans.append(plan(user_features(lines, users)))
+    scans = re.findall(r"FileScan parquet \[(.*?)\].*train_transactions", "".join(plans))
+    assert [columns.count(",") > 0 for columns in scans] == [False, True, True]
+
+
 def test_a_family_reads_only_its_columns_and_pushes_its_filter_down(spark, small_data):
     text = plan(features.outcome_features(spark, small_data), "formatted")
     assert "ReadSchema: struct<id_user:bigint,status:string,error_group:string>" in text
