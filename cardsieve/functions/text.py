@@ -34,6 +34,9 @@ WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
+# The file, group, record and unit separators, which also pad the free text of a log.
+SEPARATORS = "\x1c\x1d\x1e\x1f"
+
 # Forms of address that are not part of a card holder's name.
 TITLES = ("mr", "mrs", "ms", "miss", "dr")
 
@@ -68,18 +71,18 @@ def without_null_words(text: Column) -> Column:
     return F.when(~is_null_word(text), text)
 
 
-def trim_white_space(text: Column) -> Column:
-    """Remove Unicode white space from both ends.
+def trim_white_space(text: Column, also: str = "") -> Column:
+    """Remove Unicode white space, and ``also`` the given characters, from both ends.
 
     Trimming takes time in proportion to the set of characters, so ASCII text gets the short set.
     """
     is_ascii = F.length(text) == F.octet_length(text)
-    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE).otherwise(WHITE_SPACE))
+    return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE + also).otherwise(WHITE_SPACE + also))
 
 
-def normalize_text(text: Column) -> Column:
+def normalize_text(text: Column, also_trimmed: str = SEPARATORS) -> Column:
     """Trim and lower-case. Null and null words become ``missing``; blank text becomes empty."""
-    return F.when(~is_null_word(text), F.lower(trim_white_space(text))).otherwise(MISSING)
+    return F.when(~is_null_word(text), F.lower(trim_white_space(text, also_trimmed))).otherwise(MISSING)
 
 
 def is_stated(normalized: Column) -> Column:

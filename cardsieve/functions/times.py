@@ -1,5 +1,7 @@
 """Parse times and do calendar arithmetic in UTC, whatever the session's time zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,13 +15,20 @@ _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
 _ZONE = r"Z|[+-][0-9]{2}:[0-9]{2}"
 _ISO_8601 = rf"\A{_DATE}(?:{_TIME}(?:{_ZONE})?)?\z"
+_POSSIBLE_TIMES = ("0001-01-01 00:00:00Z", "9999-12-31 23:59:59.999999Z")
 
 
-def parse_utc(trimmed: Column) -> Column:
-    """Read an ISO 8601 date or time. No zone means UTC; other forms and impossible values give null.
+def parse_utc(trimmed: Column, time_format: str | None = None) -> Column:
+    """Read an ISO 8601 date or time, or one in the given Spark datetime pattern.
 
-    Spark's cast alone would also accept ``2025`` or ``10:30`` and would use the session's zone.
+    No zone means UTC; other forms and impossible values give null. Spark's cast alone would also accept
+    ``2025`` or ``10:30`` and would use the session's zone.
     """
+    if time_format:
+        if not re.search("[VzOXxZ]", re.sub("'[^']*'", "", time_format)):
+            trimmed, time_format = F.concat(trimmed, F.lit("|Z")), f"{time_format}'|'X"
+        time = F.try_to_timestamp(trimmed, F.lit(time_format))
+        return F.when(time.between(*[F.lit(bound).cast("timestamp") for bound in _POSSIBLE_TIMES]), time)
     zone = (
         F.when(F.length(trimmed) == len("yyyy-mm-dd"), " 00:00:00Z")
         .when(trimmed.endswith("Z") | F.substring(trimmed, -len("+hh:mm"), 1).isin("+", "-"), "")
@@ -28,6 +37,11 @@ def parse_utc(trimmed: Column) -> Column:
     return F.when(trimmed.rlike(_ISO_8601), F.concat(trimmed, zone).try_cast("timestamp"))
 
 
+def iso_text(time: Column) -> Column:
+    """A time as text in UTC, which ``parse_utc`` reads back exactly."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("string")
+
+
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Signed, fractional seconds from one time to another; null if either is null."""
     return (F.unix_micros(later) - F.unix_micros(earlier)) / 1e6

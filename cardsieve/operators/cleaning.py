@@ -87,7 +87,7 @@ def _attempt_columns() -> tuple[dict[str, Column], dict[str, Column]]:
 @cache
 def _user_columns() -> tuple[dict[str, Column], dict[str, Column]]:
     normalized = {
-        **{name: normalize_text(F.col(name)) for name in PROFILE_TEXT},
+        **{name: normalize_text(F.col(name), also_trimmed="") for name in PROFILE_TEXT},
         "timestamp_reg": trim_white_space(F.col("timestamp_reg")),
         "device": without_null_words(F.col("device")),
         "is_fraud": F.expr("CASE WHEN is_fraud IN (0, 1) THEN is_fraud END"),

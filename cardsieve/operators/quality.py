@@ -3,14 +3,14 @@
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsieve.functions import text
 from cardsieve.functions.numbers import parse_decimal
 from cardsieve.functions.sql import named, quoted
 from cardsieve.functions.times import parse_utc
-from cardsieve.sources.layouts import union_by_name
+from cardsieve.sources.layouts import TRANSACTIONS, USERS, union_by_name
 from cardsieve.sources.scratch import materialize
 
 _DEFECTS = ("null_values", "null_words", "blank_values", "unreadable_values")
@@ -22,13 +22,14 @@ def input_quality_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     fields, columns = [], []
     for table_name, rows in tables.items():
         names = [name for name in rows.columns if name not in _NOT_CLEANED]
-        texts = rows.selectExpr(*[f"string({quoted(name)}) AS {quoted(name)}" for name in names])
+        flags = {name: F.col(quoted(name)).cast("int") for name, sql_type in rows.dtypes if sql_type == "boolean"}
+        texts = rows.withColumns(flags).selectExpr(*[f"string({quoted(name)}) AS {quoted(name)}" for name in names])
         fields.append(texts.unpivot([], None, "column_name", "field").withColumn("table_name", F.lit(table_name)))
         columns += [{"table_name": table_name, "column_name": name} for name in names]
     judged = (
         union_by_name(fields)
         .withColumn("trimmed", text.trim_white_space(F.col("field")))
-        .select("table_name", "column_name", _defect().alias("defect"))
+        .select("table_name", "column_name", _defect(fields[0].sparkSession).alias("defect"))
     )
     every_column = judged.sparkSession.createDataFrame(pa.Table.from_pylist(columns))
     counts = named(total_rows="count(defect)", **{name: f"count_if(defect = '{name}')" for name in _DEFECTS})
@@ -79,14 +80,14 @@ def country_spelling_gaps(attempts: DataFrame, profiles: DataFrame) -> DataFrame
     return matched.selectExpr(*countries.columns, "spelling IS NULL AS never_matches")
 
 
-def _defect() -> Column:
+def _defect(spark: SparkSession) -> Column:
     """The first of the ``_DEFECTS`` that a ``field`` has, given its ``column_name`` and its ``trimmed`` text."""
     column, field, trimmed = F.col("column_name"), F.col("field"), F.col("trimmed")
-    unreadable = (
-        F.when(column.isin("timestamp_tr", "timestamp_reg"), parse_utc(trimmed).isNull())
-        .when(column == "amount", parse_decimal(trimmed).isNull())
-        .when(column == "is_fraud", ~trimmed.isin("0", "1"))
-    )
+    unreadable = F.when(column == "amount", parse_decimal(trimmed).isNull())
+    unreadable = unreadable.when(column == "is_fraud", ~trimmed.rlike(r"\A[01](?:\.0+)?\z"))
+    for layout in (TRANSACTIONS, USERS):
+        time = parse_utc(trimmed, spark.conf.get(layout.time_format_setting, None))
+        unreadable = unreadable.when(column == layout.time_column, time.isNull())
     return (
         F.when(field.isNull(), "null_values")
         .when(text.is_null_word(field), "null_words")

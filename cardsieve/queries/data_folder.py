@@ -9,8 +9,9 @@ from cardsieve.operators.features.families import categorical_features
 from cardsieve.operators.features.table import labelled_features, user_features
 from cardsieve.operators.model import FraudModel
 from cardsieve.sources.filesystem import SharedPath
+from cardsieve.sources.layouts import Layout
 from cardsieve.sources.models import load_model
-from cardsieve.sources.readers import read_transactions, read_users
+from cardsieve.sources.readers import read_transactions, read_users, read_verbatim
 from cardsieve.sources.scratch import scratch_path
 
 TRAIN = "train"
@@ -37,6 +38,9 @@ class DataFolder:
         """Where a side's log and user file lie."""
         return self.table_path(f"{side}_transactions"), self.table_path(f"{side}_users")
 
+    def verbatim(self, name: str, layout: Layout) -> DataFrame:
+        return read_verbatim(self.spark, self.table_path(name), layout)
+
     def lines(self, side: str = TRAIN) -> DataFrame:
         return read_transactions(self.spark, self.table_path(f"{side}_transactions"))
 

@@ -7,6 +7,7 @@ from cardsieve.operators import history, quality, velocity
 from cardsieve.operators.cleaning import PROFILE_TEXT
 from cardsieve.operators.features.measures import RECENT_COUNTS
 from cardsieve.queries.data_folder import TEST, TRAIN, DataFolder
+from cardsieve.sources.layouts import TRANSACTION_FILES, USERS
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,10 +77,10 @@ def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return quality.input_quality_report(
         {
-            "train_transactions": data.lines(TRAIN),
-            "train_users": data.users(TRAIN),
-            "test_transactions": data.lines(TEST),
-            "test_users": data.users(TEST).drop("is_fraud"),
+            "train_transactions": data.verbatim("train_transactions", TRANSACTION_FILES),
+            "train_users": data.verbatim("train_users", USERS),
+            "test_transactions": data.verbatim("test_transactions", TRANSACTION_FILES),
+            "test_users": data.verbatim("test_users", USERS).drop("is_fraud"),
         }
     )
 

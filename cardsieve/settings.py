@@ -3,7 +3,10 @@
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.cardsieve.hotKeyRows"
+TABLE_BUCKETS = "spark.cardsieve.tableBuckets"
 USER_ID_TYPE = "spark.cardsieve.userIdType"
+LOG_TIME_FORMAT = "spark.cardsieve.logTimeFormat"
+USER_TIME_FORMAT = "spark.cardsieve.userTimeFormat"
 
 # Below the first size, splitting a key costs more than it saves. The second bounds a task's memory.
 _HOT_KEY_ROWS_RANGE = (50_000, 500_000)
@@ -28,6 +31,11 @@ def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return int(chosen)
 
 
+def table_buckets(spark: SparkSession) -> int:
+    """The number of buckets of a new table that is stored by a hash of its key."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or shuffle_partitions(spark))
+
+
 def user_id_type(spark: SparkSession) -> str:
     """The SQL type that ``id_user`` is read as: ``bigint``, or ``string`` for ids such as UUIDs."""
     id_type = spark.conf.get(USER_ID_TYPE, "bigint")

@@ -33,6 +33,11 @@ class SharedPath:
         """The number of ``children``, which is much cheaper to fetch than their names."""
         return len(self._listing())
 
+    def subfolder_sizes(self) -> dict[str, int]:
+        """The bytes in each folder inside this one, by name."""
+        folders = [status.getPath() for status in self._listing() if status.isDirectory()]
+        return {folder.getName(): self._files.getContentSummary(folder).getLength() for folder in folders}
+
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the files lies at or below this path."""
         own = _location(self.uri)
@@ -43,6 +48,11 @@ class SharedPath:
         with closing(self._files.create(self._path, False)) as stream:
             stream.write(content)
 
+    def read_file(self) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path)) as stream:
+            return stream.readAllBytes()
+
     def _listing(self) -> Sequence:
         return self._files.listStatus(self._path) if self.exists() else []
 
@@ -64,6 +74,11 @@ class OwnFolder(SharedPath):
         self._files.deleteOnExit(self._path)
 
 
+def literal_path(uri: str) -> str:
+    """Turn a file's URI into a path that a reader will not expand as a glob."""
+    return "".join("\\" + char if char in "\\*?[]{}" else char for char in unquote(uri))
+
+
 def _location(uri: str) -> str:
     parts = urlsplit(uri)
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path)}/"

@@ -1,6 +1,6 @@
 """The declared columns of the payment log and the user file."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -9,14 +9,18 @@ from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import quoted
 from cardsieve.functions.text import trim_white_space, without_null_words
-from cardsieve.functions.times import TIMESTAMP_FORMAT
-from cardsieve.settings import USER_ID_TYPE, user_id_type
+from cardsieve.functions.times import iso_text, parse_utc
+from cardsieve.settings import LOG_TIME_FORMAT, USER_ID_TYPE, USER_TIME_FORMAT, user_id_type
 
 # RFC 4180: a quote inside a quoted field is doubled, and no other character escapes anything.
 CSV_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
-class MissingColumnError(ValueError):
+class MalformedInputError(ValueError):
+    """An input cannot be read without losing or mixing up values."""
+
+
+class MissingColumnError(MalformedInputError):
     """An input lacks a column that the job cannot do without."""
 
 
@@ -27,6 +31,8 @@ class Layout:
     name: str
     columns: dict[str, str]
     required: tuple[str, ...]
+    time_column: str
+    time_format_setting: str
 
     def types(self, spark: SparkSession) -> dict[str, str]:
         return {**self.columns, "id_user": user_id_type(spark)}
@@ -34,7 +40,24 @@ class Layout:
     def schema(self, spark: SparkSession) -> str:
         return ", ".join(f"{name} {sql_type}" for name, sql_type in self.types(spark).items())
 
-    def check(self, present: list[str], source: str = "the input") -> None:
+    def as_found_in(self, columns: Sequence[str]) -> "Layout":
+        """What every file must have, given the columns of all. Line numbers are in all files or in none."""
+        numbered = "tx_seq" in columns and "tx_seq" in self.columns and "tx_seq" not in self.required
+        return replace(self, required=("tx_seq", *self.required)) if numbered else self
+
+    def with_iso_times(self, rows: DataFrame, time_format: str | None = None) -> DataFrame:
+        """Restate times that are written in a declared format as ISO 8601 text, which all jobs read.
+
+        ``time_format`` is a Spark datetime pattern such as ``MM/dd/yyyy HH:mm:ss``, and defaults to the
+        session's setting for this kind of input. Text in any other form becomes null.
+        """
+        time_format = time_format or rows.sparkSession.conf.get(self.time_format_setting, None)
+        if not time_format or dict(rows.dtypes)[self.time_column] != "string":
+            return rows
+        time = parse_utc(trim_white_space(F.col(self.time_column)), time_format)
+        return rows.withColumn(self.time_column, iso_text(time))
+
+    def check(self, present: Sequence[str], source: str = "the input") -> None:
         absent = [name for name in self.required if name not in present]
         if absent:
             raise MissingColumnError(
@@ -72,6 +95,8 @@ TRANSACTIONS = Layout(
         "device": "string",
     },
     required=("tx_seq", "id_user", "timestamp_tr"),
+    time_column="timestamp_tr",
+    time_format_setting=LOG_TIME_FORMAT,
 )
 
 # Files may lack tx_seq, because their readers can number the lines.
@@ -90,6 +115,8 @@ USERS = Layout(
         "is_fraud": "int",
     },
     required=("id_user", "timestamp_reg"),
+    time_column="timestamp_reg",
+    time_format_setting=USER_TIME_FORMAT,
 )
 
 LABELLED_USERS = replace(USERS, name="labelled user file", required=(*USERS.required, "is_fraud"))
@@ -107,7 +134,7 @@ def _convert(name: str, found: str | None, wanted: str) -> Column:
     if found == wanted:
         return column
     if found == "timestamp":
-        return F.date_format(column, TIMESTAMP_FORMAT)
+        return iso_text(column)
     if wanted == "string" or found == "boolean":
         return column.cast(wanted)
     if found in ("float", "double"):

@@ -1,68 +1,54 @@
 """Read payment logs and user files from headed CSV or from Parquet, by column name."""
 
-import csv
-from collections import defaultdict
-from typing import NamedTuple
-from urllib.parse import unquote
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from cardsieve.functions.sql import named, quoted
 from cardsieve.functions.text import without_null_words
-from cardsieve.sources.layouts import (
-    CSV_DIALECT,
-    LABELLED_USERS,
-    TRANSACTION_FILES,
-    TRANSACTIONS,
-    USERS,
-    Layout,
-    MissingColumnError,
-    union_by_name,
-)
+from cardsieve.operators.ordering import cumulated
+from cardsieve.operators.skew import join_by_size
+from cardsieve.sources.csv_files import ORIGIN, read_csv
+from cardsieve.sources.layouts import LABELLED_USERS, TRANSACTION_FILES, TRANSACTIONS, USERS, Layout
+from cardsieve.sources.parquet_files import read_parquet
 from cardsieve.sources.scratch import materialize
 
-# Where a record came from: its file and the split of that file, and its place within the split.
-_SPLIT = "struct(_metadata.file_path, _metadata.file_block_start) AS _split"
-_RECORD = "monotonically_increasing_id() AS _record"
-
-
-class _CsvShape(NamedTuple):
-    """What files must share to be read in one scan. ``line_end`` is set only if fields hold line breaks."""
-
-    header: tuple[str, ...]
-    line_end: str | None
 
-
-def read_transactions(spark: SparkSession, path: str, numbered: bool = False) -> DataFrame:
+def read_transactions(
+    spark: SparkSession, path: str, numbered: bool = False, time_format: str | None = None
+) -> DataFrame:
     """Read a raw payment log from a file, a folder or a glob.
 
     ``tx_seq`` breaks ties in time. If the files lack it, it becomes the line's position from 1
     over all files in name order. With ``numbered`` they must have it, as when it serves as a key.
+    See ``Layout.with_iso_times`` for ``time_format``.
     """
     layout = TRANSACTIONS if numbered else TRANSACTION_FILES
     if _is_parquet(spark, path):
-        lines = spark.read.parquet(path)
-        layout.check(lines.columns, path)
+        lines = read_parquet(spark, path, layout)
         if "tx_seq" not in lines.columns:
             origin = named(_split="_metadata.file_path", _record="_metadata.row_index")
             lines = _number_lines(lines.select("*", *origin))
     else:
-        lines = _stage_csv(spark, path, layout)
-        lines = lines.drop("_split", "_record") if "tx_seq" in lines.columns else _number_lines(lines)
-    return TRANSACTIONS.conform(lines)
+        lines = _without_null_words(read_csv(spark, path, layout))
+        lines = lines.drop(*ORIGIN) if "tx_seq" in lines.columns else _number_lines(materialize(lines))
+    return TRANSACTIONS.conform(layout.with_iso_times(lines, time_format))
 
 
-def read_users(spark: SparkSession, path: str, labelled: bool = False) -> DataFrame:
+def read_users(spark: SparkSession, path: str, labelled: bool = False, time_format: str | None = None) -> DataFrame:
     """Read a raw user file. With ``labelled``, it must have the ``is_fraud`` column."""
     layout = LABELLED_USERS if labelled else USERS
     if _is_parquet(spark, path):
-        users = spark.read.parquet(path)
-        layout.check(users.columns, path)
+        users = read_parquet(spark, path, layout)
     else:
-        users = _stage_csv(spark, path, layout).drop("_split", "_record")
-    return layout.conform(users)
+        users = _without_null_words(read_csv(spark, path, layout)).drop(*ORIGIN)
+    return layout.conform(layout.with_iso_times(users, time_format))
+
+
+def read_verbatim(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
+    """The fields exactly as the files hold them, null words and bad numbers included. Absent columns are null."""
+    rows = read_parquet(spark, path, layout) if _is_parquet(spark, path) else read_csv(spark, path, layout)
+    absent = {name: F.lit(None).cast("string") for name in layout.columns if name not in rows.columns}
+    return rows.drop(*ORIGIN).withColumns(absent)
 
 
 def _is_parquet(spark: SparkSession, path: str) -> bool:
@@ -71,62 +57,15 @@ def _is_parquet(spark: SparkSession, path: str) -> bool:
     return any(file.endswith(".parquet") for file in spark.read.text(path).inputFiles())
 
 
-def _stage_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Parse the CSV files once into a scratch table of text, with null words turned into nulls.
-
-    Spark maps fields by position, so files with different headers get different scans. A file is
-    split over tasks unless its fields hold line breaks.
-    """
-    scans = []
-    for shape, files in _files_by_shape(spark, path, layout).items():
-        records = spark.read.csv(
-            files,
-            StructType([StructField(name, StringType()) for name in shape.header]),
-            multiLine=shape.line_end is not None,
-            lineSep=shape.line_end,
-            **CSV_DIALECT,
-        )
-        fields = [without_null_words(F.col(quoted(name))).alias(name) for name in shape.header if name]
-        scans.append(records.select(*fields, F.expr(_SPLIT), F.expr(_RECORD)))
-    return materialize(union_by_name(scans))
-
-
-def _files_by_shape(spark: SparkSession, path: str, layout: Layout) -> dict[_CsvShape, list[str]]:
-    """Skim the files as plain lines. One row per file is collected, like Spark's own file listing."""
-    breaks_inside = r"""(length(value) - length(replace(value, '"'))) % 2 = 1
-        OR instr(value, '\r') BETWEEN 1 AND length(value) - 1"""
-    summaries = (
-        spark.read.text(path, lineSep="\n")
-        .where(r"value NOT IN ('', '\r')")
-        .selectExpr(_SPLIT, _RECORD, "value", f"{breaks_inside} AS breaks_inside")
-        .groupBy("_split.file_path")
-        .agg(F.expr("min_by(value, struct(_split.file_block_start, _record))"), F.expr("bool_or(breaks_inside)"))
-    )
-    groups = defaultdict(list)
-    for file, first_line, has_breaks in sorted(summaries.collect()):
-        header = next(csv.reader([first_line.removeprefix("\N{BYTE ORDER MARK}")]))
-        layout.check(header, file)
-        line_end = "\r\n" if first_line.endswith("\r") else "\n"
-        groups[_CsvShape(tuple(header), line_end if has_breaks else None)].append(_literal_path(file))
-    if not groups:
-        raise MissingColumnError(f"{path} holds no CSV file with a header line")
-    if len({"tx_seq" in shape.header for shape in groups}) > 1:
-        raise MissingColumnError(f"Either all files of {path} or none of them must have the column tx_seq")
-    return groups
-
-
-def _literal_path(uri: str) -> str:
-    """Turn a file's URI into a path that the reader will not expand as a glob."""
-    return "".join("\\" + char if char in "\\*?[]{}" else char for char in unquote(uri))
+def _without_null_words(records: DataFrame) -> DataFrame:
+    fields = [name for name in records.columns if name not in ORIGIN]
+    return records.withColumns({name: without_null_words(F.col(quoted(name))) for name in fields})
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
-    """Replace ``_split`` and ``_record`` by a gapless ``tx_seq`` without shuffling the lines.
-
-    Only one row per input split is ordered and broadcast, so no more than the scan has tasks and files.
-    """
-    splits = lines.groupBy("_split").agg(*named(records="count(*)", first="min(_record)"))
-    earlier = F.sum("records").over(Window.orderBy("_split")) - F.col("records")
-    shifts = splits.select("_split", (earlier - F.col("first") + 1).alias("_shift"))
-    numbered = lines.join(F.broadcast(shifts), "_split").withColumn("tx_seq", F.col("_record") + F.col("_shift"))
-    return numbered.drop("_split", "_record", "_shift")
+    """Replace ``_split`` and ``_record`` by a gapless ``tx_seq``. Only one row per input split is sorted."""
+    splits = materialize(lines.groupBy("_split").agg(*named(records="count(*)", first="min(_record)")))
+    running = cumulated(splits, ["records"], ["_split"])
+    shifts = running.selectExpr("_split", "records_so_far - records - first + 1 AS _shift")
+    shifted = join_by_size(lines, shifts, "_split", spread="_record")
+    return shifted.withColumn("tx_seq", F.col("_record") + F.col("_shift")).drop(*ORIGIN, "_shift")

@@ -1,9 +1,11 @@
-"""Read arriving Parquet files as streams with declared schemas."""
+"""Read arriving Parquet files as streams with declared schemas. A file that lacks a required column stops the job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cardsieve.sources.layouts import TRANSACTIONS, USERS, Layout
+from cardsieve.sources.parquet_files import marking_absence
 
 
 def arriving_transactions(spark: SparkSession, inbox: str, files_per_batch: int | None = None) -> DataFrame:
@@ -18,7 +20,14 @@ def arriving_users(spark: SparkSession, inbox: str, files_per_batch: int | None
 
 
 def _arriving(spark: SparkSession, inbox: str, layout: Layout, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(layout.schema(spark))
+    schema, lacks_any = marking_absence(StructType.fromDDL(layout.schema(spark)), layout.required)
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(inbox)
+    complaint = F.concat("_metadata.file_path", F.lit(f" lacks one of the columns {', '.join(layout.required)}"))
+    # Every job reads id_user, so the check cannot be pruned away.
+    checked = F.when(F.expr(lacks_any), F.raise_error(complaint)).otherwise(F.col("id_user"))
+    rows = reader.parquet(inbox).withColumn("id_user", checked)
+    for name in layout.required:
+        rows = rows.withMetadata(name, {})
+    return layout.with_iso_times(rows)

@@ -4,16 +4,19 @@ import csv
 import gzip
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from cardsieve.functions.text import NULL_WORDS
 from cardsieve.plans.loading import load_transactions, load_users
-from cardsieve.settings import USER_ID_TYPE
-from cardsieve.sources.layouts import MissingColumnError
+from cardsieve.queries.inputs import input_quality_report
+from cardsieve.settings import USER_ID_TYPE, USER_TIME_FORMAT
+from cardsieve.sources.csv_files import read_csv
+from cardsieve.sources.layouts import TRANSACTION_FILES, MalformedInputError, MissingColumnError
 from cardsieve.sources.readers import read_transactions, read_users
 from cardsieve.sources.sinks import CSV_WRITE_OPTIONS
-from tests.rows import log, session_settings, tuples
+from tests.rows import arrow_table, log, session_settings, tuples
 
 AWKWARD = [
     " padded\t",
@@ -89,6 +92,74 @@ def test_a_file_larger_than_a_split_keeps_its_order(spark, tmp_path, note):
     assert tuples(lines, "tx_seq", "id_user", "timestamp_tr") == [(seq, seq, note) for seq in range(1, 501)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_is_read_in_many_tasks(spark, tmp_path, line_end):
+    rng = random.Random(7)
+    texts = ["".join(rng.choices('ab,"\n\r', k=rng.choice([1, 3, 9, 9, 900]))) for _ in range(400)]
+    records = [(seq, texts[seq], texts[-seq]) for seq in range(1, 400)]
+    path = write_csv(tmp_path / "log.csv", ["id_user", "timestamp_tr", "device"], *records, line_end=line_end)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.maxPartitionNum": "8"}):
+        assert read_csv(spark, path, TRANSACTION_FILES).select("_split").distinct().count() > 50
+        assert tuples(read_transactions(spark, path), "tx_seq", "timestamp_tr", "device") == records
+
+
+def test_stray_quotes_blank_lines_and_short_records_are_read_as_they_stand(spark, tmp_path):
+    records = '1,t,5" disk\n\n2,7",x\n3,"two\n\nlines"\n4,t,end"'
+    (tmp_path / "log.csv").write_text(f"\nid_user,timestamp_tr,device\n{records}")
+    expected = [(1, "t", '5" disk'), (2, '7"', "x"), (3, "two\n\nlines", None), (4, "t", 'end"')]
+    assert tuples(read_transactions(spark, f"{tmp_path}/log.csv"), "tx_seq", "timestamp_tr", "device") == expected
+
+
+@pytest.mark.parametrize(
+    "records, fault",
+    [
+        ("1,t,12,50,fail\n", "more fields"),
+        ('1,t,"a\nb",ok\n2,t,12,50,\n', "more fields"),
+        ('1,t,"12,fail\n2,t,3,fail\n', "never closed"),
+    ],
+)
+def test_records_that_would_lose_values_are_refused(spark, tmp_path, records, fault):
+    (tmp_path / "bad.csv").write_text(f"id_user,timestamp_tr,amount,status\n{records}")
+    with pytest.raises((MalformedInputError, PySparkException), match=rf"bad\.csv .*{fault}"):
+        read_transactions(spark, str(tmp_path)).collect()
+
+
+def test_a_file_without_line_feeds_is_refused(spark, tmp_path):
+    path = write_csv(tmp_path / "log.csv", ["id_user", "timestamp_tr"], [1, "t"], line_end="\r")
+    with pytest.raises(MalformedInputError, match="line feed"):
+        read_transactions(spark, path)
+
+
+def test_a_parquet_folder_keeps_every_column_and_names_a_file_without_a_required_one(spark, tmp_path):
+    pq.write_table(arrow_table([(1, "t"), (None, None)], "id_user bigint, timestamp_tr string"), tmp_path / "a.parquet")
+    wider = arrow_table([("fail", "t", 2)], "status string, timestamp_tr string, id_user bigint")
+    pq.write_table(wider, tmp_path / "b.parquet")
+    assert tuples(read_transactions(spark, str(tmp_path)), "tx_seq", "status") == [(1, None), (2, None), (3, "fail")]
+    pq.write_table(arrow_table([("t",)], "timestamp_tr string"), tmp_path / "c.parquet")
+    with pytest.raises(MissingColumnError, match=r"id_user.*c\.parquet"):
+        read_transactions(spark, str(tmp_path))
+
+
+def test_a_declared_time_format_is_read_strictly_and_in_utc(spark, tmp_path):
+    times = [" 01/31/2025 22:30\t", "1/31/2025 22:30", "02/30/2025 10:00", "01/31/2025 22:30:59", "2025-01-31", "N/A"]
+    path = write_csv(tmp_path / "log.csv", ["id_user", "timestamp_tr"], *enumerate(times))
+    expected = list(enumerate(["2025-01-31 22:30:00"] + [None] * 5))
+    assert tuples(read_transactions(spark, path, time_format="MM/dd/yyyy HH:mm"), "id_user", "timestamp_tr") == expected
+    path = write_csv(tmp_path / "users.csv", ["id_user", "timestamp_reg"], [1, "31.01.2025 23:30 +0100"])
+    with session_settings(spark, {USER_TIME_FORMAT: "dd.MM.yyyy HH:mm Z"}):
+        assert tuples(read_users(spark, path), "timestamp_reg") == [("2025-01-31 22:30:00",)]
+
+
+def test_the_quality_report_sees_csv_fields_as_they_are(spark, tmp_path):
+    for side in ("train", "test"):
+        (tmp_path / f"{side}_transactions.csv").write_text('id_user,timestamp_tr\n1,N/A\n2,\n3,""\n4, \nnull,soon\n')
+        (tmp_path / f"{side}_users.csv").write_text("id_user,timestamp_reg,is_fraud\n1,,yes\n2,,1\n3,,2\n4,,NaN\n")
+    report = {row[:2]: row[2:] for row in tuples(input_quality_report(spark, str(tmp_path)))}
+    assert report["train_transactions", "timestamp_tr"] == (5, 1, 2, 1, 1)
+    assert report["train_transactions", "id_user"] == (5, 0, 1, 0, 0)
+    assert report["train_users", "is_fraud"] == (4, 0, 1, 0, 2)
+
+
 def test_parquet_without_line_numbers_gets_them_from_file_order(spark, tmp_path):
     lines = spark.range(1, 41, numPartitions=4).selectExpr("id AS id_user", "'t' AS timestamp_tr")
     lines.write.parquet(f"{tmp_path}/log")
