@@ -13,12 +13,11 @@ def compare_delivery(log: DataFrame, delivery: DataFrame) -> DataFrame:
     The action is ``inserted``, ``updated`` or ``unchanged``. A column that one side lacks counts as null.
     """
     new = delivery.distinct().unionByName(log.limit(0), allowMissingColumns=True)
-    first, last, conflicts = new.selectExpr("min(tx_seq)", "max(tx_seq)", "count(*) - count(DISTINCT tx_seq)").first()
+    conflicts = new.selectExpr("count(*) - count(DISTINCT tx_seq)").first()[0]
     if conflicts:
         raise ValueError(f"{conflicts} delivered lines have no tx_seq or share it with a different line")
     whole_line = f"struct({', '.join(map(quoted, new.columns))})"
-    # Corrections mostly concern recent lines, so this range lets the scan skip most of a long log.
-    stored = log.where(log.tx_seq.between(first, last)).unionByName(delivery.limit(0), allowMissingColumns=True)
+    stored = log.unionByName(delivery.limit(0), allowMissingColumns=True)
     old = stored.selectExpr("tx_seq", f"{whole_line} AS _old")
     action = f"CASE WHEN _old IS NULL THEN 'inserted' WHEN _old <=> {whole_line} THEN 'unchanged' ELSE 'updated' END"
     notes = f"{action} AS merge_action", "_old.id_user AS previous_user"
@@ -36,10 +35,10 @@ def affected_users(compared: DataFrame) -> DataFrame:
     return users.where("id_user IS NOT NULL").distinct()
 
 
-def merged_histories(histories: DataFrame, compared: DataFrame) -> DataFrame:
-    """From the stored lines of the affected users, the lines they will have once the delivery is merged."""
-    kept = histories.join(compared.select("tx_seq"), "tx_seq", "left_anti")
-    return compared.drop(*_NOTES).unionByName(kept, allowMissingColumns=True)
+def moved_lines(compared: DataFrame) -> DataFrame:
+    """``id_user`` and ``tx_seq``, as stored, of the lines that a delivery takes away from their user."""
+    moved = compared.where("previous_user IS NOT NULL AND NOT previous_user <=> id_user")
+    return moved.selectExpr("previous_user AS id_user", "tx_seq")
 
 
 def flag_transitions(users: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:

@@ -4,20 +4,25 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cardsieve.operators.cleaning import clean_transactions, clean_users
 from cardsieve.operators.deliveries import (
     affected_users,
     changed_lines,
     compare_delivery,
     flag_transitions,
-    merged_histories,
+    moved_lines,
 )
-from cardsieve.operators.features.table import user_features
+from cardsieve.operators.features.table import FEATURE_SOURCES, feature_table
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import predict
-from cardsieve.operators.skew import restrict_to_users
-from cardsieve.sources.layouts import TRANSACTIONS
+from cardsieve.operators.skew import join_by_size
+from cardsieve.sources.layouts import TRANSACTIONS, USERS
 from cardsieve.sources.scratch import materialize
-from cardsieve.sources.tables import AppendTable, KeyedTable
+from cardsieve.sources.tables import Store, Table
+
+# The log is stored in ranges of this many line numbers, so new lines never touch the old ranges.
+LINES_PER_BUCKET = 2**24
+_MAX_LOG_BUCKETS = 2**17
 
 
 @dataclass(frozen=True)
@@ -30,7 +35,12 @@ class DeliveryReport:
 
 
 class Ledger:
-    """The tables in one folder. Features are kept if ``users`` are given, predictions if a ``model`` is too."""
+    """The tables in one folder. Features are kept if ``users`` are given, predictions if a ``model`` is too.
+
+    The raw ``log`` is stored by line number and the cleaned ``attempts`` by user, so a delivery opens only
+    the buckets of its lines and its users. All tables change in one commit: a delivery that is stopped
+    leaves no trace.
+    """
 
     def __init__(
         self, spark: SparkSession, folder: str, users: DataFrame | None = None, model: FraudModel | None = None
@@ -39,47 +49,47 @@ class Ledger:
             raise ValueError("Predictions need the user file as well as the model")
         self.users = users
         self.model = model
-        self.log = KeyedTable(spark, f"{folder}/transactions", ["tx_seq"])
-        self.features = KeyedTable(spark, f"{folder}/user_features", ["id_user"])
-        self.predictions = KeyedTable(spark, f"{folder}/predictions", ["id_user"])
-        self.transitions = AppendTable(spark, f"{folder}/flag_transitions")
+        self.store = store = Store(spark, folder)
+        line_range = f"tx_seq DIV {LINES_PER_BUCKET}"
+        self.log = Table(store, "transactions", ["tx_seq"], place=line_range, buckets=_MAX_LOG_BUCKETS)
+        self.attempts = Table(store, "attempts", ["id_user", "tx_seq"], place="hash(id_user)")
+        self.features = Table(store, "user_features", ["id_user"])
+        self.predictions = Table(store, "predictions", ["id_user"])
+        self.transitions = Table(store, "flag_transitions", order=["id_user"])
 
     def start(self, lines: DataFrame) -> None:
         """Store a first log and everything derived from it."""
-        lines = TRANSACTIONS.conform(lines)
-        if self.users is not None:
-            self.features.replace(user_features(lines, self.users))
-        if self.model is not None:
-            self.predictions.replace(self._predict(self.features.read()))
-        self.log.replace(lines)
+        with self.store.commit():
+            self.log.replace(TRANSACTIONS.conform(lines))
+            if self.users is not None:
+                self.attempts.replace(clean_transactions(self.log.read()).select(*FEATURE_SOURCES))
+                self.features.replace(feature_table(self.attempts.read(), clean_users(self.users)))
+            if self.model is not None:
+                self.predictions.replace(self._predict(self.features.read()))
 
     def apply(self, delivery: DataFrame) -> DeliveryReport:
-        """Merge a delivery by ``tx_seq`` and recompute the users it touches from their whole history.
-
-        The log is committed last. A run that stops earlier therefore finds the same affected users
-        again, including those who lose a line, and finishes the job.
-        """
+        """Merge a delivery by ``tx_seq`` and recompute the users it touches from their whole history."""
         self._check_nothing_goes_stale()
         delivery = TRANSACTIONS.conform(delivery)
-        compared = materialize(compare_delivery(self.log.lookup(delivery), delivery))
-        affected = affected_users(compared)
-        transitions = None
-        if self.users is not None:
-            affected = materialize(affected)
-            histories = self.log.read(only=lambda lines: restrict_to_users(lines, affected))
-            transitions = self._refresh(materialize(merged_histories(histories, compared)), affected)
-        self.log.upsert(changed_lines(compared))
+        compared = materialize(compare_delivery(self.log.lookup(delivery, "tx_seq"), delivery))
+        affected = materialize(affected_users(compared))
+        with self.store.commit():
+            self.log.upsert(changed_lines(compared))
+            transitions = None if self.users is None else self._refresh(compared, affected)
         return DeliveryReport(compared, affected, transitions)
 
-    def _refresh(self, histories: DataFrame, affected: DataFrame) -> DataFrame | None:
+    def _refresh(self, compared: DataFrame, affected: DataFrame) -> DataFrame | None:
+        changed = clean_transactions(changed_lines(compared)).select(*FEATURE_SOURCES)
+        self.attempts.upsert(changed, deleted=moved_lines(compared))
+        histories = materialize(self.attempts.lookup(affected))
         left_without_attempts = affected.join(histories.select("id_user").distinct(), "id_user", "left_anti")
-        self.features.upsert(user_features(histories, self.users), deleted=left_without_attempts)
+        users = join_by_size(USERS.conform(self.users), affected, how="left_semi", spread="timestamp_reg")
+        self.features.upsert(feature_table(histories, clean_users(users)), deleted=left_without_attempts)
         if self.model is None:
             return None
         rescored = materialize(self._predict(self.features.lookup(affected)))
-        # Stored before the predictions change, so that a rerun still reports the original old scores.
-        changes = flag_transitions(affected, self.predictions.lookup(affected), rescored)
-        transitions = self.transitions.append(changes, self.log.version + 1)
+        transitions = materialize(flag_transitions(affected, self.predictions.lookup(affected), rescored))
+        self.transitions.upsert(transitions.selectExpr(f"{self.store.version + 1}L AS delivery", "*"))
         self.predictions.upsert(rescored, deleted=left_without_attempts)
         return transitions
 
@@ -87,7 +97,8 @@ class Ledger:
         return predict(features, self.model).select("id_user", "fraud_proba", "is_fraud")
 
     def _check_nothing_goes_stale(self) -> None:
-        if self.users is None and self.features.version:
-            raise ValueError(f"{self.features.path} exists, so a delivery needs the user file")
-        if self.model is None and self.predictions.version:
-            raise ValueError(f"{self.predictions.path} exists, so a delivery needs the model")
+        for table, source, name in ((self.features, self.users, "user file"), (self.predictions, self.model, "model")):
+            if table.exists() and source is None:
+                raise ValueError(f"{table.path} exists, so a delivery needs the {name}")
+            if source is not None and not table.exists():
+                raise ValueError(f"The ledger was started without the {name}, so it has no {table.name} to update")

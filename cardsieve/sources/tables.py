@@ -1,129 +1,201 @@
 """Parquet tables that change in all-or-nothing steps, for jobs that may be stopped at any time.
 
-Every change goes into a new folder and counts once an empty file of the same name appears in
-``_commits``. Nothing is rewritten or removed, so a reader sees either the old or the new table.
-Each table is meant to have one writer at a time.
+A *store* is a folder of tables that are committed together. A table is cut into buckets, and a bucket is
+a short list of *runs*: sorted folders that are written once. A change adds one run to each bucket that it
+touches, and a lookup opens only the buckets of its keys.
+
+A commit writes a listing of the current runs and then an empty file of the same name in ``_commits``.
+Nothing is overwritten or removed, so a reader sees either the old or the new state of all tables. A store
+is meant to have one writer at a time.
 """
 
+import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from copy import deepcopy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.operators.ordering import first_rows
+from cardsieve.operators.skew import Transform, fits_broadcast, lookup_join
+from cardsieve.settings import table_buckets
 from cardsieve.sources.filesystem import SharedPath
 
+# Beyond this many runs in a bucket, its newest ones are merged.
+MAX_RUNS = 6
+
+_BOOKKEEPING = ("_deleted", "_version", "_age")
+
 
-class _CommittedFolders:
+class Store:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._known: list[str] = []
-        # Schemas of the commits written here, which saves a job for looking at the files on every read.
-        self._schemas: dict[str, StructType] = {}
+        self._commit_count = 0
+        self._committed = {"version": 0, "tables": {}}
+        self._pending = None
 
     @property
     def version(self) -> int:
-        """The number of the last commit; 0 for a table that has none yet."""
-        return max(map(_version_of, self._commits()), default=0)
-
-    def _commits(self) -> list[str]:
-        # Commits are only ever added, so an unchanged count means unchanged names.
-        folder = SharedPath(self.spark, f"{self.path}/_commits")
-        if folder.child_count() != len(self._known):
-            self._known = folder.children()
-        return self._known
-
-    def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
-        name = f"{version:012d}-{kind}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{name}")
-        SharedPath(self.spark, f"{self.path}/_commits/{name}").create_file()
-        self._known = [*self._known, name]
-        self._schemas[name] = rows.schema.toNullable()
-
-    def _read(self, commits: Sequence[str]) -> DataFrame:
-        if not commits:
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        schema, *others = {self._schemas.get(name) for name in commits}
-        reader = self.spark.read.option("mergeSchema", len(commits) > 1)
-        if schema and not others:
-            reader = reader.schema(schema)
-        return reader.parquet(*[f"{self.path}/{name}" for name in commits])
-
-
-class AppendTable(_CommittedFolders):
-    """Rows that only ever grow."""
-
-    def append(self, rows: DataFrame, version: int) -> DataFrame:
-        """Add the rows unless this version is already there, and return the version as stored."""
-        if version > self.version:
-            self._commit(rows, version, "rows")
-        return self._read([name for name in self._commits() if _version_of(name) == version])
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """All rows, or those of the versions before the given one."""
-        return self._read([name for name in self._commits() if before is None or _version_of(name) < before])
-
-
-class KeyedTable(_CommittedFolders):
-    """One row per key: a full snapshot plus the changes since, so an upsert writes only what changed."""
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.max_changes = max_changes
+        """The number of the last commit; 0 for a store that has none yet."""
+        return self._latest()["version"]
 
-    def read(self, only: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. The result keeps showing this version while the table moves on.
-
-        ``only`` picks rows before the changes are merged in, so that the rest is never shuffled.
+    @property
+    def listing(self) -> dict:
+        """The ``version`` and the ``tables``, including the changes of a commit that is under way."""
+        return self._pending or self._latest()
+
+    @contextmanager
+    def commit(self, version: int | None = None) -> Iterator[None]:
+        """Publish all changes made inside the block at its end, or none of them. Inner blocks join the outer one."""
+        if self._pending:
+            yield
+            return
+        self._pending = deepcopy(self._latest()) | {"version": version or self.version + 1}
+        try:
+            yield
+            name = f"{self._pending['version']:012d}-{uuid.uuid4().hex}"
+            SharedPath(self.spark, f"{self.path}/_listings/{name}").create_file(json.dumps(self._pending).encode())
+            SharedPath(self.spark, f"{self.path}/_commits/{name}").create_file()
+        finally:
+            self._pending = None
+
+    def _latest(self) -> dict:
+        # Commits are only ever added, so an unchanged count means an unchanged store.
+        commits = SharedPath(self.spark, f"{self.path}/_commits")
+        if commits.child_count() != self._commit_count:
+            names = commits.children()
+            self._committed = json.loads(SharedPath(self.spark, f"{self.path}/_listings/{names[-1]}").read_file())
+            self._commit_count = len(names)
+        return self._committed
+
+
+class Table:
+    """One table of a store. With ``keys`` it has one row per key; without, its rows only ever grow.
+
+    ``place`` is SQL for a whole number that a row's key decides. Modulo the number of ``buckets``, which is
+    fixed when the table is first written, it gives the row's bucket. By default it is a hash of ``order``,
+    the columns that runs are sorted by, and these default to the keys.
+    """
+
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Sequence[str] = (),
+        order: Sequence[str] = (),
+        place: str | None = None,
+        buckets: int | None = None,
+    ):
+        self.store, self.name, self.keys = store, name, list(keys)
+        self.path = f"{store.path}/{name}"
+        self._order = list(order or keys)
+        self._place = place or f"hash({', '.join(self._order)})"
+        self._buckets = buckets
+
+    def exists(self) -> bool:
+        return self.name in self.store.listing["tables"]
+
+    def read(self) -> DataFrame:
+        """The current rows. The result keeps showing this version while the table moves on."""
+        return self._current(self._state()["runs"].values())
+
+    def near(self, wanted: DataFrame, only: Transform = lambda rows: rows) -> DataFrame:
+        """The current rows of the buckets that the ``wanted`` rows would fall in.
+
+        ``only`` picks rows by their key before the runs are merged, so that the rest is never shuffled.
         """
-        commits = self._since_snapshot()
-        snapshot = only(self._read(commits[:1]))
-        if len(commits) == 1:
-            return snapshot
-        changes = self._read(commits[1:])
-        if len(commits) > 2:
-            changes = first_rows(changes, self.keys, [F.desc("_version")], 1, "_age")
-        return self._merge(snapshot, changes, only(changes.where("NOT _deleted").drop("_deleted", "_version", "_age")))
-
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``."""
-        keys = wanted.select(*self.keys).distinct()
-        return self.read(only=lambda rows: rows.join(keys, self.keys, "left_semi"))
+        runs = self._state()["runs"]
+        buckets = [str(row.bucket) for row in wanted.selectExpr(f"{self._bucket()} AS bucket").distinct().collect()]
+        return self._current([runs[bucket] for bucket in buckets if bucket in runs], only)
+
+    def lookup(self, wanted: DataFrame, key: str = "id_user") -> DataFrame:
+        """The current rows whose ``key``, which must decide their bucket, is among the wanted ones."""
+        keys = wanted.select(key).distinct()
+        if fits_broadcast(keys):
+            return self.near(wanted, lambda rows: rows.join(F.broadcast(keys), key, "left_semi"))
+        return self.near(wanted, lambda rows: lookup_join(rows, keys, key, "left_semi", spread=F.struct(rows["*"])))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
-        self._commit(rows, self.version + 1, "snapshot")
+        with self.store.commit():
+            self.store.listing["tables"].pop(self.name, None)
+            self.upsert(rows)
 
-    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None, version: int | None = None) -> None:
-        """Insert or replace rows by key, and drop the ``deleted`` keys, which the rows must not contain.
+    def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
+        """Add the rows, replacing those of the same keys, and drop the ``deleted`` keys, which the rows must lack.
 
-        After ``max_changes`` upserts the next one writes a new snapshot, which keeps reading cheap.
+        A table takes one upsert per commit.
         """
-        version = self.version + 1 if version is None else version
-        commits = self._since_snapshot()
-        if not commits:
-            self._commit(rows, version, "snapshot")
-            return
-        changes = rows.selectExpr("*", "false AS _deleted")
-        if deleted is not None:
-            changes = changes.unionByName(deleted.selectExpr(*self.keys, "true AS _deleted"), allowMissingColumns=True)
-        if len(commits) > self.max_changes:
-            self._commit(self._merge(self.read(), changes, rows), version, "snapshot")
-        else:
-            self._commit(changes.selectExpr("*", f"{version}L AS _version"), version, "changes")
-
-    def _since_snapshot(self) -> list[str]:
-        commits = self._commits()
-        return commits[max((index for index, name in enumerate(commits) if "-snapshot-" in name), default=0) :]
-
-    def _merge(self, rows: DataFrame, changes: DataFrame, replacements: DataFrame) -> DataFrame:
-        untouched = rows.join(changes.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(replacements, allowMissingColumns=True)
-
-
-def _version_of(commit: str) -> int:
-    return int(commit.partition("-")[0])
+        with self.store.commit():
+            changes = rows.selectExpr("*", "false AS _deleted")
+            if deleted is not None:
+                removals = deleted.selectExpr(*self.keys, "true AS _deleted")
+                changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.selectExpr("*", f"{self.store.listing['version']}L AS _version")
+
+            blank = {"buckets": self._buckets or table_buckets(rows.sparkSession), "fields": {}, "runs": {}}
+            state = self.store.listing["tables"].setdefault(self.name, blank)
+            state["fields"] |= {field.name: field.jsonValue() for field in changes.schema.toNullable()}
+            self._add_runs(changes, state)
+            self._merge_crowded_buckets(state)
+
+    def _state(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+        return self.store.listing["tables"][self.name]
+
+    def _bucket(self) -> str:
+        return f"int(pmod(coalesce({self._place}, 0), {self._state()['buckets']}))"
+
+    def _scan(self, runs: Iterable[list]) -> DataFrame:
+        schema = StructType.fromJson({"fields": list(self._state()["fields"].values())})
+        return self.store.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder, _ in runs])
+
+    def _current(self, buckets: Iterable[list], only: Transform = lambda rows: rows) -> DataFrame:
+        """The oldest run of a bucket, which holds most of it, is filtered but not sorted."""
+        later = [run for runs in buckets for run in runs[1:]]
+        if not (self.keys and later):
+            return only(self._scan(run for runs in buckets for run in runs).where("NOT _deleted")).drop(*_BOOKKEEPING)
+        changes = self._newest(only(self._scan(later)))
+        oldest = only(self._scan(runs[0] for runs in buckets))
+        untouched = oldest.join(changes.select(self.keys), self.keys, "left_anti")
+        return changes.drop("_age").unionByName(untouched).where("NOT _deleted").drop(*_BOOKKEEPING)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return first_rows(rows, self.keys, [F.desc("_version")], 1, "_age") if self.keys else rows
+
+    def _add_runs(self, rows: DataFrame, state: dict) -> None:
+        """Write one run, listed with its folder and size, for each bucket that the rows fall in."""
+        folder = f"{self.store.listing['version']:012d}-{uuid.uuid4().hex}"
+        marked = rows.selectExpr("*", f"{self._bucket()} AS _bucket")
+        # Rebalancing spreads a large bucket over several tasks, but stateful streams cannot use it.
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        placed = marked.hint("rebalance", "_bucket") if adaptive else marked.repartition("_bucket")
+        ordered = placed.sortWithinPartitions("_bucket", *self._order)
+        ordered.write.parquet(f"{self.path}/{folder}", partitionBy="_bucket")
+        for name, size in SharedPath(self.store.spark, f"{self.path}/{folder}").subfolder_sizes().items():
+            state["runs"].setdefault(name.removeprefix("_bucket="), []).append([f"{folder}/{name}", size])
+
+    def _merge_crowded_buckets(self, state: dict) -> None:
+        """Merge a crowded bucket's newest runs, back to the first that is larger than they are together.
+
+        So a row is rewritten only a logarithmic number of times, and a large run only for changes as large.
+        """
+        merged, whole = [], []
+        for bucket, runs in list(state["runs"].items()):
+            if len(runs) > MAX_RUNS:
+                newest = [runs.pop(), runs.pop()]
+                while runs and runs[-1][1] <= sum(size for _, size in newest):
+                    newest.append(runs.pop())
+                merged += newest
+                if not runs:
+                    whole.append(int(bucket))
+                    del state["runs"][bucket]
+        if merged:
+            # A deletion has served its purpose once no older run is left.
+            spent = F.col("_deleted") & F.expr(self._bucket()).isin(whole)
+            self._add_runs(self._newest(self._scan(merged)).where(~spent).drop("_age"), state)

@@ -9,20 +9,23 @@ from pyspark.sql import functions as F
 
 from cardsieve.operators.cleaning import clean_transactions, clean_user_rows, clean_users
 from cardsieve.operators.features.catalog import PEAK_FEATURES, recent_feature_names
-from cardsieve.operators.features.families import first_session_features, recent_activity_family
-from cardsieve.operators.features.measures import RECENT_COUNTS, Family
+from cardsieve.operators.features.families import recent_activity_family
+from cardsieve.operators.features.measures import RECENT_COUNTS, Family, first_session_family
 from cardsieve.operators.features.table import FEATURE_SOURCES, feature_table
-from cardsieve.operators.history import last_attempts, with_outcome_flags
+from cardsieve.operators.history import FirstSession, last_attempts, with_history, with_outcome_flags
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import FLAG_THRESHOLD, predict
-from cardsieve.operators.skew import join_by_size, restrict_to_users
+from cardsieve.operators.skew import join_by_size
 from cardsieve.operators.velocity import SPANS, rolling_peaks
 from cardsieve.sources.scratch import materialize
-from cardsieve.sources.tables import AppendTable
+from cardsieve.sources.tables import Table
 from cardsieve.streaming.live_table import LiveTable
 
 _OUTCOME = ("tx_seq", "timestamp_tr", "status", "error_group")
 
+# Days share a bucket only if they lie more than ten years apart.
+_DAY_BUCKETS = 4096
+
 
 class RecentActivity(LiveTable):
     """The features of every user's last 10 and 20 attempts. The state is just those 20 attempts."""
@@ -32,9 +35,9 @@ class RecentActivity(LiveTable):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return clean_transactions(lines).select("id_user", *self._KEPT)
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
         candidates = materialize(last_attempts(batch, max(RECENT_COUNTS)).drop("order_from_end"))
-        if self.table.version:
+        if self.table.exists():
             kept = self.table.lookup(candidates).selectExpr("id_user", "inline(last_attempts)")
             candidates = candidates.unionByName(kept)
         family = recent_activity_family() + Family({"last_attempts": f"collect_list(struct({', '.join(self._KEPT)}))"})
@@ -45,70 +48,85 @@ class RecentActivity(LiveTable):
         return super().read().drop("last_attempts")
 
 
-class _WithHistory(LiveTable):
-    """A live table that also keeps the attempts it has seen, because a late line can matter anywhere."""
-
-    def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.history = AppendTable(spark, f"{folder}/history")
-
-
-class RollingPeaks(_WithHistory):
+class RollingPeaks(LiveTable):
     """Every user's most failures and most different cards within 1, 6 and 24 hours.
 
-    A new line can only raise a peak, and only in windows that contain it. So a batch recounts the
-    days around its lines and keeps the greater of the old and the new peak.
+    A new line can only raise a peak, and only in windows that contain it. So history is stored by day, and
+    a batch recounts the days around its lines and keeps the greater of the old and the new peak.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.history = Table(self.store, "history", order=["id_user"], place="tx_day", buckets=_DAY_BUCKETS)
+
     def prepare(self, lines: DataFrame) -> DataFrame:
         day = f"floor(unix_seconds(timestamp_tr) / {max(SPANS.values())}) AS tx_day"
         return clean_transactions(lines).selectExpr("id_user", *_OUTCOME, "card_mask_hash", day)
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        new = self.history.append(batch, version)
-        if not self.table.version:
-            return rolling_peaks(new)
-        first_day, last_day = new.selectExpr("min(tx_day) - 1", "max(tx_day) + 1").first()
-        in_reach = self.history.read(before=version).where(F.col("tx_day").between(first_day, last_day))
-        touched = new.groupBy("id_user").agg(F.collect_set("tx_day").alias("new_days"))
-        earlier = join_by_size(in_reach, touched)
-        nearby = earlier.where("arrays_overlap(new_days, array(tx_day - 1, tx_day, tx_day + 1))").drop("new_days")
-        peaks = rolling_peaks(new.unionByName(nearby)).unionByName(self.table.lookup(touched))
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        new = materialize(batch)
+        if self.table.exists():
+            peaks = rolling_peaks(new.unionByName(self._within_reach(new))).unionByName(self.table.lookup(new))
+        else:
+            peaks = rolling_peaks(new)
+        self.history.upsert(new.where("tx_day IS NOT NULL"))
         return peaks.groupBy("id_user").agg(*[F.max(name).alias(name) for name in PEAK_FEATURES])
 
+    def _within_reach(self, new: DataFrame) -> DataFrame:
+        """The stored attempts of the same users on the same, the previous and the next days."""
+        days = new.selectExpr("id_user", "explode(sequence(tx_day - 1, tx_day + 1)) AS tx_day")
+        user_day = F.struct("id_user", "tx_day").alias("user_day")
+        stored = self.history.near(days).select("*", user_day)
+        nearby = join_by_size(stored, days.select(user_day).distinct(), "user_day", "left_semi")
+        return materialize(nearby.drop("user_day"))
 
-class FirstSessions(_WithHistory):
+
+class FirstSessions(LiveTable):
     """Every user's first-session features, from a stream of attempts and a stream of registrations.
 
-    Either may arrive first. The earliest readable registration holds, whenever it comes.
+    Either may arrive first. The earliest readable registration holds, whenever it comes. A registration
+    can only move earlier and an attempt's place only later, so once a user has a registration, the
+    attempts outside their session will never matter again and are dropped from the history.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.history = Table(self.store, "history", ["id_user", "arrival"], place="hash(id_user)")
+
     def prepare(self, lines: DataFrame, users: DataFrame) -> DataFrame:
         attempts = clean_transactions(lines).selectExpr("id_user", *_OUTCOME, "true AS is_attempt")
         registrations = clean_user_rows(users).selectExpr("id_user", "timestamp_reg", "false AS is_attempt")
         return attempts.unionByName(registrations, allowMissingColumns=True)
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        registrations = self.history.append(batch, version).select("id_user", "timestamp_reg")
-        if self.table.version:
-            registrations = registrations.unionByName(self.table.lookup(registrations).select(registrations.columns))
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        arrival = f"struct({self.store.version}L AS batch, monotonically_increasing_id() AS line) AS arrival"
+        batch = materialize(batch.selectExpr("*", arrival))
+        registrations = batch.select("id_user", "timestamp_reg")
+        new = attempts = batch.where("is_attempt").drop("is_attempt", "timestamp_reg")
+        if self.table.exists():
+            registrations = registrations.unionByName(self.table.lookup(batch).select(registrations.columns))
+            attempts = materialize(new.unionByName(self.history.lookup(batch)))
         touched = materialize(registrations.groupBy("id_user").agg(F.min("timestamp_reg").alias("timestamp_reg")))
-        attempts = self.history.read().where("is_attempt").drop("timestamp_reg")
-        sessions = first_session_features(restrict_to_users(attempts, touched), touched)
+
+        ordered = materialize(with_history(attempts, profiles=touched))
+        matters = F.expr(f"timestamp_reg IS NULL OR {FirstSession().includes}")
+        is_new = F.col("arrival.batch") == self.store.version
+        self.history.upsert(ordered.where(is_new & matters).select(new.columns), ordered.where(~is_new & ~matters))
         # Users who have not paid yet keep a row, which remembers their registration.
-        return touched.join(sessions, "id_user", "left")
+        return touched.join(first_session_family().compute(with_outcome_flags(ordered)), "id_user", "left")
 
     def read(self) -> DataFrame:
         return super().read().where("fs_transactions_count IS NOT NULL").drop("timestamp_reg")
 
 
-class FraudScores(_WithHistory):
-    """Every user's score and flag. A user is rescored on all their attempts whenever one arrives."""
+class FraudScores(LiveTable):
+    """Every user's score and flag. A user is rescored on all their attempts, which are stored by user."""
 
     def __init__(
         self, spark: SparkSession, folder: str, users: DataFrame, model: FraudModel, threshold: float = FLAG_THRESHOLD
     ):
         super().__init__(spark, folder)
+        self.history = Table(self.store, "history", order=["id_user"])
         self.profiles = materialize(clean_users(users))
         self.model = model
         self.threshold = threshold
@@ -116,9 +134,10 @@ class FraudScores(_WithHistory):
     def prepare(self, lines: DataFrame) -> DataFrame:
         return clean_transactions(lines).select(*FEATURE_SOURCES)
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        touched = self.history.append(batch, version).select("id_user").distinct()
-        profiles = self.profiles.join(touched, "id_user", "left_semi")
-        features = feature_table(restrict_to_users(self.history.read(), touched), profiles)
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        new = materialize(batch)
+        self.history.upsert(new)
+        profiles = self.profiles.join(new.select("id_user").distinct(), "id_user", "left_semi")
+        features = feature_table(self.history.lookup(new), profiles)
         predictions = predict(features, self.model, self.threshold)
         return predictions.select("id_user", "transaction_number", "fraud_proba", "is_fraud")

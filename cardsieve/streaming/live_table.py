@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from cardsieve.sources.scratch import scratch_scope
-from cardsieve.sources.tables import KeyedTable
+from cardsieve.sources.tables import Store, Table
 
 
 def triggered(writer: DataStreamWriter, checkpoint: str, every: str | None) -> DataStreamWriter:
@@ -20,9 +20,9 @@ def triggered(writer: DataStreamWriter, checkpoint: str, every: str | None) -> D
 
 
 class LiveTable(ABC):
-    """A result table and the checkpoint of its stream, kept together in one folder.
+    """A result table, any tables of state and the checkpoint of their stream, kept together in one folder.
 
-    Batch ``n`` is committed as version ``n + 1`` of the table. A batch that is replayed after a stop
+    Batch ``n`` is committed as version ``n + 1`` of all tables. A batch that is replayed after a stop
     finds its version and changes nothing, so no line is lost or counted twice.
     """
 
@@ -32,7 +32,8 @@ class LiveTable(ABC):
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
-        self.table = KeyedTable(spark, f"{folder}/result", self.keys)
+        self.store = Store(spark, folder)
+        self.table = Table(self.store, "result", self.keys)
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start the job on raw streams, or resume it where it stopped."""
@@ -49,22 +50,22 @@ class LiveTable(ABC):
         return self.read()
 
     def read(self) -> DataFrame:
-        """The result as of the last finished batch."""
-        return self.table.read()
+        """The result as of the last finished batch, even while the next one is under way."""
+        return Table(Store(self.spark, self.folder), self.table.name, self.keys).read()
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
         """The part of the job that runs as a streaming plan."""
 
-    def changed_rows(self, batch: DataFrame, version: int) -> DataFrame:
-        """The result rows that one batch of ``prepare`` changes."""
+    def changed_rows(self, batch: DataFrame) -> DataFrame:
+        """The result rows that one batch of ``prepare`` changes. Other tables of the store may be changed too."""
         return batch
 
     def _commit(self, batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
-        if version <= self.table.version:
+        if version <= self.store.version:
             # Spark advances its own state only when the batch is consumed.
             batch.write.format("noop").mode("append").save()
             return
-        with scratch_scope(self.spark):
-            self.table.upsert(self.changed_rows(batch, version), version=version)
+        with scratch_scope(self.spark), self.store.commit(version):
+            self.table.upsert(self.changed_rows(batch))

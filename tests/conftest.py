@@ -1,11 +1,12 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.session import build_session
 from cardsieve.settings import HOT_KEY_ROWS
+from cardsieve.sources.tables import Table
 from tests.rows import session_settings, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -30,13 +31,20 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def sample_data() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample data sf0.001 and sf0.01", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_data(sample_data: str) -> str:
+    return f"{sample_data}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_data(sample_data: str) -> str:
+    return f"{sample_data}/sf0.01"
 
 
 @pytest.fixture(scope="session")
@@ -58,3 +66,17 @@ def either_path(request: pytest.FixtureRequest) -> None:
     """Run a test once as it is and once with most keys counting as hot."""
     if request.param == "hot":
         request.getfixturevalue("many_slices")
+
+
+@pytest.fixture
+def scanned_files(monkeypatch: pytest.MonkeyPatch) -> set[str]:
+    """Collects every file of a stored table that enters a plan."""
+    files, scan = set(), Table._scan
+
+    def recorded(table: Table, runs: Iterable) -> DataFrame:
+        rows = scan(table, runs)
+        files.update(rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", recorded)
+    return files

@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.operators.features.table import user_features
-from cardsieve.plans.refresh import Ledger
+from cardsieve.plans.refresh import LINES_PER_BUCKET, Ledger
 from tests.comparison import assert_same_rows
 from tests.rows import at, failure_model, log, tuples, user_file
 
@@ -53,20 +53,35 @@ def test_a_delivery_updates_everything_and_changes_nothing_the_second_time(spark
     assert_up_to_date(spark, ledger)
 
 
-@pytest.mark.parametrize("stopped_before", ["predictions", "log"])
-def test_a_rerun_finishes_a_stopped_delivery(spark, ledger, monkeypatch, stopped_before):
+def test_a_stopped_delivery_leaks_into_no_other_and_a_rerun_finishes_it(spark, ledger, monkeypatch):
     def interrupt(*_, **__):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(getattr(ledger, stopped_before), "upsert", interrupt)
+        patch.setattr(ledger.predictions, "upsert", interrupt)
         ledger.apply(log(spark, DELIVERED))
     assert_same_rows(ledger.log.read(), log(spark, STORED))
 
+    assert tuples(ledger.apply(log(spark, STORED[-1:])).transitions, "id_user", "transition") == [(5, "still_flagged")]
+    assert tuples(ledger.transitions.read(), "delivery", "id_user") == [(2, 5)]
+    assert tuples(ledger.features.read(), "id_user", "fail_count") == [(1, 1), (2, 0), (3, 1), (4, 1), (5, 1)]
+
     assert tuples(ledger.apply(log(spark, DELIVERED)).transitions, "id_user", "transition") == TRANSITIONS
     assert_up_to_date(spark, ledger)
 
 
+def test_a_small_delivery_opens_only_the_files_of_its_lines_and_users(spark, tmp_path, scanned_files):
+    lines = [line(seq * LINES_PER_BUCKET // 20, seq % 50, "fail") for seq in range(200)]
+    ledger = Ledger(spark, str(tmp_path), user_file(spark, []))
+    ledger.start(log(spark, lines))
+    stored = {table.name: set(table.read().inputFiles()) for table in (ledger.log, ledger.attempts, ledger.features)}
+    scanned_files.clear()
+    ledger.apply(log(spark, [line(0, 0, "success"), line(10 * LINES_PER_BUCKET, 0, "fail")]))
+    opened = {name: (len(files & scanned_files), len(files)) for name, files in stored.items()}
+    assert opened == {"transactions": (1, 10), "attempts": (1, 8), "user_features": (0, 8)}
+    assert tuples(ledger.features.read().where("id_user = 0"), "success_count", "fail_count") == [(1, 4)]
+
+
 def test_a_delivery_may_not_leave_derived_tables_behind(spark, ledger, tmp_path):
     with pytest.raises(ValueError, match="needs the user file"):
         Ledger(spark, str(tmp_path)).apply(log(spark, DELIVERED))
@@ -79,7 +94,7 @@ def test_a_delivery_that_contradicts_itself_is_refused(spark, tmp_path):
     ledger.start(log(spark, STORED))
     with pytest.raises(ValueError, match="share it with a different line"):
         ledger.apply(log(spark, [line(9, 1, "fail"), line(9, 1, "success")]))
-    assert ledger.log.version == 1
+    assert ledger.store.version == 1
 
 
 def test_a_later_delivery_may_bring_a_new_column(spark, tmp_path):

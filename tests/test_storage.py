@@ -4,9 +4,9 @@ from urllib.parse import urlparse
 
 import pytest
 
-from cardsieve.sources import scratch
+from cardsieve.sources import scratch, tables
 from cardsieve.sources.filesystem import OwnFolder, SharedPath
-from cardsieve.sources.tables import AppendTable, KeyedTable
+from cardsieve.sources.tables import Store, Table
 from tests.rows import frame, tuples
 
 
@@ -14,13 +14,18 @@ def rows(spark, *pairs):
     return frame(spark, pairs, "key int, value string")
 
 
-def interrupt(_):
+def keyed_table(spark, folder, **options):
+    return Table(Store(spark, str(folder)), "table", ["key"], **options)
+
+
+def interrupt(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("max_changes", [1, 16])
-def test_the_latest_change_of_a_key_holds(spark, tmp_path, max_changes):
-    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes)
+@pytest.mark.parametrize("max_runs, buckets", [(1, 1), (2, 1), (1, 8), (16, 8)])
+def test_the_latest_change_of_a_key_holds(spark, tmp_path, monkeypatch, max_runs, buckets):
+    monkeypatch.setattr(tables, "MAX_RUNS", max_runs)
+    table = keyed_table(spark, tmp_path, buckets=buckets)
     table.upsert(rows(spark, (1, "a"), (2, "b"), (3, "c")))
     first = table.read()
     table.upsert(rows(spark, (2, None), (4, "d")), deleted=rows(spark, (3, "")))
@@ -28,14 +33,14 @@ def test_the_latest_change_of_a_key_holds(spark, tmp_path, max_changes):
     table.upsert(rows(spark, (3, "back")), deleted=rows(spark, (4, ""), (9, "")))
     table.upsert(rows(spark))
     assert tuples(table.read()) == [(1, "a"), (2, None), (3, "back")]
-    assert tuples(table.lookup(rows(spark, (3, "x"), (3, "y"), (4, "z")))) == [(3, "back")]
+    assert tuples(table.lookup(rows(spark, (3, "x"), (3, "y"), (4, "z")), "key")) == [(3, "back")]
     assert tuples(first) == [(1, "a"), (2, "b"), (3, "c")]
     table.replace(rows(spark, (7, "only")))
-    assert (tuples(table.read()), table.version) == ([(7, "only")], 5)
+    assert (tuples(table.read()), table.store.version) == ([(7, "only")], 5)
 
 
 def test_a_change_counts_only_once_it_is_committed(spark, tmp_path, monkeypatch):
-    table = KeyedTable(spark, str(tmp_path), ["key"])
+    table = keyed_table(spark, tmp_path)
     with pytest.raises(FileNotFoundError):
         table.read()
     table.replace(rows(spark, (1, "old")))
@@ -48,19 +53,37 @@ def test_a_change_counts_only_once_it_is_committed(spark, tmp_path, monkeypatch)
 
 
 def test_a_reader_follows_the_writer(spark, tmp_path):
-    writer, reader = (KeyedTable(spark, str(tmp_path), ["key"]) for _ in range(2))
+    writer, reader = (keyed_table(spark, tmp_path) for _ in range(2))
     for value in ("a", "b"):
         writer.upsert(rows(spark, (1, value)))
         assert tuples(reader.read()) == [(1, value)]
 
 
-def test_a_version_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    table.append(rows(spark, (1, "a")), version=1)
-    table.append(rows(spark, (2, "b")), version=2)
-    assert tuples(table.append(rows(spark, (2, "again")), version=2)) == [(2, "b")]
-    assert tuples(table.read()) == [(1, "a"), (2, "b")]
-    assert tuples(table.read(before=2)) == [(1, "a")]
+def test_tables_of_one_store_change_together(spark, tmp_path):
+    keyed, elsewhere = keyed_table(spark, tmp_path), Store(spark, str(tmp_path))
+    growing = Table(keyed.store, "growing", order=["key"])
+    for value in ("a", "b"):
+        with keyed.store.commit():
+            keyed.upsert(rows(spark, (1, value)))
+            growing.upsert(rows(spark, (1, value)))
+            assert elsewhere.version == "ab".index(value)
+    with pytest.raises(InterruptedError), keyed.store.commit():
+        growing.upsert(rows(spark, (2, "lost")))
+        interrupt()
+    assert (tuples(keyed.read()), tuples(growing.read()), elsewhere.version) == ([(1, "b")], [(1, "a"), (1, "b")], 2)
+
+
+def test_small_changes_are_merged_with_each_other_but_never_rewrite_the_bulk(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_RUNS", 3)
+    table = keyed_table(spark, tmp_path, buckets=2)
+    table.replace(spark.range(4000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
+    bulk = set(table.read().inputFiles())
+    for step in range(7):
+        table.upsert(rows(spark, (1, str(step)), (5000 + step, "new")), deleted=rows(spark, (10 + step, "")))
+        assert bulk < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 6
+    stored = dict(tuples(table.read()))
+    assert set(stored) == {*range(10), *range(17, 4000), *range(5000, 5007)} and stored[1] == "6"
+    assert len(bulk & set(table.lookup(rows(spark, (1, "")), "key").inputFiles())) == 1
 
 
 def test_scratch_tables_go_with_their_scope(spark):

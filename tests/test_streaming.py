@@ -126,6 +126,44 @@ def test_a_flag_is_withdrawn_when_later_attempts_lower_the_score(spark, inbox, f
     assert_same_rows(scores, predict(user_features(log(spark, LINES + own), users), model).select(scores.columns))
 
 
+def test_a_late_line_opens_only_the_days_around_it(spark, inbox, folder, scanned_files):
+    def lines(*days):
+        return [{"tx_seq": day, "id_user": 1, "timestamp_tr": at(86400 * day)} for day in days]
+
+    inbox.receive(lines(*range(30)))
+    RollingPeaks(spark, folder).run(inbox.stream)
+    inbox.receive(lines(3, 30))
+    RollingPeaks(spark, folder).run(inbox.stream)
+    assert sum("/history/" in file for file in scanned_files) == len([2, 3, 4, 29])
+
+
+def test_rescoring_opens_one_bucket_and_merges_its_runs(spark, inbox, folder, scanned_files, monkeypatch):
+    monkeypatch.setattr("cardsieve.sources.tables.MAX_RUNS", 1)
+    job = FraudScores(spark, folder, user_file(spark, []), failure_model(spark))
+    inbox.receive([{"tx_seq": user, "id_user": user} for user in range(60)])
+    job.run(inbox.stream)
+    stored = set(job.history.read().inputFiles())
+    scanned_files.clear()
+    inbox.receive([{"tx_seq": 60, "id_user": 7}])
+    assert tuples(job.drain(inbox.stream).where("transaction_number > 1"), "id_user") == [(7,)]
+    assert (len(stored & scanned_files), len(stored), len(job.history.read().inputFiles())) == (1, 8, 8)
+
+
+def test_first_sessions_forget_the_attempts_that_can_no_longer_matter(spark, inbox, user_inbox, folder):
+    job = FirstSessions(spark, folder)
+    inbox.receive([{"tx_seq": seq, "id_user": 1, "timestamp_tr": at(600 * seq)} for seq in range(40)])
+    for registration, session, kept in [(None, 5, 40), (at(600), 8, 8), (at(-86400), 5, 5)]:
+        user_inbox.receive([{"id_user": 1, "timestamp_reg": registration}])
+        assert tuples(job.drain(inbox.stream, user_inbox.stream), "fs_transactions_count") == [(session,)]
+        assert job.history.read().count() == kept
+
+
+def test_a_file_without_a_required_column_stops_the_stream_by_name(spark, inbox, folder):
+    pq.write_table(arrow_table([(1, 1)], "tx_seq bigint, id_user bigint"), inbox.folder / "timeless.parquet")
+    with pytest.raises(StreamingQueryException, match=r"timeless\.parquet lacks one of the columns"):
+        OutcomeCounters(spark, folder).run(inbox.stream)
+
+
 def test_lines_without_a_number_stop_the_stream(spark, inbox, folder):
     inbox.receive([{"id_user": 1}])
     with pytest.raises(StreamingQueryException, match="needs a tx_seq"):
