@@ -44,7 +44,10 @@ class FraudModel:
 
     @cached_property
     def service_forest(self) -> Forest:
-        return self.in_service().forest
+        forest = self.in_service().forest
+        if not forest.folds and not self.trees.isEmpty():
+            raise ValueError(f"The model has trees, but none of fold {self.service_fold}, which is in service")
+        return forest
 
     @cached_property
     def forest(self) -> Forest:

@@ -1,6 +1,12 @@
-"""Save and load models. A model folder holds two Parquet tables and, optionally, its settings."""
+"""Save and load models.
+
+A model is two Parquet tables and, optionally, its settings. ``save_model`` puts them into a new subfolder,
+which counts once an empty file of its name appears in ``_commits``. A save that is stopped therefore
+leaves the earlier model, or none. A folder that just holds the tables can be loaded too.
+"""
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,19 +20,25 @@ SETTINGS = "model_settings.json"
 
 
 def save_model(model: FraudModel, folder: str) -> None:
-    """Write the column list, the trees and the settings, replacing those of an earlier model."""
-    save_columns(model.columns, folder)
-    write_table(model.trees.coalesce(1), folder, TREES)
+    """Publish the column list, the trees and the settings in one step, in place of any earlier model."""
+    spark = model.trees.sparkSession
+    name = f"{SharedPath(spark, f'{folder}/_commits').child_count() + 1:06d}-{uuid.uuid4().hex}"
+    save_columns(model.columns, f"{folder}/{name}")
+    write_table(model.trees.coalesce(1), f"{folder}/{name}", TREES)
     about = {"service_fold": model.service_fold, "tuned_threshold": model.tuned_threshold, "settings": model.settings}
-    write_json(model.trees.sparkSession, about, folder, SETTINGS)
+    write_json(spark, about, f"{folder}/{name}", SETTINGS)
+    SharedPath(spark, f"{folder}/_commits/{name}").create_file()
 
 
 def load_model(spark: SparkSession, folder: str) -> FraudModel:
-    """Read a saved model. Without settings, its fifth fold is the one in service."""
-    trees = spark.read.schema(TREES_SCHEMA).parquet(f"{folder}/{TREES}")
-    settings = f"{folder}/{SETTINGS}"
+    """Read the latest complete model of a folder. Without settings, its fifth fold is the one in service."""
+    bundle = _bundle(spark, folder)
+    if not all(SharedPath(spark, f"{bundle}/{table}").exists() for table in (COLUMNS, TREES)):
+        raise FileNotFoundError(f"{folder} holds no completely saved model")
+    trees = spark.read.schema(TREES_SCHEMA).parquet(f"{bundle}/{TREES}")
+    settings = f"{bundle}/{SETTINGS}"
     about = json.loads(spark.read.text(settings).first().value) if SharedPath(spark, settings).exists() else {}
-    return FraudModel(load_columns(spark, folder), trees, **about)
+    return FraudModel(load_columns(spark, bundle), trees, **about)
 
 
 def save_columns(vocabulary: DataFrame, folder: str) -> DataFrame:
@@ -35,5 +47,10 @@ def save_columns(vocabulary: DataFrame, folder: str) -> DataFrame:
 
 
 def load_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Read ``column_name`` and ``column_pos`` of a saved list of model inputs."""
-    return spark.read.schema(COLUMNS_SCHEMA).parquet(f"{folder}/{COLUMNS}")
+    """Read ``column_name`` and ``column_pos`` of a saved model or list of model inputs."""
+    return spark.read.schema(COLUMNS_SCHEMA).parquet(f"{_bundle(spark, folder)}/{COLUMNS}")
+
+
+def _bundle(spark: SparkSession, folder: str) -> str:
+    commits = SharedPath(spark, f"{folder}/_commits").children()
+    return f"{folder}/{commits[-1]}" if commits else folder

@@ -139,8 +139,10 @@ def test_no_users_and_no_splits_are_fine(spark, users, model):
     assert scoring.top_reasons(users, model_of(spark, {5: [[leaf(1.0)]]})).collect() == []
 
 
-def test_a_model_without_a_service_fold_warns_and_scores_even_odds(spark, users, caplog):
-    scored = scoring.score_users(users, model_of(spark, {1: [[leaf(1.0)]]}))
+def test_a_model_needs_its_service_fold_unless_it_has_no_trees_at_all(spark, users, caplog):
+    with pytest.raises(ValueError, match="none of fold 5"):
+        scoring.score_users(users, model_of(spark, {1: [[leaf(1.0)]]}))
+    scored = scoring.score_users(users, model_of(spark, {}))
     assert set(tuples(scored, "fraud_proba")) == {(0.5,)}
     assert "no trees" in caplog.text
 
@@ -164,6 +166,23 @@ def test_a_saved_model_comes_back_whole(spark, users, model, tmp_path):
     assert tuples(scoring.score_users(users, loaded)) == tuples(scoring.score_users(users, saved))
 
 
+def test_a_stopped_save_leaves_the_old_model_or_an_error(spark, model, tmp_path, monkeypatch):
+    def interrupt(*_):
+        raise InterruptedError
+
+    def save_half():
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr("cardsieve.sources.models.write_json", interrupt)
+            save_model(replace(model, service_fold=1), str(tmp_path))
+
+    save_half()
+    with pytest.raises(FileNotFoundError, match="no completely saved model"):
+        load_model(spark, str(tmp_path))
+    save_model(failure_model(spark), str(tmp_path))
+    save_half()
+    assert load_model(spark, str(tmp_path)).service_forest.inputs == ["fail_rate"]
+
+
 def test_importance_averages_only_over_the_folds_that_use_an_input(spark):
     def stump(feature, gain):
         return [split(feature, 1, gain=gain), leaf(0.0), leaf(0.0)]
