@@ -4,10 +4,8 @@ Users are only ever joined to cards, never to each other, so a card with a milli
 million rows and not their pairs.
 """
 
-from collections import defaultdict
 from itertools import count
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,15 +13,11 @@ from cardsieve.functions.sql import named
 from cardsieve.functions.text import is_stated
 from cardsieve.operators.components import connected_components
 from cardsieve.operators.skew import HotKeys
-from cardsieve.settings import hot_key_rows
 from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize, materialize_counted
 
 CARD = "card_mask_hash"
 
-# A search that has not ended after this many links is following long chains.
-_HOPS_BEFORE_SHORTCUT = 6
-
 
 def shared_cards(attempts: DataFrame, profiles: DataFrame) -> DataFrame:
     """The cards that several users tried, with their holders, attempts, failures and known fraud users."""
@@ -64,30 +58,28 @@ def hops_from_known_fraud(attempts: DataFrame, profiles: DataFrame) -> DataFrame
     """For every user connected to a known fraud, the fewest links to one and the smallest such fraud id.
 
     The search goes outward from all known frauds at once, one link per step, until it finds nobody
-    new. So that a long chain does not cost a step per link, the parts of the graph that are left and
-    small enough are now and then searched to their end, each inside one task.
+    new. Whenever the number of steps has doubled, the cards already visited are dropped from the graph.
     """
     members, size = _card_members(attempts)
     hot_users, hot_cards = HotKeys.of(members, "id_user", size), HotKeys.of(members, CARD, size)
     frauds = _known_frauds(profiles).join(attempts.select("id_user").distinct(), "id_user")
-    levels = [materialize(frauds.selectExpr("id_user", "0 AS hops", "id_user AS nearest_fraud_user"))]
-    finished, next_shortcut = [], _HOPS_BEFORE_SHORTCUT
+    level = materialize(frauds.selectExpr("id_user", "0 AS hops", "id_user AS nearest_fraud_user"))
+    settled, recent = [], []
     nearest = named(nearest_fraud_user="min(nearest_fraud_user)")
     for hops in count(1):
-        cards = hot_users.join(members, levels[-1], "inner", spread=CARD).groupBy(CARD).agg(*nearest)
+        recent.append(level)
+        cards = hot_users.join(members, level, "inner", spread=CARD).groupBy(CARD).agg(*nearest)
         users = hot_cards.join(members, cards, "inner", spread="id_user").groupBy("id_user").agg(*nearest)
         # Links go both ways, so anyone reached again lies in one of the last two levels.
-        seen = union_by_name(levels[-2:]).selectExpr("id_user", "hops AS earlier")
+        seen = union_by_name(recent[-2:]).selectExpr("id_user", "hops AS earlier")
         new = users.join(seen, "id_user", "left").where("earlier IS NULL")
         level, found = materialize_counted(new.selectExpr("id_user", f"{hops} AS hops", "nearest_fraud_user"))
         if not found:
-            return union_by_name(levels + finished)
-        if hops == next_shortcut:
-            ahead = hot_users.join(members, union_by_name(levels).select("id_user"), "left_anti", spread=CARD)
-            reached, members = _finish_small_parts(hot_users.join(ahead, level, spread=CARD), level)
-            finished.append(reached)
-            next_shortcut *= 4
-        levels.append(level)
+            return union_by_name(settled + recent)
+        if hops > 1 and hops.bit_count() == 1:
+            settled.append(materialize(union_by_name(recent)))
+            visited = hot_users.join(members, settled[-1], "left_semi", spread=CARD).select(CARD).distinct()
+            members, recent = materialize(hot_cards.join(members, visited, "left_anti", spread="id_user")), []
 
 
 def _known_frauds(profiles: DataFrame) -> DataFrame:
@@ -107,36 +99,3 @@ def _user_components(members: DataFrame, size: int) -> DataFrame:
     links = HotKeys.of(members, CARD, size).join(members, first_users, "inner", spread="id_user")
     components = connected_components(links.where("id_user != neighbour").selectExpr("id_user AS node", "neighbour"))
     return components.withColumnRenamed("node", "id_user")
-
-
-def _finish_small_parts(members: DataFrame, level: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Search the small connected parts to their end. Returns the users found and the members of the large parts.
-
-    The members of the current ``level`` carry its columns; for all others these are null.
-    """
-    members, size = materialize_counted(members)
-    components = _user_components(members, size)
-    members = materialize(HotKeys.of(members, "id_user", size).join(members, components, "inner", spread=CARD))
-    parts = members.groupBy("component").agg(*named(rows="count(*)", starts="count(hops)")).where("starts > 0")
-    reachable = HotKeys.of(members, "component", size).join(members, parts, "inner", spread="id_user")
-    is_small = F.col("rows") <= hot_key_rows(members.sparkSession)
-
-    def search(part: pa.Table) -> pa.Table:
-        cards_of, users_of, found = defaultdict(list), defaultdict(list), {}
-        for row in part.to_pylist():
-            cards_of[row["id_user"]].append(row[CARD])
-            users_of[row[CARD]].append(row["id_user"])
-            if row["hops"] is not None:
-                found[row["id_user"]] = row
-        # Starting in order of the fraud id keeps every level in that order, so the first visit is the best.
-        queue = sorted(found.values(), key=lambda row: row["nearest_fraud_user"])
-        starts = len(queue)
-        for row in queue:
-            for user in (user for card in cards_of[row["id_user"]] for user in users_of.pop(card, ())):
-                if user not in found:
-                    found[user] = {**row, "id_user": user, "hops": row["hops"] + 1}
-                    queue.append(found[user])
-        return pa.Table.from_pylist(queue[starts:], part.schema).select(["id_user", "hops", "nearest_fraud_user"])
-
-    reached = reachable.where(is_small).groupBy("component").applyInArrow(search, level.schema)
-    return reached, materialize(reachable.where(~is_small).select(CARD, "id_user"))

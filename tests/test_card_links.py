@@ -55,7 +55,7 @@ def test_a_long_chain_is_one_ring(spark, either_path):
 
 @pytest.mark.parametrize("length, rows_per_task", [(400, 1000), (26, 20)])
 def test_long_chains_are_searched_to_their_end(spark, length, rows_per_task):
-    """A chain between two frauds, a chain with one, and a chain with none. A low limit leaves parts too large."""
+    """A chain between two frauds, a chain with one, and a chain with none. A low limit turns on the hot-key counts."""
     users = [*range(length + 1), *range(1000, 1012), *range(2000, 2009)]
     chains = {user: {f"c{user}", f"c{user + 1}"} for user in users}, {length, 0, 1000}
     with session_settings(spark, {HOT_KEY_ROWS: str(rows_per_task)}):
