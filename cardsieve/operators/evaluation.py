@@ -1,6 +1,6 @@
 """Judge scores against labels. ``scored`` always has ``is_fraud`` (0 or 1) and ``fraud_proba``."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -78,11 +78,12 @@ def confusion_cohorts(scored: DataFrame, cuts: Mapping[str, float]) -> DataFrame
     )
 
 
-def ranked_cohorts(scored: DataFrame, threshold: float) -> DataFrame:
-    """Caught fraud, missed fraud and false alarms as three queues, highest score first."""
-    members = scored.select("id_user", cohort(threshold).alias("cohort"), "fraud_proba").where("cohort != 'cleared'")
-    ranked = numbered(members, "cohort_rank", [F.desc("fraud_proba"), "id_user"], keys=["cohort"])
-    return ranked.select("id_user", "cohort", "fraud_proba", "cohort_rank")
+def ranked_cohorts(scored: DataFrame, threshold: float, carry: Sequence[str] = ()) -> DataFrame:
+    """Caught fraud, missed fraud and false alarms as three queues, highest score first, followed by ``carry``."""
+    members = scored.select("id_user", cohort(threshold).alias("cohort"), "fraud_proba", *carry)
+    queued = members.where("cohort != 'cleared'")
+    ranked = numbered(queued, "cohort_rank", [F.desc("fraud_proba"), "id_user"], keys=["cohort"])
+    return ranked.select("id_user", "cohort", "fraud_proba", "cohort_rank", *carry)
 
 
 def segment_error_rates(scored: DataFrame, threshold: float) -> DataFrame:

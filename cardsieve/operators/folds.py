@@ -25,6 +25,12 @@ def stratified_folds(labelled: DataFrame, folds: int = FOLDS, seed: int = SEED)
     return shuffled.selectExpr(*labelled.columns, f"int(pmod(_dealt - 1, {folds}) + 1) AS fold")
 
 
+def sample_users(labelled: DataFrame, count: int, seed: int = SEED) -> DataFrame:
+    """The rows of exactly ``count`` users, drawn by a seeded hash of their id that is unrelated to their fold."""
+    drawn = numbered(labelled.select("id_user"), "place", [F.xxhash64(F.lit(f"sample {seed}"), "id_user"), "id_user"])
+    return labelled.join(drawn.where(F.col("place") <= count), "id_user", "left_semi")
+
+
 def positive_weight(negatives: int, positives: int) -> float:
     """The weight of a fraud user that makes both classes weigh the same."""
     return negatives / max(positives, 1)

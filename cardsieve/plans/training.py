@@ -12,12 +12,14 @@ from cardsieve.functions.numbers import apply_threshold
 from cardsieve.operators.boosting import BoosterSettings, cross_validate, fit_classifier
 from cardsieve.operators.cases import false_alarm_audit, misclassified_users
 from cardsieve.operators.cleaning import clean_transactions, clean_users
-from cardsieve.operators.evaluation import best_threshold
+from cardsieve.operators.evaluation import best_threshold, ranked_cohorts
+from cardsieve.operators.features.catalog import FEATURES
 from cardsieve.operators.features.table import labelled_features
 from cardsieve.operators.folds import FOLDS, stratified_folds
 from cardsieve.operators.importance import gain_importance, top_features
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import out_of_fold_scores, score_users, staged_log_loss
+from cardsieve.operators.skew import join_by_size
 from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.models import load_model, save_model
 from cardsieve.sources.readers import read_transactions, read_users
@@ -38,6 +40,8 @@ class TrainingResult:
     scores: DataFrame
     importance: DataFrame
     misclassified: DataFrame
+    cohorts: DataFrame
+    curve: DataFrame
 
 
 def train_fraud_model(
@@ -45,8 +49,9 @@ def train_fraud_model(
 ) -> TrainingResult:
     """Cross-validate boosted trees on raw files, tune the threshold and analyse the mistakes.
 
-    Fills ``out_dir`` with ``oof_scores``, ``feature_importance``, ``false_alarm_audit``,
-    ``misclassified_users``, the last fold's ``model`` and, once all that is complete, ``summary``.
+    Fills ``out_dir`` with ``oof_scores``, ``validation_curve``, ``feature_importance``, ``false_alarm_audit``,
+    ``misclassified_users``, ``ranked_cohorts``, the ``model`` with all folds, of which the last is in service,
+    and, once all that is complete, ``summary``.
     """
     lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
     folded = folded_features(lines, users, settings)
@@ -60,7 +65,9 @@ def train_fraud_model(
     importance = export_importance(model, out_dir)
     write_audit_trail(false_alarm_audit(clean_transactions(lines), clean_users(users), scored, best.threshold), out_dir)
     misclassified = write_table(misclassified_users(scored, best.threshold), out_dir, "misclassified_users")
-    save_model(replace(model.in_service(), tuned_threshold=best.threshold), f"{out_dir}/{MODEL}")
+    cohorts = write_table(ranked_cohorts(scored, best.threshold, carry=FEATURES), out_dir, "ranked_cohorts")
+    curve = write_table(_held_out_curve(folded, model), out_dir, "validation_curve")
+    save_model(replace(model, tuned_threshold=best.threshold), f"{out_dir}/{MODEL}")
 
     summary = {
         "threshold": best.threshold,
@@ -71,13 +78,13 @@ def train_fraud_model(
     }
     write_json(spark, summary, out_dir, "summary")
     log.info("Out-of-fold results: %s", summary)
-    return TrainingResult(f"{out_dir}/{MODEL}", summary, scores, importance, misclassified)
+    return TrainingResult(f"{out_dir}/{MODEL}", summary, scores, importance, misclassified, cohorts, curve)
 
 
 def fit_last_fold(
     spark: SparkSession, log_path: str, users_path: str, out_dir: str, settings: BoosterSettings = BoosterSettings()
 ) -> str:
-    """Save the same trees as ``train_fraud_model`` without its other folds and analysis. Returns the model's folder."""
+    """Save the fold that ``train_fraud_model`` puts in service, without the others. Returns the model's folder."""
     lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
     (model,) = cross_validate(folded_features(lines, users, settings), [settings], folds=[FOLDS])
     save_model(model, f"{out_dir}/{MODEL}")
@@ -107,13 +114,19 @@ def export_importance(model: FraudModel, out_dir: str) -> DataFrame:
 
 def folded_features(lines: DataFrame, users: DataFrame, settings: BoosterSettings) -> DataFrame:
     """The labelled users' feature rows with their ``fold``, stored for the many passes of training."""
-    return materialize(stratified_folds(materialize(labelled_features(lines, users)), seed=settings.seed))
+    labelled = materialize(labelled_features(lines, users))
+    folds = materialize(stratified_folds(labelled.select("id_user", "is_fraud"), seed=settings.seed).drop("is_fraud"))
+    return join_by_size(labelled, folds, spread="id_user")
 
 
 def validation_curve(lines: DataFrame, users: DataFrame, settings: BoosterSettings = BoosterSettings()) -> DataFrame:
     """Every fold's held-out log loss after every tree, to see how many trees are worth growing."""
     folded = folded_features(lines, users, settings)
     (model,) = cross_validate(folded, [settings])
+    return _held_out_curve(folded, model)
+
+
+def _held_out_curve(folded: DataFrame, model: FraudModel) -> DataFrame:
     return staged_log_loss(folded, model, held_out=True).selectExpr(
         "fold",
         "round_no",

@@ -1,8 +1,4 @@
-"""From labelled users to models: the training matrix, folds, fits and model studies.
-
-The analyses that fit trees grow only a few of them unless told otherwise, to give a quick first
-look. The jobs in ``cardsieve.plans.training`` default to the full number.
-"""
+"""From labelled users to models: the training matrix, folds, fits and model studies."""
 
 from datetime import UTC, datetime
 
@@ -12,15 +8,13 @@ from pyspark.sql import functions as F
 from cardsieve.operators import encoding, folds
 from cardsieve.operators.boosting import BoosterSettings, cross_validate
 from cardsieve.operators.importance import top_features
+from cardsieve.operators.scoring import out_of_fold_scores
 from cardsieve.plans import scoring, training
 from cardsieve.queries.data_folder import TEST, TRAIN, DataFolder, output_folder
-from cardsieve.sources.models import save_columns
+from cardsieve.sources.models import load_model, save_columns
 from cardsieve.sources.scratch import materialize
 
-QUICK_ROUNDS = 10
-
-# The first tree lifts a probability to 0.88 at most. It takes about this many to pass the flag threshold.
-FLAGGING_ROUNDS = 20
+ROUNDS = BoosterSettings.rounds
 
 COMPARED_DEPTHS = (3, 5)
 COMPARED_LEARNING_RATES = (0.035, 0.1)
@@ -52,7 +46,7 @@ def fold_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_fraud_model(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
 ) -> DataFrame:
     """Run the whole training job and return the out-of-fold scores with the tuned threshold."""
     paths = DataFolder(spark, data_dir).paths(TRAIN)
@@ -60,8 +54,31 @@ def train_fraud_model(
     return result.scores.withColumns({"threshold": F.lit(result.summary["threshold"]), "rounds": F.lit(rounds)})
 
 
+def training_run_review(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
+    """Run the training job and show, for every user, what it stored and what the reloaded fold models say."""
+    data = DataFolder(spark, data_dir)
+    run = training.train_fraud_model(spark, *data.paths(TRAIN), output_folder(spark, out_dir), BoosterSettings(rounds))
+    reloaded = out_of_fold_scores(run.scores.join(data.features(), "id_user"), load_model(spark, run.model_dir))
+    last_round = run.curve.where(F.col("round_no") == rounds)
+    last_losses = last_round.selectExpr("map_from_entries(collect_list(struct(fold, logloss)))")
+    return reloaded.join(run.cohorts.select("id_user", "cohort", "cohort_rank"), "id_user", "left").select(
+        "id_user",
+        "is_fraud",
+        "fold",
+        "oof_proba",
+        F.lit(run.summary["threshold"]).alias("threshold"),
+        F.lit(rounds).alias("rounds"),
+        F.coalesce("cohort", F.lit("cleared")).alias("cohort"),
+        "cohort_rank",
+        last_losses.scalar()[F.col("fold")].alias("fold_logloss"),
+        F.col("fraud_proba").alias("reloaded_proba"),
+    )
+
+
 def train_and_score_new_users(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = FLAGGING_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
 ) -> DataFrame:
     """Train and save the last fold's model, then score the test users from the saved folder alone."""
     data, out_dir = DataFolder(spark, data_dir), output_folder(spark, out_dir)
@@ -71,7 +88,7 @@ def train_and_score_new_users(
 
 
 def fit_weighted_classifier(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
 ) -> DataFrame:
     """Fit and save one model on all labelled users, and return their scores from the reloaded model."""
     paths = DataFolder(spark, data_dir).paths(TRAIN)
@@ -80,14 +97,14 @@ def fit_weighted_classifier(
     return scored.select("id_user", "is_fraud", weight, "fraud_proba", F.lit(rounds).alias("rounds"))
 
 
-def cross_validation_curve(spark: SparkSession, data_dir: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def cross_validation_curve(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Every fold's held-out log loss after every tree."""
     data = DataFolder(spark, data_dir)
     return training.validation_curve(data.lines(), data.users(labelled=True), BoosterSettings(rounds))
 
 
 def trained_top_features(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = QUICK_ROUNDS
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
 ) -> DataFrame:
     """Train the fold models, export the gain of all inputs and return the 100 most important."""
     data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
@@ -96,14 +113,14 @@ def trained_top_features(
     return top_features(importance).select("importance_rank", "feature", "gain_importance", "folds_used")
 
 
-def tune_booster_settings(spark: SparkSession, data_dir: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def tune_booster_settings(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Compare tree depths and learning rates by cross-validated F1."""
     data = DataFolder(spark, data_dir)
     candidates = [BoosterSettings(rounds, depth, rate) for depth in COMPARED_DEPTHS for rate in COMPARED_LEARNING_RATES]
     return training.compare_settings(data.lines(), data.users(labelled=True), candidates)
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str, rounds: int = QUICK_ROUNDS) -> DataFrame:
+def out_of_time_validation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
     """Score the users who registered from ``HELD_OUT_FROM`` on with a model of the earlier ones."""
     data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
     scored = training.validate_out_of_time(data.lines(), data.users(labelled=True), HELD_OUT_FROM, settings)

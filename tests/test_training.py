@@ -1,4 +1,5 @@
 import csv
+import inspect
 import json
 import math
 from dataclasses import replace
@@ -9,10 +10,12 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from cardsieve.operators import boosting
-from cardsieve.operators.boosting import BoosterSettings, TrainingMatrix, fit_classifier
-from cardsieve.operators.features.catalog import FEATURES
-from cardsieve.operators.scoring import score_users
+from cardsieve.cli import ANALYSES
+from cardsieve.functions.sql import named
+from cardsieve.operators.boosting import BoosterSettings, TrainingMatrix, cross_validate, fit_classifier
+from cardsieve.operators.encoding import training_vocabulary
+from cardsieve.operators.features.catalog import CATEGORICAL_FEATURES, FEATURES
+from cardsieve.operators.scoring import out_of_fold_scores, score_users
 from cardsieve.plans.training import fit_last_fold, train_fraud_model, validate_out_of_time
 from cardsieve.queries import training
 from cardsieve.queries.data_folder import TEST, TRAIN, DataFolder
@@ -33,6 +36,12 @@ def csv_rows(folder):
     return rows
 
 
+def plain_users(spark, count, **columns):
+    """Feature rows that differ only in the given columns, which are SQL over ``id``."""
+    alike = {name: "'same'" if name in CATEGORICAL_FEATURES else "0" for name in FEATURES}
+    return spark.range(count).select(*named(id_user="id", **alike | columns))
+
+
 @pytest.fixture(scope="module")
 def labelled(spark, made_up_data):
     return materialize(DataFolder(spark, made_up_data).labelled_features())
@@ -54,10 +63,17 @@ def test_the_default_settings_reach_the_learner(spark):
     assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy(), learner.getSeed()) == (0.82, "0.82", 42)
 
 
+def test_every_analysis_that_fits_trees_grows_900_by_default():
+    defaults = [inspect.signature(analysis).parameters.get("rounds") for analysis in ANALYSES.values()]
+    assert [rounds.default for rounds in defaults if rounds] == [900] * 8
+
+
 def test_the_tree_table_scores_like_the_fitted_learner(labelled):
-    matrix = TrainingMatrix(labelled, min_users=3)
-    fitted = matrix.fit(BoosterSettings(rounds=12), negatives=190, positives=19)
-    scored = score_users(fitted.transform(matrix.rows), matrix.model({1: matrix.tree_nodes(fitted)}, {}))
+    matrix = TrainingMatrix(labelled, FEW_TREES)
+    assert list(enumerate(matrix.input_names)) == tuples(training_vocabulary(labelled), "column_pos", "column_name")
+    fitted = matrix.fit(BoosterSettings(rounds=12))
+    predicted = fitted.transform(matrix.rows).join(labelled, ["id_user", "is_fraud"])
+    scored = score_users(predicted, matrix.model({1: matrix.tree_nodes(fitted)}, {}))
     ours, learners = zip(*tuples(scored.select("fraud_proba", vector_to_array("probability")[1])))
     assert len(set(ours)) > 10
     assert ours == pytest.approx(learners, abs=1e-12)
@@ -69,11 +85,65 @@ def test_a_planted_pattern_is_found_in_users_the_model_never_saw(labelled):
     assert brute_force.roc_auc(tuples(held_out, "is_fraud", "fraud_proba")) >= 0.8
 
 
-def test_too_many_categories_are_refused_until_rare_ones_are_left_out(labelled, monkeypatch):
-    monkeypatch.setattr(boosting, "MAX_LEARNER_INDICATORS", 0)
-    with pytest.raises(ValueError, match="raise min_category_users"):
-        fit_classifier(labelled, FEW_TREES)
-    assert set(fit_classifier(labelled, replace(FEW_TREES, min_category_users=10_000)).forest.inputs) <= set(FEATURES)
+def test_a_fold_never_sees_its_own_labels(labelled):
+    folded = labelled.withColumn("fold", F.expr("int(pmod(id_user, 5) + 1)"))
+    flipped = folded.withColumn("is_fraud", F.expr("if(fold = 2, 1 - is_fraud, is_fraud)"))
+    scores = []
+    for rows in (folded, flipped):
+        (model,) = cross_validate(rows, [FEW_TREES], folds=[1, 2])
+        scores.append(set(tuples(out_of_fold_scores(rows.where("fold <= 2"), model), "fold", "id_user", "fraud_proba")))
+    assert {fold for fold, *_ in scores[0] ^ scores[1]} == {1}
+
+
+def test_each_fold_has_its_own_seed(labelled, monkeypatch):
+    seeds, fit = {}, TrainingMatrix.fit
+
+    def recorded(matrix, settings, where):
+        seeds[where] = settings.classifier().getSeed()
+        return fit(matrix, settings, where)
+
+    monkeypatch.setattr(TrainingMatrix, "fit", recorded)
+    cross_validate(labelled.withColumn("fold", F.expr("int(pmod(id_user, 5) + 1)")), [BoosterSettings(1, 1)])
+    assert seeds == {f"fold != {fold}": 42 + fold for fold in range(1, 6)}
+
+
+def test_the_first_split_has_the_weighted_values_and_gain_of_a_hand_calculation(spark):
+    # Without failures: 30 honest users and 2 frauds. With them: 10 and 8. So a fraud weighs 40 / 10.
+    users = plain_users(spark, 50, fail_count="int(id >= 32)", is_fraud="int(id IN (0, 1) OR id >= 42)")
+    model = fit_classifier(users, BoosterSettings(rounds=1, max_depth=1, row_sample=1, column_sample=1))
+    root, left, right = model.trees.first().nodes
+    left_mean, right_mean = (2 * 4 - 30) / 38, (8 * 4 - 10) / 42
+    assert (root.feature, root.node_value) == ("fail_count", 0)
+    assert (left.node_value, right.node_value) == pytest.approx((2 * left_mean, 2 * right_mean))
+    assert root.gain == pytest.approx(38 * left_mean**2 + 42 * right_mean**2)
+
+
+def test_the_learner_gets_more_than_20_000_mail_domains(spark):
+    domain = "if(id < 50, 'zz.example', concat('host', id, '.example'))"
+    users = plain_users(spark, 20_100, email_domain=domain, is_fraud="int(id < 50)")
+    model = fit_classifier(users, BoosterSettings(rounds=1, max_depth=1, column_sample=1))
+    assert model.columns.count() > 20_050 and model.forest.inputs == ["email_domain_zz.example"]
+
+
+def test_a_fit_is_bounded_in_users_but_everyone_is_scored(labelled):
+    model = fit_classifier(labelled, replace(FEW_TREES, max_training_users=120))
+    assert model.settings["training_users"] == 120 < labelled.count() == score_users(labelled, model).count()
+
+
+def test_one_run_keeps_its_fold_models_curves_and_queues(spark, made_up_data, tmp_path):
+    rows = training.training_run_review(spark, made_up_data, str(tmp_path), rounds=2).collect()
+    assert all(row.reloaded_proba == row.oof_proba for row in rows)
+    for fold in range(1, 6):
+        own = [row for row in rows if row.fold == fold]
+        loss = fmean(-math.log(row.oof_proba if row.is_fraud else 1 - row.oof_proba) for row in own)
+        assert [row.fold_logloss for row in own] == pytest.approx([loss] * len(own))
+    cohorts = {(1, True): "caught", (1, False): "missed", (0, True): "false_alarm", (0, False): "cleared"}
+    for verdict, name in cohorts.items():
+        own = [row for row in rows if (row.is_fraud, row.oof_proba >= row.threshold) == verdict]
+        queue = [(row.cohort, row.cohort_rank) for row in sorted(own, key=lambda row: (-row.oof_proba, row.id_user))]
+        assert queue == [(name, None if name == "cleared" else rank) for rank in range(1, len(own) + 1)]
+    assert spark.read.parquet(f"{tmp_path}/validation_curve").count() == 10
+    assert set(FEATURES) < set(spark.read.parquet(f"{tmp_path}/ranked_cohorts").columns)
 
 
 def test_training_needs_honest_users_and_a_label(spark, small_data, labelled, tmp_path):
@@ -109,10 +179,10 @@ def test_the_stored_outputs_agree_with_the_scores(run, out_dir):
     assert gains == sorted(gains, reverse=True) and gains[-1] > 0
 
 
-def test_the_saved_model_is_that_of_the_last_fold(spark, medium_data, run, tmp_path):
+def test_all_folds_are_saved_and_the_last_is_in_service(spark, medium_data, run, tmp_path):
     data, model = DataFolder(spark, medium_data), load_model(spark, run.model_dir)
     assert model.tuned_threshold == run.summary["threshold"]
-    assert tuples(model.trees, "fold", "round_no") == [(5, 1), (5, 2), (5, 3)]
+    assert tuples(model.trees, "fold", "round_no") == [(fold, tree) for fold in range(1, 6) for tree in (1, 2, 3)]
     rescored = dict(tuples(score_users(data.features(), model), "id_user", "fraud_proba"))
     assert all(rescored[user] == score for user, score in tuples(run.scores.where("fold = 5"), "id_user", "oof_proba"))
 
