@@ -19,7 +19,8 @@ from cardsieve.plans.scoring import score_and_export
 from cardsieve.plans.training import fit_service_model, train_fraud_model
 from cardsieve.queries import backtest, features, inputs, insights, scoring, training
 from cardsieve.session import build_session
-from cardsieve.sources.layouts import MissingColumnError
+from cardsieve.settings import LOG_TIME_FORMAT, USER_TIME_FORMAT
+from cardsieve.sources.layouts import MalformedInputError
 from cardsieve.sources.models import load_model
 from cardsieve.sources.readers import read_transactions, read_users
 from cardsieve.sources.sinks import write_table
@@ -54,6 +55,8 @@ _PATHS = {
     "out": "output folder",
 }
 
+_TIME_FORMATS = {"log-time-format": LOG_TIME_FORMAT, "user-time-format": USER_TIME_FORMAT}
+
 Arguments = argparse.Namespace
 
 
@@ -63,9 +66,13 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cardsieve").setLevel(logging.INFO)
+    spark = spark or build_session(f"cardsieve {args.command}")
+    for option, setting in _TIME_FORMATS.items():
+        if time_format := getattr(args, option.replace("-", "_")):
+            spark.conf.set(setting, time_format)
     try:
-        args.run(spark or build_session(f"cardsieve {args.command}"), args)
-    except MissingColumnError as error:
+        args.run(spark, args)
+    except MalformedInputError as error:
         parser.exit(2, f"{error}\n")
 
 
@@ -87,7 +94,7 @@ def _snapshots(spark: SparkSession, args: Arguments) -> None:
 
 
 def _train(spark: SparkSession, args: Arguments) -> None:
-    """Cross-validate, tune the threshold, analyse mistakes and save the last fold's model."""
+    """Cross-validate, tune the threshold, analyse mistakes and save the fold models."""
     train_fraud_model(spark, args.transactions, args.users, args.out, _booster_settings(args))
 
 
@@ -106,7 +113,7 @@ def _deliver(spark: SparkSession, args: Arguments) -> None:
     users = read_users(spark, args.users) if args.users else None
     ledger = Ledger(spark, args.out, users, load_model(spark, args.model) if args.model else None)
     lines = read_transactions(spark, args.transactions, numbered=True)
-    if ledger.log.version:
+    if ledger.log.exists():
         ledger.apply(lines)
     else:
         ledger.start(lines)
@@ -130,8 +137,11 @@ def _stream_scores(spark: SparkSession, args: Arguments) -> None:
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> None:
-    """Run a ready-made analysis of a data folder and store its result under its name."""
-    write_table(ANALYSES[args.name](spark, args.data), args.out, args.name).show(truncate=False)
+    """Run a ready-made analysis of a data folder. Stores its result under its name and any exports in NAME_files."""
+    analysis = ANALYSES[args.name]
+    offered = {"out_dir": f"{args.out}/{args.name}_files", "rounds": args.rounds}
+    options = {name: value for name, value in offered.items() if name in inspect.signature(analysis).parameters}
+    write_table(analysis(spark, args.data, **options), args.out, args.name).show(truncate=False)
 
 
 def _arriving(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -159,6 +169,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         for path in (*required, *optional, "out"):
             own.add_argument(f"--{path}", required=path not in optional, metavar="PATH", help=_PATHS[path])
+        for option in _TIME_FORMATS:
+            own.add_argument(f"--{option}", metavar="PATTERN", help="such as 'MM/dd/yyyy HH:mm'; default: ISO 8601")
         return own
 
     load = command("load", _load, "transactions", optional=["users"])
@@ -186,4 +198,5 @@ def _parser() -> argparse.ArgumentParser:
 
     analyse = command("analyse", _analyse, "data")
     analyse.add_argument("name", choices=ANALYSES, metavar="name", help="one of %(choices)s")
+    analyse.add_argument("--rounds", type=int, default=BoosterSettings.rounds, help="default: %(default)s trees")
     return parser

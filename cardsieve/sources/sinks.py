@@ -5,7 +5,8 @@ a rerun replaces that result and touches nothing else. ``_SUCCESS`` marks it as
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from cardsieve.functions.times import TIMESTAMP_FORMAT
 from cardsieve.settings import user_id_type
 from cardsieve.sources.filesystem import SharedPath
 from cardsieve.sources.layouts import CSV_DIALECT
+from cardsieve.sources.scratch import materialize
 
 # Padding is kept and times are written in UTC.
 CSV_WRITE_OPTIONS = {
@@ -43,10 +45,19 @@ def write_json(spark: SparkSession, record: Mapping, out_dir: str, name: str) ->
     _replace(spark.sql("SELECT ? AS value", [json.dumps(record)]), f"{out_dir}/{name}", "text")
 
 
-def write_snapshots(snapshots: DataFrame, out_dir: str) -> DataFrame:
-    """Store one folder per ``snapshot_month``, replacing only the months given. Returns all stored months."""
+def write_snapshots(snapshots: DataFrame, out_dir: str, months: Sequence[date] | None = None) -> DataFrame:
+    """Store one folder per ``snapshot_month`` and return all stored months.
+
+    The given ``months`` are replaced, even those that now have no rows. Without any, the whole table is.
+    """
     path = f"{out_dir}/{SNAPSHOTS}"
-    _replace(snapshots, path, "parquet", partitionBy="snapshot_month", partitionOverwriteMode="dynamic")
+    if months is None:
+        _replace(snapshots, path, "parquet", partitionBy="snapshot_month", partitionOverwriteMode="static")
+    else:
+        stored = materialize(snapshots)
+        for month in {month.replace(day=1) for month in months}:
+            rows = stored.where(F.col("snapshot_month") == month).drop("snapshot_month")
+            _replace(rows, f"{path}/snapshot_month={month}", "parquet")
     return snapshots.sparkSession.read.schema(snapshots.schema).parquet(path)
 
 

@@ -1,6 +1,7 @@
 """The jobs as a user runs them, from the command line."""
 
 import json
+from datetime import date
 
 import pytest
 
@@ -10,11 +11,11 @@ from cardsieve.operators.features.table import user_features
 from cardsieve.plans.refresh import Ledger
 from cardsieve.queries import scoring
 from cardsieve.queries.data_folder import TEST, DataFolder
-from cardsieve.sources.models import save_model
-from cardsieve.sources.sinks import CSV_WRITE_OPTIONS
+from cardsieve.sources.models import load_model, save_model
+from cardsieve.sources.sinks import CSV_WRITE_OPTIONS, write_snapshots
 from cardsieve.streaming.counters import OutcomeCounters
 from tests.comparison import assert_same_rows
-from tests.rows import by_key, failure_model, log, random_lines, random_users, tuples, user_file
+from tests.rows import by_key, failure_model, frame, log, random_lines, random_users, tuples, user_file
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +85,20 @@ def test_a_backfill_replaces_only_its_months(spark, files, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/feature_snapshots"), before)
 
 
+@pytest.mark.parametrize("months", [None, [date(2025, 2, 1)]])
+def test_a_month_that_has_become_empty_is_gone_after_a_rerun(spark, tmp_path, months):
+    snapshots = frame(spark, [(1, date(2025, 1, 1)), (1, date(2025, 2, 1))], "id_user bigint, snapshot_month date")
+    write_snapshots(snapshots, str(tmp_path))
+    january = snapshots.where("month(snapshot_month) = 1")
+    assert tuples(write_snapshots(january, str(tmp_path), months)) == [(1, date(2025, 1, 1))]
+
+
+def test_an_analysis_leaves_its_exports_in_the_output_folder(spark, made_up_data, tmp_path):
+    main(["analyse", "fit_weighted_classifier", f"--data={made_up_data}", f"--out={tmp_path}", "--rounds=2"], spark)
+    assert load_model(spark, f"{tmp_path}/fit_weighted_classifier_files/model").trees.count() == 2
+    assert set(tuples(spark.read.parquet(f"{tmp_path}/fit_weighted_classifier"), "rounds")) == {(2,)}
+
+
 def test_deliveries_must_carry_their_line_numbers(spark, raw, exports, tmp_path, capsys):
     for _ in range(2):
         main(["deliver", f"--transactions={exports}/inbox", f"--out={tmp_path}"], spark)
