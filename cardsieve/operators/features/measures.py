@@ -32,6 +32,17 @@ CHANGES_OF = {
     "transaction_type_change_count": "transaction_type",
     "payment_country_change_count": "payment_country",
 }
+RECENT_SUMS = {
+    "transactions_count": "1",
+    "fail_count": "is_fail",
+    "success_count": "is_success",
+    "fraud_error_count": "is_fraud_error",
+}
+RECENT_DISTINCT = {
+    "unique_cards": "card_mask_hash",
+    "unique_holders": "card_holder_norm",
+    "unique_transactions_types": "transaction_type",
+}
 PROFILE_CATEGORIES = ("traffic_type", "gender", "reg_country", "email_domain")
 
 
@@ -63,7 +74,8 @@ class Family:
         return self.derive(self.measure(attempts))
 
 
-def _or_undefined(number: str) -> str:
+def or_undefined(number: str) -> str:
+    """SQL for a number, or for -1 where it is null or not finite."""
     return f"if(abs({number}) < double('inf'), {number}, {UNDEFINED}D)"
 
 
@@ -89,8 +101,8 @@ OUTCOMES = Family(
 
 AMOUNTS = Family(
     measures={
-        "amount_mean": _or_undefined("avg(amount)"),
-        "amount_std": f"if(count(*) > 1 AND min(amount) = max(amount), 0D, {_or_undefined('stddev_samp(amount)')})",
+        "amount_mean": or_undefined("avg(amount)"),
+        "amount_std": f"if(count(*) > 1 AND min(amount) = max(amount), 0D, {or_undefined('stddev_samp(amount)')})",
         "amount_min": "min(amount)",
         "amount_max": "max(amount)",
     }
@@ -120,9 +132,9 @@ TIMING = Family(
         "_failures": "sum(is_fail)",
     },
     formulas={
-        "first_transactions_after_reg_sec": _or_undefined("(_first - unix_micros(timestamp_reg)) / 1e6"),
-        "last_transactions_after_reg_sec": _or_undefined("(_last - unix_micros(timestamp_reg)) / 1e6"),
-        "from_last_transaction_mean": _or_undefined("try_divide((_last - _first) / 1e6, _dated - 1)"),
+        "first_transactions_after_reg_sec": or_undefined("(_first - unix_micros(timestamp_reg)) / 1e6"),
+        "last_transactions_after_reg_sec": or_undefined("(_last - unix_micros(timestamp_reg)) / 1e6"),
+        "from_last_transaction_mean": or_undefined("try_divide((_last - _first) / 1e6, _dated - 1)"),
         "fails_per_hour_active": "_failures * 3600 / greatest(nvl2(timestamp_reg, _last - _first, NULL) / 1e6, 1D)",
     },
 )
@@ -172,13 +184,8 @@ def recent_family(count: int) -> Family:
 
     return Family(
         measures={
-            f"{last}_transactions_count": f"count_if({recent})",
-            f"{last}_fail_count": f"sum(if({recent}, is_fail, 0))",
-            f"{last}_success_count": f"sum(if({recent}, is_success, 0))",
-            f"{last}_fraud_error_count": f"sum(if({recent}, is_fraud_error, 0))",
-            f"{last}_unique_cards": different("card_mask_hash"),
-            f"{last}_unique_holders": different("card_holder_norm"),
-            f"{last}_unique_transactions_types": different("transaction_type"),
+            **{f"{last}_{name}": f"sum(if({recent}, {term}, 0))" for name, term in RECENT_SUMS.items()},
+            **{f"{last}_{name}": different(column) for name, column in RECENT_DISTINCT.items()},
         },
         formulas={
             f"{last}_fail_rate": f"{last}_fail_count / {last}_transactions_count",

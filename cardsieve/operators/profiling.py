@@ -20,6 +20,11 @@ PERCENTILES = (1, 25, 50, 75, 90, 99)
 _DECIMALS = 6
 
 
+def rounded(value: str) -> str:
+    """SQL for a double as it is compared. Whole numbers skip the slow decimal rounding."""
+    return f"if({value} = rint({value}), {value}, round({value}, {_DECIMALS}))"
+
+
 def fraud_rate_by_category(labelled: DataFrame) -> DataFrame:
     """The fraud rate of every category value, and its ``lift`` over the rate of all labelled users."""
     by_value = category_cells(labelled, ["is_fraud"]).groupBy("feature", "category")
@@ -87,7 +92,7 @@ def _compare(features: DataFrame, **statistics: str) -> DataFrame:
     The statistics aggregate over a feature's distinct values. For each side, ``a`` and ``b``, they
     can use its users with that value, its ``_so_far`` and ``_in_all`` counts and its ``_sum``.
     """
-    level = named(level=f"if(value = rint(value), value, round(value, {_DECIMALS}))")
+    level = named(level=rounded("value"))
     sides = named(
         a="count_if(in_a)",
         b="count_if(NOT in_a)",

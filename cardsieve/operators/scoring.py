@@ -62,6 +62,12 @@ def fold_model_agreement(features: DataFrame, model: FraudModel, threshold: floa
     )
 
 
+def log_loss(probability: str) -> str:
+    """SQL for the loss of a probability, given ``is_fraud``."""
+    clipped = f"least(greatest({probability}, {_LOG_LOSS_CLIP}D), 1 - {_LOG_LOSS_CLIP}D)"
+    return f"(-ln(if(is_fraud = 1, {clipped}, 1 - {clipped})))"
+
+
 def staged_log_loss(labelled: DataFrame, model: FraudModel, held_out: bool = False) -> DataFrame:
     """Mean log loss after every tree: ``fold``, ``round_no``, ``users`` and ``logloss``.
 

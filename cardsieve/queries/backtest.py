@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import cases, evaluation, profiling
+from cardsieve.operators import cases, evaluation, profiling, sensitivity
 from cardsieve.operators.features.catalog import feature_cells
 from cardsieve.operators.scoring import FLAG_THRESHOLD, score_users, staged_log_loss
 from cardsieve.plans.training import export_importance
@@ -84,6 +84,18 @@ def export_feature_importance(spark: SparkSession, data_dir: str, out_dir: str |
     return export_importance(DataFolder(spark, data_dir).model(), output_folder(spark, out_dir))
 
 
+def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the saved model predicts when one feature is passed around among the users."""
+    data = DataFolder(spark, data_dir)
+    return sensitivity.permutation_importance(data.labelled_features(), data.model())
+
+
+def replay_attempt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's score after each attempt, to see how early the saved model catches fraud."""
+    data = DataFolder(spark, data_dir)
+    return sensitivity.replay_attempt_scores(data.attempts(), data.profiles(), data.model())
+
+
 def _scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return score_users(data.labelled_features(), data.model())

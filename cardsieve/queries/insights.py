@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import card_links, monitoring, profiling
+from cardsieve.operators import card_links, correlation, monitoring, profiling
 from cardsieve.queries.data_folder import TEST, TRAIN, DataFolder
 
 
@@ -36,6 +36,11 @@ def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.approx_feature_quantiles(DataFolder(spark, data_dir).labelled_features())
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How closely every two numeric features go together, by value and by rank."""
+    return correlation.feature_correlations(DataFolder(spark, data_dir).features())
+
+
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each numeric feature of the test users has moved from the training users."""
     data = DataFolder(spark, data_dir)

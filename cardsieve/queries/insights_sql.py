@@ -97,3 +97,16 @@ search AS (
     GROUP BY id_user)
 SELECT DISTINCT id_user, hops, origin AS nearest_fraud_user FROM search
 """
+
+FEATURE_CORRELATIONS = f"""
+WITH ranked AS MATERIALIZED (
+    SELECT *, (rank() OVER by_value + count(*) OVER by_value) / 2 AS mid_rank
+    FROM (SELECT *, feature_value::VARCHAR::DECIMAL(38, 6)::DOUBLE AS level FROM ({FEATURE_CELLS}) WHERE {_NUMERIC})
+    WINDOW by_value AS (PARTITION BY feature ORDER BY level))
+SELECT * EXCLUDE (both_vary) FROM (
+    SELECT a.feature AS feature_a, b.feature AS feature_b,
+        min(a.level) < max(a.level) AND min(b.level) < max(b.level) AS both_vary,
+        if(both_vary, corr(a.level, b.level), NULL) AS pearson,
+        if(both_vary, corr(a.mid_rank, b.mid_rank), NULL) AS spearman
+    FROM ranked a JOIN ranked b ON a.id_user = b.id_user AND a.feature_pos < b.feature_pos GROUP BY 1, 2)
+"""

@@ -76,6 +76,7 @@ STATEMENTS = {
     insights.daily_decline_report: insights_sql.DAILY_DECLINES,
     insights.fraud_rate_by_category: insights_sql.FRAUD_RATE_BY_CATEGORY,
     insights.feature_label_separation: insights_sql.LABEL_SEPARATION,
+    insights.feature_correlations: insights_sql.FEATURE_CORRELATIONS,
     insights.feature_drift: insights_sql.FEATURE_DRIFT,
     insights.shared_cards: insights_sql.SHARED_CARDS,
     insights.card_sharing_rings: insights_sql.CARD_RINGS,
