@@ -75,8 +75,8 @@ FORMS = (
     Form("ssn", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", rf"{_HEXTET}(?::{_HEXTET}){{7}}|\d\p{{XDigit}}{{3}}(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}"),
-    Form("phone", r"\(?\d{1,4}\)?(?:[ .-]?\d){6,10}", lead=r"\+(?:[17]|\d{2,3}?)[ .-]?"),
-    Form("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"),
+    Form("phone", r"(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}", lead=r"(?:\+1[ .-]?)?"),
+    Form("phone", r"\(?\d{1,4}\)?(?:[ .-]?\d){6,10}(?![.-]\d)", lead=r"\+(?:[17]|\d{2,3}?)[ .-]?"),
 )
 
 # Kinds whose spaces and punctuation are mere layout, and kinds whose case is.
