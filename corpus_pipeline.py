@@ -5,6 +5,7 @@ Every stage takes the session, the documents that the stage before it kept, and
 their names. Every stage accepts an empty table, null ids and null or empty texts.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,12 +39,13 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pseudonymise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep every row, with surrogates for personal data. ``n_chars``, if present, follows a text that is not null."""
-    replaced = replace_personal_data(docs, queries.surrogate_key(spark))
-    if "n_chars" not in docs.columns:
-        return replaced
-    length = F.coalesce(F.length("text").cast(docs.schema["n_chars"].dataType), "n_chars")
-    return replaced.withColumn("n_chars", length)
+    """Keep every row, with surrogates for personal data. ``n_chars``, if present, follows a text that changes."""
+    spans = f"spans_{uuid.uuid4().hex}"
+    replaced = replace_personal_data(docs, queries.surrogate_key(spark), spans)
+    if "n_chars" in docs.columns:
+        length = F.length("text").cast(docs.schema["n_chars"].dataType)
+        replaced = replaced.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
+    return replaced.drop(spans)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
