@@ -55,8 +55,8 @@ class MatchRule:
     index_rows: int = 1_000_000
 
     def __post_init__(self) -> None:
-        if self.shingle_words < 1 or self.index_rows < 1 or not 0 <= self.radius < 16:
-            raise ValueError("shingle_words and index_rows must be positive, and radius from 0 to 15")
+        if min(self.shingle_words, self.min_similarity, self.index_rows) <= 0 or not 0 <= self.radius < 16:
+            raise ValueError("shingle_words, min_similarity and index_rows must be positive, and radius from 0 to 15")
 
 
 def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -123,7 +123,8 @@ def with_simhash(windows: DataFrame) -> DataFrame:
         rows = rows.selectExpr("*", "explode(array(0)) AS once")
         terms += [(0, f"coalesce(get(hashes, {vote} * spacing), {-(vote % 2)}L)") for vote in votes]
         while True:
-            rows = rows.selectExpr(*kept, "hashes", "spacing", *[f"{sql} AS _{at}" for at, (_, sql) in enumerate(terms)])
+            layer = [f"{sql} AS _{at}" for at, (_, sql) in enumerate(terms)]
+            rows = rows.selectExpr(*kept, "hashes", "spacing", *layer)
             columns = [(digit, f"_{at}") for at, (digit, _) in enumerate(terms)]
             terms = _adder_layer(columns)
             if len(terms) == len(columns):
@@ -217,11 +218,23 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame
         near = probes.join(F.broadcast(index), "key").where(f"bit_count(simhash ^ item_simhash) <= {rule.radius}")
         placed = near.selectExpr("*", "greatest(start - item_start, 0) AS first_word")
         passage = "slice(words, first_word + 1, start - item_start + n_words - first_word) AS passage"
-        return materialize(placed.selectExpr("identity", "item", "first_word", passage).distinct())
+        passages = placed.selectExpr("identity", "item", "first_word", passage)
+        return materialize(_without_hopeless(passages, items, rule).distinct())
 
     return union_by_name([scan(number) for number in range(scans)])
 
 
+def _without_hopeless(passages: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:
+    """Drop, before any shuffle, the passages that provably stay below the threshold.
+
+    Most near fingerprints come from frequent words alone. Each word that the item lacks adds a shingle of
+    weight one to the union, and what is shared weighs less than the item has words.
+    """
+    paired = join_by_size(passages, items.select("item", "words"), "item", spread="identity")
+    allowance = F.size("words") * (1 / rule.min_similarity - 1)
+    return paired.where(F.size(F.array_except("passage", "words")) <= allowance).drop("words")
+
+
 def _item_windows(items: DataFrame) -> DataFrame:
     """The ``simhash`` of each item's window at every ``start``, in the widest shape that suits the item."""
     shortest, longest = items.selectExpr("coalesce(min(n_words), 1)", "coalesce(max(n_words), 1)").first()
