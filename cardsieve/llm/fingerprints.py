@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import let
 
-_ENTRY_DIGITS = 4
-_LANES_PER_DIGEST = 128 // _ENTRY_DIGITS
+_ENTRY_BITS = 17
 
 
 @dataclass(frozen=True)
@@ -41,8 +40,13 @@ class MultisetHash:
 
     def of_text(self, text: Column) -> Column:
         paragraphs = F.array_remove(F.split(F.coalesce(text, F.lit("")), self.paragraph_break), "")
+        digests = F.transform(paragraphs, lambda paragraph: F.unhex(F.sha2(paragraph, 256)))
+
+        def with_paragraph(sums: Column, digest: Column) -> Column:
+            return F.transform(sums, lambda total, lane: total + _entry(digest, lane))
+
         zero = F.array_repeat(F.lit(0).cast("bigint"), self.lanes)
-        return F.aggregate(paragraphs, zero, lambda total, paragraph: self.add(total, self._of_paragraph(paragraph)))
+        return F.transform(F.aggregate(digests, zero, with_paragraph), self.reduce)
 
     def add(self, vector: Column, other: Column) -> Column:
         return F.zip_with(vector, other, lambda left, right: self.reduce(left + right))
@@ -57,20 +61,13 @@ class MultisetHash:
         return F.lower(F.array_join(F.transform(vector, lambda lane: F.lpad(F.hex(lane), self.bits // 4, "0")), ""))
 
     def from_hex(self, fingerprint: Column) -> Column:
-        return F.when(fingerprint.isNotNull(), self._numbers(fingerprint, self.bits // 4))
-
-    def _of_paragraph(self, paragraph: Column) -> Column:
-        """Odd entries around zero: they add no drift, and repeats of a paragraph cancel only at the modulus."""
-        rounds = range(-(-self.lanes // _LANES_PER_DIGEST))
-        digits = F.concat(*[F.sha2(F.concat(F.lit(f"{number}:"), paragraph), 512) for number in rounds])
-        return F.transform(self._numbers(digits, _ENTRY_DIGITS), lambda entry: 2 * entry - (16**_ENTRY_DIGITS - 1))
-
-    def _numbers(self, hex_digits: Column, width: int) -> Column:
-        starts = F.sequence(F.lit(1), F.lit(self.lanes * width), F.lit(width))
-        return let(
-            hex_digits,
-            lambda digits: F.transform(starts, lambda at: F.conv(F.substring(digits, at, width), 16, 10).cast("long")),
-        )
+        lanes = F.regexp_extract_all(fingerprint, F.lit("." * (self.bits // 4)), 0)
+        return F.transform(lanes, lambda digits: F.conv(digits, 16, 10).cast("bigint"))
+
+
+def _entry(digest: Column, lane: Column) -> Column:
+    """Odd and centred on zero: entries add no drift, and repeats of a paragraph cancel only at the modulus."""
+    return F.shiftright(F.xxhash64(lane, digest), 64 - _ENTRY_BITS).bitwiseOR(1)
 
 
 def with_fingerprints(docs: DataFrame, scheme: MultisetHash = MultisetHash()) -> DataFrame:

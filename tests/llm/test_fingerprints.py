@@ -1,6 +1,7 @@
 import hashlib
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from cardsieve.llm.fingerprints import MultisetHash, group_fingerprints, likeness, revised, with_fingerprints
@@ -11,9 +12,10 @@ from tests.rows import frame, tuples
 def plain_fingerprint(text, lanes=64, bits=32):
     sums = [0] * lanes
     for paragraph in filter(None, (text or "").replace("\r\n", "\n").split("\n")):
-        digest = b"".join(hashlib.sha512(f"{number}:{paragraph}".encode()).digest() for number in range(4))
+        digest = hashlib.sha256(paragraph.encode()).digest()
         for lane in range(lanes):
-            sums[lane] += 2 * int.from_bytes(digest[2 * lane : 2 * lane + 2]) - 65535
+            entry = xxhash.xxh64_digest(digest, seed=xxhash.xxh64_intdigest(lane.to_bytes(4, "little"), seed=42))
+            sums[lane] += int.from_bytes(entry, signed=True) >> 47 | 1
     return "".join(f"{total % 2**bits:0{bits // 4}x}" for total in sums)
 
 
