@@ -64,15 +64,15 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Texts without words, null ones included, score 0. Every row is scored on its own, so null ids, repeated
     rows and empty tables need no care. The added columns replace any of the same names.
     """
-    return with_fields(docs, _verdict(docs.sparkSession, model))
+    return with_fields(docs, _rating(docs.sparkSession, model))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """The rows, unchanged, to which ``with_toxicity`` gives a score below the threshold."""
-    return docs.where(_verdict(docs.sparkSession, model)["score"] < threshold)
+    return docs.where(_rating(docs.sparkSession, model)["score"] < threshold)
 
 
-def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
+def _rating(spark: SparkSession, model: ToxicityModel) -> Column:
     shared = spark.sparkContext.broadcast(model)
 
     def score(part: pa.RecordBatch) -> Columns:
@@ -85,8 +85,8 @@ def _verdict(spark: SparkSession, model: ToxicityModel) -> Column:
 def _labelled_sample(docs: DataFrame, labels: DataFrame, documents: int, size: int) -> tuple[DataFrame, float]:
     """``digest``, ``text`` and ``toxic`` of the chosen texts, and the toxic share among all labelled ones."""
     digested = texts(docs).selectExpr("*", "xxhash64(text) AS digest", "octet_length(text) AS size")
-    verdicts = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*named(toxic="max(boolean(toxic))"))
-    labelled = digested.select("doc_id", "digest", "size").distinct().join(verdicts, "doc_id")
+    marks = labels.where("toxic IS NOT NULL").groupBy("doc_id").agg(*named(toxic="max(boolean(toxic))"))
+    labelled = digested.select("doc_id", "digest", "size").distinct().join(marks, "doc_id")
     examples = materialize(labelled.groupBy("digest").agg(*named(size="max(size)", toxic="max(toxic)")))
 
     chosen = {}
