@@ -138,8 +138,8 @@ def test_one_run_keeps_its_fold_models_curves_and_queues(spark, made_up_data, tm
         loss = fmean(-math.log(row.oof_proba if row.is_fraud else 1 - row.oof_proba) for row in own)
         assert [row.fold_logloss for row in own] == pytest.approx([loss] * len(own))
     cohorts = {(1, True): "caught", (1, False): "missed", (0, True): "false_alarm", (0, False): "cleared"}
-    for verdict, name in cohorts.items():
-        own = [row for row in rows if (row.is_fraud, row.oof_proba >= row.threshold) == verdict]
+    for outcome, name in cohorts.items():
+        own = [row for row in rows if (row.is_fraud, row.oof_proba >= row.threshold) == outcome]
         queue = [(row.cohort, row.cohort_rank) for row in sorted(own, key=lambda row: (-row.oof_proba, row.id_user))]
         assert queue == [(name, None if name == "cleared" else rank) for rank in range(1, len(own) + 1)]
     assert spark.read.parquet(f"{tmp_path}/validation_curve").count() == 10
