@@ -107,9 +107,23 @@ def split_words(content: Ragged, in_word: np.ndarray) -> tuple[pa.Array, Ragged]
 
     A word is a run of bytes of one text for which ``in_word`` holds.
     """
-    continues = np.concatenate([[False], in_word])
-    continues[content.offsets] = False
-    begins = in_word & ~continues[:-1]
-    letters = content.values[in_word]
-    words = Ragged(letters, np.append(np.flatnonzero(begins[in_word]), len(letters))).to_binary().dictionary_encode()
-    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(np.flatnonzero(begins), content.offsets))
+    edges = np.diff(in_word, prepend=False, append=False)
+    edges[content.offsets] = True
+    bounds = np.flatnonzero(edges)
+    kept = np.flatnonzero(in_word[bounds[:-1]])
+    words = Ragged(content.values, bounds).to_binary().take(kept).dictionary_encode()
+    return words.dictionary, Ragged(words.indices.to_numpy(), np.searchsorted(bounds[kept], content.offsets))
+
+
+def compressed(**columns: pa.Array | np.ndarray) -> bytes:
+    """A table of millions of values as one opaque value, which Spark moves without looking at each of them."""
+    table, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
+        writer.write_batch(table)
+    return sink.getvalue().to_pybytes()
+
+
+def expanded(content: pa.BinaryScalar) -> pa.RecordBatch:
+    """The table that ``compressed`` was given."""
+    return pa.ipc.open_stream(content.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()

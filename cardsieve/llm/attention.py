@@ -10,6 +10,7 @@ With a single head, the query and key projections fold into one matrix, and the
 into the feed-forward layer.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,6 +20,8 @@ from cardsieve.llm.arrays import Ragged, numbered_within
 from cardsieve.llm.learning import Adam, Weights, random_weights, summed_by_row
 
 _LARGEST_AFFINITY = 30
+_LN_2 = math.log(2)
+_BAND_ROWS = 256
 
 
 @dataclass(frozen=True)
@@ -113,30 +116,38 @@ class AttentionModel:
         seen = weights["embedding"].take(rows, axis=0)
         seen += weights["position"]
         own = seen[:, -stride:].reshape(-1, width)
-        queries = (own @ weights["query"]).reshape(-1, stride, width)
+        queries = _product(own, weights["query"]).reshape(-1, stride, width)
 
-        attention = queries @ seen.mT
+        keys = np.ascontiguousarray(seen.mT)
+        attention = queries @ keys
         np.exp(attention.clip(-_LARGEST_AFFINITY, _LARGEST_AFFINITY, out=attention), out=attention)
         attention *= np.tri(stride, context, context - stride, seen.dtype)
         attention /= _row_sums(attention)
         gathered = (attention @ seen).reshape(-1, width)
 
-        hidden = np.tanh(own @ weights["from_own"] + gathered @ weights["from_context"])
-        odds = weights["output"] @ hidden.T
-        odds += weights["output_bias"]
-        truth = self.class_of.take(ids[:, -stride:]).ravel() * len(own) + np.arange(len(own))
-        true_logits = odds.take(truth)
-        totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
+        hidden = _product(own, weights["from_own"])
+        hidden += _product(gathered, weights["from_context"])
+        np.tanh(hidden, out=hidden)
+        odds = _product(hidden, weights["output"].T / _LN_2)
+        # The bias is applied as a factor of each class where odds are summed, which spares passes over them.
+        prior = np.exp(weights["output_bias"])
+        classes = self.class_of.take(ids[:, -stride:]).ravel()
+        truth = np.arange(0, odds.size, len(prior)) + classes
+        true_logits = odds.take(truth) * _LN_2 + weights["output_bias"].take(classes)
+        totals = np.exp2(odds, out=odds) @ prior[:, 0]
         return {
             "rows": rows,
             "seen": seen,
             "own": own,
+            "keys": keys,
             "queries": queries,
             "attention": attention,
             "gathered": gathered,
             "hidden": hidden,
             "odds": odds,
             "totals": totals,
+            "prior": prior,
+            "classes": classes,
             "truth": truth,
             "log_class": true_logits - np.log(totals),
         }
@@ -145,40 +156,59 @@ class AttentionModel:
         """The gradients of the mean loss of the ``scored`` predictions, and the embedding rows that they concern."""
         weights, layers = self.weights, self.forward(ids)
         seen, own, attention, hidden = (layers[name] for name in ("seen", "own", "attention", "hidden"))
-        emphasis = (scored.ravel() / scored.sum()).astype(seen.dtype)
-        d_logits = layers["odds"]
-        d_logits *= emphasis / layers["totals"]
-        d_logits.ravel()[layers["truth"]] -= emphasis
-
-        d_hidden = d_logits.T @ weights["output"]
-        d_hidden *= 1 - hidden * hidden
-        d_gathered = (d_hidden @ weights["from_context"].T).reshape(layers["queries"].shape)
-        d_affinity = d_gathered @ seen.mT
+        # The gradient of the logits is ``errors`` times ``prior`` by class and times ``scale`` by prediction.
+        errors, prior = layers["odds"], layers["prior"]
+        errors.ravel()[layers["truth"]] -= layers["totals"] / prior.take(layers["classes"])
+        scale = (scored.ravel() / (int(scored.sum()) * layers["totals"]))[:, None]
+        scaled = hidden * scale
+        d_output, d_output_bias = prior * _outer_sum(errors, scaled), prior * (errors.T @ scale)
+
+        d_hidden = _product(errors, prior * weights["output"])
+        scaled *= hidden
+        d_hidden *= np.subtract(scale, scaled, out=scaled)
+        d_gathered = _product(d_hidden, weights["from_context"].T).reshape(layers["queries"].shape)
+        d_affinity = d_gathered @ layers["keys"]
         d_affinity -= _row_sums(d_affinity * attention)
         d_affinity *= attention
         d_queries = (d_affinity @ seen).reshape(own.shape)
         d_seen = attention.mT @ d_gathered
         d_seen += d_affinity.mT @ layers["queries"]
-        d_own = d_hidden @ weights["from_own"].T + d_queries @ weights["query"].T
+        d_own = _product(d_hidden, weights["from_own"].T)
+        d_own += _product(d_queries, weights["query"].T)
         d_seen[:, -self.settings.stride :] += d_own.reshape(d_gathered.shape)
 
         rows, d_embedding = summed_by_row(layers["rows"].ravel(), d_seen.reshape(-1, self.settings.width))
         gradients = {
             "embedding": d_embedding,
             "position": d_seen.sum(axis=0),
-            "query": own.T @ d_queries,
-            "from_own": own.T @ d_hidden,
-            "from_context": layers["gathered"].T @ d_hidden,
-            "output": d_logits @ hidden,
-            "output_bias": d_logits @ np.ones((len(own), 1), seen.dtype),
+            "query": _outer_sum(own, d_queries),
+            "from_own": _outer_sum(own, d_hidden),
+            "from_context": _outer_sum(layers["gathered"], d_hidden),
+            "output": d_output,
+            "output_bias": d_output_bias,
         }
         return gradients, rows
 
 
+def _product(rows: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``rows @ matrix``."""
+    return (_in_bands(rows) @ np.ascontiguousarray(matrix)).reshape(len(rows), -1)
+
+
+def _outer_sum(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_in_bands(left).mT @ _in_bands(right)).sum(axis=0)
+
+
+def _in_bands(rows: np.ndarray) -> np.ndarray:
+    """BLAS multiplies small matrices in place but copies large ones first, which for narrow rows costs as much."""
+    return rows.reshape(-1, math.gcd(len(rows), _BAND_ROWS), rows.shape[1])
+
+
 def _row_sums(values: np.ndarray) -> np.ndarray:
     """Every entry replaced by the sum along the last axis. For short rows a matrix product is the fastest way."""
     length = values.shape[-1]
-    return (values.reshape(-1, length) @ np.ones((length, length), values.dtype)).reshape(values.shape)
+    return _product(values.reshape(-1, length), np.ones((length, length), values.dtype)).reshape(values.shape)
 
 
 def _equal_ranges(counts: np.ndarray, ranges: int) -> np.ndarray:

@@ -6,12 +6,11 @@ positions in that list. All later steps read the blocks.
 
 - **Training** is one pass over every training document. In each round all tasks start from the same
   weights and learn from a fresh share of their documents, and the results are averaged.
-- **A unigram baseline** comes from exact word counts. These stay a table. A word is looked up once per
-  block, so no word is a hot key, however frequent it is.
+- **A unigram baseline** comes from exact word counts, which stay a table; see ``word_counts``.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
 
@@ -22,11 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import named
-from cardsieve.llm.arrays import Ragged, is_ascii_space, split_words
+from cardsieve.llm.arrays import Ragged, compressed, expanded, is_ascii_space, split_words
 from cardsieve.llm.attention import AttentionModel, AttentionSettings
 from cardsieve.llm.corpus import texts
 from cardsieve.llm.learning import Adam, Weights
 from cardsieve.llm.tokenizing import SharedTokenizer
+from cardsieve.llm.word_counts import WordCounts, vocabulary_counts
 from cardsieve.llm.workers import Columns, map_slices, map_tasks
 from cardsieve.settings import shuffle_partitions
 from cardsieve.sources.scratch import materialize
@@ -39,8 +39,8 @@ _ROUND_BOUNDS = (0, 1 / 16, 3 / 16, 1 / 2, 1)
 _MAX_PARTIAL_SUMS = 64
 
 _BLOCK_SCHEMA = """
-    doc_ids array<bigint>, held_out array<boolean>, words array<binary>, word_counts array<int>,
-    subwords array<int>, subword_counts array<bigint>, documents binary, spellings binary
+    doc_ids array<bigint>, held_out array<boolean>, subwords array<int>, subword_counts array<bigint>,
+    n_words int, vocabulary binary, documents binary, spellings binary
 """
 _SCORE_SCHEMA = """
     doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
@@ -56,13 +56,11 @@ class EncodedCorpus:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``network``, and the ``word`` and ``count`` table of the baseline. Tokens are words and ends of texts."""
+    """The ``network``, and for the baseline the counts of its words and of its ``documents``."""
 
     network: AttentionModel
-    word_counts: DataFrame
+    word_counts: WordCounts
     documents: int
-    tokens: int
-    distinct_tokens: int
 
 
 def encode_corpus(
@@ -85,13 +83,16 @@ def encode_corpus(
         lists = {
             "doc_ids": part["doc_id"],
             "held_out": part["held_out"],
-            "words": words,
-            "word_counts": word_counts,
             "subwords": subwords,
             "subword_counts": subword_counts[subwords],
         }
         row = {name: pa.ListArray.from_arrays([0, len(values)], values) for name, values in lists.items()}
-        return row | {"documents": [_compressed(documents)], "spellings": [_compressed(spellings)]}
+        return row | {
+            "n_words": [len(words)],
+            "vocabulary": [compressed(word=words.cast(pa.binary()), uses=word_counts.astype(np.int32))],
+            "documents": [compressed(rows=documents.to_arrow())],
+            "spellings": [compressed(rows=spellings.to_arrow().cast(pa.list_(pa.int32())))],
+        }
 
     marked = texts(docs, (F.lit(False) if held_out is None else held_out.eqNullSafe(True)).alias("held_out"))
     blocks = map_slices(marked, encode, _BLOCK_SCHEMA, block_bytes)
@@ -101,17 +102,15 @@ def encode_corpus(
 def train_language_model(corpus: EncodedCorpus, settings: AttentionSettings = AttentionSettings()) -> LanguageModel:
     """Learn from all documents that are not held out. Without any, every subword is equally likely."""
     blocks = corpus.blocks
-    uses = blocks.selectExpr("inline(arrays_zip(words, word_counts)) AS (word, uses)").where("uses > 0")
-    word_counts = materialize(uses.groupBy("word").agg(*named(count="sum(uses)")))
-    words, distinct_words = word_counts.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    documents = blocks.selectExpr("coalesce(sum(size(array_remove(held_out, true))), 0)").first()[0]
+    sizes = "coalesce(sum(size(array_remove(held_out, true))), 0)", "coalesce(sum(n_words), 0)"
+    documents, entries = blocks.selectExpr(*sizes).first()
 
     counts = np.append(_subword_counts(corpus), documents)
     alphabetical = np.append(corpus.tokenizer.alphabetical_ids(), corpus.tokenizer.size)
     network = AttentionModel.untrained(counts, alphabetical, settings)
     for start, stop in pairwise(_ROUND_BOUNDS):
         network = _train_round(blocks, network, start, stop)
-    return LanguageModel(network, word_counts, documents, words + documents, distinct_words + (documents > 0))
+    return LanguageModel(network, WordCounts.of(blocks, entries), documents)
 
 
 def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
@@ -122,18 +121,22 @@ def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     training had ``N`` tokens (``train_tokens``), ``V`` distinct ones, and ``c`` of the token in question.
     ``n_known`` tokens have ``c > 0``.
     """
-    network, ends, train_tokens = model.network, model.documents, model.tokens
-    log_total = math.log10(model.tokens + 0.5 * (model.distinct_tokens + 1))
+    network, ends, train_tokens = model.network, model.documents, model.word_counts.total + model.documents
+    log_total = math.log10(train_tokens + 0.5 * (model.word_counts.distinct + (ends > 0) + 1))
+
+    def network_scores(part: pa.RecordBatch) -> Columns:
+        ids = [_subword_ids(_expanded(own["documents"]), _expanded(own["spellings"])) for own in _each_block([part])]
+        return {
+            "scores": [network.log_probabilities(own) / math.log(10) for own in ids],
+            "n_subwords": [own.lengths + 1 for own in ids],
+        }
 
-    def score(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    def with_baseline(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for block in _each_block(parts):
-            documents, spellings = _expanded(block["documents"]), _expanded(block["spellings"])
-            counts = np.zeros(len(spellings), np.int64)
-            if block["known"].is_valid:
-                counts[block["known"].values.field("place")] = block["known"].values.field("count")
-            log_counts = documents.holding(np.log10(counts + 0.5)[documents.values]).reduced(np.add)
-            known = documents.holding((counts > 0)[documents.values]).reduced(np.add, dtype=np.int64)
-            ids = _subword_ids(documents, spellings)
+            documents = _expanded(block["documents"])
+            counts = vocabulary_counts(block["known"], block["n_words"].as_py())
+            log_counts = documents.holding(np.log10(counts + 0.5).take(documents.values)).reduced(np.add)
+            known = documents.holding((counts > 0).take(documents.values)).reduced(np.add, dtype=np.int64)
             yield {
                 "doc_id": block["doc_ids"].values,
                 "held_out": block["held_out"].values,
@@ -141,16 +144,15 @@ def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
                 "n_known": known + (ends > 0),
                 "train_tokens": np.full(len(documents), train_tokens),
                 "base_score": log_counts + math.log10(ends + 0.5) - (documents.lengths + 1) * log_total,
-                "score": network.log_probabilities(ids) / math.log(10),
-                "n_subwords": ids.lengths + 1,
+                "score": block["scores"].values,
+                "n_subwords": block["n_subwords"].values,
             }
 
-    places = corpus.blocks.selectExpr("block", "posexplode(words) AS (place, word)")
-    tasks = shuffle_partitions(places.sparkSession)
-    found = places.join(model.word_counts, "word").repartition(tasks, "block")
-    known = found.groupBy("block").agg(*named(known="collect_list(struct(place, count))"))
-    blocks = corpus.blocks.select("block", "doc_ids", "held_out", "documents", "spellings")
-    return map_tasks(blocks.join(known.hint("merge"), "block", "left"), score, _SCORE_SCHEMA)
+    blocks = corpus.blocks.select("block", "doc_ids", "held_out", "n_words", "documents", "spellings")
+    layout = blocks.drop("spellings").selectExpr("*", "array(0D) AS scores", "array(0L) AS n_subwords").schema
+    scored = map_slices(blocks, network_scores, layout.toNullable())
+    known = model.word_counts.for_blocks(corpus.blocks)
+    return map_tasks(scored.join(known.hint("merge"), "block", "left"), with_baseline, _SCORE_SCHEMA)
 
 
 def _subword_counts(corpus: EncodedCorpus) -> np.ndarray:
@@ -192,7 +194,7 @@ def _train_round(blocks: DataFrame, network: AttentionModel, start: float, stop:
     return replace(network, weights=_shaped_like(network.weights, total[:-1] / total[-1]))
 
 
-def _each_block(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+def _each_block(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
     return (block for part in parts for block in part.to_struct_array())
 
 
@@ -209,15 +211,5 @@ def _shaped_like(weights: Weights, flat: np.ndarray) -> Weights:
     return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
 
 
-def _compressed(rows: Ragged) -> bytes:
-    """Millions of numbers as one opaque value, which Spark moves without looking at each of them."""
-    table, sink = pa.table({"rows": rows.to_arrow().cast(pa.list_(pa.int32()))}), pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, table.schema, options=options) as writer:
-        writer.write_table(table)
-    return sink.getvalue().to_pybytes()
-
-
 def _expanded(content: pa.BinaryScalar) -> Ragged:
-    reader = pa.ipc.open_stream(content.as_py(), options=pa.ipc.IpcReadOptions(use_threads=False))
-    return Ragged.of_arrow(reader.read_all()["rows"].combine_chunks())
+    return Ragged.of_arrow(expanded(content)["rows"])

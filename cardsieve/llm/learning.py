@@ -35,6 +35,11 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
 
 def summed_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows of an embedding table that were looked up, and the sum of the gradients of each."""
-    used = np.flatnonzero(np.bincount(rows))
-    sums = [np.bincount(rows, column)[used] for column in gradients.T]
-    return used, np.array(sums, gradients.dtype).T
+    lookups = np.bincount(rows)
+    sums = np.zeros((len(lookups), gradients.shape[1]), gradients.dtype)
+    # Seen as complex numbers, two columns are added in one pass.
+    unit = gradients.dtype if gradients.shape[1] % 2 else np.result_type(gradients, np.complex64)
+    for totals, column in zip(sums.view(unit).T, np.ascontiguousarray(gradients).view(unit).T):
+        np.add.at(totals, rows, column)
+    used = np.flatnonzero(lookups)
+    return used, sums.take(used, axis=0)

@@ -71,7 +71,8 @@ def test_attention_learns_to_look_three_subwords_back():
     assert network.log_probabilities(texts).mean() / 121 > math.log(0.7)
 
 
-def test_the_baseline_equals_plain_counts_and_every_subword_is_scored(spark, byte_tokenizer):
+def test_the_baseline_equals_plain_counts_and_every_subword_is_scored(spark, byte_tokenizer, monkeypatch):
+    monkeypatch.setattr("cardsieve.llm.word_counts.ENTRIES_PER_BUCKET", 9)
     texts = [*AWKWARD_TEXTS, prose("long", 20_000), *[prose(seed, 30).title() for seed in range(60)]]
     rows = [*enumerate(texts), (None, "no id"), (3, "one")]
     encoded = encode_corpus(with_clashing_columns(corpus(spark, rows)), byte_tokenizer, F.col("doc_id") % 5 == 0, 2000)
@@ -87,6 +88,7 @@ def test_the_baseline_equals_plain_counts_and_every_subword_is_scored(spark, byt
         return key, held_out, len(own), known, total, pytest.approx(base), pytest.approx(score, rel=1e-5), len(ids) + 1
 
     assert encoded.blocks.count() > 5
+    assert dict(tuples(model.word_counts.rows())) | {None: counts[None]} == counts
     assert tuples(score_documents(encoded, model)) == [expected(*row) for row in in_order(rows)]
 
 
