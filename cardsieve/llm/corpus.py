@@ -38,10 +38,15 @@ def id_remainder(divisor: int) -> Column:
     return F.expr(f"crc32(coalesce(string(doc_id), '')) % {divisor}")
 
 
-def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose ``identity`` is not among the unwanted, listed once each."""
+def join_documents(docs: DataFrame, listed: DataFrame, how: str) -> DataFrame:
+    """Each document as one struct ``row`` with its ``identity``, joined to identities that are listed once each."""
     rows = docs.select(F.struct("*").alias("row"), identity(), F.spark_partition_id().alias("origin"))
-    return join_by_size(rows, unwanted.select("identity"), "identity", "left_anti", spread="origin").select("row.*")
+    return join_by_size(rows, listed.select("identity"), "identity", how, spread="origin")
+
+
+def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``identity`` is not among the unwanted."""
+    return join_documents(docs, unwanted, "left_anti").select("row.*")
 
 
 def with_fields(rows: DataFrame, added: Column) -> DataFrame:

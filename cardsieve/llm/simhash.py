@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 
 from cardsieve.functions.sql import array_of, named
 from cardsieve.llm.bit_slices import nearby_pairs
-from cardsieve.llm.corpus import identity, texts
+from cardsieve.llm.corpus import identity, join_documents, texts, without_documents
 from cardsieve.llm.workers import Columns, map_slices, map_tasks
 from cardsieve.operators.components import connected_components
 from cardsieve.operators.ordering import first_rows
@@ -65,10 +65,14 @@ def drop_near_duplicates(
     Hashes of the text and of the row break ties between equal ids, and of repeated rows one stays.
     """
     grouped = _with_first_of_group(docs, shingle_words, max_distance, TILE_FINGERPRINTS)
-    rows = docs.select(F.struct("*").alias("row"), identity())
-    ranked = rows.withColumn("tie_break", F.xxhash64(F.col("row").dropFields("text").cast("string")))
-    unique = first_rows(ranked, ["identity"], ["tie_break"], 1, "copy")
-    return unique.join(grouped.where("identity = first"), "identity", "left_semi").select("row.*")
+    fates = grouped.groupBy("identity", F.expr("identity = first AS stays")).count()
+    # Only the documents that lose a row are looked up. While they are few, no text is shuffled.
+    affected = materialize(fates.where("count > 1 OR NOT stays"))
+    untouched, repeated = without_documents(docs, affected), affected.where("stays")
+    if repeated.isEmpty():
+        return untouched
+    copies = join_documents(docs, repeated, "left_semi").withColumn("tie_break", F.expr("xxhash64(string(row))"))
+    return untouched.union(first_rows(copies, ["identity"], ["tie_break"], 1, "copy").select("row.*"))
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
