@@ -21,7 +21,7 @@ from tokenizers import AddedToken, Tokenizer
 from cardsieve.llm.arrays import Ragged, is_ascii_space
 
 MAX_TOKENIZER_BYTES = 64 * 1024 * 1024
-MAX_REMEMBERED_BYTES = 20 * 1024 * 1024
+MAX_REMEMBERED_BYTES = 12 * 1024 * 1024
 
 # A Unicode noncharacter. It keeps segments apart when many are encoded in one call.
 _DIVIDER = "\U0010ffff"

@@ -16,7 +16,7 @@ from cardsieve.sources.filesystem import SharedPath
 from cardsieve.sources.scratch import lasting_scratch_path
 
 # Working arrays take some twenty times the size of the text that they describe.
-SLICE_BYTES = 4 * 1024 * 1024
+SLICE_BYTES = 3 * 1024 * 1024
 
 Columns = dict[str, pa.Array | np.ndarray | list]
 
@@ -69,7 +69,9 @@ def computed(
     @F.arrow_udf(fields)
     def compute(rows: pa.Array) -> pa.Array:
         parts = _slices(pa.RecordBatch.from_struct_array(rows), slice_bytes)
-        return pa.concat_arrays([as_batch(function(part)).to_struct_array() for part in parts])
+        results = pa.concat_arrays([as_batch(function(part)).to_struct_array() for part in parts])
+        _release_memory()
+        return results
 
     # The result is deterministic, but saying so would let Spark copy the call into every filter on it.
     return compute.asNondeterministic()(inputs)
@@ -101,6 +103,12 @@ def _typed(values: pa.Array | np.ndarray | list, kind: pa.DataType) -> pa.Array:
     return values.cast(kind) if isinstance(values, pa.Array) else pa.array(values, kind)
 
 
+def _release_memory() -> None:
+    """Spark keeps idle workers alive, and their allocators would keep the most that any task has used."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send this library's sources to the executors once, so that it need not be installed there."""
     context = spark.sparkContext
