@@ -75,7 +75,7 @@ def encode_corpus(
     def encode(part: pa.RecordBatch) -> Columns:
         content = Ragged.of_bytes(pc.ascii_lower(part["text"]))
         words, documents = split_words(content, ~is_ascii_space(content.values))
-        spellings = tokenizer.encoder().encode_segments(pc.binary_replace_slice(words, 0, 0, b" "))
+        spellings = tokenizer.encoder().encode(pc.binary_replace_slice(words, 0, 0, b" "))
         learnt = np.repeat(~np.asarray(part["held_out"]), documents.lengths)
         word_counts = np.bincount(documents.values[learnt], minlength=len(words))
         subword_counts = np.bincount(spellings.values, np.repeat(word_counts, spellings.lengths)).astype(np.int64)

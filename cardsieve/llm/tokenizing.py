@@ -29,8 +29,9 @@ _SEGMENTS_PER_CALL = 256
 
 # The first two UTF-8 bytes of the three-byte characters that may be white space.
 _WIDE_SPACE_LEADS = (0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380)
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
-_PROBE = "It's  1984,\tisn't it?\n\n  Yes.\r\n«Ça  va» — 12 345 …　 \n终 "
+_PROBE = "It's  1984,\tisn't it, Mr.X?\n\n  Yes.\r\n«Ça  va» — 12 345 …　 \n终 "
 
 
 @dataclass(frozen=True)
@@ -86,6 +87,9 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self.size = self._tokenizer.get_vocab_size()
         self._definition = definition
+        # Where a word and a following comma or stop are always apart, the word need be remembered only once.
+        splitter = self._tokenizer.pre_tokenizer
+        self._parts_at_punctuation = splitter is not None and len(splitter.pre_tokenize_str("a, b.")) == 4
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._divider_id = self._tokenizer.token_to_id(_DIVIDER)
         self._segments = pa.array([], pa.large_binary())
@@ -94,7 +98,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        segments, first_segments = cut_segments(texts)
+        segments, first_segments = cut_segments(texts, self._parts_at_punctuation)
         return self.encode_segments(segments.to_binary()).joined(first_segments)
 
     def encode_segments(self, segments: pa.Array) -> Ragged:
@@ -147,7 +151,7 @@ class Encoder:
         self._segments, self._ids, self._uses = self._segments.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
 
-def cut_segments(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
+def cut_segments(texts: pa.Array, at_punctuation: bool = False) -> tuple[Ragged, np.ndarray]:
     """The bytes of all segments, and the number of segments before each text and after the last."""
     content = Ragged.of_bytes(texts)
     data = content.values
@@ -157,6 +161,9 @@ def cut_segments(texts: pa.Array) -> tuple[Ragged, np.ndarray]:
     begins = np.zeros(len(data) + 1, bool)
     begins[cuts] = True
     begins[after_wide[np.isin(leads, _WIDE_SPACE_LEADS) | (leads & 0xFF == 0xC2)]] = False
+    if at_punctuation:
+        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+        begins[marks[_IS_LETTER[data[marks - 1]]]] = True
     begins[content.offsets] = True
     bounds = np.flatnonzero(begins)
     return Ragged(data, bounds), np.searchsorted(bounds, content.offsets)
