@@ -3,13 +3,18 @@
 No pre-token reaches from a visible character into white space after it. Texts are cut at those places
 into *segments*, and the ids of a text are the ids of its segments, one after another. Each worker
 process remembers the ids of the segments that it meets most often.
+
+Most new segments are *plain words*: letters after at most one space. Their pre-token is known in advance,
+so they go straight to the library's subword model, in less than half the time of its whole pipeline.
 """
 
 import hashlib
 import os
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import chain, product
 from pathlib import Path
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +36,9 @@ _SEGMENTS_PER_CALL = 256
 _WIDE_SPACE_LEADS = (0xE19A, 0xE1A0, 0xE280, 0xE281, 0xE380)
 _IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
+# The Latin, Greek and Cyrillic blocks of Unicode.
+_ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x530))))
+
 _PROBE = "It's  1984,\tisn't it, Mr.X?\n\n  Yes.\r\n«Ça  va» — 12 345 …　 \n终 "
 
 
@@ -76,6 +84,46 @@ class SharedTokenizer:
         return np.array([vocabulary[token] for token in sorted(vocabulary)])
 
 
+@dataclass(frozen=True)
+class WordHabits:
+    """What a tokenizer does to words before its subword model sees them, found by trying.
+
+    ``spelling`` translates a plain word into its pre-token. It is empty if the tokenizer does more than
+    respell each character. ``parting_marks`` is the punctuation that never joins the word before it, which
+    therefore need be remembered only once.
+    """
+
+    spelling: dict[int, str]
+    parting_marks: bytes
+
+    @classmethod
+    def of(cls, tokenizer: Tokenizer) -> "WordHabits":
+        normaliser, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
+        if splitter is None:
+            return cls({}, b"")
+
+        def pre_tokens(text: str) -> list[str]:
+            normal = text if normaliser is None else normaliser.normalize_str(text)
+            return [pre_token for pre_token, _ in splitter.pre_tokenize_str(normal)]
+
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        unused = sorted(set(punctuation).difference(*added))
+        marks = [mark for mark in unused if pre_tokens(f"a{mark}s") == pre_tokens("a") + pre_tokens(f"{mark}s")]
+
+        framed = {letter: pre_tokens(f"a{letter}a") for letter in _ALPHABETS}
+        letters = {letter: found[0][1:-1] for letter, found in framed.items() if len(found) == 1}
+        spelling = str.maketrans({" ": "".join(pre_tokens(" a"))[:-1], **letters})
+        trial = "".join(chain(*product(ascii_letters, repeat=2), letters))
+        only_respells = all(pre_tokens(word) == [word.translate(spelling)] for word in (trial, f" {trial}"))
+        has_added_words = any(set(content) <= {" ", *letters} for content in added)
+        return cls(spelling if only_respells and not has_added_words else {}, "".join(marks).encode())
+
+    def are_plain(self, segments: pa.Array) -> np.ndarray:
+        if letters := "".join(map(chr, self.spelling)).strip():
+            return np.asarray(pc.match_substring_regex(segments, rf"\A ?[{letters}]+\z"))
+        return np.zeros(len(segments), bool)
+
+
 class Encoder:
     """Gives the ids of the ``tokenizers`` library with ``add_special_tokens=False``, never truncated or padded."""
 
@@ -87,9 +135,7 @@ class Encoder:
         self._tokenizer.encode_special_tokens = special_as_text
         self.size = self._tokenizer.get_vocab_size()
         self._definition = definition
-        # Where a word and a following comma or stop are always apart, the word need be remembered only once.
-        splitter = self._tokenizer.pre_tokenizer
-        self._parts_at_punctuation = splitter is not None and len(splitter.pre_tokenize_str("a, b.")) == 4
+        self._habits = WordHabits.of(self._tokenizer)
         self._tokenizer.add_tokens([AddedToken(_DIVIDER, normalized=False)])
         self._divider_id = self._tokenizer.token_to_id(_DIVIDER)
         self._segments = pa.array([], pa.large_binary())
@@ -98,7 +144,7 @@ class Encoder:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of each text."""
-        segments, first_segments = cut_segments(texts, self._parts_at_punctuation)
+        segments, first_segments = cut_segments(texts, self._habits.parting_marks)
         return self.encode_segments(segments.to_binary()).joined(first_segments)
 
     def encode_segments(self, segments: pa.Array) -> Ragged:
@@ -131,14 +177,29 @@ class Encoder:
         new = np.flatnonzero(places < 0)
         places[new] = len(self._segments) + np.arange(len(new))
         fresh = distinct.dictionary.take(new)
-        words = fresh.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        calls = range(0, len(words), _SEGMENTS_PER_CALL)
-        self._ids = Ragged.stacked([self._ids, *(self._encode_new(words[at : at + calls.step]) for at in calls)])
-        self._segments = pa.concat_arrays([self._segments, fresh])
-        self._uses = np.append(self._uses, np.ones(len(new), np.int32))
+        if len(fresh):
+            self._ids = Ragged.stacked([self._ids, self._encode_new(fresh.cast(pa.large_string()))])
+            self._segments = pa.concat_arrays([self._segments, fresh])
+            self._uses = np.append(self._uses, np.ones(len(new), np.int32))
         return places[distinct.indices.to_numpy()]
 
-    def _encode_new(self, segments: np.ndarray) -> Ragged:
+    def _encode_new(self, segments: pa.Array) -> Ragged:
+        plain = self._habits.are_plain(segments)
+        texts = segments.to_numpy(zero_copy_only=False)
+        parts = [
+            encode(own[at : at + _SEGMENTS_PER_CALL])
+            for encode, own in ((self._encode_divided, texts[~plain]), (self._encode_plain, texts[plain]))
+            for at in range(0, len(own), _SEGMENTS_PER_CALL)
+        ]
+        return Ragged.stacked(parts).take(plain.argsort(stable=True).argsort(stable=True))
+
+    def _encode_plain(self, words: np.ndarray) -> Ragged:
+        pre_tokens = "\n".join(words).translate(self._habits.spelling).split("\n")
+        tokens = list(map(self._tokenizer.model.tokenize, pre_tokens))
+        ids = np.array([token.id for token in chain.from_iterable(tokens)], np.int32)
+        return Ragged.of_lengths(ids, list(map(len, tokens)))
+
+    def _encode_divided(self, segments: np.ndarray) -> Ragged:
         text = _DIVIDER.join(segments) + _DIVIDER
         ids = np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.int32)
         ends = np.flatnonzero(ids == self._divider_id)
@@ -151,8 +212,11 @@ class Encoder:
         self._segments, self._ids, self._uses = self._segments.take(kept), self._ids.take(kept), self._uses[kept] // 2
 
 
-def cut_segments(texts: pa.Array, at_punctuation: bool = False) -> tuple[Ragged, np.ndarray]:
-    """The bytes of all segments, and the number of segments before each text and after the last."""
+def cut_segments(texts: pa.Array, parting_marks: bytes = b"") -> tuple[Ragged, np.ndarray]:
+    """The bytes of all segments, and the number of segments before each text and after the last.
+
+    One of the ``parting_marks`` also begins a segment if it follows an ASCII letter.
+    """
     content = Ragged.of_bytes(texts)
     data = content.values
     cuts = np.flatnonzero(is_ascii_space(data[1:]) & (data[:-1] > 0x20)) + 1
@@ -161,8 +225,9 @@ def cut_segments(texts: pa.Array, at_punctuation: bool = False) -> tuple[Ragged,
     begins = np.zeros(len(data) + 1, bool)
     begins[cuts] = True
     begins[after_wide[np.isin(leads, _WIDE_SPACE_LEADS) | (leads & 0xFF == 0xC2)]] = False
-    if at_punctuation:
-        marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    if parting_marks:
+        is_mark = data[1:].tobytes().translate(bytes(byte in parting_marks for byte in range(256)))
+        marks = np.flatnonzero(np.frombuffer(is_mark, bool)) + 1
         begins[marks[_IS_LETTER[data[marks - 1]]]] = True
     begins[content.offsets] = True
     bounds = np.flatnonzero(begins)

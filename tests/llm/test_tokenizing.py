@@ -1,16 +1,18 @@
 from functools import cache
+from itertools import product
+from string import punctuation
 
 import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, models
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers
 
 from cardsieve.llm import tokenizing
 from cardsieve.llm.queries import BYTE_TOKENIZER, WORD_TOKENIZER
 from cardsieve.llm.tokenizing import Encoder, SharedTokenizer
 from cardsieve.llm.workers import map_slices
-from tests.llm.samples import AWKWARD_TEXTS, corpus, library_ids, library_tokenizer, prose
+from tests.llm.samples import AWKWARD_TEXTS, corpus, library_ids, library_tokenizer, prose, words
 from tests.rows import tuples
 
 PIECES = [*" \n\t\r\x0b\x1c\x85     　", *"aZé1.,'s“漢😀́\U0010ffff", "<|endoftext|>"]
@@ -31,6 +33,38 @@ def test_cutting_and_remembering_change_no_id(file, special_as_text, texts):
     assert ids.to_arrow().to_pylist() == [library_ids(file, text, special_as_text) for text in texts]
 
 
+@pytest.mark.parametrize("file", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_plain_words_need_only_the_subword_model(file, monkeypatch):
+    monkeypatch.setattr(Encoder, "_encode_divided", lambda _, segments: pytest.fail(f"not plain: {segments}"))
+    text = f"McAdam a I Über Straße ΣΊΣΥΦΟΣ Ёлка {' '.join(words('plain', 900))}"
+    assert encoder(file, False).encode(pa.array([text]))[0].tolist() == library_ids(file, text)
+
+
+@pytest.mark.parametrize("file", [BYTE_TOKENIZER, WORD_TOKENIZER])
+def test_every_letter_and_every_pair_of_marks_keeps_its_ids(file):
+    texts = [f"{sign} a{sign} {sign}{sign}b{sign}, {chr(ord(sign) + 1)}{sign}" for sign in map(chr, range(0x600))]
+    texts += [f"it{first}{second}s it{first}s{second}" for first, second in product(punctuation, repeat=2)]
+    ids = encoder(file, False).encode(pa.array(texts))
+    assert ids.to_arrow().to_pylist() == [library_ids(file, text) for text in texts]
+
+
+@pytest.mark.parametrize("habit", ["added word", "respelling", "cut at capitals", "prefixed space"])
+def test_a_tokenizer_that_does_more_to_plain_words_keeps_its_ids(habit):
+    tokenizer = Tokenizer.from_str(library_tokenizer(BYTE_TOKENIZER).to_str())
+    if habit == "added word":
+        tokenizer.add_tokens(["ogra"])
+    elif habit == "respelling":
+        tokenizer.normalizer = normalizers.Replace("ph", "f")
+    elif habit == "cut at capitals":
+        at_capitals = pre_tokenizers.Split(Regex("[A-Z]"), "isolated")
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence([at_capitals, tokenizer.pre_tokenizer])
+    else:
+        tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
+    text = "photographs of McAdam"
+    ids = Encoder(tokenizer.to_str(), False).encode(pa.array([text]))[0].tolist()
+    assert ids == tokenizer.encode(text, add_special_tokens=False).ids != library_ids(BYTE_TOKENIZER, text)
+
+
 def test_a_full_memory_forgets_without_harm(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 500)
     for text in (prose(seed, 400) for seed in range(5)):
