@@ -56,11 +56,12 @@ class EncodedCorpus:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``network``, and for the baseline the counts of its words and of its ``documents``."""
+    """The ``network`` over one tokenizer's ids, and for the baseline the counts of words and of ``documents``."""
 
     network: AttentionModel
     word_counts: WordCounts
     documents: int
+    tokenizer_digest: str
 
 
 def encode_corpus(
@@ -110,17 +111,19 @@ def train_language_model(corpus: EncodedCorpus, settings: AttentionSettings = At
     network = AttentionModel.untrained(counts, alphabetical, settings)
     for start, stop in pairwise(_ROUND_BOUNDS):
         network = _train_round(blocks, network, start, stop)
-    return LanguageModel(network, WordCounts.of(blocks, entries), documents)
+    return LanguageModel(network, WordCounts.of(blocks, entries), documents, corpus.tokenizer.digest)
 
 
 def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
-    """One row per document of any corpus that has the tokenizer of the model.
+    """One row per document of any corpus. One that was encoded by another tokenizer than the model's is refused.
 
     ``score`` is the network's log10 probability of the text's ``n_subwords``, its end included.
     ``base_score`` sums ``log10((c + 0.5) / (N + 0.5 * (V + 1)))`` over its ``n_tokens`` words and end, where
     training had ``N`` tokens (``train_tokens``), ``V`` distinct ones, and ``c`` of the token in question.
     ``n_known`` tokens have ``c > 0``.
     """
+    if corpus.tokenizer.digest != model.tokenizer_digest:
+        raise ValueError("The corpus must be encoded with the tokenizer that the model was trained with")
     network, ends, train_tokens = model.network, model.documents, model.word_counts.total + model.documents
     log_total = math.log10(train_tokens + 0.5 * (model.word_counts.distinct + (ends > 0) + 1))
 

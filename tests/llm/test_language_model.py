@@ -13,6 +13,7 @@ from cardsieve.llm.attention import AttentionModel, AttentionSettings
 from cardsieve.llm.language_model import encode_corpus, score_documents, train_language_model
 from cardsieve.llm.learning import Adam
 from cardsieve.llm.queries import BYTE_TOKENIZER
+from cardsieve.llm.saved_models import load_language_model, save_language_model
 from tests.llm.samples import AWKWARD_TEXTS, corpus, in_order, library_ids, prose, with_clashing_columns
 from tests.rows import tuples
 
@@ -108,3 +109,15 @@ def test_without_training_text_all_subwords_are_equally_likely(spark, byte_token
     encoded = encode_corpus(corpus(spark, rows), byte_tokenizer, F.lit(True))
     scored = tuples(score_documents(encoded, train_language_model(encoded)), "n_known", "base_score", "score")
     assert scored == [(0, pytest.approx(0), pytest.approx(-5 * math.log10(50_258))) for _ in rows]
+
+
+def test_a_saved_model_scores_another_corpus_alike(spark, byte_tokenizer, word_tokenizer, tmp_path):
+    learnt, other = (corpus(spark, [(key, prose(key, 50)) for key in range(first, first + 20)]) for first in (0, 20))
+    model = train_language_model(encode_corpus(learnt, byte_tokenizer), TINY)
+    with pytest.raises(FileNotFoundError, match="completely saved"):
+        load_language_model(spark, str(tmp_path))
+    save_language_model(spark, model, str(tmp_path))
+    loaded, encoded = load_language_model(spark, str(tmp_path)), encode_corpus(other, byte_tokenizer)
+    assert tuples(score_documents(encoded, loaded)) == tuples(score_documents(encoded, model))
+    with pytest.raises(ValueError, match="tokenizer"):
+        score_documents(replace(encoded, tokenizer=word_tokenizer), loaded)

@@ -2,6 +2,7 @@
 
 import random
 import zlib
+from zipfile import BadZipFile
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm import queries, recurrent
+from cardsieve.llm.saved_models import load_toxicity_model, save_toxicity_model
 from cardsieve.llm.toxicity import _labelled_sample, drop_toxic, train_toxicity_model, with_toxicity
 from cardsieve.llm.toxicity_model import NetworkSettings, Windows
 from tests import brute_force
@@ -76,6 +78,17 @@ def test_abuse_at_the_very_end_of_a_long_text_is_found(spark, model):
     assert tuples(with_toxicity(docs.limit(0), model)) == []
 
 
+def test_a_saved_model_scores_alike_and_a_cut_one_is_refused(spark, model, tmp_path):
+    docs = corpus(spark, list(enumerate([*AWKWARD_TEXTS, insulting(1, 80), prose(2, 80)])))
+    save_toxicity_model(spark, model, f"{tmp_path}/whole.npz")
+    loaded = load_toxicity_model(spark, f"{tmp_path}/whole.npz")
+    assert tuples(with_toxicity(docs, loaded)) == tuples(with_toxicity(docs, model))
+    # Deliberately cut short, as a stopped save would leave it.
+    (tmp_path / "cut.npz").write_bytes((tmp_path / "whole.npz").read_bytes()[:-30])
+    with pytest.raises(BadZipFile):
+        load_toxicity_model(spark, f"{tmp_path}/cut.npz")
+
+
 def test_the_sample_is_bounded_whatever_the_partitioning(examples):
     docs, labels = examples
     sample, toxic_share = _labelled_sample(docs.union(docs), labels, documents=40, size=10**6)
