@@ -88,6 +88,22 @@ def test_copies_are_found_at_every_offset_and_scored_like_a_plain_search(spark,
     assert tuples(found, "doc_id", "item_id", "similarity") == expected
 
 
+def test_nine_in_ten_copies_are_found_with_as_many_altered_words_as_the_threshold_allows(spark):
+    rng = random.Random(4)
+    items = [words(f"long item {number}", rng.randrange(50, 200)) for number in range(20)]
+    copies = []
+    for key in range(400):
+        copy = list(items[key % len(items)])
+        # An altered word replaces at most five shingles, and a ninth of them leaves a similarity of 0.8.
+        for place in rng.sample(range(len(copy)), (len(copy) - 4) // 45):
+            copy[place] = f"altered{key}"
+        copies.append((key, " ".join(words(key, rng.randrange(60)) + copy + words(-key, rng.randrange(60)))))
+    listed = frame(spark, list(enumerate(map(" ".join, items))), BENCHMARK)
+    found = tuples(contaminated_passages(corpus(spark, copies), listed), "doc_id", "item_id")
+    assert all(item_id == key % len(items) for key, item_id in found)
+    assert len(found) >= 0.9 * len(copies)
+
+
 def test_odd_rows_are_reported_and_filtered_one_by_one(spark, benchmark):
     leak = f"{prose(1, 30_000)} {' '.join(ITEMS[2])}"
     clean = [(1, "same id"), (None, "no id"), (2, None), (3, "twice"), (3, "twice")]
