@@ -13,7 +13,7 @@ from cardsieve.llm import toxicity
 from cardsieve.llm.corpus import id_remainder, read_table
 from cardsieve.llm.decontamination import contamination_report
 from cardsieve.llm.language_model import encode_corpus, score_documents, train_language_model
-from cardsieve.llm.packing import cut_pieces, place_pieces
+from cardsieve.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from cardsieve.llm.pii import replace_personal_data
 from cardsieve.llm.simhash import near_duplicate_groups
 from cardsieve.llm.token_files import read_token_files, write_token_files
@@ -84,8 +84,12 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """One row per piece, with its checksum and its place in a sequence."""
-    tokenizer = SharedTokenizer.load(docs.sparkSession, WORD_TOKENIZER)
-    return place_pieces(_with_checksum(cut_pieces(docs, tokenizer, PACKING_END_ID)))
+    return place_pieces(_with_checksum(_pieces(docs)))
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """One row per packed sequence, with its token ids."""
+    return assemble_sequences(place_pieces(_pieces(docs)))
 
 
 def surrogate_key(spark: SparkSession) -> str:
@@ -100,5 +104,9 @@ def _label_held_out() -> Column:
     return id_remainder(4) == 2
 
 
+def _pieces(docs: DataFrame) -> DataFrame:
+    return cut_pieces(docs, SharedTokenizer.load(docs.sparkSession, WORD_TOKENIZER), PACKING_END_ID)
+
+
 def _with_checksum(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
