@@ -3,8 +3,12 @@
 Every stage takes the session, the documents that the stage before it kept, and the data folder with
 ``labels`` and ``benchmark``. All but the last return documents with the columns they were given, whatever
 their names. Every stage accepts an empty table, null ids and null or empty texts.
+
+``run`` tells where every document would go. ``export``, which is also this file's command, writes the
+sequences themselves.
 """
 
+import argparse
 import uuid
 from collections.abc import Callable
 
@@ -17,6 +21,8 @@ from cardsieve.llm.decontamination import drop_contaminated
 from cardsieve.llm.pii import replace_personal_data
 from cardsieve.llm.simhash import drop_near_duplicates
 from cardsieve.llm.toxicity import drop_toxic
+from cardsieve.session import build_session
+from cardsieve.sources.filesystem import SharedPath
 from cardsieve.sources.scratch import materialize
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -68,3 +74,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def export(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFrame]:
+    """Write the documents that each stage keeps, and then the ``sequences`` with their ids. Returns them by name.
+
+    Each is a folder of ``out_dir``. Complete ones are not computed again, so a stopped export resumes after its
+    last whole stage, and other data needs another ``out_dir``. A half-written folder is refused, never removed.
+    """
+    stages = [*STAGES[:-1], ("sequences", lambda spark, docs, data_dir: queries.training_sequences(docs))]
+    docs, results = read_table(spark, data_dir, "documents"), {}
+    for name, stage in stages:
+        folder = f"{out_dir}/{name}"
+        if not SharedPath(spark, folder).exists():
+            stage(spark, docs, data_dir).write.parquet(folder)
+        elif not SharedPath(spark, f"{folder}/_SUCCESS").exists():
+            raise FileExistsError(f"{folder} was not written to its end; remove it to resume")
+        docs = results[name] = spark.read.parquet(folder)
+    return results
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("--data", required=True, help="folder with documents, labels and benchmark as Parquet")
+    parser.add_argument("--out", required=True, help="folder for the result of each stage; finished ones are reused")
+    options = parser.parse_args(arguments)
+    for name, rows in export(build_session("corpus-pipeline"), options.data, options.out).items():
+        print(f"{name}: {rows.count()} rows")
+
+
+if __name__ == "__main__":
+    main()
