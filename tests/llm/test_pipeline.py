@@ -1,11 +1,13 @@
 """The corpus pipeline. The insults, the mail address and the benchmark item are made up for the tests."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from cardsieve.llm.queries import WORD_TOKENIZER
 from cardsieve.sources.scratch import materialize
-from tests.llm.samples import corpus, prose, with_clashing_columns
+from tests.llm.samples import corpus, library_ids, prose, with_clashing_columns
 from tests.llm.test_toxicity import insulting
 from tests.rows import by_key, frame, tuples
 
@@ -52,6 +54,32 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, monkeypat
     assert {key for (key,) in tuples(packed.where("piece > 0"), "doc_id")} == {505}
 
 
+def test_an_export_holds_the_ids_of_the_cleaned_texts_and_resumes(spark, folder, tmp_path, monkeypatch, capsys):
+    written = corpus_pipeline.export(spark, folder, str(tmp_path))
+    expected = []
+    for key, text in tuples(written["pii"], "doc_id", "text"):
+        ids = [*library_ids(WORD_TOKENIZER, text), 0]
+        expected += [(key, ids[start : start + 2048]) for start in range(0, len(ids), 2048)]
+    pieces = [
+        (key, piece.tolist())
+        for keys, offsets, ids in tuples(written["sequences"], "doc_ids", "offsets", "ids")
+        for key, piece in zip(keys, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))
+    ]
+    assert sorted(pieces) == sorted(expected)
+
+    finished = [(name, lambda *_: pytest.fail("ran again")) for name, _ in corpus_pipeline.STAGES]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
+    monkeypatch.setattr(corpus_pipeline, "build_session", lambda _: spark)
+    corpus_pipeline.main(["--data", folder, "--out", str(tmp_path)])
+    assert "toxicity: 286 rows\nnear_duplicates: 284 rows\ndecontamination: 283 rows" in capsys.readouterr().out
+
+
+def test_an_export_refuses_a_half_written_stage(spark, folder, tmp_path):
+    (tmp_path / "toxicity").mkdir()
+    with pytest.raises(FileExistsError, match="toxicity"):
+        corpus_pipeline.export(spark, folder, str(tmp_path))
+
+
 def test_every_stage_accepts_an_empty_table(spark, folder):
     nothing = materialize(spark.read.parquet(f"{folder}/documents.parquet").where(F.lit(False)))
     for name, stage in corpus_pipeline.STAGES:
