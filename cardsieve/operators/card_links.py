@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sql import named
 from cardsieve.functions.text import is_stated
 from cardsieve.operators.components import connected_components
-from cardsieve.operators.skew import HotKeys
+from cardsieve.operators.skew import HotKeys, materialize_sized
 from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize, materialize_counted
 
@@ -58,23 +58,25 @@ def hops_from_known_fraud(attempts: DataFrame, profiles: DataFrame) -> DataFrame
     """For every user connected to a known fraud, the fewest links to one and the smallest such fraud id.
 
     The search goes outward from all known frauds at once, one link per step, until it finds nobody
-    new. Whenever the number of steps has doubled, the cards already visited are dropped from the graph.
+    new. A frontier that measures small is broadcast, so that such a step only scans the graph. Whenever
+    the number of steps has doubled, the cards already visited are dropped from it.
     """
     members, size = _card_members(attempts)
     hot_users, hot_cards = HotKeys.of(members, "id_user", size), HotKeys.of(members, CARD, size)
     frauds = _known_frauds(profiles).join(attempts.select("id_user").distinct(), "id_user")
-    level = materialize(frauds.selectExpr("id_user", "0 AS hops", "id_user AS nearest_fraud_user"))
+    level, level_bytes = materialize_sized(frauds.selectExpr("id_user", "0 AS hops", "id_user AS nearest_fraud_user"))
     settled, recent = [], []
     nearest = named(nearest_fraud_user="min(nearest_fraud_user)")
     for hops in count(1):
         recent.append(level)
-        cards = hot_users.join(members, level, "inner", spread=CARD).groupBy(CARD).agg(*nearest)
-        users = hot_cards.join(members, cards, "inner", spread="id_user").groupBy("id_user").agg(*nearest)
+        tried = hot_users.join_sized(members, level, level_bytes, spread=CARD)
+        cards, card_bytes = materialize_sized(tried.groupBy(CARD).agg(*nearest))
+        users = hot_cards.join_sized(members, cards, card_bytes, spread="id_user").groupBy("id_user").agg(*nearest)
         # Links go both ways, so anyone reached again lies in one of the last two levels.
         seen = union_by_name(recent[-2:]).selectExpr("id_user", "hops AS earlier")
         new = users.join(seen, "id_user", "left").where("earlier IS NULL")
-        level, found = materialize_counted(new.selectExpr("id_user", f"{hops} AS hops", "nearest_fraud_user"))
-        if not found:
+        level, level_bytes = materialize_sized(new.selectExpr("id_user", f"{hops} AS hops", "nearest_fraud_user"))
+        if not level_bytes:
             return union_by_name(settled + recent)
         if hops > 1 and hops.bit_count() == 1:
             settled.append(materialize(union_by_name(recent)))

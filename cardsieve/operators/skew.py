@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import named
+from cardsieve.functions.sql import named, quoted
 from cardsieve.settings import hot_key_rows, shuffle_partitions
+from cardsieve.sources.scratch import materialize_counted
 
 # Bounds what is collected and broadcast here. A key that misses the list holds less than
 # 1 / MAX_HOT_KEYS of all rows and goes the ordinary way, with the same result.
@@ -84,6 +85,12 @@ class HotKeys:
         copies = self._with_salt(lookup, F.explode(F.sequence(F.lit(0), shards - 1)))
         return salted.join(copies, [self.key, "_salt"], how).drop("_salt")
 
+    def join_sized(self, rows: DataFrame, lookup: DataFrame, lookup_bytes: int, spread: Spread) -> DataFrame:
+        """Inner-join a table of ``materialize_sized``. A small one is broadcast, so that the rows stay in place."""
+        if lookup_bytes <= MAX_BROADCAST_BYTES:
+            return rows.join(F.broadcast(lookup), self.key)
+        return self.join(rows, lookup, "inner", spread)
+
     def join_in_place(self, hot_rows: DataFrame, lookup: DataFrame) -> DataFrame:
         """Left-join to rows of hot keys without moving them, by broadcasting at most ``MAX_HOT_KEYS`` rows."""
         return hot_rows.join(F.broadcast(self._match(lookup, "left_semi")), self.key, "left")
@@ -103,7 +110,12 @@ def lookup_join(
 
 
 def fits_broadcast(lookup: DataFrame) -> bool:
-    return lookup.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+    return lookup.selectExpr(_json_bytes(lookup)).first()[0] <= MAX_BROADCAST_BYTES
+
+
+def materialize_sized(lookup: DataFrame) -> tuple[DataFrame, int]:
+    """The stored table and its bytes, measured while it is written. Only an empty table has none."""
+    return materialize_counted(lookup, _json_bytes(lookup))
 
 
 def join_by_size(
@@ -118,3 +130,7 @@ def join_by_size(
 def restrict_to_users(lines: DataFrame, users: DataFrame) -> DataFrame:
     """The log lines of the given users, who are listed once each. A small cohort costs no shuffle of the log."""
     return join_by_size(lines, users.select("id_user"), how="left_semi")
+
+
+def _json_bytes(rows: DataFrame) -> str:
+    return f"coalesce(sum(octet_length(to_json(struct({', '.join(map(quoted, rows.columns))})))), 0)"

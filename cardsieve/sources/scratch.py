@@ -40,10 +40,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like ``materialize``, but also give the number of rows, counted while they are written."""
+def materialize_counted(rows: DataFrame, measure: str = "count(1)") -> tuple[DataFrame, int]:
+    """Like ``materialize``, but also give the number of rows, or another ``measure``, taken while they are written."""
     written = Observation()
-    return materialize(rows.observe(written, F.expr("count(1) AS rows"))), written.get["rows"]
+    return materialize(rows.observe(written, F.expr(f"{measure} AS size"))), written.get["size"]
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

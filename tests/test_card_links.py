@@ -2,6 +2,7 @@ import random
 
 import pytest
 
+from cardsieve.operators import skew
 from cardsieve.operators.card_links import card_sharing_rings, hops_from_known_fraud, shared_cards
 from cardsieve.operators.cleaning import clean_transactions, clean_users
 from cardsieve.settings import HOT_KEY_ROWS
@@ -44,7 +45,9 @@ def test_rings_equal_a_search_from_every_user(spark, tangle, either_path):
     assert tuples(card_sharing_rings(*inputs(spark, *tangle))) == expected_rings(*tangle)
 
 
-def test_hops_equal_a_search_from_every_fraud(spark, tangle, either_path):
+@pytest.mark.parametrize("broadcast_bytes", [0, skew.MAX_BROADCAST_BYTES])
+def test_hops_equal_a_search_from_every_fraud(spark, tangle, either_path, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
     assert tuples(hops_from_known_fraud(*inputs(spark, *tangle))) == expected_hops(*tangle)
 
 
