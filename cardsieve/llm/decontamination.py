@@ -3,7 +3,7 @@
 1. **Windows.** Items of about the same length share a window size a little below their own. Documents
    are read in overlapping windows of each such size, and an item is indexed under all of its windows.
    The stride is short enough that a copy of an item always holds a whole document window.
-2. **SimHash.** A window's fingerprint is the bitwise majority of the hashes of its words.
+2. **SimHash.** A window's fingerprint is the bitwise majority of the hashes of all its words.
 3. **Multi-index lookup** (Norouzi, Punjani and Fleet, 2012). Fingerprints at most ``radius`` bits apart
    differ in at most ``radius // 4`` bits of one of their four blocks. The index lists all such variants
    of its blocks, so four equality lookups find every fingerprint within the radius.
@@ -35,10 +35,16 @@ WORD = rf"[\p{{L}}\p{{M}}\p{{N}}&&[^{_UNSPACED}]]+|[{_UNSPACED}]"
 _BLOCKS = 4
 _BLOCK_BITS = 64 // _BLOCKS
 
-# Words that vote on a fingerprint. In longer windows they are evenly spaced.
+# Votes that are added one by one: a whole narrow window, or what a wider one has outside its whole chunks.
 _VOTES = 63
 _VOTES_PER_METHOD = 16
 
+_CHUNK_DIGITS = 5
+_CHUNK = 2**_CHUNK_DIGITS
+
+# Appending to an array copies it, so running counts begin anew after this many chunks.
+_SECTION = 256
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -109,27 +115,102 @@ def window_shapes(shortest: int, longest: int) -> list[tuple[int, int]]:
     return shapes
 
 
-def with_simhash(windows: DataFrame) -> DataFrame:
-    """Replace ``hashes``, the word hashes of a window, by their ``simhash``.
+def with_simhash(
+    windows: DataFrame, start: str = "0", width: str = "size(hashes)", widest: int | None = None
+) -> DataFrame:
+    """Replace the word ``hashes`` by the ``simhash`` of ``width`` of them from ``start`` on. Every word votes.
 
     All 64 bit positions are counted at once by bitwise full adders, and the highest binary digit of a count
     of 63 votes is their majority. Where a window has no word, zeros and ones take turns and so cancel.
+    Wider windows take their whole chunks from ``running`` counts, which the windows of one text can share.
+    ``widest`` spares the pass that finds the greatest width.
     """
-    kept = [name for name in windows.columns if name != "hashes"]
-    rows = windows.selectExpr("*", f"int((size(hashes) + {_VOTES - 1}) DIV {_VOTES}) AS spacing")
-    terms = []
-    for votes in batched(range(_VOTES), _VOTES_PER_METHOD):
+    widest = widest or windows.selectExpr(f"coalesce(max({width}), 1)").first()[0]
+    digits = max(widest, _VOTES).bit_length()
+    kept = [name for name in windows.columns if name not in ("hashes", "running")]
+    addends = [(0, f"coalesce(get(votes, {vote}), {-(vote % 2)}L)") for vote in range(_VOTES)]
+    if widest > _VOTES:
+        counted = windows if "running" in windows.columns else _with_running_counts(windows, widest)
+        rows = counted.select(*kept, *_window_parts(start, width, digits))
+        for digit in range(digits):
+            parts = (f"count_after[{digit}]", f"~count_before[{digit}]", f"-(shiftright(bias, {digit}) & 1L)")
+            # If a term could be null, Spark would push a null check through the adders and copy them many times.
+            addends += [(digit, f"coalesce({sql}, 0L)") for sql in parts]
+    else:
+        rows = windows.selectExpr(*kept, f"slice(hashes, {start} + 1, {width}) AS votes")
+    inputs, terms = rows.columns, []
+    for batch in batched(addends, _VOTES_PER_METHOD):
         # Spark begins a new Java method at every generator. The JVM would not compile all votes as one.
         rows = rows.selectExpr("*", "explode(array(0)) AS once")
-        terms += [(0, f"coalesce(get(hashes, {vote} * spacing), {-(vote % 2)}L)") for vote in votes]
+        terms += batch
         while True:
             layer = [f"{sql} AS _{at}" for at, (_, sql) in enumerate(terms)]
-            rows = rows.selectExpr(*kept, "hashes", "spacing", *layer)
+            rows = rows.selectExpr(*inputs, *layer)
             columns = [(digit, f"_{at}") for at, (digit, _) in enumerate(terms)]
-            terms = _adder_layer(columns)
+            terms = [(digit, sql) for digit, sql in _adder_layer(columns) if digit < digits]
             if len(terms) == len(columns):
                 break
-    return rows.selectExpr(*kept, f"{max(terms)[1]} AS simhash")
+    return rows.selectExpr(*kept, f"{_highest_digit(terms, digits)} AS simhash")
+
+
+def _with_running_counts(texts: DataFrame, widest: int) -> DataFrame:
+    """Add ``running``, if windows this wide need it: by section, the votes for each bit up to every chunk's end.
+
+    A count is an array of binary digits, each for all 64 bit positions. It may wrap around, since only
+    differences within a window are used. Sections overlap by the widest window.
+    """
+    if widest <= _VOTES:
+        return texts
+    chunks = f"int(size(hashes) DIV {_CHUNK})"
+    length = f"least({chunks} - base, {_SECTION + widest // _CHUNK})"
+    ends = f"slice(sequence(base, base + {length}), 2, {length})"
+    added = _count_plus_chunk("element_at(counts, -1)", f"slice(hashes, (upto - 1) * {_CHUNK} + 1, {_CHUNK})")
+    zero = f"array_repeat(0L, {widest.bit_length()})"
+    section = f"aggregate({ends}, array({zero}), (counts, upto) -> concat(counts, array({added})))"
+    return texts.selectExpr("*", f"transform(sequence(0, {chunks}, {_SECTION}), base -> {section}) AS running")
+
+
+def _count_plus_chunk(count: str, chunk: str) -> str:
+    """SQL for a count after a chunk's votes, which with its low digits give new low digits and a single carry."""
+    added = f"array(concat(slice({count}, 1, {_CHUNK_DIGITS}), {chunk}))"
+    digits = [*range(_CHUNK_DIGITS), *[0] * _CHUNK]
+    while len(digits) > _CHUNK_DIGITS + 1:
+        layer = sorted(_adder_layer([(digit, f"terms[{at}]") for at, digit in enumerate(digits)]))
+        added = f"transform({added}, terms -> {array_of(sql for _, sql in layer)})"
+        digits = [digit for digit, _ in layer]
+    lower = f"slice({count}, {_CHUNK_DIGITS + 1}, place - {_CHUNK_DIGITS})"
+    carry = f"aggregate({lower}, terms[{_CHUNK_DIGITS}], (a, b) -> a & b)"
+    updated = f"transform({count}, (digit, place) -> if(place < {_CHUNK_DIGITS}, terms[place], digit ^ {carry}))"
+    return f"transform({added}, terms -> {updated})[0]"
+
+
+def _window_parts(start: str, width: str, digits: int) -> list[Column]:
+    """The running counts before and after a window's whole chunks, its other ``votes``, and a ``bias``.
+
+    The bias completes the subtraction of the counts, takes back the ones that pad the votes, and makes
+    more than half of the window's words reach the highest of the ``digits``.
+    """
+    whole = f"int(if({width} > {_VOTES}, ({width} - pmod(-{start}, {_CHUNK})) DIV {_CHUNK}, 0))"
+    head = f"if({width} > {_VOTES}, pmod(-{start}, {_CHUNK}), 0)"
+    first = f"int(({start} + {head}) DIV {_CHUNK})"
+    loose = f"({width} - {whole} * {_CHUNK})"
+    tail = f"slice(hashes, {start} + {head} + {whole} * {_CHUNK} + 1, {loose} - {head})"
+    section = f"running[int({first} DIV {_SECTION})]"
+    return named(
+        votes=f"concat(slice(hashes, {start} + 1, {head}), {tail})",
+        count_before=f"{section}[{first} % {_SECTION}]",
+        count_after=f"{section}[{first} % {_SECTION} + {whole}]",
+        bias=f"{2 ** (digits - 1)} - {width} DIV 2 - ({_VOTES // 2} - {loose} DIV 2)",
+    )
+
+
+def _highest_digit(terms: list[tuple[int, str]], digits: int) -> str:
+    """SQL for the last of the ``digits`` of a sum that has at most two terms in each."""
+    carry = "0L"
+    for digit in range(digits):
+        a, b, *_ = [name for own, name in terms if own == digit] + ["0L"]
+        highest, carry = f"{a} ^ {b} ^ {carry}", f"(({a} & {b}) | ({carry} & ({a} | {b})))"
+    return highest
 
 
 def _adder_layer(terms: list[tuple[int, str]]) -> list[tuple[int, str]]:
@@ -238,20 +319,24 @@ def _without_hopeless(passages: DataFrame, items: DataFrame, rule: MatchRule) ->
 def _item_windows(items: DataFrame) -> DataFrame:
     """The ``simhash`` of each item's window at every ``start``, in the widest shape that suits the item."""
     shortest, longest = items.selectExpr("coalesce(min(n_words), 1)", "coalesce(max(n_words), 1)").first()
-    suitable = f"filter({_shape_list(window_shapes(shortest, longest))}, s -> s.width + s.stride - 1 <= n_words)"
+    shapes = window_shapes(shortest, longest)
+    widest, _ = shapes[-1]
+    suitable = f"filter({_shape_list(shapes)}, s -> s.width + s.stride - 1 <= n_words)"
     shaped = items.selectExpr(
         "item", "n_words", "transform(words, word -> xxhash64(word)) AS hashes", f"inline(slice({suitable}, -1, 1))"
     )
-    starts = shaped.selectExpr("*", "explode(sequence(0, n_words - width)) AS start")
-    return materialize(with_simhash(starts.withColumn("hashes", F.expr("slice(hashes, start + 1, width)"))))
+    starts = _with_running_counts(shaped, widest).selectExpr("*", "explode(sequence(0, n_words - width)) AS start")
+    return materialize(with_simhash(starts, "start", "width", widest))
 
 
 def _document_probes(docs: DataFrame, shapes: list[tuple[int, int]]) -> DataFrame:
     """One row per window and block. Generated code streams them into the join without copying ``words``."""
     hashed = docs.select(identity(), _words()).selectExpr("*", "transform(words, word -> xxhash64(word)) AS hashes")
-    shaped = hashed.selectExpr("*", f"inline({_shape_list(shapes)})").where("size(hashes) >= width")
+    widest = max((width for width, _ in shapes), default=1)
+    counted = _with_running_counts(hashed, widest)
+    shaped = counted.selectExpr("*", f"inline({_shape_list(shapes)})").where("size(hashes) >= width")
     starts = shaped.selectExpr("*", "explode(sequence(0, size(hashes) - width, stride)) AS start")
-    return _with_keys(with_simhash(starts.withColumn("hashes", F.expr("slice(hashes, start + 1, width)"))))
+    return _with_keys(with_simhash(starts, "start", "width", widest))
 
 
 def _with_keys(windows: DataFrame) -> DataFrame:

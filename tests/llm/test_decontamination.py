@@ -57,11 +57,28 @@ def benchmark(spark):
 
 def test_the_adder_tree_takes_the_majority_of_every_bit(spark):
     rng = random.Random(2)
-    windows = [(size, [rng.getrandbits(64) - 2**63 for _ in range(size)]) for size in [*range(1, 66), 200]]
-    expected = [(size, majority(hashes[:: -(-size // 63)])) for size, hashes in windows]
+    sizes = [*range(1, 66), 126, 127, 128, 129, 200, 255, 256, 257, 1023, 1024, 5000]
+    # The lowest bit gets every vote and the next gets none.
+    windows = [(size, [(rng.getrandbits(62) << 2 | 1) - 2**63 for _ in range(size)]) for size in sizes]
+    windows += [(size, [rng.getrandbits(64) - 2**63 for _ in range(size)]) for size in sizes]
+    expected = sorted((size, majority(hashes)) for size, hashes in windows)
     assert tuples(with_simhash(frame(spark, windows, "size int, hashes array<bigint>").repartition(1))) == expected
 
 
+def test_every_word_of_a_document_window_votes(spark):
+    shapes, lengths = [(12, 4), (63, 16), (64, 17), (255, 61), (600, 149)], (0, 63, 64, 97, 9000)
+    docs = corpus(spark, [(length, " ".join(words(length, length))) for length in lengths])
+    hashes = dict(docs.selectExpr("doc_id", "transform(split(text, ' '), word -> xxhash64(word))").collect())
+    expected = [
+        (length, width, start, majority(hashes[length][start : start + width]))
+        for length in lengths
+        for width, stride in shapes
+        for start in range(0, length - width + 1, stride)
+    ]
+    probes = decontamination._document_probes(docs, shapes).where("block = 0")
+    assert tuples(probes.select("identity.doc_id", "width", "start", "simhash")) == expected
+
+
 def test_every_length_has_a_window_of_most_of_its_size():
     shapes = window_shapes(5, 5000)
     for length in range(5, 5001):
@@ -104,6 +121,22 @@ def test_nine_in_ten_copies_are_found_with_as_many_altered_words_as_the_threshol
     assert len(found) >= 0.9 * len(copies)
 
 
+def test_copies_of_long_items_are_found_with_a_word_inserted_or_deleted(spark):
+    rng = random.Random(6)
+    items = [words(f"long item {size}", size) for size in range(100, 301, 20)]
+    copies = []
+    for key in range(4 * len(items)):
+        # The items and the damage to their copies are made up for the test.
+        copy = list(items[key // 4])
+        place = rng.randrange(len(copy) // 3, 2 * len(copy) // 3)
+        copy[place : place + 1] = [f"inserted{key}", copy[place]] if key % 2 else []
+        copies.append((key, " ".join(words(key, rng.randrange(60)) + copy + words(-key, rng.randrange(60)))))
+    listed = frame(spark, list(enumerate(map(" ".join, [*items, words("short item", 15)]))), BENCHMARK)
+    found = tuples(contaminated_passages(corpus(spark, copies), listed), "doc_id", "item_id")
+    assert len(found) == len(copies)
+    assert found == [(key, key // 4) for key, _ in copies]
+
+
 def test_odd_rows_are_reported_and_filtered_one_by_one(spark, benchmark):
     leak = f"{prose(1, 30_000)} {' '.join(ITEMS[2])}"
     clean = [(1, "same id"), (None, "no id"), (2, None), (3, "twice"), (3, "twice")]
