@@ -7,6 +7,7 @@ from datetime import UTC, datetime
 from statistics import fmean
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -15,6 +16,7 @@ from cardsieve.functions.sql import named
 from cardsieve.operators.boosting import BoosterSettings, TrainingMatrix, cross_validate, fit_classifier
 from cardsieve.operators.encoding import training_vocabulary
 from cardsieve.operators.features.catalog import CATEGORICAL_FEATURES, FEATURES
+from cardsieve.operators.folds import fold_class_weights
 from cardsieve.operators.scoring import out_of_fold_scores, score_users
 from cardsieve.plans.training import fit_last_fold, train_fraud_model, validate_out_of_time
 from cardsieve.queries import training
@@ -57,6 +59,19 @@ def run(spark, medium_data, out_dir):
     return train_fraud_model(spark, *DataFolder(spark, medium_data).paths(TRAIN), str(out_dir), FEW_TREES)
 
 
+@pytest.fixture
+def learner_inputs(monkeypatch):
+    """Collects the weighted rows that the learner gets, by the seed of their fit."""
+    inputs, fit = {}, GBTClassifier.fit
+
+    def recorded(learner, rows):
+        inputs[learner.getSeed()] = rows
+        return fit(learner, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", recorded)
+    return inputs
+
+
 def test_the_default_settings_reach_the_learner(spark):
     learner = BoosterSettings().classifier()
     assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getStepSize()) == (900, 5, 0.035)
@@ -125,9 +140,21 @@ def test_the_learner_gets_more_than_20_000_mail_domains(spark):
     assert model.columns.count() > 20_050 and model.forest.inputs == ["email_domain_zz.example"]
 
 
-def test_a_fit_is_bounded_in_users_but_everyone_is_scored(labelled):
+def test_a_fit_is_bounded_in_users_but_everyone_is_scored(labelled, learner_inputs):
     model = fit_classifier(labelled, replace(FEW_TREES, max_training_users=120))
-    assert model.settings["training_users"] == 120 < labelled.count() == score_users(labelled, model).count()
+    assert learner_inputs[42].count() == 120 < labelled.count() == score_users(labelled, model).count()
+    assert model.settings["training_users"] == labelled.count()
+
+
+def test_a_bounded_fit_takes_its_counts_and_weights_from_all_users(spark, learner_inputs):
+    users = plain_users(spark, 200, fail_count="int(id % 7)", is_fraud="int(id < 37)", fold="int(id % 5 + 1)")
+    settings = BoosterSettings(rounds=1, max_depth=1, max_training_users=60)
+    model = fit_classifier(users, settings)
+    assert (model.settings["training_users"], model.settings["positive_weight"]) == (200, 163 / 37)
+    cross_validate(users, [settings], folds=[1, 5])
+    expected = {0: 163 / 37, **dict(tuples(fold_class_weights(users), "fold", "positive_weight"))}
+    for fold in (0, 1, 5):
+        assert set(tuples(learner_inputs[42 + fold], "is_fraud", "weight")) == {(0, 1), (1, expected[fold])}
 
 
 def test_one_run_keeps_its_fold_models_curves_and_queues(spark, made_up_data, tmp_path):
