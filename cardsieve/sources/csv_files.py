@@ -1,13 +1,17 @@
 """Read headed CSV files as text, splitting large ones over tasks even if their fields hold line breaks.
 
-Spark reads a file with such fields in a single task, because a task cannot know whether its split begins
-inside quotes. Here a first pass notes what each split does to the quoting state, from which the state at
-the start of every split follows. Lines are then joined into records, and Spark parses those.
+The dialect is the forgiving one of Python's ``csv`` module. A quote opens a field only at its start and is an
+ordinary character elsewhere, text after a closing quote belongs to the field, and LF, CRLF and CR all end a record.
+
+Files in which every line is a well-formed record go to Spark's own reader. Any other file it would read in a
+single task, because a task cannot know whether its split begins inside quotes. For those, a first pass notes what
+each split does to the quoting state, from which the state at the start of every split follows. Lines are then
+joined into records and cut into fields.
 """
 
 import csv
 from collections import defaultdict
-from itertools import groupby
+from itertools import count, groupby
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -34,32 +38,37 @@ _ORIGIN_SQL = (
 # No text counts as null, so only a field that is empty and unquoted is null.
 _VERBATIM = {**CSV_DIALECT, "nullValue": "\U0010ffff"}
 
-# A quote opens a field only at its start. Anywhere else in an unquoted field it is an ordinary character.
 _INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_QUOTED_FIELD = rf'(?<![^,\uFEFF])"{_INSIDE_QUOTES}"'
+_QUOTED_FIELD = rf'(?<![^,])"{_INSIDE_QUOTES}"'
 _ENDS_INSIDE_QUOTES = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}\z'
+_WELL_FORMED = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+)(?:,|\z))*+\z'
+_FIELD_AFTER_COMMA = rf',((?:"{_INSIDE_QUOTES}")?+[^,]*+)'
+
+# A line of nothing but these is no record.
+_BLANKS = " \t\r\n"
 
 
 class _Shape(NamedTuple):
     """What files must share to be read in one scan, since Spark maps fields by position."""
 
     header: tuple[str, ...]
-    has_breaks: bool
+    is_plain: bool
 
 
 def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """The fields of all records under their header names, and the ``ORIGIN`` columns.
 
     A file is refused by name if it lacks a required column, has a record with more fields than its header,
-    or never closes a quote. Short records end in nulls, and blank lines are skipped.
+    or never closes a quote. Short records end in nulls, and blank lines are skipped. A name that the header
+    repeats gets the suffix ``.1``, ``.2`` and so on.
     """
     scans = []
     for shape, files in _files_by_shape(spark, path, layout).items():
-        schema = StructType([StructField(name, StringType()) for name in shape.header])
-        if shape.has_breaks:
-            records = _parsed(_joined_lines(spark, files), schema)
-        else:
+        if shape.is_plain:
+            schema = StructType([StructField(name, StringType()) for name in shape.header])
             records = spark.read.csv(files, schema, **_VERBATIM).selectExpr("*", *_ORIGIN_SQL)
+        else:
+            records = _parsed(_joined_lines(spark, files), shape.header)
         scans.append(records.select(*[quoted(name) for name in shape.header if name], *ORIGIN))
     return union_by_name(scans)
 
@@ -67,22 +76,22 @@ def read_csv(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
 def _files_by_shape(spark: SparkSession, path: str, layout: Layout) -> dict[_Shape, list[str]]:
     """Skim the files as plain lines. One short row per file is collected, like Spark's own file listing."""
     line = F.col("value")
-    breaks = _has_odd_quotes(line) | F.expr(r"instr(value, '\r') BETWEEN 1 AND length(value) - 1")
+    # Spark's reader would skip a line of control characters as blank.
+    plain = (~line.contains('"') | line.rlike(_WELL_FORMED)) & line.rlike(r"[^\x00-\x20]")
     first_line = f"min_by(left(value, {MAX_HEADER_CHARS + 1}), struct(_split.file_block_start, _record))"
     summaries = (
-        _lines(spark, path)
-        .where(r"value NOT IN ('', '\r')")
+        spark.read.text(path)
+        .selectExpr("value", *_ORIGIN_SQL)
+        .where(_is_filled(line))
         .groupBy("_split.file_path")
-        .agg(F.expr(first_line), F.bool_or(breaks), F.max(_field_count(line)))
+        .agg(F.expr(first_line), F.bool_and(plain) & (F.min("_split.file_block_start") == 0), F.max(_field_count(line)))
     )
     found = []
-    for file, first_line, has_breaks, most_fields in sorted(summaries.collect()):
-        if len(first_line) > MAX_HEADER_CHARS or "\r" in first_line[:-1]:
-            raise MalformedInputError(f"{file} does not begin with a header that a line feed ends")
-        header = tuple(next(csv.reader([first_line.removeprefix("\N{BYTE ORDER MARK}")])))
-        if most_fields > len(header) and not has_breaks:
+    for file, first_line, is_plain, most_fields in sorted(summaries.collect()):
+        header = _header(first_line, file)
+        if is_plain and most_fields > len(header):
             raise MalformedInputError(f"{file} has a record with more fields than its header")
-        found.append((file, _Shape(header, has_breaks)))
+        found.append((file, _Shape(header, is_plain)))
     if not found:
         raise MissingColumnError(f"{path} holds no CSV file with a header line")
 
@@ -94,12 +103,26 @@ def _files_by_shape(spark: SparkSession, path: str, layout: Layout) -> dict[_Sha
     return groups
 
 
-def _lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
-    return spark.read.text(paths, lineSep="\n").selectExpr("value", *_ORIGIN_SQL)
+def _header(line: str, file: str) -> tuple[str, ...]:
+    names = next(csv.reader([line + "\n"]))
+    if len(line) > MAX_HEADER_CHARS or "\n" in names[-1]:
+        raise MalformedInputError(f"{file} does not begin with a header of one short line")
+    earlier = defaultdict(count)
+    repeats = [next(earlier[name.lower()]) for name in names]
+    return tuple(f"{name}.{repeat}" if repeat else name for name, repeat in zip(names, repeats))
+
 
+def _ended_lines(spark: SparkSession, files: list[str]) -> DataFrame:
+    """Every line with its own line end, which is part of the value if it lies inside quotes."""
+    line = F.concat("value", F.lit("\n"))
+    has_bare_return = F.instr("value", "\r").between(1, F.length("value") - 1)
+    pieces = F.when(has_bare_return, F.split(line, r"(?<=\r)(?!\n)")).otherwise(F.array(line))
+    lines = spark.read.text(files, lineSep="\n").select(F.explode(pieces).alias("value"), F.expr(_ORIGIN_SQL[0]))
+    return lines.selectExpr("*", _ORIGIN_SQL[1])
 
-def _has_odd_quotes(line: Column) -> Column:
-    return (F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))) % 2 == 1
+
+def _is_filled(line: Column) -> Column:
+    return F.ltrim(line, F.lit(_BLANKS)) != ""
 
 
 def _field_count(record: Column) -> Column:
@@ -115,11 +138,11 @@ def _joined_lines(spark: SparkSession, files: list[str]) -> DataFrame:
     """
     line = F.col("value")
     effects = {
-        "opens": _has_odd_quotes(line) & line.rlike(_ENDS_INSIDE_QUOTES),
-        "closes": _has_odd_quotes(line) & ~F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
-        "filled": ~line.isin("", "\r"),
+        "opens": line.contains('"') & line.rlike(_ENDS_INSIDE_QUOTES),
+        "closes": line.contains('"') & ~F.concat(F.lit('"'), line).rlike(_ENDS_INSIDE_QUOTES),
+        "filled": _is_filled(line),
     }
-    lines = materialize(_lines(spark, files).withColumns(effects))
+    lines = materialize(_ended_lines(spark, files).withColumns(effects))
     # The end of a record that began in an earlier split moves there, so every split now begins outside quotes.
     home = "if(_record <= continued_until, owner, _split.file_block_start)"
     moved = join_by_size(lines, _split_beginnings(lines), "_split", spread="_record").selectExpr(
@@ -143,7 +166,7 @@ def _joined_lines(spark: SparkSession, files: list[str]) -> DataFrame:
         .where("lines[0].counts")
     )
     return records.selectExpr(
-        r"regexp_replace(array_join(lines.value, '\n'), '\r\\z', '') AS value",
+        r"trim(TRAILING '\r\n' FROM array_join(lines.value, '')) AS value",
         "_split",
         "bigint(row_number() OVER (PARTITION BY _split ORDER BY number)) AS _record",
     )
@@ -167,7 +190,7 @@ def _split_beginnings(lines: DataFrame) -> DataFrame:
     )
     splits = sorted(summaries.withColumn("ends_inside", F.expr(ends_inside)).drop("marks").collect())
     beginnings = []
-    for _, of_file in groupby(splits, lambda split: split["_split"].file_path):
+    for file, of_file in groupby(splits, lambda split: split["_split"].file_path):
         inside, owner, header_seen = False, 0, False
         for split in of_file:
             all_continued = inside and split.first_close is None
@@ -176,16 +199,22 @@ def _split_beginnings(lines: DataFrame) -> DataFrame:
             beginnings.append({**split["_split"].asDict(), "continued_until": until, "owner": owner, "header": header})
             owner = owner if all_continued else split["_split"].file_block_start
             inside, header_seen = split.ends_inside[inside], header_seen or header >= 0
+        if inside:
+            raise MalformedInputError(f"{file} has a quote that is never closed")
     table = lines.sparkSession.createDataFrame(pa.Table.from_pylist(beginnings))
     return table.selectExpr("struct(file_path, file_block_start) AS _split", "continued_until", "owner", "header")
 
 
-def _parsed(records: DataFrame, schema: StructType) -> DataFrame:
+def _parsed(records: DataFrame, header: tuple[str, ...]) -> DataFrame:
     record = F.col("value")
-    fault = F.when(record.contains('"') & record.rlike(_ENDS_INSIDE_QUOTES), " has a quote that is never closed").when(
-        _field_count(record) > len(schema), " has a record with more fields than its header"
-    )
-    checked = F.when(fault.isNull(), record).otherwise(F.raise_error(F.concat("_split.file_path", fault)))
-    positional = ", ".join(f"_{place} string" for place in range(len(schema)))
-    fields = F.from_csv(checked, positional, {**_VERBATIM, "header": False})
-    return records.select(F.inline(F.array(fields)), *ORIGIN).toDF(*schema.names, *ORIGIN)
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA))
+    cut = records.withColumn("fields", F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ",")))
+    complaint = F.concat("_split.file_path", F.lit(" has a record with more fields than its header"))
+    checked = F.when(F.size("fields") <= len(header), F.col("fields")).otherwise(F.raise_error(complaint))
+    return cut.select(*[_unquoted(F.get(checked, place)).alias(name) for place, name in enumerate(header)], *ORIGIN)
+
+
+def _unquoted(field: Column) -> Column:
+    inside, after = (F.regexp_extract(field, rf'(?s)\A"({_INSIDE_QUOTES})"(.*)', group) for group in (1, 2))
+    unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+    return F.when(field.startswith('"'), unescaped).when(field != "", field)

@@ -2,6 +2,7 @@
 
 import csv
 import gzip
+import io
 import random
 
 import pyarrow.parquet as pq
@@ -12,7 +13,7 @@ from cardsieve.functions.text import NULL_WORDS
 from cardsieve.plans.loading import load_transactions, load_users
 from cardsieve.queries.inputs import input_quality_report
 from cardsieve.settings import USER_ID_TYPE, USER_TIME_FORMAT
-from cardsieve.sources.csv_files import read_csv
+from cardsieve.sources.csv_files import ORIGIN, read_csv
 from cardsieve.sources.layouts import TRANSACTION_FILES, MalformedInputError, MissingColumnError
 from cardsieve.sources.readers import read_transactions, read_users
 from cardsieve.sources.sinks import CSV_WRITE_OPTIONS
@@ -124,10 +125,70 @@ def test_records_that_would_lose_values_are_refused(spark, tmp_path, records, fa
         read_transactions(spark, str(tmp_path)).collect()
 
 
-def test_a_file_without_line_feeds_is_refused(spark, tmp_path):
-    path = write_csv(tmp_path / "log.csv", ["id_user", "timestamp_tr"], [1, "t"], line_end="\r")
-    with pytest.raises(MalformedInputError, match="line feed"):
-        read_transactions(spark, path)
+def test_a_file_without_line_feeds_is_read(spark, tmp_path):
+    path = write_csv(tmp_path / "log.csv", ["id_user", "timestamp_tr"], [1, "t"], [2, "u"], line_end="\r")
+    assert tuples(read_transactions(spark, path), "tx_seq", "id_user", "timestamp_tr") == [(1, 1, "t"), (2, 2, "u")]
+
+
+def test_a_header_that_spans_lines_is_refused_and_repeated_names_are_told_apart(spark, tmp_path):
+    with pytest.raises(MalformedInputError, match="header of one short line"):
+        read_transactions(spark, write_csv(tmp_path / "a.csv", ["id_user", "timestamp_tr", "two\nlines"], [1, "t"]))
+    path = write_csv(tmp_path / "b.csv", ["id_user", "timestamp_tr", "status", "Status"], [1, "t", "a", "b"])
+    assert tuples(read_transactions(spark, path), "status", "`Status.1`") == [("a", "b")]
+
+
+@pytest.mark.parametrize(
+    "record, email, gender",
+    [('5" screen,"one\n7,two",6" pad', "one\n7,two", '6" pad'), ('5" screen,"one\ntwo",x', "one\ntwo", "x")],
+)
+def test_an_inch_mark_beside_a_field_of_two_lines_leaves_one_user(spark, tmp_path, record, email, gender):
+    (tmp_path / "users.csv").write_text(f"id_user,timestamp_reg,device,email,gender\n1,2025-01-01,{record}\n")
+    users = read_users(spark, str(tmp_path))
+    assert tuples(users, "id_user", "device", "email", "gender") == [(1, '5" screen', email, gender)]
+
+
+def standard_records(text):
+    """What Python's csv module reads, without blank lines; None if the text ends inside quotes."""
+    lines = io.StringIO(text + "\nlast", newline="").readlines()
+    reader, records = csv.reader(lines), []
+    for fields in reader:
+        if lines[reader.line_num - 1].strip(" \t\r\n"):
+            records.append(fields)
+    return records[:-1] if records[-1] == ["last"] else None
+
+
+@pytest.mark.parametrize("split_bytes", [23, 160, 10**6])
+def test_raw_bytes_are_read_as_by_the_standard_library(spark, tmp_path, split_bytes):
+    rng, header, expected = random.Random(split_bytes), ["id_user", "timestamp_tr", *"abcd"], []
+    pieces = [*'aé""",, \t\\\0#', '""', ',"', '",', "\n", "\r", "\r\n"]
+    for file_no in range(24):
+        text = ",".join(header)
+        while len(text) < 40 + 25 * file_no:
+            addition = "".join(rng.choices(pieces, k=rng.randint(0, 14)))
+            records = standard_records(addition)
+            if records is not None and all(len(fields) <= len(header) for fields in records):
+                text += rng.choice(["\n", "\r", "\r\n"]) + addition
+        start = rng.choice(["", "\N{BYTE ORDER MARK}", " \n" * 30])
+        (tmp_path / f"{file_no:02d}.csv").write_bytes((start + text).encode())
+        expected += [fields + [""] * (len(header) - len(fields)) for fields in standard_records(text)[1:]]
+    sizes = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "8"}
+    with session_settings(spark, sizes):
+        records = read_csv(spark, str(tmp_path), TRANSACTION_FILES)
+    in_order = sorted(records.select(*ORIGIN, *header).collect())
+    assert [[field or "" for field in row[2:]] for row in in_order] == expected
+
+
+def test_well_formed_lines_with_stray_quotes_need_no_second_pass(spark, tmp_path):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices('a"", \t\\#é', k=rng.randint(0, 4))) for _ in range(6000)]
+    fields = ['"' + text.replace('"', '""') + '"' if text[:1] == '"' or "," in text else text for text in texts]
+    lines = [f"{seq},{fields[seq]},{fields[-seq]}" + rng.choice(["\n", "\r", "\r\n"]) for seq in range(3000)]
+    (tmp_path / "log.csv").write_bytes(("id_user,timestamp_tr,device\n" + "".join(lines)).encode())
+    records = read_csv(spark, str(tmp_path), TRANSACTION_FILES).fillna("")
+    assert [file.endswith("log.csv") for file in records.inputFiles()] == [True]
+    assert tuples(records.selectExpr("int(id_user)", "timestamp_tr", "device")) == [
+        (seq, texts[seq], texts[-seq]) for seq in range(3000)
+    ]
 
 
 def test_a_parquet_folder_keeps_every_column_and_names_a_file_without_a_required_one(spark, tmp_path):
