@@ -34,7 +34,7 @@ WHITE_SPACE = _ASCII_WHITE_SPACE + "".join(
     map(chr, [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
 )
 
-# The file, group, record and unit separators, which also pad the free text of a log.
+# The file, group, record and unit separators, which also pad the free text of an export.
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
 # Forms of address that are not part of a card holder's name.
@@ -80,9 +80,9 @@ def trim_white_space(text: Column, also: str = "") -> Column:
     return F.btrim(text, F.when(is_ascii, _ASCII_WHITE_SPACE + also).otherwise(WHITE_SPACE + also))
 
 
-def normalize_text(text: Column, also_trimmed: str = SEPARATORS) -> Column:
+def normalize_text(text: Column) -> Column:
     """Trim and lower-case. Null and null words become ``missing``; blank text becomes empty."""
-    return F.when(~is_null_word(text), F.lower(trim_white_space(text, also_trimmed))).otherwise(MISSING)
+    return F.when(~is_null_word(text), F.lower(trim_white_space(text, SEPARATORS))).otherwise(MISSING)
 
 
 def is_stated(normalized: Column) -> Column:

@@ -7,7 +7,7 @@ _NULL_WORDS = """('', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN',
     '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null')"""
 
 _SPACE = r"[\t-\r\x{85}\p{Z}]"
-_LOG_PADDING = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
+_TEXT_PADDING = r"[\t-\r\x{1c}-\x{1f}\x{85}\p{Z}]"
 
 HISTORY = "PARTITION BY id_user ORDER BY timestamp_tr NULLS LAST, tx_seq"
 
@@ -22,8 +22,8 @@ def _trimmed(column: str, padding: str = _SPACE) -> str:
     return f"regexp_replace({column}, '^{padding}+|{padding}+$', '', 'g')"
 
 
-def _normalized(column: str, padding: str = _LOG_PADDING) -> str:
-    return f"coalesce(lower({_trimmed(without_null_words(column), padding)}), 'missing')"
+def _normalized(column: str) -> str:
+    return f"coalesce(lower({_trimmed(without_null_words(column), _TEXT_PADDING)}), 'missing')"
 
 
 def _time(text: str) -> str:
@@ -94,10 +94,10 @@ def profiles_of(users: str) -> str:
     SELECT * FROM (
         SELECT id_user,
             {_time("registered")} AS timestamp_reg,
-            {_normalized("traffic_type", _SPACE)} AS traffic_type,
-            {_normalized("gender", _SPACE)} AS gender,
-            {_normalized("reg_country", _SPACE)} AS reg_country,
-            {_normalized("email", _SPACE)} AS email,
+            {_normalized("traffic_type")} AS traffic_type,
+            {_normalized("gender")} AS gender,
+            {_normalized("reg_country")} AS reg_country,
+            {_normalized("email")} AS email,
             {without_null_words("device")} AS device,
             CASE WHEN is_fraud IN (0, 1) THEN is_fraud END AS is_fraud
         FROM (SELECT *, {_trimmed("timestamp_reg")} AS registered FROM {users} WHERE id_user IS NOT NULL))
