@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import array_of_names
+from cardsieve.functions.sql import array_of, array_of_names, named
 from cardsieve.functions.text import MISSING
 from cardsieve.operators.features.catalog import BASE_INPUTS, CATEGORICAL_FEATURES, category_cells, feature_cells
+from cardsieve.operators.features.measures import or_undefined
 from cardsieve.operators.ordering import numbered
 from cardsieve.operators.skew import join_by_size
 from cardsieve.sources.scratch import materialize
@@ -22,6 +23,17 @@ def indicator_name(feature: str) -> str:
     return f"concat('{feature}_', coalesce({feature}, '{MISSING}'))"
 
 
+def base_values() -> str:
+    """SQL for the array of a user's base inputs."""
+    return array_of(f"double({name})" for name in BASE_INPUTS)
+
+
+def with_defined_inputs(features: DataFrame) -> DataFrame:
+    """Feature rows from any source as a model sees them: -1 for what is no finite number, and no null category."""
+    numbers = {name: F.expr(or_undefined(f"try_cast({name} AS double)")) for name in BASE_INPUTS}
+    return features.withColumns(numbers).fillna(MISSING, list(CATEGORICAL_FEATURES))
+
+
 def training_vocabulary(labelled: DataFrame) -> DataFrame:
     """The ordered model inputs: ``column_pos``, ``column_name``, ``feature``, ``category`` and ``users``.
 
@@ -52,6 +64,26 @@ def input_cells(features: DataFrame, vocabulary: DataFrame, keys: Sequence[str]
     return placed.select(*keys, "column_pos", "column_name", "input_value")
 
 
+def input_vectors(features: DataFrame, vocabulary: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Every user's sparse vector in the layout of a ``training_vocabulary``: ``positions`` and ``input_values``.
+
+    It holds all base inputs and the indicators that are set. Their positions come from a join, so the vocabulary
+    may be of any size, and a category that it lacks sets none. Only the category names take part in that join.
+    """
+    names = features.selectExpr(
+        "id_user", f"explode({array_of(map(indicator_name, CATEGORICAL_FEATURES))}) AS column_name"
+    )
+    placed = join_by_size(names, vocabulary.select("column_name", "column_pos"), "column_name", "left", "id_user")
+    indicators = placed.groupBy("id_user").agg(*named(_set="sort_array(collect_list(column_pos))"))
+    numbers = features.selectExpr("id_user", *carry, f"{base_values()} AS _numbers")
+    return numbers.join(indicators, "id_user").selectExpr(
+        "id_user",
+        *carry,
+        f"concat(sequence(0L, {len(BASE_INPUTS) - 1}L), _set) AS positions",
+        "concat(_numbers, array_repeat(1D, size(_set))) AS input_values",
+    )
+
+
 def unseen_categories(features: DataFrame, vocabulary: DataFrame) -> DataFrame:
     """The category values that have no indicator, with the number and share of users who have them."""
     counts = materialize(category_cells(features).groupBy("feature", "category").agg(F.count("*").alias("users")))

@@ -27,6 +27,7 @@ from cardsieve.sources.scratch import materialize
 from cardsieve.sources.sinks import write_audit_trail, write_importance, write_json, write_table
 
 MODEL = "model"
+FITS = "fits"
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +52,12 @@ def train_fraud_model(
 
     Fills ``out_dir`` with ``oof_scores``, ``validation_curve``, ``feature_importance``, ``false_alarm_audit``,
     ``misclassified_users``, ``ranked_cohorts``, the ``model`` with all folds, of which the last is in service,
-    and, once all that is complete, ``summary``.
+    and, once all that is complete, ``summary``. Each finished fold is committed to ``fits``, so a run that is
+    started again after a stop fits only the other folds. Other users or settings start afresh.
     """
     lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
     folded = folded_features(lines, users, settings)
-    (model,) = cross_validate(folded, [settings])
+    (model,) = cross_validate(folded, [settings], progress_dir=f"{out_dir}/{FITS}")
     scored = materialize(out_of_fold_scores(folded, model))
     best = best_threshold(scored).first()
 
@@ -86,7 +88,7 @@ def fit_last_fold(
 ) -> str:
     """Save the fold that ``train_fraud_model`` puts in service, without the others. Returns the model's folder."""
     lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
-    (model,) = cross_validate(folded_features(lines, users, settings), [settings], folds=[FOLDS])
+    (model,) = cross_validate(folded_features(lines, users, settings), [settings], [FOLDS], f"{out_dir}/{FITS}")
     save_model(model, f"{out_dir}/{MODEL}")
     return f"{out_dir}/{MODEL}"
 
@@ -97,7 +99,7 @@ def fit_service_model(
     """Fit on all labelled users and save to ``out_dir/model``. Returns it as reloaded, with their scores."""
     lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
     labelled = materialize(labelled_features(lines, users))
-    save_model(fit_classifier(labelled, settings), f"{out_dir}/{MODEL}")
+    save_model(fit_classifier(labelled, settings, f"{out_dir}/{FITS}"), f"{out_dir}/{MODEL}")
     model = load_model(spark, f"{out_dir}/{MODEL}")
     return model, score_users(labelled, model)
 
@@ -119,10 +121,12 @@ def folded_features(lines: DataFrame, users: DataFrame, settings: BoosterSetting
     return join_by_size(labelled, folds, spread="id_user")
 
 
-def validation_curve(lines: DataFrame, users: DataFrame, settings: BoosterSettings = BoosterSettings()) -> DataFrame:
+def validation_curve(
+    lines: DataFrame, users: DataFrame, settings: BoosterSettings = BoosterSettings(), progress_dir: str | None = None
+) -> DataFrame:
     """Every fold's held-out log loss after every tree, to see how many trees are worth growing."""
     folded = folded_features(lines, users, settings)
-    (model,) = cross_validate(folded, [settings])
+    (model,) = cross_validate(folded, [settings], progress_dir=progress_dir)
     return _held_out_curve(folded, model)
 
 
@@ -136,10 +140,13 @@ def _held_out_curve(folded: DataFrame, model: FraudModel) -> DataFrame:
     )
 
 
-def compare_settings(lines: DataFrame, users: DataFrame, candidates: Sequence[BoosterSettings]) -> DataFrame:
+def compare_settings(
+    lines: DataFrame, users: DataFrame, candidates: Sequence[BoosterSettings], progress_dir: str | None = None
+) -> DataFrame:
     """One row per candidate with its best out-of-fold F1 on the same folds. The earliest wins a tie."""
     folded = folded_features(lines, users, candidates[0])
     labelled_users = folded.count()
+    models = cross_validate(folded, candidates, progress_dir=progress_dir)
     results = [
         best_threshold(out_of_fold_scores(folded, model)).selectExpr(
             f"{setting_no} AS setting_no",
@@ -150,19 +157,23 @@ def compare_settings(lines: DataFrame, users: DataFrame, candidates: Sequence[Bo
             "threshold",
             "f1",
         )
-        for setting_no, (settings, model) in enumerate(zip(candidates, cross_validate(folded, candidates)), 1)
+        for setting_no, (settings, model) in enumerate(zip(candidates, models), 1)
     ]
     rank = F.row_number().over(Window.orderBy(F.desc("f1"), "setting_no"))
     return union_by_name(results).withColumn("is_best", rank == 1)
 
 
 def validate_out_of_time(
-    lines: DataFrame, users: DataFrame, cutoff: datetime, settings: BoosterSettings = BoosterSettings()
+    lines: DataFrame,
+    users: DataFrame,
+    cutoff: datetime,
+    settings: BoosterSettings = BoosterSettings(),
+    progress_dir: str | None = None,
 ) -> DataFrame:
     """Score the users who registered at or after ``cutoff`` with a model fitted on all other labelled users."""
     labelled = materialize(labelled_features(lines, users, carry=["timestamp_reg"]))
     held_out = F.coalesce(F.col("timestamp_reg") >= cutoff.replace(tzinfo=cutoff.tzinfo or UTC), F.lit(False))
-    model = fit_classifier(labelled.where(~held_out), settings)
+    model = fit_classifier(labelled.where(~held_out), settings, progress_dir)
     return score_users(labelled.where(held_out), model).selectExpr(
         "id_user", "is_fraud", f"{model.settings['training_users']}L AS training_users", "fraud_proba"
     )

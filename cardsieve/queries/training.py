@@ -9,6 +9,8 @@ from cardsieve.operators import encoding, folds
 from cardsieve.operators.boosting import BoosterSettings, cross_validate
 from cardsieve.operators.importance import top_features
 from cardsieve.operators.scoring import out_of_fold_scores
+from cardsieve.operators.screening import screening_rules
+from cardsieve.operators.training_matrix import input_bins
 from cardsieve.plans import scoring, training
 from cardsieve.queries.data_folder import TEST, TRAIN, DataFolder, output_folder
 from cardsieve.sources.models import load_model, save_columns
@@ -34,6 +36,22 @@ def training_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoding.input_cells(labelled, encoding.training_vocabulary(labelled), ["id_user", "is_fraud"])
 
 
+def training_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled users' model inputs as one sparse vector each, for any learner."""
+    labelled = materialize(DataFolder(spark, data_dir).labelled_features())
+    return encoding.input_vectors(labelled, materialize(encoding.training_vocabulary(labelled)), ["is_fraud"])
+
+
+def training_input_bins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The value ranges of each numeric input that the trees can tell apart, with their users."""
+    return input_bins(DataFolder(spark, data_dir).labelled_features())
+
+
+def fraud_screening_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A few short rules that separate fraud from honest users best, for screening by hand."""
+    return screening_rules(materialize(DataFolder(spark, data_dir).labelled_features()))
+
+
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled user's fold."""
     data = DataFolder(spark, data_dir)
@@ -97,10 +115,12 @@ def fit_weighted_classifier(
     return scored.select("id_user", "is_fraud", weight, "fraud_proba", F.lit(rounds).alias("rounds"))
 
 
-def cross_validation_curve(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+def cross_validation_curve(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
     """Every fold's held-out log loss after every tree."""
     data = DataFolder(spark, data_dir)
-    return training.validation_curve(data.lines(), data.users(labelled=True), BoosterSettings(rounds))
+    return training.validation_curve(data.lines(), data.users(labelled=True), BoosterSettings(rounds), _fits(out_dir))
 
 
 def trained_top_features(
@@ -108,20 +128,31 @@ def trained_top_features(
 ) -> DataFrame:
     """Train the fold models, export the gain of all inputs and return the 100 most important."""
     data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
-    (model,) = cross_validate(training.folded_features(data.lines(), data.users(labelled=True), settings), [settings])
+    folded = training.folded_features(data.lines(), data.users(labelled=True), settings)
+    (model,) = cross_validate(folded, [settings], progress_dir=_fits(out_dir))
     importance = training.export_importance(model, output_folder(spark, out_dir))
     return top_features(importance).select("importance_rank", "feature", "gain_importance", "folds_used")
 
 
-def tune_booster_settings(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+def tune_booster_settings(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
     """Compare tree depths and learning rates by cross-validated F1."""
     data = DataFolder(spark, data_dir)
     candidates = [BoosterSettings(rounds, depth, rate) for depth in COMPARED_DEPTHS for rate in COMPARED_LEARNING_RATES]
-    return training.compare_settings(data.lines(), data.users(labelled=True), candidates)
+    return training.compare_settings(data.lines(), data.users(labelled=True), candidates, _fits(out_dir))
 
 
-def out_of_time_validation(spark: SparkSession, data_dir: str, rounds: int = ROUNDS) -> DataFrame:
+def out_of_time_validation(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
     """Score the users who registered from ``HELD_OUT_FROM`` on with a model of the earlier ones."""
     data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
-    scored = training.validate_out_of_time(data.lines(), data.users(labelled=True), HELD_OUT_FROM, settings)
+    lines, users = data.lines(), data.users(labelled=True)
+    scored = training.validate_out_of_time(lines, users, HELD_OUT_FROM, settings, _fits(out_dir))
     return scored.withColumn("rounds", F.lit(rounds))
+
+
+def _fits(out_dir: str | None) -> str | None:
+    """Where finished fits are kept for a rerun. Without an output folder there can be none."""
+    return out_dir and f"{out_dir}/{training.FITS}"

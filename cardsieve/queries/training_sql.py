@@ -1,4 +1,4 @@
-"""DuckDB statements of those results in ``training`` that do not depend on a shuffle or a fit."""
+"""DuckDB statements of those results in ``training`` that do not depend on a random draw."""
 
 from cardsieve.operators.features.catalog import BASE_INPUTS
 from cardsieve.queries.features_sql import LABELLED_FEATURES, cells_of
@@ -18,3 +18,67 @@ SELECT id_user, is_fraud, dense_rank() OVER (ORDER BY category IS NOT NULL, feat
     coalesce(feature || '_' || category, feature) AS column_name, coalesce(feature_value, 1) AS input_value
 FROM ({LABELLED_CELLS})
 """
+
+TRAINING_VECTORS = f"""
+SELECT id_user, is_fraud, list(column_pos ORDER BY column_pos) AS positions,
+    list(input_value ORDER BY column_pos) AS input_values
+FROM ({TRAINING_MATRIX}) GROUP BY id_user, is_fraud
+"""
+
+_BINNED = f"""
+WITH matrix AS MATERIALIZED (SELECT * REPLACE (input_value::FLOAT::DOUBLE AS input_value) FROM ({TRAINING_MATRIX})),
+ranked AS (
+    SELECT *, if(count(DISTINCT input_value) OVER input <= 256, dense_rank() OVER ascending,
+        (rank() OVER ascending - 1) * 256 // count(*) OVER input) AS place
+    FROM matrix WHERE column_pos < 64
+    WINDOW input AS (PARTITION BY column_pos), ascending AS (PARTITION BY column_pos ORDER BY input_value)),
+binned AS MATERIALIZED (SELECT *, min(input_value) OVER (PARTITION BY column_pos, place) AS lower_bound FROM ranked)
+"""
+
+INPUT_BINS = f"""{_BINNED}
+SELECT column_pos, (row_number() OVER (PARTITION BY column_pos ORDER BY lower_bound) - 1)::INT AS bin_no,
+    lower_bound, count(*) AS users
+FROM binned GROUP BY column_pos, lower_bound
+"""
+
+
+def _merit(gradient: str, hessian: str) -> str:
+    return f"greatest(abs({gradient}) - 0.2, 0) ** 2 / ({hessian} + 2)"
+
+
+def _tree_level(level: int) -> str:
+    """Tries every test in every node of ``users_<level>``, and applies the best to give the next such table."""
+    return f"""
+    splits_{level} AS (
+        SELECT *, {_merit("g", "h")} + {_merit("all_g - g", "all_h - h")} - {_merit("all_g", "all_h")} AS gain
+        FROM (SELECT met, column_pos, lower_bound, failed, passed, sum(g) AS g, sum(h) AS h
+              FROM users_{level} JOIN passes USING (id_user) GROUP BY ALL)
+        JOIN (SELECT met, sum(g) AS all_g, sum(h) AS all_h FROM users_{level} GROUP BY met) USING (met)
+        WHERE least(h, all_h - h) >= 3 AND gain >= 0.1
+        QUALIFY row_number() OVER (PARTITION BY met ORDER BY gain DESC, column_pos, h DESC, lower_bound DESC) = 1),
+    users_{level + 1} AS MATERIALIZED (
+        SELECT users.* REPLACE (
+            if(split.gain IS NULL, users.met, users.met || [coalesce(passes.passed, split.failed)]) AS met)
+        FROM users_{level} users LEFT JOIN splits_{level} split ON split.met = users.met
+        LEFT JOIN passes ON (passes.id_user, passes.column_pos, passes.lower_bound)
+            = (users.id_user, split.column_pos, split.lower_bound))"""
+
+
+SCREENING_RULES = f"""{_BINNED},
+passes AS MATERIALIZED (
+    SELECT id_user, tests.* FROM matrix JOIN (
+        SELECT DISTINCT column_pos, lower_bound, printf('%s < %.6f', column_name, lower_bound) AS failed,
+            printf('%s >= %.6f', column_name, lower_bound) AS passed
+        FROM binned) tests ON tests.column_pos = matrix.column_pos AND input_value >= lower_bound
+    UNION ALL SELECT id_user, column_pos, 1, 'NOT ' || column_name, column_name FROM matrix WHERE column_pos >= 64),
+users_0 AS MATERIALIZED (
+    SELECT id_user, is_fraud, []::VARCHAR[] AS met,
+        round_even(weight * (0.5 - is_fraud) * 2 ** 18, 0) / 2 ** 18 AS g,
+        round_even(weight * 2 ** 16, 0) / 2 ** 18 AS h
+    FROM (SELECT *, if(is_fraud = 1, sum(1 - is_fraud) OVER () / sum(is_fraud) OVER (), 1) AS weight
+          FROM matrix WHERE column_pos = 0)),
+{",".join(map(_tree_level, range(3)))}
+SELECT if(met = [], 'true', array_to_string(met, ' AND ')) AS rule, count(*) AS users, sum(is_fraud)::BIGINT AS frauds,
+    avg(is_fraud) AS fraud_rate
+FROM users_3 GROUP BY met
+"""

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.cardsieve.hotKeyRows"
 TABLE_BUCKETS = "spark.cardsieve.tableBuckets"
+USERS_PER_FIT = "spark.cardsieve.usersPerFit"
 USER_ID_TYPE = "spark.cardsieve.userIdType"
 LOG_TIME_FORMAT = "spark.cardsieve.logTimeFormat"
 USER_TIME_FORMAT = "spark.cardsieve.userTimeFormat"
@@ -36,6 +37,11 @@ def table_buckets(spark: SparkSession) -> int:
     return int(spark.conf.get(TABLE_BUCKETS, None) or shuffle_partitions(spark))
 
 
+def users_per_fit(spark: SparkSession) -> int:
+    """The most users for which a fit stays in one task, where each takes about 400 bytes."""
+    return int(spark.conf.get(USERS_PER_FIT, "500000"))
+
+
 def user_id_type(spark: SparkSession) -> str:
     """The SQL type that ``id_user`` is read as: ``bigint``, or ``string`` for ids such as UUIDs."""
     id_type = spark.conf.get(USER_ID_TYPE, "bigint")

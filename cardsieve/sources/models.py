@@ -1,16 +1,15 @@
 """Save and load models.
 
-A model is two Parquet tables and, optionally, its settings. ``save_model`` puts them into a new subfolder,
-which counts once an empty file of its name appears in ``_commits``. A save that is stopped therefore
-leaves the earlier model, or none. A folder that just holds the tables can be loaded too.
+A model is two Parquet tables and, optionally, its settings. ``save_model`` publishes them in one step, so a
+save that is stopped leaves the earlier model, or none. A folder that just holds the tables can be loaded too.
 """
 
 import json
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.operators.model import COLUMNS_SCHEMA, TREES_SCHEMA, FraudModel
+from cardsieve.sources.commits import latest_content, publishing
 from cardsieve.sources.filesystem import SharedPath
 from cardsieve.sources.sinks import write_json, write_table
 
@@ -22,12 +21,11 @@ SETTINGS = "model_settings.json"
 def save_model(model: FraudModel, folder: str) -> None:
     """Publish the column list, the trees and the settings in one step, in place of any earlier model."""
     spark = model.trees.sparkSession
-    name = f"{SharedPath(spark, f'{folder}/_commits').child_count() + 1:06d}-{uuid.uuid4().hex}"
-    save_columns(model.columns, f"{folder}/{name}")
-    write_table(model.trees.coalesce(1), f"{folder}/{name}", TREES)
     about = {"service_fold": model.service_fold, "tuned_threshold": model.tuned_threshold, "settings": model.settings}
-    write_json(spark, about, f"{folder}/{name}", SETTINGS)
-    SharedPath(spark, f"{folder}/_commits/{name}").create_file()
+    with publishing(spark, folder) as name:
+        save_columns(model.columns, f"{folder}/{name}")
+        write_table(model.trees.coalesce(1), f"{folder}/{name}", TREES)
+        write_json(spark, about, f"{folder}/{name}", SETTINGS)
 
 
 def load_model(spark: SparkSession, folder: str) -> FraudModel:
@@ -52,5 +50,4 @@ def load_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _bundle(spark: SparkSession, folder: str) -> str:
-    commits = SharedPath(spark, f"{folder}/_commits").children()
-    return f"{folder}/{commits[-1]}" if commits else folder
+    return latest_content(spark, folder) or folder

@@ -32,11 +32,11 @@ def lasting_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute the rows once, store them durably and read them from there from now on."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -46,13 +46,6 @@ def materialize_counted(rows: DataFrame, measure: str = "count(1)") -> tuple[Dat
     return materialize(rows.observe(written, F.expr(f"{measure} AS size"))), written.get["size"]
 
 
-def enable_checkpoints(spark: SparkSession) -> None:
-    """Make ``checkpoint()``, which long MLlib fits also use, write to the shared folder."""
-    root = _shared_root(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-
-
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch tables made inside the block when it ends, as a long-lived stream must."""

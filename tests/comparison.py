@@ -37,11 +37,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
+    table = _flattened(table)
     table = table.cast(pa.schema([(field.name, _plain(field.type)) for field in table.schema]))
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
+def _flattened(table: pa.Table) -> pa.Table:
+    """One row per element and its place, for a table whose lists are equally long within each row."""
+    lists = [field.name for field in table.schema if pa.types.is_list(field.type)]
+    if not lists:
+        return table
+    table = table.combine_chunks()
+    rows = pc.list_parent_indices(table[lists[0]]).to_numpy()
+    names = table.schema.names
+    columns = {name: pc.list_flatten(table[name]) if name in lists else table[name].take(rows) for name in names}
+    return pa.table(columns).append_column("place", [np.arange(len(rows)) - rows.searchsorted(rows)])
+
+
 def _plain(kind: pa.DataType) -> pa.DataType:
     if pa.types.is_timestamp(kind):
         return pa.timestamp("us")

@@ -51,6 +51,9 @@ STATEMENTS = {
     features.burst_pressure_leaders: features_sql.BURST_PRESSURE_LEADERS,
     training.training_vocabulary: training_sql.VOCABULARY,
     training.training_matrix: training_sql.TRAINING_MATRIX,
+    training.training_input_bins: training_sql.INPUT_BINS,
+    training.fraud_screening_rules: training_sql.SCREENING_RULES,
+    training.training_vectors: training_sql.TRAINING_VECTORS,
     backtest.backtest_scores: backtest_sql.SCORES,
     backtest.f1_curve: backtest_sql.F1_CURVE,
     backtest.best_threshold: backtest_sql.BEST_THRESHOLD,

@@ -2,21 +2,16 @@ import csv
 import inspect
 import json
 import math
-from dataclasses import replace
 from datetime import UTC, datetime
 from statistics import fmean
 
 import pytest
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from cardsieve.cli import ANALYSES
-from cardsieve.functions.sql import named
-from cardsieve.operators.boosting import BoosterSettings, TrainingMatrix, cross_validate, fit_classifier
-from cardsieve.operators.encoding import training_vocabulary
-from cardsieve.operators.features.catalog import CATEGORICAL_FEATURES, FEATURES
-from cardsieve.operators.folds import fold_class_weights
+from cardsieve.operators import boosting
+from cardsieve.operators.boosting import BoosterSettings, cross_validate, fit_classifier
+from cardsieve.operators.features.catalog import FEATURES
 from cardsieve.operators.scoring import out_of_fold_scores, score_users
 from cardsieve.plans.training import fit_last_fold, train_fraud_model, validate_out_of_time
 from cardsieve.queries import training
@@ -38,12 +33,6 @@ def csv_rows(folder):
     return rows
 
 
-def plain_users(spark, count, **columns):
-    """Feature rows that differ only in the given columns, which are SQL over ``id``."""
-    alike = {name: "'same'" if name in CATEGORICAL_FEATURES else "0" for name in FEATURES}
-    return spark.range(count).select(*named(id_user="id", **alike | columns))
-
-
 @pytest.fixture(scope="module")
 def labelled(spark, made_up_data):
     return materialize(DataFolder(spark, made_up_data).labelled_features())
@@ -56,26 +45,7 @@ def out_dir(tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def run(spark, medium_data, out_dir):
-    return train_fraud_model(spark, *DataFolder(spark, medium_data).paths(TRAIN), str(out_dir), FEW_TREES)
-
-
-@pytest.fixture
-def learner_inputs(monkeypatch):
-    """Collects the weighted rows that the learner gets, by the seed of their fit."""
-    inputs, fit = {}, GBTClassifier.fit
-
-    def recorded(learner, rows):
-        inputs[learner.getSeed()] = rows
-        return fit(learner, rows)
-
-    monkeypatch.setattr(GBTClassifier, "fit", recorded)
-    return inputs
-
-
-def test_the_default_settings_reach_the_learner(spark):
-    learner = BoosterSettings().classifier()
-    assert (learner.getMaxIter(), learner.getMaxDepth(), learner.getStepSize()) == (900, 5, 0.035)
-    assert (learner.getSubsamplingRate(), learner.getFeatureSubsetStrategy(), learner.getSeed()) == (0.82, "0.82", 42)
+    return train_fraud_model(spark, *DataFolder(spark, medium_data).paths(TRAIN), str(out_dir))
 
 
 def test_every_analysis_that_fits_trees_grows_900_by_default():
@@ -83,17 +53,6 @@ def test_every_analysis_that_fits_trees_grows_900_by_default():
     assert [rounds.default for rounds in defaults if rounds] == [900] * 8
 
 
-def test_the_tree_table_scores_like_the_fitted_learner(labelled):
-    matrix = TrainingMatrix(labelled, FEW_TREES)
-    assert list(enumerate(matrix.input_names)) == tuples(training_vocabulary(labelled), "column_pos", "column_name")
-    fitted = matrix.fit(BoosterSettings(rounds=12))
-    predicted = fitted.transform(matrix.rows).join(labelled, ["id_user", "is_fraud"])
-    scored = score_users(predicted, matrix.model({1: matrix.tree_nodes(fitted)}, {}))
-    ours, learners = zip(*tuples(scored.select("fraud_proba", vector_to_array("probability")[1])))
-    assert len(set(ours)) > 10
-    assert ours == pytest.approx(learners, abs=1e-12)
-
-
 def test_a_planted_pattern_is_found_in_users_the_model_never_saw(labelled):
     model = fit_classifier(labelled.where("id_user % 2 = 0"), FEW_TREES)
     held_out = score_users(labelled.where("id_user % 2 = 1"), model)
@@ -110,51 +69,26 @@ def test_a_fold_never_sees_its_own_labels(labelled):
     assert {fold for fold, *_ in scores[0] ^ scores[1]} == {1}
 
 
-def test_each_fold_has_its_own_seed(labelled, monkeypatch):
-    seeds, fit = {}, TrainingMatrix.fit
+def test_a_run_that_stops_after_two_folds_resumes_with_the_other_three(spark, made_up_data, tmp_path, monkeypatch):
+    fitted, failing, grow = [], {3, 4, 5}, boosting.grow_in_one_job
 
-    def recorded(matrix, settings, where):
-        seeds[where] = settings.classifier().getSeed()
-        return fit(matrix, settings, where)
+    def recorded(matrix, fit, earlier):
+        if fit.held_out_fold in failing:
+            raise InterruptedError
+        fitted.append(fit.held_out_fold)
+        return grow(matrix, fit, earlier)
 
-    monkeypatch.setattr(TrainingMatrix, "fit", recorded)
-    cross_validate(labelled.withColumn("fold", F.expr("int(pmod(id_user, 5) + 1)")), [BoosterSettings(1, 1)])
-    assert seeds == {f"fold != {fold}": 42 + fold for fold in range(1, 6)}
-
-
-def test_the_first_split_has_the_weighted_values_and_gain_of_a_hand_calculation(spark):
-    # Without failures: 30 honest users and 2 frauds. With them: 10 and 8. So a fraud weighs 40 / 10.
-    users = plain_users(spark, 50, fail_count="int(id >= 32)", is_fraud="int(id IN (0, 1) OR id >= 42)")
-    model = fit_classifier(users, BoosterSettings(rounds=1, max_depth=1, row_sample=1, column_sample=1))
-    root, left, right = model.trees.first().nodes
-    left_mean, right_mean = (2 * 4 - 30) / 38, (8 * 4 - 10) / 42
-    assert (root.feature, root.node_value) == ("fail_count", 0)
-    assert (left.node_value, right.node_value) == pytest.approx((2 * left_mean, 2 * right_mean))
-    assert root.gain == pytest.approx(38 * left_mean**2 + 42 * right_mean**2)
-
-
-def test_the_learner_gets_more_than_20_000_mail_domains(spark):
-    domain = "if(id < 50, 'zz.example', concat('host', id, '.example'))"
-    users = plain_users(spark, 20_100, email_domain=domain, is_fraud="int(id < 50)")
-    model = fit_classifier(users, BoosterSettings(rounds=1, max_depth=1, column_sample=1))
-    assert model.columns.count() > 20_050 and model.forest.inputs == ["email_domain_zz.example"]
-
-
-def test_a_fit_is_bounded_in_users_but_everyone_is_scored(labelled, learner_inputs):
-    model = fit_classifier(labelled, replace(FEW_TREES, max_training_users=120))
-    assert learner_inputs[42].count() == 120 < labelled.count() == score_users(labelled, model).count()
-    assert model.settings["training_users"] == labelled.count()
-
-
-def test_a_bounded_fit_takes_its_counts_and_weights_from_all_users(spark, learner_inputs):
-    users = plain_users(spark, 200, fail_count="int(id % 7)", is_fraud="int(id < 37)", fold="int(id % 5 + 1)")
-    settings = BoosterSettings(rounds=1, max_depth=1, max_training_users=60)
-    model = fit_classifier(users, settings)
-    assert (model.settings["training_users"], model.settings["positive_weight"]) == (200, 163 / 37)
-    cross_validate(users, [settings], folds=[1, 5])
-    expected = {0: 163 / 37, **dict(tuples(fold_class_weights(users), "fold", "positive_weight"))}
-    for fold in (0, 1, 5):
-        assert set(tuples(learner_inputs[42 + fold], "is_fraud", "weight")) == {(0, 1), (1, expected[fold])}
+    monkeypatch.setattr(boosting, "grow_in_one_job", recorded)
+    arguments = spark, *DataFolder(spark, made_up_data).paths(TRAIN), str(tmp_path), FEW_TREES
+    with pytest.raises(InterruptedError):
+        train_fraud_model(*arguments)
+    assert sorted(fitted) == [1, 2]
+    with pytest.raises(FileNotFoundError):
+        load_model(spark, f"{tmp_path}/model")
+    failing.clear()
+    resumed = train_fraud_model(*arguments)
+    assert sorted(fitted[2:]) == [3, 4, 5]
+    assert load_model(spark, resumed.model_dir).forest.folds == [1, 2, 3, 4, 5]
 
 
 def test_one_run_keeps_its_fold_models_curves_and_queues(spark, made_up_data, tmp_path):
@@ -189,6 +123,11 @@ def test_out_of_fold_scores_cover_every_user_and_rank_fraud_first(spark, medium_
     assert (run.summary["threshold"], run.summary["f1"]) == (threshold, brute_force.f1(pairs, threshold))
 
 
+def test_the_stored_curve_has_4500_rows_and_every_fold_ends_better_than_a_coin(run):
+    losses = tuples(run.curve, "round_no", "fold", "logloss")
+    assert len(losses) == 4500 and all(0 < loss < math.log(2) for *_, loss in losses[-5:])
+
+
 def test_the_stored_outputs_agree_with_the_scores(run, out_dir):
     outcomes = tuples(run.scores, "id_user", "is_fraud", "oof_pred")
     wrong = [user for user, label, predicted in outcomes if label != predicted]
@@ -209,11 +148,11 @@ def test_the_stored_outputs_agree_with_the_scores(run, out_dir):
 def test_all_folds_are_saved_and_the_last_is_in_service(spark, medium_data, run, tmp_path):
     data, model = DataFolder(spark, medium_data), load_model(spark, run.model_dir)
     assert model.tuned_threshold == run.summary["threshold"]
-    assert tuples(model.trees, "fold", "round_no") == [(fold, tree) for fold in range(1, 6) for tree in (1, 2, 3)]
+    assert tuples(model.trees, "fold", "round_no") == [(fold, tree) for fold in range(1, 6) for tree in range(1, 901)]
     rescored = dict(tuples(score_users(data.features(), model), "id_user", "fraud_proba"))
     assert all(rescored[user] == score for user, score in tuples(run.scores.where("fold = 5"), "id_user", "oof_proba"))
 
-    alone = load_model(spark, fit_last_fold(spark, *data.paths(TRAIN), str(tmp_path), FEW_TREES))
+    alone = load_model(spark, fit_last_fold(spark, *data.paths(TRAIN), str(tmp_path)))
     assert dict(tuples(score_users(data.features(), alone), "id_user", "fraud_proba")) == pytest.approx(rescored)
 
 
@@ -260,8 +199,8 @@ def test_top_features_are_inputs_of_the_vocabulary(spark, made_up_data):
 
 
 def test_exactly_one_setting_is_best_and_all_beat_flagging_everyone(spark, medium_data, run):
-    rows = tuples(training.tune_booster_settings(spark, medium_data, rounds=2))
-    assert [row[:4] for row in rows] == [(1, 3, 0.035, 2), (2, 3, 0.1, 2), (3, 5, 0.035, 2), (4, 5, 0.1, 2)]
+    rows = tuples(training.tune_booster_settings(spark, medium_data))
+    assert [row[:4] for row in rows] == [(1, 3, 0.035, 900), (2, 3, 0.1, 900), (3, 5, 0.035, 900), (4, 5, 0.1, 900)]
     scores = [row[6] for row in rows]
     assert [row[7] for row in rows] == [index == scores.index(max(scores)) for index in range(4)]
     assert min(scores) >= 2 * brute_force.f1(tuples(run.scores, "is_fraud", "oof_proba"), 0)
