@@ -76,6 +76,13 @@ class Ragged:
         result[filled] = operation.reduceat(self.values, self.offsets[:-1][filled], dtype=result.dtype)
         return result
 
+    def counted(self, limit: int) -> tuple["Ragged", "Ragged"]:
+        """The different values of each row, in order, and how often each occurs. They must be below ``limit``."""
+        floors = np.arange(len(self) + 1) * limit
+        keys, counts = np.unique(floors[:-1].repeat(self.lengths) + self.values, return_counts=True)
+        offsets = keys.searchsorted(floors)
+        return Ragged(keys - floors[:-1].repeat(np.diff(offsets)), offsets), Ragged(counts, offsets)
+
     def to_arrow(self) -> pa.LargeListArray:
         return pa.LargeListArray.from_arrays(self.offsets, self.values)
 

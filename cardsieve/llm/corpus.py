@@ -51,9 +51,13 @@ def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
 
 def with_fields(rows: DataFrame, added: Column) -> DataFrame:
     """The rows with the fields of a struct as further columns. These replace any columns of the same names."""
-    paired = rows.select(F.struct("*").alias("row"), added.alias("added"))
-    replaced = paired.schema["added"].dataType.names
-    kept = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in replaced]
+    return with_fields_of(rows.select(F.struct("*").alias("row"), added.alias("added")))
+
+
+def with_fields_of(paired: DataFrame) -> DataFrame:
+    """The fields of the structs ``row`` and ``added`` as columns. The latter replace any of the same names."""
+    own, replaced = (paired.schema[name].dataType.names for name in ("row", "added"))
+    kept = [F.col("row")[name].alias(name) for name in own if name.lower() not in replaced]
     return paired.select(*kept, "added.*")
 
 
