@@ -79,7 +79,7 @@ def computed(
 
 def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     """The parsed schema, and a function that gives columns its order and types."""
-    _supply_library(spark)
+    supply_library(spark)
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     large = spark.conf.get("spark.sql.execution.arrow.useLargeVarTypes") == "true"
     layout = to_arrow_schema(fields, prefers_large_types=large)
@@ -109,7 +109,7 @@ def _release_memory() -> None:
         pool.release_unused()
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Send this library's sources to the executors once, so that it need not be installed there."""
     context = spark.sparkContext
     package = Path(__file__).parents[1]
