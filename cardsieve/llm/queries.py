@@ -1,28 +1,33 @@
 """The corpus operators with their production settings, as functions of a session and a data folder.
 
-The folder holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Tokenizer files are looked up in
-``$TOKENIZER_DIR``.
+The folder holds ``documents``, ``labels``, ``benchmark`` and ``embeddings`` as Parquet. Tokenizer files are looked
+up in ``$TOKENIZER_DIR``.
 """
 
+import hashlib
 import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.llm import toxicity
+from cardsieve.llm import quality, toxicity
 from cardsieve.llm.corpus import id_remainder, read_table
 from cardsieve.llm.decontamination import contamination_report
 from cardsieve.llm.language_model import encode_corpus, score_documents, train_language_model
 from cardsieve.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from cardsieve.llm.pii import replace_personal_data
 from cardsieve.llm.simhash import near_duplicate_groups
+from cardsieve.llm.token_alignment import align_tokens, count_links
 from cardsieve.llm.token_files import read_token_files, write_token_files
+from cardsieve.llm.tokenizer_pairs import TokenizerPair
 from cardsieve.llm.tokenizing import SharedTokenizer
 from cardsieve.llm.toxicity_model import ToxicityModel
+from cardsieve.llm.vector_codes import compress_vectors, train_codebooks, with_group_error
 from cardsieve.sources.scratch import scratch_path
 
 BYTE_TOKENIZER, TOKEN_FILE_END_ID = "byte_bpe_50k.json", 2
 WORD_TOKENIZER, PACKING_END_ID = "word_bpe_49k.json", 0
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 
 SURROGATE_SECRET = "spark.cardsieve.surrogateSecret"
 _PUBLIC_SURROGATE_KEY = "public key for trials"
@@ -77,6 +82,33 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_documents(corpus, train_language_model(corpus))
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality. The labels of a fifth of the ids are held out, to judge the rules by."""
+    docs, held_out = read_table(spark, data_dir, "documents").select("doc_id", "text"), id_remainder(5) == 0
+    model = quality.train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted")
+    return quality.with_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
+def tokenizer_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual its pairs of tokens are in the corpus."""
+    pair = TokenizerPair.load(spark, BYTE_TOKENIZER, PIECE_TOKENIZER)
+    aligned = align_tokens(read_table(spark, data_dir, "documents"), pair)
+    digested = aligned.withColumn("groups_sha256", F.expr("if(n_groups = 0, '', sha2(groups, 256))")).drop("groups")
+    counted = count_links(digested, pair).documents()
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's code and error, the error of its whole label, and a digest of the codebooks."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding", "label")
+    codebooks = train_codebooks(vectors)
+    coded = with_group_error(compress_vectors(vectors, codebooks).drop("embedding"), F.col("label"), "label_error")
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    code = F.lower(F.hex("code")).alias("code")
+    return coded.select("vec_id", code, "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
 def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """The model that the labels give, apart from those held out."""
     return toxicity.train_toxicity_model(docs, labels.where(~_label_held_out()))

@@ -17,7 +17,9 @@ from cardsieve.llm.arrays import Ragged
 from cardsieve.llm.attention import AttentionModel, AttentionSettings
 from cardsieve.llm.language_model import LanguageModel
 from cardsieve.llm.learning import Weights
+from cardsieve.llm.rule_ensemble import RuleEnsemble
 from cardsieve.llm.toxicity_model import NetworkSettings, ToxicityModel
+from cardsieve.llm.vector_codes import Codebooks
 from cardsieve.llm.word_counts import WordCounts
 from cardsieve.sources.filesystem import SharedPath
 
@@ -62,6 +64,27 @@ def load_language_model(spark: SparkSession, folder: str) -> LanguageModel:
     return LanguageModel(network, counts, facts["documents"], facts["tokenizer_digest"])
 
 
+def save_quality_model(spark: SparkSession, model: RuleEnsemble, file: str) -> None:
+    """Write the rules as one new JSON file."""
+    SharedPath(spark, file).create_file(model.to_json().encode())
+
+
+def load_quality_model(spark: SparkSession, file: str) -> RuleEnsemble:
+    """A model that gives exactly the scores of the saved one."""
+    return RuleEnsemble.from_json(SharedPath(spark, file).read_file())
+
+
+def save_codebooks(spark: SparkSession, codebooks: Codebooks, file: str) -> None:
+    """Write the codebooks as one new file."""
+    _save(spark, file, {"scale": codebooks.scale}, codebooks={"entries": codebooks.entries})
+
+
+def load_codebooks(spark: SparkSession, file: str) -> Codebooks:
+    """Codebooks that give exactly the codes of the saved ones."""
+    facts, groups = _load(spark, file)
+    return Codebooks(groups["codebooks"]["entries"], **facts)
+
+
 def _save(spark: SparkSession, file: str, facts: dict, **groups: Weights) -> None:
     arrays = {f"{group}/{name}": values for group, own in groups.items() for name, values in own.items()}
     content = io.BytesIO()

@@ -28,7 +28,7 @@ AWKWARD_TEXTS = [
 # Names that operators use for their own columns, and one that needs quoting.
 CLASHING_NAMES = (
     "row identity origin words hashes key simhash first place kind spans gaps mentions document score held_out "
-    "length part side ids a.b"
+    "length part side ids a.b statistics good of groups code error count added row_no"
 ).split()
 
 
