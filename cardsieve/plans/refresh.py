@@ -18,11 +18,10 @@ from cardsieve.operators.scoring import predict
 from cardsieve.operators.skew import join_by_size
 from cardsieve.sources.layouts import TRANSACTIONS, USERS
 from cardsieve.sources.scratch import materialize
-from cardsieve.sources.tables import Store, Table
+from cardsieve.sources.tables import History, Store, Table
 
-# The log is stored in ranges of this many line numbers, so new lines never touch the old ranges.
-LINES_PER_BUCKET = 2**24
-_MAX_LOG_BUCKETS = 2**17
+# The log is dealt to its partitions in ranges of this many line numbers, so new lines touch few of them.
+LINES_PER_RANGE = 2**18
 
 
 @dataclass(frozen=True)
@@ -37,8 +36,8 @@ class DeliveryReport:
 class Ledger:
     """The tables in one folder. Features are kept if ``users`` are given, predictions if a ``model`` is too.
 
-    The raw ``log`` is stored by line number and the cleaned ``attempts`` by user, so a delivery opens only
-    the buckets of its lines and its users. All tables change in one commit: a delivery that is stopped
+    The raw ``log`` is stored by line number and the cleaned ``attempts`` by user, so a delivery rewrites only
+    the partitions of its lines and its users. All tables change in one commit: a delivery that is stopped
     leaves no trace.
     """
 
@@ -50,12 +49,11 @@ class Ledger:
         self.users = users
         self.model = model
         self.store = store = Store(spark, folder)
-        line_range = f"tx_seq DIV {LINES_PER_BUCKET}"
-        self.log = Table(store, "transactions", ["tx_seq"], place=line_range, buckets=_MAX_LOG_BUCKETS)
+        self.log = Table(store, "transactions", ["tx_seq"], place=f"tx_seq DIV {LINES_PER_RANGE}")
         self.attempts = Table(store, "attempts", ["id_user", "tx_seq"], place="hash(id_user)")
         self.features = Table(store, "user_features", ["id_user"])
         self.predictions = Table(store, "predictions", ["id_user"])
-        self.transitions = Table(store, "flag_transitions", order=["id_user"])
+        self.transitions = History(store, "flag_transitions", ["id_user"], place="hash(id_user)")
 
     def start(self, lines: DataFrame) -> None:
         """Store a first log and everything derived from it."""
@@ -89,7 +87,7 @@ class Ledger:
             return None
         rescored = materialize(self._predict(self.features.lookup(affected)))
         transitions = materialize(flag_transitions(affected, self.predictions.lookup(affected), rescored))
-        self.transitions.upsert(transitions.selectExpr(f"{self.store.version + 1}L AS delivery", "*"))
+        self.transitions.append(transitions.selectExpr(f"{self.store.version + 1}L AS delivery", "*"))
         self.predictions.upsert(rescored, deleted=left_without_attempts)
         return transitions
 

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 HOT_KEY_ROWS = "spark.cardsieve.hotKeyRows"
-TABLE_BUCKETS = "spark.cardsieve.tableBuckets"
+PARTITION_ROWS = "spark.cardsieve.partitionRows"
 USERS_PER_FIT = "spark.cardsieve.usersPerFit"
 USER_ID_TYPE = "spark.cardsieve.userIdType"
 LOG_TIME_FORMAT = "spark.cardsieve.logTimeFormat"
@@ -32,9 +32,9 @@ def hot_key_rows(spark: SparkSession, total_rows: int = 0) -> int:
     return int(chosen)
 
 
-def table_buckets(spark: SparkSession) -> int:
-    """The number of buckets of a new table that is stored by a hash of its key."""
-    return int(spark.conf.get(TABLE_BUCKETS, None) or shuffle_partitions(spark))
+def partition_rows(spark: SparkSession) -> int:
+    """About how many rows a partition of a merged or streamed table holds. A change rewrites whole partitions."""
+    return int(spark.conf.get(PARTITION_ROWS, "1000000"))
 
 
 def users_per_fit(spark: SparkSession) -> int:

@@ -33,11 +33,6 @@ class SharedPath:
         """The number of ``children``, which is much cheaper to fetch than their names."""
         return len(self._listing())
 
-    def subfolder_sizes(self) -> dict[str, int]:
-        """The bytes in each folder inside this one, by name."""
-        folders = [status.getPath() for status in self._listing() if status.isDirectory()]
-        return {folder.getName(): self._files.getContentSummary(folder).getLength() for folder in folders}
-
     def holds_any(self, uris: Iterable[str]) -> bool:
         """Whether any of the files lies at or below this path."""
         own = _location(self.uri)
@@ -70,6 +65,9 @@ class OwnFolder(SharedPath):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_child(self, name: str) -> None:
+        self._files.delete(self._path.suffix(f"/{name}"), True)
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
 

@@ -1,201 +1,217 @@
-"""Parquet tables that change in all-or-nothing steps, for jobs that may be stopped at any time.
+"""Partitioned Parquet tables that change together under one commit marker.
 
-A *store* is a folder of tables that are committed together. A table is cut into buckets, and a bucket is
-a short list of *runs*: sorted folders that are written once. A change adds one run to each bucket that it
-touches, and a lookup opens only the buckets of its keys.
+A change to a ``Table`` rewrites the partitions that it touches, by an anti-join and a union, into the folder of its
+commit. All other partitions keep their files. A ``History`` is only ever appended to. Each commit notes which folder
+holds each partition, so a reader sees either the old or the new state of all tables.
 
-A commit writes a listing of the current runs and then an empty file of the same name in ``_commits``.
-Nothing is overwritten or removed, so a reader sees either the old or the new state of all tables. A store
-is meant to have one writer at a time.
+The number of partitions follows the number of rows. With ``n`` of them they are numbered from ``n`` to ``2n - 1``,
+so that folders of different sizes can be pruned by the same filter.
 """
 
 import json
-import uuid
+import math
+from collections import deque
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsieve.operators.ordering import first_rows
-from cardsieve.operators.skew import Transform, fits_broadcast, lookup_join
-from cardsieve.settings import table_buckets
-from cardsieve.sources.filesystem import SharedPath
+from cardsieve.operators.skew import join_by_size
+from cardsieve.settings import partition_rows
+from cardsieve.sources.commits import commit_number, committed_names, publishing
+from cardsieve.sources.filesystem import OwnFolder, SharedPath
+from cardsieve.sources.scratch import materialize_counted
 
-# Beyond this many runs in a bucket, its newest ones are merged.
-MAX_RUNS = 6
+# Bounds the note of a commit. The partitions of a still larger table hold several files.
+MAX_PARTITIONS = 2**16
 
-_BOOKKEEPING = ("_deleted", "_version", "_age")
+# A process removes a partition that it wrote itself once so many of its later commits have done without it.
+KEPT_COMMITS = 20
 
 
 class Store:
+    """A folder of tables, for one writer at a time."""
+
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = path
-        self._commit_count = 0
-        self._committed = {"version": 0, "tables": {}}
-        self._pending = None
+        self.spark, self.path = spark, path
+        self.open_commit: str | None = None
+        self._names, self._committed, self._pending = [], {}, {}
+        self._made: dict[tuple[str, str, str], OwnFolder] = {}
+        self._superseded: deque[dict] = deque()
 
     @property
     def version(self) -> int:
         """The number of the last commit; 0 for a store that has none yet."""
-        return self._latest()["version"]
+        self._catch_up()
+        return commit_number(self._names[-1]) if self._names else 0
+
+    @property
+    def tables(self) -> dict[str, dict]:
+        """What is noted about each table, including the changes of a commit that is under way."""
+        self._catch_up()
+        return self._pending if self.open_commit else self._committed
 
     @property
-    def listing(self) -> dict:
-        """The ``version`` and the ``tables``, including the changes of a commit that is under way."""
-        return self._pending or self._latest()
+    def commits(self) -> list[str]:
+        """The names of the commits that ``tables`` last showed."""
+        return [*self._names, self.open_commit] if self.open_commit else self._names
 
     @contextmanager
     def commit(self, version: int | None = None) -> Iterator[None]:
         """Publish all changes made inside the block at its end, or none of them. Inner blocks join the outer one."""
-        if self._pending:
+        if self.open_commit:
             yield
             return
-        self._pending = deepcopy(self._latest()) | {"version": version or self.version + 1}
+        self._pending = deepcopy(self.tables)
         try:
-            yield
-            name = f"{self._pending['version']:012d}-{uuid.uuid4().hex}"
-            SharedPath(self.spark, f"{self.path}/_listings/{name}").create_file(json.dumps(self._pending).encode())
-            SharedPath(self.spark, f"{self.path}/_commits/{name}").create_file()
+            with publishing(self.spark, self.path, version or self.version + 1) as self.open_commit:
+                yield
+                self._note(self.open_commit).create_file(json.dumps(self._pending).encode())
+            self._names, self._committed = self.commits, self._pending
         finally:
-            self._pending = None
+            self.open_commit = None
+        self._remove_superseded()
 
-    def _latest(self) -> dict:
+    def remember_own(self, table: str, folder: OwnFolder, partitions: Iterable[str]) -> None:
+        self._made |= {(table, partition, self.open_commit): folder for partition in partitions}
+
+    def _remove_superseded(self) -> None:
+        unused = [key for key in self._made if self._committed[key[0]]["commit_of"].get(key[1]) != key[2]]
+        self._superseded.append({key: self._made.pop(key) for key in unused})
+        if len(self._superseded) >= KEPT_COMMITS:
+            for (_, partition, _), folder in self._superseded.popleft().items():
+                folder.remove_child(f"_partition={partition}")
+
+    def _catch_up(self) -> None:
         # Commits are only ever added, so an unchanged count means an unchanged store.
-        commits = SharedPath(self.spark, f"{self.path}/_commits")
-        if commits.child_count() != self._commit_count:
-            names = commits.children()
-            self._committed = json.loads(SharedPath(self.spark, f"{self.path}/_listings/{names[-1]}").read_file())
-            self._commit_count = len(names)
-        return self._committed
-
-
-class Table:
-    """One table of a store. With ``keys`` it has one row per key; without, its rows only ever grow.
-
-    ``place`` is SQL for a whole number that a row's key decides. Modulo the number of ``buckets``, which is
-    fixed when the table is first written, it gives the row's bucket. By default it is a hash of ``order``,
-    the columns that runs are sorted by, and these default to the keys.
-    """
-
-    def __init__(
-        self,
-        store: Store,
-        name: str,
-        keys: Sequence[str] = (),
-        order: Sequence[str] = (),
-        place: str | None = None,
-        buckets: int | None = None,
-    ):
-        self.store, self.name, self.keys = store, name, list(keys)
-        self.path = f"{store.path}/{name}"
-        self._order = list(order or keys)
-        self._place = place or f"hash({', '.join(self._order)})"
-        self._buckets = buckets
+        if not self.open_commit and SharedPath(self.spark, f"{self.path}/_commits").child_count() != len(self._names):
+            self._names = committed_names(self.spark, self.path)
+            self._committed = json.loads(self._note(self._names[-1]).read_file())
+
+    def _note(self, commit: str) -> SharedPath:
+        return SharedPath(self.spark, f"{self.path}/_notes/{commit}")
+
+
+class _Partitioned:
+    """``place`` is SQL for a whole number. Modulo the number of partitions, it says where a row goes."""
+
+    def __init__(self, store: Store, name: str, order: Sequence[str], place: str):
+        self.store, self.name, self.path = store, name, f"{store.path}/{name}"
+        self._order, self._place = list(order), place
 
     def exists(self) -> bool:
-        return self.name in self.store.listing["tables"]
+        return self.name in self.store.tables
 
     def read(self) -> DataFrame:
         """The current rows. The result keeps showing this version while the table moves on."""
-        return self._current(self._state()["runs"].values())
+        return self._scan(None)
 
-    def near(self, wanted: DataFrame, only: Transform = lambda rows: rows) -> DataFrame:
-        """The current rows of the buckets that the ``wanted`` rows would fall in.
-
-        ``only`` picks rows by their key before the runs are merged, so that the rest is never shuffled.
-        """
-        runs = self._state()["runs"]
-        buckets = [str(row.bucket) for row in wanted.selectExpr(f"{self._bucket()} AS bucket").distinct().collect()]
-        return self._current([runs[bucket] for bucket in buckets if bucket in runs], only)
+    def near(self, wanted: DataFrame) -> DataFrame:
+        """The current rows of the partitions that the ``wanted`` rows would fall in."""
+        return self._scan(self._partitions_of(wanted))
 
     def lookup(self, wanted: DataFrame, key: str = "id_user") -> DataFrame:
-        """The current rows whose ``key``, which must decide their bucket, is among the wanted ones."""
-        keys = wanted.select(key).distinct()
-        if fits_broadcast(keys):
-            return self.near(wanted, lambda rows: rows.join(F.broadcast(keys), key, "left_semi"))
-        return self.near(wanted, lambda rows: lookup_join(rows, keys, key, "left_semi", spread=F.struct(rows["*"])))
+        """The current rows whose ``key``, which must decide their place, is among the wanted ones."""
+        return join_by_size(self.near(wanted), wanted.select(key).distinct(), key, "left_semi", F.struct(*self._order))
+
+    def _scan(self, partitions: set[str] | None) -> DataFrame:
+        raise NotImplementedError
+
+    def _state(self) -> dict:
+        if not self.exists():
+            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
+        return self.store.tables[self.name]
+
+    def _partitions_of(self, rows: DataFrame) -> set[str]:
+        """Where the rows fall at the table's greatest number of partitions, and at every smaller one."""
+        most = self._state()["partitions"]
+        places = rows.selectExpr(self._remainder(most)).distinct().collect() if most > 1 else [(0,)]
+        return {str(2**power + place % 2**power) for (place,) in places for power in range(most.bit_length())}
+
+    def _remainder(self, partitions: int) -> str:
+        return f"int(pmod(coalesce({self._place}, 0), {partitions}))"
+
+    def _files_for(self, rows: int) -> int:
+        return max(math.ceil(rows / partition_rows(self.store.spark)), 1)
+
+    def _partitions_for(self, rows: int) -> int:
+        return min(1 << self._files_for(rows).bit_length() - 1, MAX_PARTITIONS)
+
+    def _write(self, rows: DataFrame, at_most: int, partitions: int) -> tuple[OwnFolder, int]:
+        """Write to the open commit's folder, and count. Tasks get ranges of rows, so a hot partition gets many."""
+        folder, written = OwnFolder(self.store.spark, f"{self.path}/_commit={self.store.open_commit}"), Observation()
+        marked = rows.selectExpr("*", f"{partitions} + {self._remainder(partitions)} AS _partition")
+        order = ["_partition", *self._order]
+        ordered = marked.repartitionByRange(self._files_for(at_most), *order).sortWithinPartitions(*order)
+        ordered.observe(written, F.count("*").alias("rows")).write.parquet(folder.path, "append", "_partition")
+        return folder, written.get["rows"]
+
+
+class Table(_Partitioned):
+    """A table with one row per key. By default a row's place is a hash of its keys."""
+
+    def __init__(self, store: Store, name: str, keys: Sequence[str], place: str | None = None):
+        super().__init__(store, name, keys, place or f"hash({', '.join(keys)})")
+        self.keys = list(keys)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table."""
         with self.store.commit():
-            self.store.listing["tables"].pop(self.name, None)
+            self.store.tables.pop(self.name, None)
             self.upsert(rows)
 
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
-        """Add the rows, replacing those of the same keys, and drop the ``deleted`` keys, which the rows must lack.
+        """Add the rows in place of those with the same keys, and drop the ``deleted`` keys. Once per commit.
 
-        A table takes one upsert per commit.
+        A table that has outgrown its partitions is written anew as a whole, with twice as many or more.
         """
+        rows, added = materialize_counted(rows)
+        gone = rows.select(self.keys) if deleted is None else rows.select(self.keys).union(deleted.select(self.keys))
         with self.store.commit():
-            changes = rows.selectExpr("*", "false AS _deleted")
-            if deleted is not None:
-                removals = deleted.selectExpr(*self.keys, "true AS _deleted")
-                changes = changes.unionByName(removals, allowMissingColumns=True)
-            changes = changes.selectExpr("*", f"{self.store.listing['version']}L AS _version")
-
-            blank = {"buckets": self._buckets or table_buckets(rows.sparkSession), "fields": {}, "runs": {}}
-            state = self.store.listing["tables"].setdefault(self.name, blank)
-            state["fields"] |= {field.name: field.jsonValue() for field in changes.schema.toNullable()}
-            self._add_runs(changes, state)
-            self._merge_crowded_buckets(state)
-
-    def _state(self) -> dict:
-        if not self.exists():
-            raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        return self.store.listing["tables"][self.name]
-
-    def _bucket(self) -> str:
-        return f"int(pmod(coalesce({self._place}, 0), {self._state()['buckets']}))"
-
-    def _scan(self, runs: Iterable[list]) -> DataFrame:
-        schema = StructType.fromJson({"fields": list(self._state()["fields"].values())})
-        return self.store.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder, _ in runs])
-
-    def _current(self, buckets: Iterable[list], only: Transform = lambda rows: rows) -> DataFrame:
-        """The oldest run of a bucket, which holds most of it, is filtered but not sorted."""
-        later = [run for runs in buckets for run in runs[1:]]
-        if not (self.keys and later):
-            return only(self._scan(run for runs in buckets for run in runs).where("NOT _deleted")).drop(*_BOOKKEEPING)
-        changes = self._newest(only(self._scan(later)))
-        oldest = only(self._scan(runs[0] for runs in buckets))
-        untouched = oldest.join(changes.select(self.keys), self.keys, "left_anti")
-        return changes.drop("_age").unionByName(untouched).where("NOT _deleted").drop(*_BOOKKEEPING)
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        return first_rows(rows, self.keys, [F.desc("_version")], 1, "_age") if self.keys else rows
-
-    def _add_runs(self, rows: DataFrame, state: dict) -> None:
-        """Write one run, listed with its folder and size, for each bucket that the rows fall in."""
-        folder = f"{self.store.listing['version']:012d}-{uuid.uuid4().hex}"
-        marked = rows.selectExpr("*", f"{self._bucket()} AS _bucket")
-        # Rebalancing spreads a large bucket over several tasks, but stateful streams cannot use it.
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        placed = marked.hint("rebalance", "_bucket") if adaptive else marked.repartition("_bucket")
-        ordered = placed.sortWithinPartitions("_bucket", *self._order)
-        ordered.write.parquet(f"{self.path}/{folder}", partitionBy="_bucket")
-        for name, size in SharedPath(self.store.spark, f"{self.path}/{folder}").subfolder_sizes().items():
-            state["runs"].setdefault(name.removeprefix("_bucket="), []).append([f"{folder}/{name}", size])
-
-    def _merge_crowded_buckets(self, state: dict) -> None:
-        """Merge a crowded bucket's newest runs, back to the first that is larger than they are together.
-
-        So a row is rewritten only a logarithmic number of times, and a large run only for changes as large.
-        """
-        merged, whole = [], []
-        for bucket, runs in list(state["runs"].items()):
-            if len(runs) > MAX_RUNS:
-                newest = [runs.pop(), runs.pop()]
-                while runs and runs[-1][1] <= sum(size for _, size in newest):
-                    newest.append(runs.pop())
-                merged += newest
-                if not runs:
-                    whole.append(int(bucket))
-                    del state["runs"][bucket]
-        if merged:
-            # A deletion has served its purpose once no older run is left.
-            spent = F.col("_deleted") & F.expr(self._bucket()).isin(whole)
-            self._add_runs(self._newest(self._scan(merged)).where(~spent).drop("_age"), state)
+            blank = {"schema": rows.schema.jsonValue(), "rows": 0, "partitions": 1, "commit_of": {}}
+            state = self.store.tables.setdefault(self.name, blank)
+            partitions = max(self._partitions_for(state["rows"] + added), state["partitions"])
+            touched = self._partitions_of(gone) if partitions == state["partitions"] else set(state["commit_of"])
+            untouched = {number: commit for number, commit in state["commit_of"].items() if number not in touched}
+            old = self._scan(touched)
+            old_rows = old.count() if untouched else state["rows"]
+            merged = old.join(gone, self.keys, "left_anti").select(old["*"]).unionByName(rows, allowMissingColumns=True)
+            folder, new_rows = self._write(merged, old_rows + added, partitions)
+
+            filled = [name.removeprefix("_partition=") for name in folder.children() if name.startswith("_partition=")]
+            self.store.remember_own(self.name, folder, filled)
+            state |= {
+                "schema": merged.schema.jsonValue(),
+                "rows": state["rows"] - old_rows + new_rows,
+                "partitions": partitions,
+                "commit_of": untouched | dict.fromkeys(filled, self.store.open_commit),
+            }
+
+    def _scan(self, partitions: set[str] | None) -> DataFrame:
+        state = self._state()
+        numbers = state["commit_of"].keys() if partitions is None else state["commit_of"].keys() & partitions
+        folders = [f"{self.path}/_commit={state['commit_of'][number]}/_partition={number}" for number in numbers]
+        return self.store.spark.read.schema(StructType.fromJson(state["schema"])).parquet(*folders)
+
+
+class History(_Partitioned):
+    """Rows that are only ever added. Files are sorted by ``order``, which should leave few ties."""
+
+    def append(self, rows: DataFrame) -> None:
+        """Add the rows, which should be stored since they are read more than once. Once per commit."""
+        added = rows.count()
+        partitions = self._partitions_for(added)
+        with self.store.commit():
+            self._write(rows, added, partitions)
+            most = max(partitions, self._state()["partitions"]) if self.exists() else partitions
+            self.store.tables[self.name] = {"schema": rows.schema.jsonValue(), "partitions": most}
+
+    def _scan(self, partitions: set[str] | None) -> DataFrame:
+        schema = StructType.fromJson(self._state()["schema"]).add("_commit", "string").add("_partition", "integer")
+        rows = self.store.spark.read.schema(schema).parquet(self.path)
+        if partitions is not None:
+            rows = rows.where(f"_partition IN ({', '.join(['NULL', *partitions])})")
+        return rows.where(f"_commit IN ({', '.join(map(repr, self.store.commits))})").drop("_commit", "_partition")

@@ -18,14 +18,11 @@ from cardsieve.operators.scoring import FLAG_THRESHOLD, predict
 from cardsieve.operators.skew import join_by_size
 from cardsieve.operators.velocity import SPANS, rolling_peaks
 from cardsieve.sources.scratch import materialize
-from cardsieve.sources.tables import Table
+from cardsieve.sources.tables import History, Table
 from cardsieve.streaming.live_table import LiveTable
 
 _OUTCOME = ("tx_seq", "timestamp_tr", "status", "error_group")
 
-# Days share a bucket only if they lie more than ten years apart.
-_DAY_BUCKETS = 4096
-
 
 class RecentActivity(LiveTable):
     """The features of every user's last 10 and 20 attempts. The state is just those 20 attempts."""
@@ -57,7 +54,7 @@ class RollingPeaks(LiveTable):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = Table(self.store, "history", order=["id_user"], place="tx_day", buckets=_DAY_BUCKETS)
+        self.history = History(self.store, "history", ["tx_day", "id_user", "tx_seq"], place="tx_day")
 
     def prepare(self, lines: DataFrame) -> DataFrame:
         day = f"floor(unix_seconds(timestamp_tr) / {max(SPANS.values())}) AS tx_day"
@@ -69,7 +66,7 @@ class RollingPeaks(LiveTable):
             peaks = rolling_peaks(new.unionByName(self._within_reach(new))).unionByName(self.table.lookup(new))
         else:
             peaks = rolling_peaks(new)
-        self.history.upsert(new.where("tx_day IS NOT NULL"))
+        self.history.append(new.where("tx_day IS NOT NULL"))
         return peaks.groupBy("id_user").agg(*[F.max(name).alias(name) for name in PEAK_FEATURES])
 
     def _within_reach(self, new: DataFrame) -> DataFrame:
@@ -126,7 +123,7 @@ class FraudScores(LiveTable):
         self, spark: SparkSession, folder: str, users: DataFrame, model: FraudModel, threshold: float = FLAG_THRESHOLD
     ):
         super().__init__(spark, folder)
-        self.history = Table(self.store, "history", order=["id_user"])
+        self.history = History(self.store, "history", ["id_user", "tx_seq"], place="hash(id_user)")
         self.profiles = materialize(clean_users(users))
         self.model = model
         self.threshold = threshold
@@ -136,7 +133,7 @@ class FraudScores(LiveTable):
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
         new = materialize(batch)
-        self.history.upsert(new)
+        self.history.append(new)
         profiles = self.profiles.join(new.select("id_user").distinct(), "id_user", "left_semi")
         features = feature_table(self.history.lookup(new), profiles)
         predictions = predict(features, self.model, self.threshold)

@@ -1,12 +1,12 @@
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsieve.session import build_session
-from cardsieve.settings import HOT_KEY_ROWS
-from cardsieve.sources.tables import Table
+from cardsieve.settings import HOT_KEY_ROWS, PARTITION_ROWS
+from cardsieve.sources.tables import History, Table
 from tests.rows import session_settings, write_data_folder
 
 pytest.register_assert_rewrite("tests.comparison")
@@ -68,15 +68,26 @@ def either_path(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("many_slices")
 
 
+@pytest.fixture
+def small_partitions(spark: SparkSession) -> Iterator[None]:
+    """Give stored tables a partition for every ten rows or so."""
+    with session_settings(spark, {PARTITION_ROWS: "10"}):
+        yield
+
+
 @pytest.fixture
 def scanned_files(monkeypatch: pytest.MonkeyPatch) -> set[str]:
-    """Collects every file of a stored table that enters a plan."""
-    files, scan = set(), Table._scan
+    """Collects every file of a stored table whose rows enter a plan."""
+    files = set()
+
+    def recording(scan: Callable) -> Callable:
+        def recorded(table: Table | History, partitions: set[str] | None) -> DataFrame:
+            rows = scan(table, partitions)
+            files.update(file for (file,) in rows.selectExpr("input_file_name()").collect())
+            return rows
 
-    def recorded(table: Table, runs: Iterable) -> DataFrame:
-        rows = scan(table, runs)
-        files.update(rows.inputFiles())
-        return rows
+        return recorded
 
-    monkeypatch.setattr(Table, "_scan", recorded)
+    for kind in (Table, History):
+        monkeypatch.setattr(kind, "_scan", recording(kind._scan))
     return files

@@ -1,8 +1,10 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.operators.features.table import user_features
-from cardsieve.plans.refresh import LINES_PER_BUCKET, Ledger
+from cardsieve.plans.refresh import LINES_PER_RANGE, Ledger
 from tests.comparison import assert_same_rows
 from tests.rows import at, failure_model, log, tuples, user_file
 
@@ -70,15 +72,18 @@ def test_a_stopped_delivery_leaks_into_no_other_and_a_rerun_finishes_it(spark, l
     assert_up_to_date(spark, ledger)
 
 
-def test_a_small_delivery_opens_only_the_files_of_its_lines_and_users(spark, tmp_path, scanned_files):
-    lines = [line(seq * LINES_PER_BUCKET // 20, seq % 50, "fail") for seq in range(200)]
+def test_a_small_delivery_opens_and_rewrites_only_its_own_partitions(spark, tmp_path, scanned_files, small_partitions):
+    def folders(files):
+        return {Path(file).parent for file in files}
+
     ledger = Ledger(spark, str(tmp_path), user_file(spark, []))
-    ledger.start(log(spark, lines))
-    stored = {table.name: set(table.read().inputFiles()) for table in (ledger.log, ledger.attempts, ledger.features)}
+    ledger.start(log(spark, [line(seq * LINES_PER_RANGE // 20, seq % 50, "fail") for seq in range(200)]))
+    stored = {table: folders(table.read().inputFiles()) for table in (ledger.log, ledger.attempts, ledger.features)}
     scanned_files.clear()
-    ledger.apply(log(spark, [line(0, 0, "success"), line(10 * LINES_PER_BUCKET, 0, "fail")]))
-    opened = {name: (len(files & scanned_files), len(files)) for name, files in stored.items()}
-    assert opened == {"transactions": (1, 10), "attempts": (1, 8), "user_features": (0, 8)}
+    ledger.apply(log(spark, [line(0, 0, "success"), line(10 * LINES_PER_RANGE, 0, "fail")]))
+    assert [len(own & folders(scanned_files)) for own in stored.values()] == [1, 1, 1]
+    for table, own in stored.items():
+        assert len(own - folders(table.read().inputFiles())) == 1 and len(own) >= 4
     assert tuples(ledger.features.read().where("id_user = 0"), "success_count", "fail_count") == [(1, 4)]
 
 

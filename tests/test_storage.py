@@ -4,10 +4,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from cardsieve.settings import PARTITION_ROWS
 from cardsieve.sources import scratch, tables
 from cardsieve.sources.filesystem import OwnFolder, SharedPath
-from cardsieve.sources.tables import Store, Table
-from tests.rows import frame, tuples
+from cardsieve.sources.tables import History, Store, Table
+from tests.rows import frame, session_settings, tuples
 
 
 def rows(spark, *pairs):
@@ -22,10 +23,18 @@ def interrupt(*_):
     raise InterruptedError
 
 
-@pytest.mark.parametrize("max_runs, buckets", [(1, 1), (2, 1), (1, 8), (16, 8)])
-def test_the_latest_change_of_a_key_holds(spark, tmp_path, monkeypatch, max_runs, buckets):
-    monkeypatch.setattr(tables, "MAX_RUNS", max_runs)
-    table = keyed_table(spark, tmp_path, buckets=buckets)
+def numbers(spark, start, stop):
+    return spark.range(start, stop).selectExpr("int(id) AS key", "string(id) AS value")
+
+
+@pytest.fixture(params=["1", "1000"])
+def any_partition_size(spark, request):
+    with session_settings(spark, {PARTITION_ROWS: request.param}):
+        yield
+
+
+def test_the_latest_change_of_a_key_holds(spark, tmp_path, any_partition_size):
+    table = keyed_table(spark, tmp_path)
     table.upsert(rows(spark, (1, "a"), (2, "b"), (3, "c")))
     first = table.read()
     table.upsert(rows(spark, (2, None), (4, "d")), deleted=rows(spark, (3, "")))
@@ -61,29 +70,58 @@ def test_a_reader_follows_the_writer(spark, tmp_path):
 
 def test_tables_of_one_store_change_together(spark, tmp_path):
     keyed, elsewhere = keyed_table(spark, tmp_path), Store(spark, str(tmp_path))
-    growing = Table(keyed.store, "growing", order=["key"])
+    growing = History(keyed.store, "growing", ["key"], place="key")
     for value in ("a", "b"):
         with keyed.store.commit():
             keyed.upsert(rows(spark, (1, value)))
-            growing.upsert(rows(spark, (1, value)))
+            growing.append(rows(spark, (1, value)))
             assert elsewhere.version == "ab".index(value)
     with pytest.raises(InterruptedError), keyed.store.commit():
-        growing.upsert(rows(spark, (2, "lost")))
+        growing.append(rows(spark, (2, "lost")))
         interrupt()
     assert (tuples(keyed.read()), tuples(growing.read()), elsewhere.version) == ([(1, "b")], [(1, "a"), (1, "b")], 2)
-
-
-def test_small_changes_are_merged_with_each_other_but_never_rewrite_the_bulk(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_RUNS", 3)
-    table = keyed_table(spark, tmp_path, buckets=2)
-    table.replace(spark.range(4000).selectExpr("int(id) AS key", "md5(string(id)) AS value"))
-    bulk = set(table.read().inputFiles())
-    for step in range(7):
-        table.upsert(rows(spark, (1, str(step)), (5000 + step, "new")), deleted=rows(spark, (10 + step, "")))
-        assert bulk < set(table.read().inputFiles()) and len(table.read().inputFiles()) <= 6
-    stored = dict(tuples(table.read()))
-    assert set(stored) == {*range(10), *range(17, 4000), *range(5000, 5007)} and stored[1] == "6"
-    assert len(bulk & set(table.lookup(rows(spark, (1, "")), "key").inputFiles())) == 1
+    growing.append(rows(spark, (3, "c")))
+    assert tuples(growing.read()) == [(1, "a"), (1, "b"), (3, "c")]
+
+
+def test_untouched_partitions_keep_their_files_and_an_emptied_one_goes(spark, tmp_path, small_partitions):
+    table = keyed_table(spark, tmp_path, place="key")
+    table.replace(numbers(spark, 0, 80))
+    before = set(table.read().inputFiles())
+    table.upsert(rows(spark, (1, "changed"), (81, "new")), deleted=numbers(spark, 0, 80).where("key % 8 = 2"))
+    after = set(table.read().inputFiles())
+    assert before & after == {file for file in before if "=9/" not in file and "=10/" not in file}
+    assert all("_partition=9/" in file for file in after - before)
+    kept = {key: str(key) for key in range(80) if key % 8 != 2}
+    assert dict(tuples(table.read())) == kept | {1: "changed", 81: "new"}
+
+
+def test_partitions_follow_the_rows_and_a_hot_one_is_written_by_many_tasks(spark, tmp_path, small_partitions):
+    table = keyed_table(spark, tmp_path, place="if(key < 100, key, 0)")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        for start, stop, partitions in [(0, 5, 1), (5, 25, 2), (25, 200, 16)]:
+            table.upsert(numbers(spark, start, stop))
+            assert len({Path(file).parent.name for file in table.read().inputFiles()}) == partitions
+    assert tuples(table.read()) == tuples(numbers(spark, 0, 200))
+    assert sum("_partition=16/" in file for file in table.read().inputFiles()) >= 8
+
+
+def test_a_history_is_pruned_across_appends_of_different_sizes(spark, tmp_path, small_partitions):
+    history = History(Store(spark, str(tmp_path)), "history", ["key"], place="key")
+    for stop in (80, 20, 0, 4):
+        history.append(numbers(spark, 0, stop))
+    assert tuples(history.lookup(rows(spark, (3, "")), "key")) == [(3, "3")] * 3
+    assert history.near(rows(spark, (3, ""))).count() == 80 // 8 + 20 // 2 + 4
+    assert history.near(rows(spark)).count() == 0
+
+
+def test_a_writer_removes_its_own_superseded_partitions_but_no_others(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "KEPT_COMMITS", 2)
+    keyed_table(spark, tmp_path).upsert(rows(spark, (1, "of an earlier run")))
+    table = keyed_table(spark, tmp_path)
+    for value in "abcd":
+        table.upsert(rows(spark, (1, value)))
+    assert tuples(spark.read.parquet(table.path), "value") == [("c",), ("d",), ("of an earlier run",)]
 
 
 def test_scratch_tables_go_with_their_scope(spark):

@@ -1,5 +1,7 @@
 """Every stream must end where the batch operator does, although lines come out of order and the job is stopped."""
 
+from pathlib import Path
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -126,27 +128,31 @@ def test_a_flag_is_withdrawn_when_later_attempts_lower_the_score(spark, inbox, f
     assert_same_rows(scores, predict(user_features(log(spark, LINES + own), users), model).select(scores.columns))
 
 
-def test_a_late_line_opens_only_the_days_around_it(spark, inbox, folder, scanned_files):
+def opened_partitions(files):
+    return {Path(file).parent for file in files if "/history/" in file}
+
+
+def test_a_late_line_opens_only_the_days_around_it(spark, inbox, folder, scanned_files, small_partitions):
     def lines(*days):
-        return [{"tx_seq": day, "id_user": 1, "timestamp_tr": at(86400 * day)} for day in days]
+        return [{"tx_seq": seq, "id_user": 1, "timestamp_tr": at(86400 * day)} for seq, day in enumerate(days)]
 
-    inbox.receive(lines(*range(30)))
+    inbox.receive(lines(*list(range(30)) * 11))
     RollingPeaks(spark, folder).run(inbox.stream)
     inbox.receive(lines(3, 30))
     RollingPeaks(spark, folder).run(inbox.stream)
-    assert sum("/history/" in file for file in scanned_files) == len([2, 3, 4, 29])
+    assert len(opened_partitions(scanned_files)) == len([2, 3, 4, 29])
 
 
-def test_rescoring_opens_one_bucket_and_merges_its_runs(spark, inbox, folder, scanned_files, monkeypatch):
-    monkeypatch.setattr("cardsieve.sources.tables.MAX_RUNS", 1)
+def test_rescoring_opens_one_partition_and_rewrites_no_history(spark, inbox, folder, scanned_files, small_partitions):
     job = FraudScores(spark, folder, user_file(spark, []), failure_model(spark))
-    inbox.receive([{"tx_seq": user, "id_user": user} for user in range(60)])
+    inbox.receive([{"tx_seq": user, "id_user": user} for user in range(80)])
     job.run(inbox.stream)
     stored = set(job.history.read().inputFiles())
     scanned_files.clear()
-    inbox.receive([{"tx_seq": 60, "id_user": 7}])
+    inbox.receive([{"tx_seq": 80, "id_user": 7}])
     assert tuples(job.drain(inbox.stream).where("transaction_number > 1"), "id_user") == [(7,)]
-    assert (len(stored & scanned_files), len(stored), len(job.history.read().inputFiles())) == (1, 8, 8)
+    assert (len(opened_partitions(stored & scanned_files)), len(opened_partitions(stored))) == (1, 8)
+    assert stored < set(job.history.read().inputFiles())
 
 
 def test_first_sessions_forget_the_attempts_that_can_no_longer_matter(spark, inbox, user_inbox, folder):
