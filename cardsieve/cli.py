@@ -16,7 +16,7 @@ from cardsieve.plans.features import backfill_snapshots, build_features
 from cardsieve.plans.loading import load_transactions, load_users
 from cardsieve.plans.refresh import Ledger
 from cardsieve.plans.scoring import score_and_export
-from cardsieve.plans.training import fit_service_model, train_fraud_model
+from cardsieve.plans.training import fit_service_model, refit_saved_model, train_fraud_model
 from cardsieve.queries import backtest, features, inputs, insights, scoring, training
 from cardsieve.session import build_session
 from cardsieve.settings import LOG_TIME_FORMAT, USER_TIME_FORMAT
@@ -103,6 +103,11 @@ def _fit(spark: SparkSession, args: Arguments) -> None:
     fit_service_model(spark, args.transactions, args.users, args.out, _booster_settings(args))
 
 
+def _refit(spark: SparkSession, args: Arguments) -> None:
+    """Keep the splits of the model in service and re-estimate its node values from today's labelled users."""
+    refit_saved_model(spark, args.transactions, args.users, args.model, args.out)
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score users, and export predictions and the cases of flagged users."""
     score_and_export(spark, args.transactions, args.users, args.model, args.out, args.threshold, args.cases_per_batch)
@@ -184,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
             option = f"--{setting.name.replace('_', '-')}"
             fitting.add_argument(option, type=setting.type, default=setting.default, help="default: %(default)s")
 
+    command("refit", _refit, "transactions", "users", "model")
     score = command("score", _score, "transactions", "users", "model")
     score.add_argument("--threshold", type=_threshold, default=FLAG_THRESHOLD, help="a probability, or 'tuned'")
     score.add_argument("--cases-per-batch", type=int, default=CASES_PER_BATCH, help="default: %(default)s")

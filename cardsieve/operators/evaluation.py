@@ -13,6 +13,10 @@ from cardsieve.operators.ordering import cumulated, numbered
 # The candidate thresholds are 0.01, 0.02 and so on up to this many percent.
 HIGHEST_THRESHOLD_PCT = 98
 
+# SQL for the highest whole percent that a score reaches.
+_NEAREST = "rint(fraud_proba * 100)"
+PERCENT_REACHED = f"coalesce(nanvl(if(fraud_proba >= {_NEAREST} / 100, {_NEAREST}, {_NEAREST} - 1), 0), 0)"
+
 COHORTS = ("caught", "missed", "false_alarm", "cleared")
 
 _CLASS_SIZES = {"frauds": "count_if(is_fraud = 1)", "others": "count_if(is_fraud = 0)"}
@@ -31,9 +35,7 @@ def f1_curve(scored: DataFrame) -> DataFrame:
     Users are counted once, by the highest whole percent that their score reaches. All thresholds
     are then worked out from those 101 or fewer counts.
     """
-    nearest = "rint(fraud_proba * 100)"
-    reached = f"coalesce(nanvl(if(fraud_proba >= {nearest} / 100, {nearest}, {nearest} - 1), 0), 0)"
-    bins = scored.groupBy(*named(reached=reached)).agg(*named(**_CLASS_SIZES))
+    bins = scored.groupBy(*named(reached=PERCENT_REACHED)).agg(*named(**_CLASS_SIZES))
 
     def users(label: str, comparison: str) -> str:
         return f"aggregate(bins, 0L, (n, bin) -> n + if(bin.reached {comparison} threshold_pct, bin.{label}, 0))"

@@ -62,12 +62,14 @@ class Forest:
             block[set_rows[part].T, np.arange(block.shape[1])] = 1.0
             yield part, block
 
+    def leaves(self, block: np.ndarray) -> np.ndarray:
+        """Trees by users: the position of the leaf within its tree."""
+        positions = self._walk(block) - self._roots[:, None]
+        return positions.astype(np.min_scalar_type(positions.max(initial=0)))
+
     def staged_margins(self, block: np.ndarray) -> np.ndarray:
         """Trees by users: the log-odds after each tree, summed in order within its fold."""
-        leaves = self._start(block)
-        for _ in range(self._depth):
-            leaves = self._descend(block, leaves)
-        margins = self._value.take(leaves)
+        margins = self._value.take(self._walk(block))
         for fold in self.folds:
             own = self.tree_folds == fold
             margins[own] = margins[own].cumsum(axis=0)
@@ -88,6 +90,12 @@ class Forest:
             nodes = children
         return credits[: self._spare]
 
+    def _walk(self, block: np.ndarray) -> np.ndarray:
+        nodes = self._start(block)
+        for _ in range(self._depth):
+            nodes = self._descend(block, nodes)
+        return nodes
+
     def _start(self, block: np.ndarray) -> np.ndarray:
         return np.broadcast_to(self._roots[:, None], (len(self._roots), block.shape[1]))
 

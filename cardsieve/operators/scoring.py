@@ -90,7 +90,7 @@ def staged_log_loss(labelled: DataFrame, model: FraudModel, held_out: bool = Fal
         columns = {"fold": forest.tree_folds, "round_no": forest.tree_rounds, "users": users, "loss": losses}
         yield pa.record_batch(columns)
 
-    rows = labelled.select("is_fraud", *(["fold"] if held_out else []), *_model_inputs(labelled))
+    rows = labelled.select("is_fraud", *(["fold"] if held_out else []), *model_inputs(labelled))
     sums = rows.mapInArrow(sum_losses, "fold int, round_no int, users bigint, loss double").where("users > 0")
     return sums.groupBy("fold", "round_no").agg(*named(users="sum(users)", logloss="sum(loss) / sum(users)"))
 
@@ -123,10 +123,10 @@ def top_reasons(features: DataFrame, model: FraudModel, count: int = 3) -> DataF
 
     id_type = dict(features.dtypes)["id_user"]
     schema = f"id_user {id_type}, reason_rank int, feature string, contribution double, input_value double"
-    return features.select("id_user", *_model_inputs(features)).mapInArrow(explain, schema)
+    return features.select("id_user", *model_inputs(features)).mapInArrow(explain, schema)
 
 
-def _model_inputs(features: DataFrame) -> list[Column]:
+def model_inputs(features: DataFrame) -> list[Column]:
     """A user's inputs as two short lists: the base values and the names of the indicators that are set."""
     present = set(features.columns)
     numbers = [f"double({name})" if name in present else "0D" for name in BASE_INPUTS]
@@ -143,7 +143,7 @@ def _fold_margins(features: DataFrame, forest: Forest) -> Column:
         return pa.ListArray.from_arrays(np.arange(len(numbers) + 1) * len(forest.folds), margins.T.ravel())
 
     # The result is deterministic, but saying so would let Spark copy the call into every filter on it.
-    return fold_margins.asNondeterministic()(*_model_inputs(features))
+    return fold_margins.asNondeterministic()(*model_inputs(features))
 
 
 def _probability(margin: Column) -> Column:

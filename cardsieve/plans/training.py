@@ -18,6 +18,7 @@ from cardsieve.operators.features.table import labelled_features
 from cardsieve.operators.folds import FOLDS, stratified_folds
 from cardsieve.operators.importance import gain_importance, top_features
 from cardsieve.operators.model import FraudModel
+from cardsieve.operators.refitting import refit_model
 from cardsieve.operators.scoring import out_of_fold_scores, score_users, staged_log_loss
 from cardsieve.operators.skew import join_by_size
 from cardsieve.sources.layouts import union_by_name
@@ -104,6 +105,27 @@ def fit_service_model(
     return model, score_users(labelled, model)
 
 
+def refit_saved_model(
+    spark: SparkSession,
+    log_path: str,
+    users_path: str,
+    model_dir: str,
+    out_dir: str,
+    settings: BoosterSettings = BoosterSettings(),
+) -> DataFrame:
+    """Re-estimate the node values of the model in service and save it to ``out_dir/model``.
+
+    Returns every node as saved, with the ``users`` who reach it. The files of the earlier model stay as they are.
+    """
+    lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
+    refitted, reached = refit_model(labelled_features(lines, users), load_model(spark, model_dir), settings)
+    save_model(refitted, f"{out_dir}/{MODEL}")
+    saved = load_model(spark, f"{out_dir}/{MODEL}").trees.selectExpr("*", "posexplode(nodes) AS (node_pos, node)")
+    return saved.join(reached, ["round_no", "node_pos"]).selectExpr(
+        "round_no", "node_pos", "node.feature IS NULL AS is_leaf", "users", "node.node_value"
+    )
+
+
 def export_importance(model: FraudModel, out_dir: str) -> DataFrame:
     """Write the gain of every input that the model's folds use, and log the most important ones."""
     importance = gain_importance(model.trees)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import cases, evaluation, profiling, sensitivity
+from cardsieve.operators import blocking, cases, evaluation, profiling, sensitivity
 from cardsieve.operators.features.catalog import feature_cells
 from cardsieve.operators.scoring import FLAG_THRESHOLD, score_users, staged_log_loss
 from cardsieve.plans.training import export_importance
@@ -96,6 +96,11 @@ def replay_attempt_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensitivity.replay_attempt_scores(data.attempts(), data.profiles(), data.model())
 
 
+def blocking_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each threshold, the fraudulent and the honest money that blocking accounts at their first flag stops."""
+    return blocking.blocking_backtest(replay_attempt_scores(spark, data_dir), DataFolder(spark, data_dir).attempts())
+
+
 def _scored_features(spark: SparkSession, data_dir: str) -> DataFrame:
     data = DataFolder(spark, data_dir)
     return score_users(data.labelled_features(), data.model())

@@ -2,13 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsieve.operators import encoding, scoring
+from cardsieve.operators import behaviour, encoding, scoring
+from cardsieve.operators.cases import CASE_FEATURES
 from cardsieve.operators.features.catalog import feature_cells
+from cardsieve.operators.precedents import similar_cases
 from cardsieve.plans import scoring as job
 from cardsieve.plans.refresh import Ledger
 from cardsieve.queries.data_folder import NEW, TEST, DataFolder, output_folder
 from cardsieve.sources.models import load_columns
-from cardsieve.sources.sinks import read_case_batches
+from cardsieve.sources.scratch import materialize
+from cardsieve.sources.sinks import read_case_batches, write_table
 
 
 def score_and_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -55,6 +58,21 @@ def flagged_user_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.top_reasons(scoring.flagged_users(data.features(TEST), model), model)
 
 
+def flagged_user_patterns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Group the flagged users into a few patterns of behaviour, and store each pattern's size and mean features."""
+    patterned = behaviour.behaviour_patterns(_flagged_cases(spark, data_dir))
+    write_table(behaviour.pattern_profiles(patterned), output_folder(spark, out_dir), "pattern_profiles")
+    return patterned.drop(*CASE_FEATURES)
+
+
+def similar_labelled_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each flagged user, the five labelled users who behaved most alike, and whether they were fraud."""
+    flagged = materialize(_flagged_cases(spark, data_dir))
+    labelled = DataFolder(spark, data_dir).labelled_features().select("id_user", "is_fraud", *CASE_FEATURES)
+    similar = similar_cases(flagged, materialize(labelled)).join(flagged.select("id_user", "fraud_proba"), "id_user")
+    return similar.select("id_user", "similarity_rank", "fraud_proba", "similar_user", "similar_is_fraud", "distance")
+
+
 def merge_new_transactions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the test log, merge the new delivery and return every stored line with what happened to it."""
     data = DataFolder(spark, data_dir)
@@ -80,3 +98,7 @@ def rescore_changed_users(spark: SparkSession, data_dir: str, out_dir: str | Non
     ledger = Ledger(spark, output_folder(spark, out_dir), data.users(TEST), data.model())
     ledger.start(data.lines(TEST))
     return ledger.apply(data.lines(NEW)).transitions
+
+
+def _flagged_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    return flagged_user_features(spark, data_dir).select("id_user", "fraud_proba", *CASE_FEATURES)

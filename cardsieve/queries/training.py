@@ -153,6 +153,12 @@ def out_of_time_validation(
     return scored.withColumn("rounds", F.lit(rounds))
 
 
+def refit_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the splits of the model in service, re-estimate its node values from the labelled users and save it."""
+    paths = DataFolder(spark, data_dir).paths(TRAIN)
+    return training.refit_saved_model(spark, *paths, data_dir, output_folder(spark, out_dir))
+
+
 def _fits(out_dir: str | None) -> str | None:
     """Where finished fits are kept for a rerun. Without an output folder there can be none."""
     return out_dir and f"{out_dir}/{training.FITS}"
