@@ -12,18 +12,17 @@ mentioned, and the join that takes its surrogate back to the mentions is salted
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardsieve.functions.sql import named
+from cardsieve.functions.sql import array_of_names, named
 from cardsieve.llm.pii_candidates import candidate
-from cardsieve.llm.pii_entities import (
+from cardsieve.llm.pii_entities import HARMLESS, LAYOUT, SPACED_KINDS, mentions_anything, split_at_mentions
+from cardsieve.llm.pii_names import (
     FAMILY_NAME,
     GENDERED_ENDING,
     GIVEN_NAMES,
-    LAYOUT,
     NAME_KINDS,
-    SPACED_KINDS,
     GivenNames,
-    mentions_anything,
-    split_at_mentions,
+    declined,
+    listed_names,
 )
 from cardsieve.operators.skew import lookup_join
 from cardsieve.sources.layouts import union_by_name
@@ -43,8 +42,9 @@ def replace_personal_data(
     column of that name, replacing any other, lists the ``kind``, ``start`` from 0 and ``length`` of each
     surrogate in the new text.
 
-    Texts without personal data, null and empty ones included, stay exactly as they are. Ids are not read,
-    repeated rows stay repeated, and the table may be empty.
+    Texts without personal data, null and empty ones included, stay exactly as they are. Very long texts are
+    searched whole, and a secret may be of any length. Ids are not read, repeated rows stay repeated, and the table
+    may be empty.
     """
     if not key:
         raise ValueError("key must not be empty")
@@ -57,14 +57,17 @@ def replace_personal_data(
     mentions = found.selectExpr(
         "document", "posexplode(arrays_zip(mentions, transform(gaps, gap -> length(gap)))) AS (place, pair)"
     ).selectExpr("document", "place", "pair.mentions.*", "pair.`1` AS gap_length")
-    mentions = mentions.where("kind IS NOT NULL").withColumn("entity", F.struct("kind", "canon"))
-    surrogates = assign_surrogates(mentions.select("kind", "canon"), key, given_names)
-    lookup = surrogates.select(F.struct("kind", "canon").alias("entity"), "surrogate")
-    replacements = _replacements(lookup_join(mentions, lookup, "entity", "inner", spread="document"))
+    mentions = mentions.where("kind IS NOT NULL").withColumn("entity", F.struct(_space(), "canon"))
+    # A word that is a given name in one place and a surname in another has one surrogate, of the more telling kind.
+    telling = named(kind=f"min_by(kind, array_position({array_of_names(NAME_KINDS)}, kind))")
+    entities = mentions.where(F.col("kind") != HARMLESS).select("entity", "kind").distinct().groupBy("entity")
+    surrogates = assign_surrogates(entities.agg(*telling).select("kind", "entity.canon"), key, given_names)
+    lookup = surrogates.select(F.struct(_space(), "canon").alias("entity"), "surrogate")
+    replacements = _replacements(lookup_join(mentions, lookup, "entity", "left", spread="document"))
 
     new_text = F.expr("array_join(zip_with(gaps, replaced.text, (gap, text) -> concat_ws('', gap, text)), '')")
     changed = found.join(replacements, "document", "left").select(
-        F.col("row").withField("text", new_text).alias("row"), F.col("replaced.span").alias("spans")
+        F.col("row").withField("text", new_text).alias("row"), F.array_compact("replaced.span").alias("spans")
     )
     result = changed.unionByName(rows.where(~affected).withColumn("spans", F.array()))
     return result.select("row.*", *([F.col("spans").alias(spans)] if spans else []))
@@ -77,8 +80,7 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames = G
     refused, and one that several propose goes to the earliest attempt. Whoever gets none tries again.
     """
     kind, attempt, surrogate = F.col("kind"), F.col("attempt"), F.col("surrogate")
-    space = F.when(kind.isin(*NAME_KINDS), "name").otherwise(kind).alias("space")
-    listed = [name for scripts in given_names.values() for names in scripts for name in names]
+    space, listed = _space(), list(listed_names(given_names))
     waiting = materialize(entities.select("kind", "canon").distinct())
     real = waiting.where(~F.col("canon").isin(listed)).select(space, F.col("canon").alias("surrogate"))
     # A made-up name must not be mistaken for a listed one, nor for a shorter one with an ending.
@@ -106,14 +108,27 @@ def assign_surrogates(entities: DataFrame, key: str, given_names: GivenNames = G
     raise RuntimeError(f"The corpus leaves too few unused values of the kind {waiting.first().kind}")
 
 
+def _space() -> Column:
+    """Entities, and their surrogates, are distinct within a space. All names share one."""
+    return F.when(F.col("kind").isin(*NAME_KINDS), "name").otherwise(F.col("kind")).alias("space")
+
+
 def _replacements(mentions: DataFrame) -> DataFrame:
     """Per ``document``, the array ``replaced`` with the new ``text`` and the ``span`` of each mention in order."""
-    written = mentions.withColumn("value", _in_layout_of(F.col("kind"), F.col("value"), F.col("surrogate")))
+    kind, value, surrogate = F.col("kind"), F.col("value"), declined(F.col("surrogate"), F.col("case"))
+    written = mentions.withColumn(
+        "value",
+        F.when(kind == HARMLESS, value)
+        .when(kind == "secret", surrogate)
+        .when(kind.isin(*NAME_KINDS) & (value == F.upper(value)), F.upper(surrogate))
+        .otherwise(_in_layout_of(kind, value, surrogate)),
+    )
     framed = written.selectExpr("document", "place", "kind", "lead", "gap_length", "concat(lead, value, tail) AS text")
     so_far = Window.partitionBy("document").orderBy("place")
     placed = framed.withColumn("stop", F.sum(F.col("gap_length") + F.length("text")).over(so_far))
     span = "struct(kind, stop - length(text) + length(lead) AS start, length(text) - length(lead) AS length)"
-    in_order = named(replaced=f"sort_array(collect_list(struct(place, text, {span} AS span)))")
+    replaced = f"if(kind = '{HARMLESS}', NULL, {span})"
+    in_order = named(replaced=f"sort_array(collect_list(struct(place, text, {replaced} AS span)))")
     return placed.groupBy("document").agg(*in_order)
 
 

@@ -14,7 +14,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import let
-from cardsieve.llm.pii_entities import FAMILY_NAME, FEMALE_NAME, MALE_NAME, NAME_KINDS, GivenNames
+from cardsieve.llm.pii_entities import luhn_sum
+from cardsieve.llm.pii_names import FAMILY_NAME, FEMALE_NAME, MALE_NAME, NAME_KINDS, GivenNames
 
 _ATTEMPTS_PER_LENGTH = 8
 
@@ -147,11 +148,7 @@ def _card(number: Column, seed: Column) -> Column:
     """The first digit, which names the network, then random digits and their Luhn check digit."""
 
     def checked(body: Column) -> Column:
-        def weighted(digit: Column, place: Column) -> Column:
-            return F.when(place % 2 == 0, F.translate(digit, string.digits, "0246813579")).otherwise(digit).cast("int")
-
-        total = F.aggregate(F.transform(F.split(F.reverse(body), ""), weighted), F.lit(0), lambda a, b: a + b)
-        return F.concat(body, F.pmod(-total, 10).cast("string"))
+        return F.concat(body, F.pmod(-luhn_sum(F.concat(body, F.lit("0"))), 10).cast("string"))
 
     return let(F.concat(F.substring(number, 1, 1), _scrambled(F.substr(number, F.lit(3)), seed)), checked)
 

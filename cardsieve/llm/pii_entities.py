@@ -2,76 +2,56 @@
 
 A *mention* is one occurrence. Its ``lead`` and ``tail``, such as ``password=``, a country code or a
 gendered name ending, stay in the text; its ``value`` is what must go. Mentions with the same ``kind`` and
-``canon`` are one *entity*, however they are spaced or capitalised.
-
-A person is a title or a listed given name, followed by a name. The words of a person's name then count
-wherever they stand in the same document, so a later bare surname is found too.
+``canon`` are one *entity*, however they are spaced or capitalised. See ``pii_names`` for persons.
 """
 
-import re
-from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cardsieve.llm.corpus import let
+from cardsieve.llm.pii_names import END, START, GivenNames, name_mention, name_words, person_pattern
 
-FEMALE_NAME, MALE_NAME, GIVEN_NAME, FAMILY_NAME = NAME_KINDS = ("female_name", "male_name", "given_name", "family_name")
-
-# Common given names that are not also ordinary words, by kind and then by script.
-GIVEN_NAMES = {
-    FEMALE_NAME: (
-        """Alice Amanda Angela Anna Barbara Camille Carmen Catherine Claire Claudia Elena Elizabeth Emily Emma Fatima
-        Hannah Helen Isabel Jane Jennifer Jessica Julia Karen Laura Linda Lisa Lucia Margaret Maria Marie Mary Monika
-        Nancy Nathalie Olivia Patricia Priya Rebecca Sabine Sandra Sarah Sofia Sophie Susan Ursula""".split(),
-        "Анна Екатерина Елена Ирина Мария Наталья Оксана Ольга Светлана Татьяна Юлия".split(),
-        "Αικατερίνη Βασιλική Δήμητρα Ελένη Μαρία Σοφία".split(),
-    ),
-    MALE_NAME: (
-        """Ahmed Alexander Andreas Andrew Antonio Brian Carlos Charles Daniel David Edward Francisco George Henry
-        Jacques James Javier John Jorge Joseph José Juan Jürgen Kevin Klaus Luis Manuel Matthew Michael Miguel
-        Mohammed Nicolas Paul Pedro Peter Philippe Pierre Rahul Richard Robert Stefan Steven Thomas William""".split(),
-        "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Николай Олег Павел Сергей".split(),
-        "Γεώργιος Δημήτριος Ιωάννης Κωνσταντίνος Νικόλαος Παναγιώτης".split(),
-    ),
-}
-
-# Forms of address, by the kind of given name that they announce.
-TITLES = {
-    FEMALE_NAME: "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Sra|[Гг]оспожа|[Κκ]υρία",
-    MALE_NAME: "Mr|Herrn?|Monsieur|Señor|Sr|[Гг]осподин|[Κκ]ύριος",
-    GIVEN_NAME: "Dr|Prof",
-}
-
-# The endings by which Russian and Greek surnames show gender.
-GENDERED_ENDING = r"(?<=\p{L}{3})(?:(?:ов|ев|ин)а?|ск(?:ий|ая)|ος|ου|ης|η)$"
-
-GivenNames = Mapping[str, Iterable[list[str]]]
+# The kind of a mention that looked like personal data but failed its check. It stays in the text.
+HARMLESS = "harmless"
 
 
 @dataclass(frozen=True)
 class Form:
-    """One way to write an entity, as Java regular expressions."""
+    """One way to write an entity, as Java regular expressions, and whether its digits must pass Luhn's check."""
 
     kind: str
     value: str
     lead: str = ""
+    checked: bool = False
 
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _HEXTET = r"\p{XDigit}{1,4}"
 _SECRET_NAME = r"(?i:password|passwd|pwd|secret|token|(?:api|access|secret)[_-]?key)[\"']?"
-_ASSIGNMENT = r" ?(?:= ?[\"']?|: ?[\"']|: ?(?=\S{0,64}\d))"
+_ASSIGNMENT = r" ?(?:= ?[\"']?|: ?[\"']|: ?(?=[^\s\d]*+\d))"
+_KEY_BLOCK = r"-----BEGIN [A-Z ]*?PRIVATE KEY(?: BLOCK)?-----\s*+"
+_BEFORE_KEY_END = "(?=-----END)"
+_BASE64_LINE = r"[A-Za-z0-9+/=]{16,}+"
+_CARD_WORD = r"(?i:card|visa|mastercard|karte|carte|tarjeta)(?i: (?:number|no\.?))?[ :#]{1,3}"
+
+# How the numbers of the payment networks begin.
+_CARD_NETWORK = r"(?=[3-6]|2[2-7])"
 
 # Where several forms match at one place, the first wins.
 FORMS = (
     Form("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"),
-    Form("secret", r"[^\s\"']{5,4096}[^\s\"'.,;)]", lead=_SECRET_NAME + _ASSIGNMENT),
+    Form("secret", r"[^\s\"']{5,}[^\s\"'.,;)]", lead=_SECRET_NAME + _ASSIGNMENT),
     Form("secret", r"[A-Z0-9]{16}", lead="AKIA|ASIA"),
-    Form("secret", r"[\w-]{20,255}", lead="gh[pousr]_|xox[abp]-|sk-"),
+    Form("secret", r"[\w-]{20,}", lead="gh[pousr]_|xox[abp]-|sk-"),
+    Form("secret", r"(?:[^-]++|-(?!----))++" + _BEFORE_KEY_END, lead=_KEY_BLOCK),
+    Form("secret", rf"{_BASE64_LINE}(?:\s++{_BASE64_LINE})*+", lead=_KEY_BLOCK),
     Form("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2}(?: ?[A-Z0-9]{4}){0,4}(?: ?\d{1,3})?"),
-    Form("card", r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
+    Form("card", r"\d{4}(?:[ -]?\d{4}){3}", lead=_CARD_WORD),
+    Form("card", _CARD_NETWORK + r"\d{4}(?:-?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
+    # Without a word for it, this may be just four numbers in a row.
+    Form("card", _CARD_NETWORK + r"\d{4}(?:[ -]?\d{4}){3}", checked=True),
     Form("ssn", r"\d{3}-\d\d-\d{4}"),
     Form("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)"),
     Form("ipv6", rf"{_HEXTET}(?::{_HEXTET}){{7}}|\d\p{{XDigit}}{{3}}(?::{_HEXTET}){{1,5}}:(?::{_HEXTET}){{1,5}}"),
@@ -84,79 +64,60 @@ SPACED_KINDS = ("iban", "card", "ssn", "phone")
 CASELESS_KINDS = ("email", "ipv6")
 LAYOUT = r"[^\p{Alnum}]"
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_ANY_FORM = "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS)
-_NAME = r"(?:\p{Lu}['’])?\p{Lu}\p{Ll}{1,30}(?:-?\p{Lu}\p{Ll}{1,30})?"
-_TITLES = rf"(?:(?:{'|'.join(TITLES.values())})\.? ){{1,3}}+"
+# No form begins with a plain word before another, apart from "card number". Seeing that first saves most of the work.
+_NOT_PROSE = r"(?!\p{L}++[,.]?\s(?!(?i:number|no)\b)\p{L})"
+_ANY_FORM = _NOT_PROSE + "(?:" + "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS) + ")"
 
 
 def mentions_anything(text: Column, given_names: GivenNames) -> Column:
     """Whether ``split_at_mentions`` would find anything. False for null."""
-    return F.coalesce(text.rlike(f"{_START}(?:{_ANY_FORM}|{_person(given_names)}){_END}"), F.lit(False))
+    return F.coalesce(text.rlike(f"{START}(?:{_ANY_FORM}|{person_pattern(given_names)}){END}"), F.lit(False))
 
 
 def split_at_mentions(text: Column, given_names: GivenNames) -> Column:
     """A struct of the text's ``mentions`` in order, and the ``gaps`` before, between and after them."""
 
     def split(names: Column) -> Column:
-        longest_first = F.reverse(F.sort_array(names["word"]))
-        pattern = F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit(_ANY_FORM), longest_first), F.lit(f"){_END}"))
-        mentions = F.transform(F.regexp_extract_all(text, pattern, 0), lambda found: _mention(found, names))
+        any_name = F.concat_ws("|", F.lit("(?!)"), names["pattern"])
+        pattern = F.concat(F.lit(rf"{START}(?:{_ANY_FORM}|(?=\p{{Lu}})(?:"), any_name, F.lit(f")){END}"))
+        found = F.regexp_extract_all(text, pattern, 0)
+        mentions = F.transform(found, lambda own: _mention(own, names, given_names))
         return F.struct(mentions.alias("mentions"), F.split(text, pattern).alias("gaps"))
 
-    return let(_name_words(text, given_names), split)
-
-
-def _listed(given_names: GivenNames, kind: str) -> list[str]:
-    return [name for names in given_names.get(kind, ()) for name in names]
-
+    return let(name_words(text, given_names), split)
 
-def _person(given_names: GivenNames) -> str:
-    given = "|".join(re.escape(name) for kind in given_names for name in _listed(given_names, kind)) or "(?!)"
-    untitled = rf"(?=\p{{Lu}}\p{{Ll}}++ \p{{Lu}})(?<given>{given}) (?:(?:{given}) )?(?!\k<given>{_END}){_NAME}"
-    return rf"(?![a-z])(?:{_TITLES}{_NAME}(?: {_NAME})?|{untitled})"
 
+def luhn_sum(digits: Column) -> Column:
+    """A multiple of ten for a valid card number."""
 
-def _name_words(text: Column, given_names: GivenNames) -> Column:
-    """Each ``word`` of the names of the text's persons, with its ``kind``."""
+    def weighted(digit: Column, place: Column) -> Column:
+        return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    def words_of(person: Column) -> Column:
-        words = F.split(F.regexp_replace(person, f"^{_TITLES}", ""), " ")
+    return F.aggregate(F.transform(F.split(F.reverse(digits), ""), weighted), F.lit(0), lambda a, b: a + b)
 
-        def described(word: Column, place: Column) -> Column:
-            kind = F.when(place == F.size(words) - 1, FAMILY_NAME)
-            for gender in given_names:
-                kind = kind.when(word.rlike(f"^(?:{'|'.join(map(re.escape, _listed(given_names, gender)))})$"), gender)
-            for gender in (FEMALE_NAME, MALE_NAME):
-                kind = kind.when(person.rlike(rf"^(?:{TITLES[gender]})\.? "), gender)
-            return F.struct(word.alias("word"), kind.otherwise(GIVEN_NAME).alias("kind"))
 
-        return F.transform(words, described)
+def _mention(found: Column, names: Column, given_names: GivenNames) -> Column:
+    def mention(*fields: Column) -> Column:
+        return F.struct(*[own.alias(name) for own, name in zip(fields, "kind canon case lead value tail".split())])
 
-    persons = F.array_distinct(F.regexp_extract_all(text, F.lit(f"{_START}{_person(given_names)}{_END}"), 0))
-    return F.array_distinct(F.flatten(F.transform(persons, words_of)))
+    def framed(form: Form) -> Column:
+        whole, kind = rf"^({form.lead})(?:{form.value.replace(_BEFORE_KEY_END, '')})\z", F.lit(form.kind)
+        if form.checked:
+            kind = F.when(luhn_sum(F.regexp_replace(found, LAYOUT, "")) % 10 == 0, kind).otherwise(HARMLESS)
+        return F.when(found.rlike(whole), F.struct(kind.alias("kind"), F.regexp_extract(found, whole, 1).alias("lead")))
 
-
-def _mention(found: Column, names: Column) -> Column:
-    def framed(kind: Column, lead: Column, tail: Column) -> Column:
-        return F.struct(kind.alias("kind"), lead.alias("lead"), tail.alias("tail"))
-
-    def of_form(form: Form) -> Column:
-        whole = rf"^({form.lead})(?:{form.value})\z"
-        return F.when(found.rlike(whole), framed(F.lit(form.kind), F.regexp_extract(found, whole, 1), F.lit("")))
-
-    def of_name(kind: Column) -> Column:
-        ending = F.when(kind == FAMILY_NAME, F.regexp_extract(found, GENDERED_ENDING, 0)).otherwise("")
-        return framed(kind, F.lit(""), ending)
-
-    def with_value(frame: Column) -> Column:
-        value = F.substr(F.left(found, F.length(found) - F.length(frame.tail)), F.length(frame.lead) + 1)
+    def of_form(frame: Column) -> Column:
+        value = F.substr(found, F.length(frame.lead) + 1)
         canon = (
             F.when(frame.kind.isin(*SPACED_KINDS), F.regexp_replace(value, LAYOUT, ""))
             .when(frame.kind.isin(*CASELESS_KINDS), F.lower(value))
             .otherwise(value)
         )
-        return frame.withField("value", value).withField("canon", canon)
+        return F.when(frame.isNotNull(), mention(frame.kind, canon, F.lit(0), frame.lead, value, F.lit("")))
+
+    def of_name(name: Column) -> Column:
+        value = F.left(found, F.length(found) - F.length(name.tail))
+        return mention(name.kind, name.canon, name.case, F.lit(""), value, name.tail)
 
-    name_kind = F.get(names["kind"], (F.array_position(names["word"], found) - 1).cast("int"))
-    return let(F.coalesce(*map(of_form, FORMS), let(name_kind, of_name)), with_value)
+    as_name = let(name_mention(found, names, given_names), of_name)
+    return F.coalesce(let(F.coalesce(*map(framed, FORMS)), of_form), as_name)
