@@ -5,8 +5,8 @@ word of every document where that document lies, so scoring needs no shuffle. On
 """
 
 import pickle
+from collections import deque
 from collections.abc import Iterator
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ THRESHOLD = 0.3
 SAMPLE_DOCUMENTS = 8_000
 SAMPLE_BYTES = 16 * 1024 * 1024
 
-# The most of a sample that each label may fill. Clean text varies more than abuse does.
+# The share of a sample that each label is due. Clean text varies more than abuse does.
 _SAMPLE_SHARES = {True: 0.25, False: 0.75}
 
 # Each distinct word of a slice is spelled out once, so large slices save work.
@@ -39,8 +39,9 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Fit the network to the documents for which ``labels`` has ``doc_id`` and ``toxic`` (0 or 1).
 
-    It sees whole texts, at most ``sample_documents`` of them and at most ``sample_bytes`` together, chosen
-    by a hash of the text. The result does not depend on how the rows are partitioned.
+    It sees whole texts of any length: at most ``sample_documents``, a quarter of them toxic, and at most
+    ``sample_bytes`` together. The labels take turns in the order of a hash of the text, and a text is passed over
+    only if it no longer fits the bytes. The result does not depend on how the rows are partitioned.
 
     Null ids and null labels are ignored. Equal texts count once, and as toxic if any of their labels says
     so. Without examples of both kinds, the model gives all texts the share of toxic examples, which for no
@@ -61,8 +62,9 @@ def train_toxicity_model(
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the probability that ``text`` is toxic, and ``worst_word``, where its worst window starts.
 
-    Texts without words, null ones included, score 0. Every row is scored on its own, so null ids, repeated
-    rows and empty tables need no care. The added columns replace any of the same names.
+    Texts without words, null ones included, score 0, and very long ones are read to their end. Every row is scored
+    on its own, so null ids, repeated rows and empty tables need no care. The added columns replace any of the same
+    names.
     """
     return with_fields(docs, _rating(docs.sparkSession, model))
 
@@ -89,12 +91,17 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, documents: int, size: i
     labelled = digested.select("doc_id", "digest", "size").distinct().join(marks, "doc_id")
     examples = materialize(labelled.groupBy("digest").agg(*named(size="max(size)", toxic="max(toxic)")))
 
-    chosen = {}
-    for toxic, share in _SAMPLE_SHARES.items():
-        fitting = examples.where((F.col("toxic") == toxic) & (F.col("size") <= share * size / 4))
-        drawn = fitting.orderBy("digest").limit(int(share * documents)).collect()
-        totals = accumulate(row["size"] for row in drawn)
-        chosen |= {row.digest: toxic for row, total in zip(drawn, totals) if total <= share * size}
+    waiting = {
+        toxic: deque(examples.where(F.col("toxic") == toxic).orderBy("digest").limit(int(share * documents)).collect())
+        for toxic, share in _SAMPLE_SHARES.items()
+    }
+    chosen, used = {}, dict.fromkeys(waiting, 0)
+    while any(waiting.values()):
+        toxic = min(filter(waiting.get, waiting), key=lambda label: used[label] / _SAMPLE_SHARES[label])
+        example = waiting[toxic].popleft()
+        if sum(used.values()) + example["size"] <= size:
+            chosen[example.digest] = toxic
+            used[toxic] += example["size"]
 
     table = pa.table({"digest": pa.array(chosen, pa.int64()), "toxic": pa.array(chosen.values(), pa.bool_())})
     copies = digested.join(F.broadcast(docs.sparkSession.createDataFrame(table)), "digest")

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 from cardsieve.llm import recurrent
 from cardsieve.llm.arrays import Ragged, numbered_within, split_words
-from cardsieve.llm.learning import Adam, Weights, sigmoid, summed_by_row
+from cardsieve.llm.learning import Adam, Weights, random_weights, sigmoid, summed_by_row
 
 _GRAM_BYTES = (3, 4, 5)
 _WINDOWS_AT_ONCE = 384
@@ -29,6 +29,10 @@ _WIDE_PUNCTUATION = r"[^\x00-\x7F\pL\pM\pN]"
 _IMAGINED_USES = 12
 _CHANCE_MARGIN = 1.0
 
+# With fewer toxic examples than this, embeddings learn more slowly. They would memorise those texts' rare words.
+_EXAMPLES_FOR_FULL_RATE = 400
+_EMBEDDING_NOISE = 0.02
+
 
 @dataclass(frozen=True)
 class NetworkSettings:
@@ -44,7 +48,7 @@ class NetworkSettings:
     steps_per_round: int = 60
     batch_windows: int = 48
     learning_rate: float = 0.02
-    embedding_rate: float = 0.0001
+    embedding_rate: float = 0.003
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -142,6 +146,9 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, settings: Networ
     targets = np.repeat(np.float32([1, 0, 0]), third)
     emphasis = np.repeat(np.float32([toxic_share, 1 - toxic_share, 1 - toxic_share]), third) / third
     network, embeddings = Adam(model.network), Adam(model.embeddings)
+    freedom = min(toxic.sum() / _EXAMPLES_FOR_FULL_RATE, 1)
+    for table in model.embeddings.values():
+        table[:, 1:] = random_weights(rng, freedom * _EMBEDDING_NOISE, *table[:, 1:].shape)
     for number in range(settings.rounds):
         suspicion = model.logits(windows, inputs) if number else _initial_suspicion(model, windows, inputs)
         worst = _worst_windows(windows, suspicion)
@@ -154,7 +161,7 @@ def fit(texts: pa.Array, toxic: np.ndarray, toxic_share: float, settings: Networ
             gradients, d_read = recurrent.backward(model.network, run, emphasis * (sigmoid(run.logits) - targets))
             network.step(gradients, settings.learning_rate * slowing)
             _, d_vectors = summed_by_row(places.ravel(), (d_read * present[..., None]).reshape(places.size, -1))
-            _learn_embeddings(embeddings, used, d_vectors, settings.embedding_rate * slowing)
+            _learn_embeddings(embeddings, used, d_vectors, freedom * settings.embedding_rate * slowing)
     return model
 
 

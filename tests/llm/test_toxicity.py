@@ -1,7 +1,9 @@
 """Toxicity. The "insults" here are made up for the tests: any word that begins with ``zorg``."""
 
+import itertools
 import random
 import zlib
+from dataclasses import replace
 from zipfile import BadZipFile
 
 import numpy as np
@@ -11,8 +13,15 @@ from pyspark.sql import functions as F
 
 from cardsieve.llm import queries, recurrent
 from cardsieve.llm.saved_models import load_toxicity_model, save_toxicity_model
-from cardsieve.llm.toxicity import _labelled_sample, drop_toxic, train_toxicity_model, with_toxicity
-from cardsieve.llm.toxicity_model import NetworkSettings, Windows
+from cardsieve.llm.toxicity import (
+    SAMPLE_BYTES,
+    SAMPLE_DOCUMENTS,
+    _labelled_sample,
+    drop_toxic,
+    train_toxicity_model,
+    with_toxicity,
+)
+from cardsieve.llm.toxicity_model import NetworkSettings, Windows, fit
 from tests import brute_force
 from tests.llm.samples import AWKWARD_TEXTS, corpus, in_order, prose, with_clashing_columns, words
 from tests.rows import frame, tuples
@@ -52,6 +61,59 @@ def test_gradients_equal_finite_differences():
         assert change == pytest.approx((gradient * direction).sum(), rel=1e-3)
 
 
+def plain_logit(weights, vectors):
+    """One window, one word and one direction at a time. Zeros fill a short window, but get no attention."""
+    read, filled = [], vectors + [0 * vectors[0]] * (24 - len(vectors))
+    for direction, ordered in enumerate([filled, filled[::-1]]):
+        state, states = np.zeros(weights["from_state"].shape[2]), []
+        for vector in ordered:
+            seen = np.split(weights["from_input"][direction] @ vector + weights["gate_bias"][direction, :, 0], 3)
+            recalled = np.split(weights["from_state"][direction] @ state, 3)
+            reset, keep = (1 / (1 + np.exp(-seen[gate] - recalled[gate])) for gate in (1, 2))
+            state = keep * state + (1 - keep) * np.tanh(seen[0] + reset * recalled[0])
+            states.append(state)
+        read.append(states)
+    both = np.hstack([read[0], read[1][::-1]])[: len(vectors)]
+    attention = np.exp(both @ weights["attention"])
+    return attention @ both / attention.sum() @ weights["output"] + weights["output_bias"][0]
+
+
+def test_scores_equal_those_of_a_plain_network_on_every_window(model):
+    word_rows, gram_rows = (dict(zip(own.to_pylist(), itertools.count())) for own in (model.words, model.grams))
+
+    def vector(word):
+        framed = b" " + word + b" "
+        grams = [int.from_bytes(framed[at : at + size]) for size in (3, 4, 5) for at in range(len(framed) - size + 1)]
+        known = {"word": [word_rows[word]] if word in word_rows else []}
+        known["gram"] = [gram_rows[gram] for gram in grams if gram in gram_rows]
+        return np.hstack([model.embeddings[table][rows].sum(axis=0) for table, rows in known.items()])
+
+    texts = [insulting(1, 5), insulting(2, 70), prose(3, 24), prose(4, 61), "zorg"]
+    expected = []
+    for text in texts:
+        vectors = [vector(word) for word in text.encode().split()]
+        starts = {min(start, max(len(vectors) - 24, 0)) for start in range(0, len(vectors), 18)}
+        expected.append(1 / (1 + np.exp(-max(plain_logit(model.network, vectors[at : at + 24]) for at in starts))))
+    assert model.scores(pa.array(texts))[0] == pytest.approx(expected, rel=1e-3)
+
+
+def test_enough_examples_train_every_dimension_of_the_embeddings():
+    toxic = np.arange(1200) % 3 == 0
+    texts = pa.array([insulting(key, 60) if own else prose(key, 60) for key, own in enumerate(toxic)])
+    model, frozen = (fit(texts, toxic, 1 / 3, settings) for settings in (SMALL, replace(SMALL, embedding_rate=0)))
+    for table, trained in model.embeddings.items():
+        assert np.abs(trained - frozen.embeddings[table]).max(axis=0).min() > 0.01
+
+
+def test_long_texts_are_learnt_from_unless_they_no_longer_fit(spark):
+    rows = [*[(key, insulting(key, 420_000)) for key in range(3)], *[(key, prose(key, 60)) for key in range(3, 30)]]
+    docs, labels = corpus(spark, rows), frame(spark, [(key, int(key < 3)) for key in range(30)], LABELS)
+    assert len(rows[0][1]) > 2_000_000
+    for size, toxic_texts in [(SAMPLE_BYTES, 3), (3_000_000, 1), (100_000, 0)]:
+        sample, _ = _labelled_sample(docs, labels, SAMPLE_DOCUMENTS, size)
+        assert tuples(sample, "toxic") == [(False,)] * 27 + [(True,)] * toxic_texts
+
+
 def test_windows_overlap_and_cover_every_word():
     sizes = [0, 1, 24, 25, 42, 43, 100]
     windows = Windows.of(pa.array(["«Wörd»… " * size for size in sizes]), SMALL)
