@@ -12,8 +12,8 @@ random projection of the paragraph counts, and two fingerprints tell how much th
 guards against accidental collisions, not against forged ones.
 
 Paragraphs are the lines that are not empty, and repeats count. Null and empty texts have the fingerprint
-zero. Every input row is treated on its own, so null ids, repeated rows and empty tables need no care. A
-column that an operator adds replaces one of the same name.
+zero, and very long ones are hashed whole. Every input row is treated on its own, so null ids, repeated rows
+and empty tables need no care. A column that an operator adds replaces one of the same name.
 """
 
 from dataclasses import dataclass
@@ -81,6 +81,29 @@ def revised(fingerprint: Column, deleted: Column, inserted: Column, scheme: Mult
     return scheme.to_hex(scheme.add(remaining, scheme.of_text(inserted)))
 
 
+def with_edit(
+    fingerprinted: DataFrame, start: Column, length: Column, replacement: Column, scheme: MultisetHash = MultisetHash()
+) -> DataFrame:
+    """Replace ``length`` characters of ``text`` from ``start``, counted from 0, and hash only the lines this touches.
+
+    Adds ``edited_text``, its ``edited_fingerprint``, and ``near_edited``, the ``likeness`` of both versions. Nulls
+    count as 0 or as empty, and a span is cut to the text. The scheme's paragraphs must be lines.
+    """
+    text, replacement = (F.coalesce(part, F.lit("")) for part in (F.col("text"), replacement))
+    start, length = (F.least(F.greatest(n, F.lit(0)), F.length(text)).cast("int") for n in (start, length))
+    before, after = F.left(text, start), F.substr(text, start + length + 1)
+    # The line feed belongs to the touched text, since it decides whether a carriage return before it counts.
+    line_start, line_end = F.substring_index(before, "\n", -1), F.regexp_extract(after, r"\A[^\n]*+\n?", 0)
+    old, new = (F.concat(line_start, part, line_end) for part in (F.substr(text, start + 1, length), replacement))
+    edited = fingerprinted.withColumns(
+        {
+            "edited_text": F.concat(before, replacement, after),
+            "edited_fingerprint": revised(F.col("fingerprint"), old, new, scheme),
+        }
+    )
+    return edited.withColumn("near_edited", likeness(F.col("fingerprint"), F.col("edited_fingerprint"), scheme))
+
+
 def likeness(fingerprint: Column, other: Column, scheme: MultisetHash = MultisetHash()) -> Column:
     """An estimate, from 0 to 1, of the share of paragraphs that two texts have in common (Dice's coefficient).
 

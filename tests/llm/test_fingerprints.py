@@ -1,10 +1,11 @@
 import hashlib
+import random
 
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cardsieve.llm.fingerprints import MultisetHash, group_fingerprints, likeness, revised, with_fingerprints
+from cardsieve.llm.fingerprints import MultisetHash, group_fingerprints, likeness, revised, with_edit, with_fingerprints
 from tests.llm.samples import AWKWARD_TEXTS, corpus, in_order, prose, runs_python, with_clashing_columns
 from tests.rows import frame, tuples
 
@@ -59,3 +60,19 @@ def test_a_group_has_the_fingerprint_of_all_its_paragraphs(spark):
     whole = plain_fingerprint("a\nb\nc")
     assert tuples(group_fingerprints(with_fingerprints(docs), "lane")) == [("s", whole), (None, whole)]
     assert tuples(group_fingerprints(with_fingerprints(docs.limit(0)), "lane")) == []
+
+
+def test_any_edit_gives_the_fingerprint_of_the_edited_text(spark):
+    rng = random.Random(1)
+
+    def some_text():
+        return rng.choice([None, *["".join(rng.choices("ab😀\r\n", k=rng.randrange(12)))] * 9])
+
+    rows = [(some_text(), *rng.choices([None, 2**40, *range(-1, 9)], k=2), some_text()) for _ in range(600)]
+    docs = with_fingerprints(frame(spark, rows, "text string, start bigint, length bigint, new string"))
+    edited = with_edit(docs, F.col("start"), F.col("length"), F.col("new"))
+    for text, start, length, new, fingerprint, edited_text, edited_fingerprint, near in tuples(edited):
+        text, start, length = text or "", max(start or 0, 0), max(length or 0, 0)
+        assert edited_text == text[:start] + (new or "") + text[start + length :]
+        assert edited_fingerprint == plain_fingerprint(edited_text)
+        assert (near == 1) == (fingerprint == edited_fingerprint)
