@@ -67,9 +67,29 @@ def format_preferences(
     completions, and one that lacks a partner has an empty prompt. Other columns are ignored, and either
     table may be empty.
     """
+    upper, lower = (
+        table.select("conv_id", "turn", "role", "text", F.lit(side).alias("side"))
+        for table, side in zip((chosen, rejected), _SIDES)
+    )
+    return format_marked_turns(upper.unionByName(lower), tokenizer, template, turns_per_row)
+
+
+def format_marked_turns(
+    turns: DataFrame,
+    tokenizer: SharedTokenizer,
+    template: ChatTemplate = ChatTemplate(),
+    turns_per_row: int = TURNS_PER_ROW,
+) -> DataFrame:
+    """Like ``format_preferences`` for one table in which ``side`` is ``chosen``, ``rejected`` or ``both``.
+
+    A turn that both conversations have is stored and shuffled only once. Any other side, null too, means both.
+    """
     if turns_per_row < 1:
         raise ValueError("turns_per_row must be positive")
-    parts = _aligned_parts(_turns(chosen, "chosen").unionByName(_turns(rejected, "rejected")), turns_per_row)
+    tidy = turns.where("conv_id IS NOT NULL").selectExpr(
+        "conv_id", "side", "turn", "make_valid_utf8(coalesce(role, 'unknown')) AS role", f"{TEXT} AS text"
+    )
+    parts = _aligned_parts(tidy, turns_per_row)
     shared = f"int(greatest(least(fork - part * {turns_per_row}, size(chosen)), 0))"
     sections = parts.withColumn("shared", F.expr(shared)).selectExpr(
         "conv_id",
@@ -81,10 +101,8 @@ def format_preferences(
     return counted.withColumns({name: template.render(F.col(name)) for name in _SECTIONS})
 
 
-def _turns(conversations: DataFrame, side: str) -> DataFrame:
-    return conversations.where("conv_id IS NOT NULL").selectExpr(
-        "conv_id", f"'{side}' AS side", "turn", "make_valid_utf8(coalesce(role, 'unknown')) AS role", f"{TEXT} AS text"
-    )
+def _on_each_side(turns: DataFrame) -> DataFrame:
+    return turns.withColumn("side", F.expr(f"explode(if(side IN {_SIDES}, array(side), array{_SIDES}))")).distinct()
 
 
 def _aligned_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
@@ -93,11 +111,11 @@ def _aligned_parts(turns: DataFrame, turns_per_row: int) -> DataFrame:
     hot = HotKeys.of(turns, "conv_id")
 
     def ordinary(rows: DataFrame) -> DataFrame:
-        placed = Running(position="place").in_windows(rows.repartition("conv_id").distinct(), keys, order)
+        placed = Running(position="place").in_windows(_on_each_side(rows.repartition("conv_id")), keys, order)
         return _parts(placed, turns_per_row).withColumn("fork", F.min("difference").over(Window.partitionBy("conv_id")))
 
     def very_long(rows: DataFrame) -> DataFrame:
-        parts = materialize(_parts(numbered(rows.distinct(), "place", order, keys), turns_per_row))
+        parts = materialize(_parts(numbered(_on_each_side(rows), "place", order, keys), turns_per_row))
         return hot.join_in_place(parts, parts.groupBy("conv_id").agg(*named(fork="min(difference)")))
 
     return hot.route(turns, ordinary, very_long)

@@ -5,7 +5,7 @@ from itertools import compress
 
 import pytest
 
-from cardsieve.llm.preferences import format_preferences
+from cardsieve.llm.preferences import format_marked_turns, format_preferences
 from cardsieve.llm.queries import BYTE_TOKENIZER
 from cardsieve.llm.tokenizing import SharedTokenizer
 from tests.llm.samples import library_tokenizer, prose, with_clashing_columns
@@ -74,3 +74,11 @@ def test_odd_turns_have_a_defined_place(spark, tokenizer):
     prompt = rendered([("unknown", ""), ("user", "a"), ("user", "b")])
     assert tuples(result, "conv_id", "prompt", "chosen", "rejected") == [(1, prompt, rendered([("user", "last")]), "")]
     assert tuples(format_preferences(frame(spark, [], SCHEMA), frame(spark, [], SCHEMA), tokenizer)) == []
+
+
+def test_turns_that_are_marked_as_shared_give_the_same_pairs(spark, tokenizer):
+    marked = [(1, 0, *ASK, "both"), (1, 1, *GOOD, "chosen"), (1, 1, *BAD, "rejected"), (1, 2, *ASK, None)]
+    sides = [frame(spark, [row for row in marked if row[-1] != other], SCHEMA) for other in ("rejected", "chosen")]
+    pairs = format_marked_turns(frame(spark, marked, f"{SCHEMA}, side string"), tokenizer)
+    assert tuples(pairs) == tuples(format_preferences(*sides, tokenizer))
+    assert tuples(pairs, "prompt", "rejected") == [(rendered([ASK]), rendered([BAD, ASK]))]
