@@ -12,10 +12,13 @@
 
 A word-for-word copy is always found, whatever its case, spacing and punctuation. An altered copy is found
 if one of its windows stays within the radius. Nothing below the similarity threshold is ever reported.
-The corpus is scanned where it lies; only candidate passages are shuffled.
+
+Windows are fingerprinted once, whatever the size of the benchmark. Its index is broadcast with all variants if they
+fit ``index_rows``, or else without them, and each probe then tries the variants itself. Either way the corpus is
+scanned where it lies and only candidate passages are shuffled. If even that is too large, the fingerprints alone are
+joined with the index, and a second read fetches the passages that they point to.
 """
 
-import math
 from dataclasses import dataclass
 from itertools import batched, combinations
 
@@ -25,7 +28,6 @@ from pyspark.sql import functions as F
 from cardsieve.functions.sql import array_of, named
 from cardsieve.llm.corpus import TEXT, identity, let, without_documents
 from cardsieve.operators.skew import join_by_size, lookup_join
-from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize
 
 # Scripts that are written without spaces have one word per character.
@@ -51,14 +53,14 @@ class MatchRule:
     """When a passage counts as a benchmark item.
 
     A shingle weighs one over the number of different items that hold it, so that the wording of a
-    template counts for little; shingles that the item lacks weigh one. ``index_rows`` bounds the part of
-    the index that is broadcast at once. A larger benchmark takes several scans, with the same result.
+    template counts for little; shingles that the item lacks weigh one. ``index_rows``, of about 50 bytes each,
+    bounds the index that is broadcast. It changes no result.
     """
 
     shingle_words: int = 5
     min_similarity: float = 0.8
     radius: int = 7
-    index_rows: int = 1_000_000
+    index_rows: int = 2_000_000
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.min_similarity, self.index_rows) <= 0 or not 0 <= self.radius < 16:
@@ -71,7 +73,7 @@ def contaminated_passages(docs: DataFrame, benchmark: DataFrame, rule: MatchRule
     ``benchmark`` has ``item_id`` and ``text``. Items with the same words count once, under the smallest id.
     Items shorter than a shingle, null ones included, match nothing, and so do null and empty documents. Of
     equally good passages the first is reported. Repeated documents are reported once, null ids as null.
-    Other columns are ignored, and either table may be empty.
+    Very long documents are searched whole. Other columns are ignored, and either table may be empty.
     """
     return _matches(docs, benchmark, rule).selectExpr(
         "if(identity.unnamed, NULL, identity.doc_id) AS doc_id", "item_id", "first_word", "n_words", "similarity"
@@ -248,7 +250,7 @@ def _words() -> Column:
 def _distinct_items(benchmark: DataFrame, rule: MatchRule) -> DataFrame:
     """``words``, smallest ``item_id`` and a key, ``item``, of every distinct item that has a shingle."""
     items = benchmark.select("item_id", _words()).groupBy("words").agg(*named(item_id="min(item_id)"))
-    keyed = items.selectExpr("*", "size(words) AS n_words", "unhex(sha2(array_join(words, ' '), 256)) AS item")
+    keyed = items.selectExpr("*", "size(words) AS n_words", "monotonically_increasing_id() AS item")
     return materialize(keyed.where(f"n_words >= {rule.shingle_words}"))
 
 
@@ -285,24 +287,35 @@ def _candidates(docs: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame
     ]
     counts = windows.groupBy("width", "stride").count().collect()
     probes = _document_probes(docs, sorted((row.width, row.stride) for row in counts))
-    scans = max(math.ceil(sum(row["count"] for row in counts) * _BLOCKS * len(flips) / rule.index_rows), 1)
-
-    def scan(number: int) -> DataFrame:
-        share = windows.where(f"pmod(xxhash64(item, start), {scans}) = {number}")
-        index = _with_keys(share).selectExpr(
-            f"explode(transform({array_of(flips)}, flip -> key ^ flip)) AS key",
-            "simhash AS item_simhash",
-            "start AS item_start",
-            "n_words",
-            "item",
-        )
-        near = probes.join(F.broadcast(index), "key").where(f"bit_count(simhash ^ item_simhash) <= {rule.radius}")
-        placed = near.selectExpr("*", "greatest(start - item_start, 0) AS first_word")
-        passage = "slice(words, first_word + 1, start - item_start + n_words - first_word) AS passage"
-        passages = placed.selectExpr("identity", "item", "first_word", passage)
-        return materialize(_without_hopeless(passages, items, rule).distinct())
-
-    return union_by_name([scan(number) for number in range(scans)])
+    index = _with_keys(windows).selectExpr("key", "simhash AS item_simhash", "start AS item_start", "n_words", "item")
+    index_rows = _BLOCKS * sum(row["count"] for row in counts)
+
+    def with_variants(keyed: DataFrame) -> DataFrame:
+        flipped = keyed.selectExpr("*", f"explode({array_of(flips)}) AS flip")
+        return flipped.withColumn("key", F.expr("key ^ flip")).drop("flip")
+
+    def placed(joined: DataFrame) -> DataFrame:
+        near = joined.where(f"bit_count(simhash ^ item_simhash) <= {rule.radius}")
+        span = named(first_word="greatest(start - item_start, 0)", stop="start - item_start + n_words")
+        return near.select("*", *span)
+
+    if index_rows * len(flips) <= rule.index_rows:
+        hits = placed(probes.join(F.broadcast(with_variants(index)), "key"))
+    elif index_rows <= rule.index_rows:
+        hits = placed(with_variants(probes).join(F.broadcast(index), "key"))
+    else:
+        hits = _with_words(placed(probes.drop("words").join(with_variants(index).hint("merge"), "key")), docs)
+    passage = "slice(words, first_word + 1, stop - first_word) AS passage"
+    passages = hits.selectExpr("identity", "item", "first_word", passage)
+    return materialize(_without_hopeless(passages, items, rule).distinct())
+
+
+def _with_words(hits: DataFrame, docs: DataFrame) -> DataFrame:
+    """The hits with the ``words`` of their document, which is cut into words once for all of them."""
+    places = hits.select("identity", "item", "first_word", "stop").distinct()
+    by_document = places.groupBy("identity").agg(*named(places="collect_list(struct(item, first_word, stop))"))
+    texts = docs.select(identity(), "text").dropDuplicates(["identity"])
+    return texts.join(by_document, "identity").select("identity", "places", _words()).selectExpr("*", "inline(places)")
 
 
 def _without_hopeless(passages: DataFrame, items: DataFrame, rule: MatchRule) -> DataFrame:

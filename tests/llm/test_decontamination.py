@@ -86,7 +86,7 @@ def test_every_length_has_a_window_of_most_of_its_size():
         assert 0.63 * length <= width <= length
 
 
-@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(index_rows=12_000)])
+@pytest.mark.parametrize("rule", [MatchRule(), MatchRule(index_rows=12_000), MatchRule(index_rows=10)])
 def test_copies_are_found_at_every_offset_and_scored_like_a_plain_search(spark, benchmark, rule):
     texts = [" ".join(words(lead, lead) + item + words("tail", lead % 3)) for item in ITEMS[:8] for lead in range(14)]
     texts += [
@@ -105,6 +105,20 @@ def test_copies_are_found_at_every_offset_and_scored_like_a_plain_search(spark,
     assert tuples(found, "doc_id", "item_id", "similarity") == expected
 
 
+@pytest.mark.parametrize("index_rows, reads", [(10**6, 1), (2000, 1), (1, 2)])
+def test_the_reads_of_the_corpus_do_not_grow_with_the_index(spark, benchmark, index_rows, reads):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    docs = corpus(spark, [(1, " ".join(ITEMS[3])), (1, " ".join(ITEMS[3])), (None, None)])
+    found = contaminated_passages(docs.mapInArrow(counted, docs.schema), benchmark, MatchRule(index_rows=index_rows))
+    assert tuples(found, "doc_id", "item_id") == [(1, 3)] and seen.value == 3 * reads
+
+
 def test_nine_in_ten_copies_are_found_with_as_many_altered_words_as_the_threshold_allows(spark):
     rng = random.Random(4)
     items = [words(f"long item {number}", rng.randrange(50, 200)) for number in range(20)]
