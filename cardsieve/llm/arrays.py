@@ -36,6 +36,12 @@ class Ragged:
         bounds = np.frombuffer(offsets, np.int64)[wide.offset : wide.offset + len(wide) + 1]
         return cls(np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0])
 
+    @classmethod
+    def of_packed(cls, rows: pa.Array, kind: np.dtype) -> "Ragged":
+        """The numbers that ``to_binary`` was given."""
+        content = cls.of_bytes(rows)
+        return cls(content.values.view(kind), content.offsets // np.dtype(kind).itemsize)
+
     @classmethod
     def stacked(cls, parts: Sequence["Ragged"]) -> "Ragged":
         values = np.concatenate([part.values for part in parts])

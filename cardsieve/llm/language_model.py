@@ -4,8 +4,9 @@ Texts are lower-cased (A-Z only) and split at ASCII white space. They are tokeni
 *blocks* of a few megabytes: the block's distinct words with their subword ids, and its documents as
 positions in that list. All later steps read the blocks.
 
-- **Training** is one pass over every training document. In each round all tasks start from the same
-  weights and learn from a fresh share of their documents, and the results are averaged.
+- **Training** is one pass over every training document. A hash of its id and text gives each its round,
+  its shard and its place there, so the model does not depend on how the rows are partitioned. In each round
+  all shards start from the same weights, and the results are averaged in a tree.
 - **A unigram baseline** comes from exact word counts, which stay a table; see ``word_counts``.
 """
 
@@ -27,20 +28,21 @@ from cardsieve.llm.corpus import texts
 from cardsieve.llm.learning import Adam, Weights
 from cardsieve.llm.tokenizing import SharedTokenizer
 from cardsieve.llm.word_counts import WordCounts, vocabulary_counts
-from cardsieve.llm.workers import Columns, map_slices, map_tasks
-from cardsieve.settings import shuffle_partitions
+from cardsieve.llm.workers import Columns, map_slices, map_tasks, vector_sum
 from cardsieve.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 1024 * 1024
 
-# Where the rounds begin and end among the documents of a block. Early rounds are short, so that the tasks
+# Where the rounds begin and end among the hashes. Early rounds are short, so that the shards
 # agree on what the units mean before they part for longer.
 _ROUND_BOUNDS = (0, 1 / 16, 3 / 16, 1 / 2, 1)
-_MAX_PARTIAL_SUMS = 64
+
+# A corpus has a shard for every so many training subwords, which bounds the work of a task.
+SUBWORDS_PER_SHARD = 4_000_000
 
 _BLOCK_SCHEMA = """
-    doc_ids array<bigint>, held_out array<boolean>, subwords array<int>, subword_counts array<bigint>,
-    n_words int, vocabulary binary, documents binary, spellings binary
+    doc_ids array<bigint>, held_out array<boolean>, draws array<bigint>, subwords array<int>,
+    subword_counts array<bigint>, n_words int, vocabulary binary, documents binary, spellings binary
 """
 _SCORE_SCHEMA = """
     doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint,
@@ -69,8 +71,8 @@ def encode_corpus(
 ) -> EncodedCorpus:
     """Tokenize and store the documents. Those for which ``held_out`` is true will not be learnt from.
 
-    Null, empty and blank texts consist of their end. Null ids are kept, repeated rows count as often as
-    they occur, other columns are ignored, and the table may be empty.
+    Null, empty and blank texts consist of their end, and a very long one is a block of its own. Null ids are
+    kept, repeated rows count as often as they occur, other columns are ignored, and the table may be empty.
     """
 
     def encode(part: pa.RecordBatch) -> Columns:
@@ -84,6 +86,7 @@ def encode_corpus(
         lists = {
             "doc_ids": part["doc_id"],
             "held_out": part["held_out"],
+            "draws": part["draw"],
             "subwords": subwords,
             "subword_counts": subword_counts[subwords],
         }
@@ -96,7 +99,8 @@ def encode_corpus(
         }
 
     marked = texts(docs, (F.lit(False) if held_out is None else held_out.eqNullSafe(True)).alias("held_out"))
-    blocks = map_slices(marked, encode, _BLOCK_SCHEMA, block_bytes)
+    drawn = marked.selectExpr("*", "shiftrightunsigned(xxhash64(doc_id, text), 2) AS draw")
+    blocks = map_slices(drawn, encode, _BLOCK_SCHEMA, block_bytes)
     return EncodedCorpus(materialize(blocks.withColumn("block", F.monotonically_increasing_id())), tokenizer)
 
 
@@ -109,8 +113,9 @@ def train_language_model(corpus: EncodedCorpus, settings: AttentionSettings = At
     counts = np.append(_subword_counts(corpus), documents)
     alphabetical = np.append(corpus.tokenizer.alphabetical_ids(), corpus.tokenizer.size)
     network = AttentionModel.untrained(counts, alphabetical, settings)
+    shards = max(math.ceil(counts.sum() / SUBWORDS_PER_SHARD), 1)
     for start, stop in pairwise(_ROUND_BOUNDS):
-        network = _train_round(blocks, network, start, stop)
+        network = _train_round(corpus, network, shards, start, stop)
     return LanguageModel(network, WordCounts.of(blocks, entries), documents, corpus.tokenizer.digest)
 
 
@@ -167,34 +172,33 @@ def _subword_counts(corpus: EncodedCorpus) -> np.ndarray:
     return counts
 
 
-def _train_round(blocks: DataFrame, network: AttentionModel, start: float, stop: float) -> AttentionModel:
-    """Learn from a share of every block, and average the tasks' weights by the subwords that they saw."""
-    rate = network.settings.learning_rate * (1 - start) ** 2
+def _train_round(
+    corpus: EncodedCorpus, network: AttentionModel, shards: int, start: float, stop: float
+) -> AttentionModel:
+    """Learn from a share of the documents, and average the shards' weights by the subwords that they saw."""
+    rate, id_type = network.settings.learning_rate * (1 - start) ** 2, np.min_scalar_type(corpus.tokenizer.size)
+
+    def pick(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for block in _each_block(parts):
+            draws, held_out = block["draws"].values.to_numpy(), np.asarray(block["held_out"].values)
+            share = np.flatnonzero((draws >= int(start * 2**62)) & (draws < int(stop * 2**62)) & ~held_out)
+            ids = _subword_ids(_expanded(block["documents"]).take(share), _expanded(block["spellings"]))
+            yield {"draw": draws[share], "ids": ids.holding(ids.values.astype(id_type)).to_binary()}
 
     def learn(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         own = replace(network, weights={name: values.copy() for name, values in network.weights.items()})
         optimiser, rng, seen = Adam(own.weights), np.random.default_rng(network.settings.seed), 0
-        for block in _each_block(parts):
-            learnt = np.flatnonzero(~np.asarray(block["held_out"].values))
-            share = learnt[math.ceil(start * len(learnt)) : math.ceil(stop * len(learnt))]
-            ids = _subword_ids(_expanded(block["documents"]).take(share), _expanded(block["spellings"]))
-            own.learn(ids, optimiser, rate, rng)
+        for part in parts:
+            ids = Ragged.of_packed(part["ids"], id_type)
+            own.learn(ids.holding(ids.values.astype(np.int32)), optimiser, rate, rng)
             seen += len(ids.values) + len(ids)
-        if seen:
-            yield {"weighted": [(seen * np.append(_flattened(own.weights), 1)).tobytes()]}
-
-    def add(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        total = sum(np.frombuffer(vector) for part in parts for vector in part["weighted"].to_pylist())
-        if np.ndim(total):
-            yield {"weighted": [total.tobytes()]}
-
-    learnt = map_tasks(blocks.select("held_out", "documents", "spellings"), learn, "weighted binary")
-    partial_sums = min(math.isqrt(shuffle_partitions(blocks.sparkSession)), _MAX_PARTIAL_SUMS)
-    sums = map_tasks(learnt.repartition(partial_sums), add, "weighted binary").collect()
-    if not sums:
-        return network
-    total = sum(np.frombuffer(row.weighted) for row in sums)
-    return replace(network, weights=_shaped_like(network.weights, total[:-1] / total[-1]))
+        yield {"vector": [(seen * np.append(_flattened(own.weights), 1)).tobytes()]}
+
+    blocks = corpus.blocks.select("draws", "held_out", "documents", "spellings")
+    dealt = map_tasks(blocks, pick, "draw bigint, ids binary").repartitionById(shards, F.expr(f"int(draw % {shards})"))
+    learnt = map_tasks(dealt.sortWithinPartitions("draw"), learn, "vector binary")
+    total = vector_sum(learnt, shards, np.zeros(len(_flattened(network.weights)) + 1))
+    return replace(network, weights=_shaped_like(network.weights, total[:-1] / total[-1])) if total[-1] else network
 
 
 def _each_block(parts: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:

@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cardsieve.functions.sql import named
 from cardsieve.llm.arrays import Ragged, expanded, running_total
@@ -24,6 +25,7 @@ from cardsieve.sources.layouts import union_by_name
 from cardsieve.sources.scratch import materialize
 
 ENTRIES_PER_BUCKET = 200_000
+BUCKETS_PER_TASK = 4
 
 _MULTIPLIER = 0x9E3779B1
 
@@ -52,7 +54,7 @@ class WordCounts:
 
         buckets = max(math.ceil(entries / ENTRIES_PER_BUCKET), 1)
         used = _dealt(blocks, buckets, lambda vocabulary: vocabulary.filter(pc.greater(vocabulary["uses"], 0)))
-        table = materialize(_per_bucket(used, add_up, "bucket bigint, words binary, counts array<bigint>"))
+        table = materialize(_per_bucket(used, buckets, add_up, "bucket bigint, words binary, counts array<bigint>"))
         sizes = table.selectExpr("explode(counts) AS uses").selectExpr("coalesce(sum(uses), 0)", "count(*)")
         return cls(table, buckets, *sizes.first())
 
@@ -78,7 +80,7 @@ class WordCounts:
 
         # A bucket's counts have no block, so they sort before the blocks that ask for them.
         both = union_by_name([_dealt(blocks, self.buckets, with_places), self.table])
-        answers = _per_bucket(both, answer, "block bigint, places binary, counts binary")
+        answers = _per_bucket(both, self.buckets, answer, "block bigint, places binary, counts binary")
         return answers.groupBy("block").agg(*named(known="collect_list(struct(places, counts))"))
 
 
@@ -111,7 +113,7 @@ def _dealt(blocks: DataFrame, buckets: int, select: Callable[[pa.RecordBatch], p
 
 
 def _per_bucket(
-    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+    rows: DataFrame, buckets: int, function: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Call ``function`` once per bucket with a stream of its rows, in the order of their blocks."""
 
@@ -124,7 +126,8 @@ def _per_bucket(
         for _, own in groupby(single_buckets(parts), lambda part: part["bucket"][0]):
             yield from function(own)
 
-    placed = rows.repartition(shuffle_partitions(rows.sparkSession), "bucket")
+    tasks = max(min(buckets, shuffle_partitions(rows.sparkSession)), buckets // BUCKETS_PER_TASK)
+    placed = rows.repartitionById(tasks, F.expr(f"int(bucket % {tasks})"))
     return map_tasks(placed.sortWithinPartitions("bucket", "block"), task, schema)
 
 

@@ -1,6 +1,7 @@
 """Run vectorised Python inside tasks, on slices of bounded size."""
 
 import io
+import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from pathlib import Path
@@ -12,12 +13,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cardsieve.llm.arrays import Ragged
 from cardsieve.sources.filesystem import SharedPath
 from cardsieve.sources.scratch import lasting_scratch_path
 
 # Working arrays take some twenty times the size of the text that they describe.
 SLICE_BYTES = 3 * 1024 * 1024
 
+# No task adds up more vectors than about this many.
+VECTORS_PER_SUM = 32
+
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 _supplied_applications: set[str] = set()
@@ -36,7 +41,8 @@ def map_tasks(
     fields, as_batch = _prepare(rows.sparkSession, schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return map(as_batch, task(part for batch in batches for part in _slices(batch, slice_bytes)))
+        yield from map(as_batch, task(part for batch in batches for part in _slices(batch, slice_bytes)))
+        _release_memory()
 
     return rows.mapInArrow(run, fields)
 
@@ -77,6 +83,22 @@ def computed(
     return compute.asNondeterministic()(inputs)
 
 
+def vector_sum(vectors: DataFrame, count: int, zeros: np.ndarray) -> np.ndarray:
+    """Add up about ``count`` packed values of ``vector``, each like ``zeros``, in a tree. Only the sum is collected."""
+
+    def total(parts: Iterable[pa.RecordBatch]) -> np.ndarray:
+        values = (Ragged.of_packed(part["vector"], zeros.dtype).values for part in parts)
+        return sum((own.reshape(-1, len(zeros)).sum(axis=0) for own in values), zeros)
+
+    def task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        yield {"vector": [total(parts).tobytes()]}
+
+    while count > 1:
+        count = math.ceil(count / VECTORS_PER_SUM)
+        vectors = map_tasks(vectors.repartition(count), task, "vector binary")
+    return total(vectors.toArrow().to_batches())
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     """The parsed schema, and a function that gives columns its order and types."""
     supply_library(spark)

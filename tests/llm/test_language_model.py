@@ -1,6 +1,7 @@
 import math
 import random
 import re
+import zlib
 from collections import Counter
 from dataclasses import replace
 
@@ -12,7 +13,7 @@ from cardsieve.llm.arrays import Ragged
 from cardsieve.llm.attention import AttentionModel, AttentionSettings
 from cardsieve.llm.language_model import encode_corpus, score_documents, train_language_model
 from cardsieve.llm.learning import Adam
-from cardsieve.llm.queries import BYTE_TOKENIZER
+from cardsieve.llm.queries import BYTE_TOKENIZER, language_model_scores
 from cardsieve.llm.saved_models import load_language_model, save_language_model
 from tests.llm.samples import AWKWARD_TEXTS, corpus, in_order, library_ids, prose, with_clashing_columns
 from tests.rows import tuples
@@ -104,6 +105,24 @@ def test_held_out_text_in_the_learnt_order_beats_the_same_words_shuffled(spark,
     assert shuffled < base < 4 * ordered
 
 
+def test_scores_do_not_depend_on_the_partitioning(spark, byte_tokenizer, monkeypatch):
+    monkeypatch.setattr("cardsieve.llm.language_model.SUBWORDS_PER_SHARD", 12_000)
+    rows, scores = [(key, prose(key, 80)) for key in range(200)], []
+    for partitions in (1, 32):
+        encoded = encode_corpus(corpus(spark, rows, partitions), byte_tokenizer)
+        model = train_language_model(encoded, AttentionSettings(batch_windows=16))
+        scores.append([score for _, score in tuples(score_documents(encoded, model), "doc_id", "score")])
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
+def test_the_query_holds_out_the_ids_with_remainder_one(spark, small_data):
+    docs = tuples(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id", "text")
+    sizes = [(key, zlib.crc32(str(key).encode()) % 5 == 1, len(tokens(text))) for key, text in docs]
+    learnt = sum(size for _, held_out, size in sizes if not held_out)
+    scored = tuples(language_model_scores(spark, small_data), "doc_id", "held_out", "n_tokens", "train_tokens")
+    assert scored == [(*row, learnt) for row in sizes]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "nothing to learn from")]])
 def test_without_training_text_all_subwords_are_equally_likely(spark, byte_tokenizer, rows):
     encoded = encode_corpus(corpus(spark, rows), byte_tokenizer, F.lit(True))
