@@ -7,8 +7,7 @@ Many links join two tokens with the same bytes. Those are counted in vectors as
 irregular pairs are shuffled, after each slice has summed its own. See ``tokenizer_pairs`` for link codes.
 """
 
-import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,16 +20,13 @@ from cardsieve.functions.sql import named, quoted
 from cardsieve.llm.arrays import Ragged
 from cardsieve.llm.corpus import texts, with_fields_of
 from cardsieve.llm.tokenizer_pairs import TokenizerPair
-from cardsieve.llm.workers import Columns, map_slices, map_tasks
+from cardsieve.llm.workers import Columns, map_slices, map_tasks, vector_sum
 from cardsieve.operators.ordering import cumulated
 from cardsieve.sources.scratch import materialize, materialize_counted
 
 # The counts of at most so many irregular pairs, 16 bytes each, are sent to all executors.
 BROADCAST_PAIRS = 2_000_000
 
-# No task, and not the application either, adds up more vectors than this.
-_VECTORS_PER_SUM = 32
-
 # Aligning takes some hundred times the size of the text.
 _SLICE_BYTES = 1536 * 1024
 
@@ -123,7 +119,8 @@ class LinkCounts:
 
         def look_up(part: pa.RecordBatch) -> Columns:
             listed, counts, highest = shared.value
-            codes, times = _numbers(part["link_codes"], code_type), _numbers(part["link_times"], np.int64).values
+            codes = Ragged.of_packed(part["link_codes"], code_type)
+            times = Ragged.of_packed(part["link_times"], np.int64).values
             distinct = pa.array(codes.values).dictionary_encode()
             wanted, use = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
             places = listed.searchsorted(wanted).clip(max=len(listed) - 1)
@@ -150,7 +147,7 @@ def count_links(aligned: DataFrame, pair: TokenizerPair) -> LinkCounts:
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         same = np.zeros(size, np.int64)
         for part in parts:
-            codes = _numbers(part["link_codes"], code_type).values
+            codes = Ragged.of_packed(part["link_codes"], code_type).values
             same += np.bincount(codes[codes < size], minlength=size)
             irregular, documents = np.unique(codes[codes >= size], return_counts=True)
             yield {"code": irregular, "documents": documents, "vector": pa.nulls(len(irregular))}
@@ -159,33 +156,12 @@ def count_links(aligned: DataFrame, pair: TokenizerPair) -> LinkCounts:
     counts = map_tasks(stored.select("link_codes"), count, "code bigint, documents bigint, vector binary", 16 * 2**20)
     partial = materialize(counts)
     irregular = partial.where("code IS NOT NULL").groupBy("code").agg(*named(documents="sum(documents)"))
-    same = _vector_sum(partial.select("vector").dropna(), len(partial.inputFiles()), size)
+    same = vector_sum(partial.select("vector").dropna(), len(partial.inputFiles()), np.zeros(size, np.int64))
     return LinkCounts(pair, stored, same, *materialize_counted(irregular))
 
 
-def _vector_sum(vectors: DataFrame, count: int, size: int) -> np.ndarray:
-    """Add up about ``count`` vectors in a tree of tasks."""
-
-    def total(parts: Iterable[pa.RecordBatch]) -> np.ndarray:
-        sums = (_numbers(part["vector"], np.int64).values.reshape(-1, size).sum(axis=0) for part in parts)
-        return sum(sums, np.zeros(size, np.int64))
-
-    def task(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        yield {"vector": [total(parts).tobytes()]}
-
-    while count > _VECTORS_PER_SUM:
-        count = math.ceil(count / _VECTORS_PER_SUM)
-        vectors = map_tasks(vectors.repartition(count), task, "vector binary")
-    return total(vectors.toArrow().to_batches())
-
-
 def _count_at_rank(counts: DataFrame, rank: int) -> int:
     """The count of the pair at a rank, from 1 for the most frequent. Only the different counts are put in order."""
     sizes = counts.groupBy("documents").agg(*named(pairs="count(*)"))
     reached = cumulated(sizes, ["pairs"], [F.desc("documents")]).where(F.col("pairs_so_far") >= rank)
     return reached.agg(F.max("documents")).first()[0]
-
-
-def _numbers(packed: pa.Array, kind: np.dtype) -> Ragged:
-    content = Ragged.of_bytes(packed)
-    return Ragged(content.values.view(kind), content.offsets // np.dtype(kind).itemsize)

@@ -12,7 +12,6 @@ import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from cardsieve.llm import token_alignment
 from cardsieve.llm.queries import BYTE_TOKENIZER, PIECE_TOKENIZER, tokenizer_agreement
 from cardsieve.llm.token_alignment import align_tokens, count_links
 from cardsieve.llm.tokenizer_pairs import TokenizerPair
@@ -89,7 +88,7 @@ def pair(spark):
 @pytest.fixture(scope="module")
 def counted(spark, pair):
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(token_alignment, "_VECTORS_PER_SUM", 2)
+        patch.setattr("cardsieve.llm.workers.VECTORS_PER_SUM", 2)
         return count_links(align_tokens(with_clashing_columns(corpus(spark, ROWS, 5)), pair), pair)
 
 
