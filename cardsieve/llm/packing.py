@@ -76,7 +76,8 @@ def place_pieces(
 
     Every row is placed exactly once, repeated ones too, and no pool takes more sequences than best-fit
     decreasing would. Only ``length`` is read; one that is null or outside 1 to ``capacity`` is refused. The
-    added columns replace any of the same names.
+    added columns replace any of the same names. Equally long pieces are interchangeable, so which of them share
+    a sequence, and its number, follow the order and the partitioning of the rows.
     """
     keyed = pieces.drop("sequence_id", "offset").selectExpr(
         "struct(*) AS row", "int(length) AS length", "monotonically_increasing_id() AS key"

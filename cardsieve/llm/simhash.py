@@ -46,6 +46,7 @@ def near_duplicate_groups(
 
     Fingerprints that differ in at most ``max_distance`` bits are linked, and ``component_id`` is the
     smallest id that links lead to. ``tile_fingerprints`` bounds the work of a task and changes no result.
+    Every shingle of a text votes, however long it is.
 
     Null, empty and blank texts have the fingerprint zero and link like any other. A row without an id
     joins its group, whose ``component_id`` is null only if no member has an id. Repeated rows come back

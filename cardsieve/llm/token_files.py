@@ -52,7 +52,7 @@ def write_token_files(
 
     Null and empty texts consist of the end id. Rows without an id come last, a hash of the text orders
     rows with the same id, and repeated rows are all written. Other columns are ignored. An empty table
-    gives an empty manifest.
+    gives an empty manifest. A very long text is encoded whole and runs on over as many blocks as it needs.
     """
     if not 0 < percentile <= 100:
         raise ValueError(f"percentile must be above 0 and at most 100, not {percentile}")

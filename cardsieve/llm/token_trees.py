@@ -35,6 +35,7 @@ def build_token_trees(docs: DataFrame, tokenizer: SharedTokenizer, leaf_bytes: i
 
     ``encoded_chars`` tells how much text the last step had to encode. A null text is empty and has no
     tokens. Null ids and repeated rows are kept, other columns are ignored, and the table may be empty.
+    A very long text is counted whole and only makes a deeper tree.
     """
 
     def build(part: pa.RecordBatch) -> Columns:

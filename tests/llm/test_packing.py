@@ -1,7 +1,7 @@
 import math
 import random
 from collections import defaultdict
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pytest
@@ -30,6 +30,32 @@ def triplets(count):
     return [length for first, second in pairs for length in (first, second, 100 - first - second)]
 
 
+def best_fit_decreasing(lengths, capacity):
+    fills = []
+    for length in sorted(lengths, reverse=True):
+        fullest = max((fill for fill in fills if fill + length <= capacity), default=0)
+        if fullest:
+            fills.remove(fullest)
+        fills.append(fullest + length)
+    return len(fills)
+
+
+def fewest_bins(lengths, capacity):
+    """For every subset of the lengths, the fewest bins and then the emptiest last one."""
+    best = [(1, 0)]
+    for subset in range(1, 2 ** len(lengths)):
+        before = [(*best[subset ^ 1 << at], length) for at, length in enumerate(lengths) if subset >> at & 1]
+        best.append(min((n, last + own) if last + own <= capacity else (n + 1, own) for n, last, own in before))
+    return best[-1][0]
+
+
+def test_small_cases_that_defeat_best_fit_reach_the_exact_optimum(spark):
+    cases = ([random.Random(f"{seed} {at}").randint(18, 55) for at in range(12)] for seed in range(1000))
+    for lengths in islice((own for own in cases if fewest_bins(own, 100) < best_fit_decreasing(own, 100)), 3):
+        placed = place_pieces(frame(spark, [(length,) for length in lengths], "length int"), 100)
+        assert sequences_of(placed, 100) == fewest_bins(lengths, 100)
+
+
 def test_crossover_takes_whole_full_bins_and_displaces_their_old_neighbours():
     island = Island(np.array([6, 4, 4, 3, 3]), 10, np.random.default_rng(0))
     child = island.inject(receiver=np.array([0, 1, 0, 1, 2]), donor=np.array([0, 0, 1, 2, 3]))
@@ -40,7 +66,7 @@ def test_crossover_takes_whole_full_bins_and_displaces_their_old_neighbours():
 
 def test_evolution_beats_best_fit_decreasing(spark):
     lengths = triplets(30)
-    plain = Island(np.array(lengths), 100, np.random.default_rng(0)).first_population(1)[0].max() + 1
+    plain = best_fit_decreasing(lengths, 100)
     pieces = frame(spark, [(length,) for length in lengths], "length bigint").coalesce(1)
     evolved = sequences_of(place_pieces(pieces, 100, EvolutionSettings(generations=25)), 100)
     assert 30 <= evolved <= plain - 2

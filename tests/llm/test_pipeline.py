@@ -5,11 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cardsieve.llm.queries import WORD_TOKENIZER
+from cardsieve.llm.queries import SURROGATE_SECRET, WORD_TOKENIZER
 from cardsieve.sources.scratch import materialize
 from tests.llm.samples import corpus, library_ids, prose, with_clashing_columns
 from tests.llm.test_toxicity import insulting
-from tests.rows import by_key, frame, tuples
+from tests.rows import by_key, frame, session_settings, tuples
 
 ITEM = prose("item", 25)
 PLANTED = {
@@ -34,6 +34,12 @@ def folder(spark, tmp_path_factory):
     return str(path)
 
 
+@pytest.fixture
+def secret(spark):
+    with session_settings(spark, {SURROGATE_SECRET: "made up for the tests"}):
+        yield
+
+
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, monkeypatch):
     inputs = {}
 
@@ -54,7 +60,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder, monkeypat
     assert {key for (key,) in tuples(packed.where("piece > 0"), "doc_id")} == {505}
 
 
-def test_an_export_holds_the_ids_of_the_cleaned_texts_and_resumes(spark, folder, tmp_path, monkeypatch, capsys):
+def test_an_export_holds_the_ids_of_the_cleaned_texts_and_resumes(spark, folder, secret, tmp_path, monkeypatch, capsys):
     written = corpus_pipeline.export(spark, folder, str(tmp_path))
     expected = []
     for key, text in tuples(written["pii"], "doc_id", "text"):
@@ -74,7 +80,12 @@ def test_an_export_holds_the_ids_of_the_cleaned_texts_and_resumes(spark, folder,
     assert "toxicity: 286 rows\nnear_duplicates: 284 rows\ndecontamination: 283 rows" in capsys.readouterr().out
 
 
-def test_an_export_refuses_a_half_written_stage(spark, folder, tmp_path):
+def test_an_export_needs_a_secret(spark, folder, tmp_path):
+    with pytest.raises(ValueError, match=SURROGATE_SECRET):
+        corpus_pipeline.export(spark, folder, str(tmp_path))
+
+
+def test_an_export_refuses_a_half_written_stage(spark, folder, secret, tmp_path):
     (tmp_path / "toxicity").mkdir()
     with pytest.raises(FileExistsError, match="toxicity"):
         corpus_pipeline.export(spark, folder, str(tmp_path))
@@ -84,3 +95,17 @@ def test_every_stage_accepts_an_empty_table(spark, folder):
     nothing = materialize(spark.read.parquet(f"{folder}/documents.parquet").where(F.lit(False)))
     for name, stage in corpus_pipeline.STAGES:
         assert stage(spark, nothing, folder).collect() == [], name
+
+
+def test_every_stage_has_a_defined_result_for_null_ids_repeats_and_a_very_long_text(spark, folder):
+    long = f"{prose('long', 60_000)} {ITEM} 10.200.3.44"
+    rows = [(1, prose(1, 60)), (1, prose(1, 60)), (2, long), (None, prose(3, 60)), (None, None)]
+    docs = materialize(with_clashing_columns(corpus(spark, rows)))
+    harmless, unique, uncontaminated, private, packed = (own(spark, docs, folder) for _, own in corpus_pipeline.STAGES)
+    assert tuples(harmless, "doc_id", "text") == rows
+    assert tuples(unique, "doc_id", "text") == rows[1:]
+    assert tuples(uncontaminated, "doc_id", "text") == rows[:2] + rows[3:]
+    ((_, changed),) = set(tuples(private, "doc_id", "text")) - set(rows)
+    assert private.count() == len(rows) and changed[:-11] == long[:-11]
+    ids = sum(len(library_ids(WORD_TOKENIZER, text)) + 1 for _, text in rows)
+    assert sum(length for (length,) in tuples(packed, "length")) == ids
