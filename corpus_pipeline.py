@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder with
 ``labels`` and ``benchmark``. All but the last return documents with the columns they were given, whatever
-their names. Every stage accepts an empty table, null ids and null or empty texts.
+their names. Every stage accepts an empty table, null ids, repeated rows and null or empty texts, and works on
+the whole of a very long text.
 
 ``run`` tells where every document would go. ``export``, which is also this file's command, writes the
 sequences themselves.
@@ -81,7 +82,10 @@ def export(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, DataFr
 
     Each is a folder of ``out_dir``. Complete ones are not computed again, so a stopped export resumes after its
     last whole stage, and other data needs another ``out_dir``. A half-written folder is refused, never removed.
+    So is an export without a secret for the surrogates, since anyone could test guesses at the replaced values.
     """
+    if not spark.conf.get(queries.SURROGATE_SECRET, None):
+        raise ValueError(f"Set {queries.SURROGATE_SECRET} before exporting a corpus")
     stages = [*STAGES[:-1], ("sequences", lambda spark, docs, data_dir: queries.training_sequences(docs))]
     docs, results = read_table(spark, data_dir, "documents"), {}
     for name, stage in stages:
