@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cardsieve.llm.queries import compressed_embeddings
+from cardsieve.llm.queries_sql import VECTOR_CODES
 from cardsieve.llm.saved_models import load_codebooks, save_codebooks
 from cardsieve.llm.vector_codes import (
     compress_vectors,
@@ -18,6 +19,7 @@ from cardsieve.llm.vector_codes import (
     train_codebooks,
     with_group_error,
 )
+from tests.comparison import assert_same_rows, run_sql
 from tests.llm.samples import in_order, with_clashing_columns
 from tests.rows import frame, tuples
 
@@ -80,7 +82,9 @@ def test_without_usable_vectors_there_are_no_codes(spark, tmp_path, vectors):
 
 def test_the_query_gives_the_plain_codes_of_the_sample_embeddings(spark, small_data):
     rows = tuples(spark.read.parquet(f"{small_data}/embeddings.parquet"))
-    assert tuples(compressed_embeddings(spark, small_data)) == plain_codes(rows)
+    coded = compressed_embeddings(spark, small_data)
+    assert tuples(coded) == plain_codes(rows)
+    assert_same_rows(coded, run_sql(VECTOR_CODES, small_data))
 
 
 def test_saved_codebooks_restore_each_vector_up_to_its_error(spark, tmp_path):
