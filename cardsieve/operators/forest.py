@@ -5,6 +5,7 @@ A model has thousands of splits. As nested CASE expressions they would exceed wh
 
 import sys
 from collections.abc import Iterator, Sequence
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
@@ -62,6 +63,19 @@ class Forest:
             block[set_rows[part].T, np.arange(block.shape[1])] = 1.0
             yield part, block
 
+    def held_out_blocks(
+        self, numbers: pa.Array, indicators: pa.Array, folds: pa.Array
+    ) -> Iterator[tuple["Forest", np.ndarray, np.ndarray]]:
+        """Like ``blocks``, fold by fold: a forest of that fold alone, and the places and inputs of its own users."""
+        for fold in self.folds:
+            users, trees = np.flatnonzero(pc.equal(folds, fold).fill_null(False)), self.tree_folds == fold
+            own = copy(self)
+            own.folds, own._roots = [fold], self._roots[trees]
+            own.tree_folds, own.tree_rounds = self.tree_folds[trees], self.tree_rounds[trees]
+            if len(users):
+                for part, block in own.blocks(numbers.take(users), indicators.take(users)):
+                    yield own, users[part], block
+
     def leaves(self, block: np.ndarray) -> np.ndarray:
         """Trees by users: the position of the leaf within its tree."""
         positions = self._walk(block) - self._roots[:, None]

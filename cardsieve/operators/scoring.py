@@ -44,8 +44,17 @@ def flagged_users(features: DataFrame, model: FraudModel, threshold: float = FLA
 
 def out_of_fold_scores(folded: DataFrame, model: FraudModel) -> DataFrame:
     """Add ``fraud_proba`` from the trees of each user's own ``fold``, which were fitted without them."""
-    own_fold = F.array_position(F.lit(model.forest.folds), F.col("fold")).cast("int")
-    return folded.withColumn("fraud_proba", _probability(F.element_at(_fold_margins(folded, model.forest), own_fold)))
+    forest = model.forest
+
+    @F.arrow_udf("double")
+    def own_margin(numbers: pa.Array, indicators: pa.Array, folds: pa.Array) -> pa.Array:
+        margins = np.full(len(folds), np.nan)
+        for own, users, block in forest.held_out_blocks(numbers, indicators, folds):
+            margins[users] = own.margins(block)[0]
+        return pa.array(margins, mask=np.isnan(margins))
+
+    margin = own_margin.asNondeterministic()(*model_inputs(folded), "fold")
+    return folded.withColumn("fraud_proba", _probability(margin))
 
 
 def fold_model_agreement(features: DataFrame, model: FraudModel, threshold: float = FLAG_THRESHOLD) -> DataFrame:
@@ -80,13 +89,14 @@ def staged_log_loss(labelled: DataFrame, model: FraudModel, held_out: bool = Fal
         losses = np.zeros(len(forest.tree_folds))
         users = np.zeros(len(forest.tree_folds), dtype=np.int64)
         for batch in batches:
-            for part, block in forest.blocks(batch["numbers"], batch["indicators"]):
+            inputs, is_fraud = (batch["numbers"], batch["indicators"]), batch["is_fraud"].to_numpy() == 1
+            for_all_folds = ((forest, part, block) for part, block in forest.blocks(*inputs))
+            for own, part, block in forest.held_out_blocks(*inputs, batch["fold"]) if held_out else for_all_folds:
                 with np.errstate(over="ignore"):
-                    fraud = (1 / (1 + np.exp(-forest.staged_margins(block)))).clip(_LOG_LOSS_CLIP, 1 - _LOG_LOSS_CLIP)
-                loss = -np.log(np.where(batch["is_fraud"][part].to_numpy() == 1, fraud, 1 - fraud))
-                counted = forest.tree_folds[:, None] == batch["fold"][part].to_numpy() if held_out else np.True_
-                losses += loss.sum(axis=1, where=counted)
-                users += np.broadcast_to(counted, loss.shape).sum(axis=1)
+                    fraud = (1 / (1 + np.exp(-own.staged_margins(block)))).clip(_LOG_LOSS_CLIP, 1 - _LOG_LOSS_CLIP)
+                trees = np.isin(forest.tree_folds, own.folds)
+                losses[trees] -= np.log(np.where(is_fraud[part], fraud, 1 - fraud)).sum(axis=1)
+                users[trees] += block.shape[1]
         columns = {"fold": forest.tree_folds, "round_no": forest.tree_rounds, "users": users, "loss": losses}
         yield pa.record_batch(columns)
 

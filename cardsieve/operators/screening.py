@@ -1,5 +1,6 @@
 """Rules that a person can apply: the leaves of one shallow tree, grown on all users and all inputs."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,8 @@ def screening_rules(labelled: DataFrame, conditions: int = 3) -> DataFrame:
             return F.lit(" AND ".join(met) or "true")
         if node.feature in BASE_INPUTS:
             goes_right = F.col(node.feature) >= node.threshold
-            left, right = (f"{node.feature} {sign} {node.threshold:.6f}" for sign in ("<", ">="))
+            least_value = np.float32(np.nextafter(node.threshold, np.inf)) + 0
+            left, right = (f"{node.feature} {sign} {least_value:.6f}" for sign in ("<", ">="))
         else:
             goes_right, left, right = F.array_contains(indicators, node.feature), f"NOT {node.feature}", node.feature
         return F.when(goes_right, rule(node.right_child, [*met, right])).otherwise(rule(node.left_child, [*met, left]))

@@ -147,7 +147,7 @@ class Block:
 
     def drawn_pairs(self, fit: Fit, margins: np.ndarray, round_index: int) -> tuple[np.ndarray, np.ndarray]:
         """The users that a tree learns from, and the pairs of all users."""
-        drawn = fit.draws_users(self.keys, round_index) & (self.folds != fit.held_out_fold)
+        drawn = fit.draws_users(self.keys, round_index) & (self.folds != (fit.held_out_fold or -1))
         return np.flatnonzero(drawn), np.round(loss_pairs(margins, self.labels, fit.positive_weight) * _GRID) / _GRID
 
     def histogram(self, users: np.ndarray, pairs: np.ndarray) -> np.ndarray:

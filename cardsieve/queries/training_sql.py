@@ -2,6 +2,7 @@
 
 from cardsieve.operators.features.catalog import BASE_INPUTS
 from cardsieve.queries.features_sql import LABELLED_FEATURES, cells_of
+from cardsieve.queries.scoring_sql import walks_of
 
 LABELLED_CELLS = cells_of(LABELLED_FEATURES, "id_user, is_fraud")
 
@@ -82,3 +83,27 @@ SELECT if(met = [], 'true', array_to_string(met, ' AND ')) AS rule, count(*) AS
     avg(is_fraud) AS fraud_rate
 FROM users_3 GROUP BY met
 """
+
+# Each step of the recursion is one tree, with a row for every node that a user passes.
+REFITTED_NODES = f"""{walks_of(LABELLED_FEATURES)},
+visits AS MATERIALIZED (
+    SELECT id_user, round_no, node, feature IS NULL AS is_leaf, dense_rank() OVER (ORDER BY round_no) AS step
+    FROM walk),
+refit AS (
+    SELECT 0::BIGINT AS step, 0 AS round_no, 0::BIGINT AS node, true AS is_leaf, id_user, is_fraud,
+        if(is_fraud = 1, sum(1 - is_fraud) OVER () / sum(is_fraud) OVER (), 1) AS weight,
+        0::DOUBLE AS margin, 0::DOUBLE AS new_value
+    FROM features
+    UNION ALL
+    SELECT * EXCLUDE (p, g, h), if(h < 3, 0, 0.035 * sign(g) * greatest(abs(g) - 0.2, 0) / (h + 2))
+    FROM (
+        SELECT *, sum(weight * (is_fraud - p)) OVER alike AS g, sum(weight * p * (1 - p)) OVER alike AS h
+        FROM (SELECT visits.step, visits.round_no, visits.node, visits.is_leaf, visits.id_user, is_fraud, weight,
+                  margin + new_value, 1 / (1 + exp(-margin - new_value)) AS p
+              FROM refit JOIN visits ON visits.id_user = refit.id_user AND visits.step = refit.step + 1
+              WHERE refit.is_leaf)
+        WINDOW alike AS (PARTITION BY node)))
+SELECT round_no, node::INT AS node_pos, feature IS NULL AS is_leaf, count(id_user) AS users,
+    coalesce(max(new_value), 0) AS node_value
+FROM nodes LEFT JOIN refit USING (round_no, node) GROUP BY round_no, node, feature
+"""

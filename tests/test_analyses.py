@@ -54,6 +54,7 @@ STATEMENTS = {
     training.training_input_bins: training_sql.INPUT_BINS,
     training.fraud_screening_rules: training_sql.SCREENING_RULES,
     training.training_vectors: training_sql.TRAINING_VECTORS,
+    training.refit_saved_model: training_sql.REFITTED_NODES,
     backtest.backtest_scores: backtest_sql.SCORES,
     backtest.f1_curve: backtest_sql.F1_CURVE,
     backtest.best_threshold: backtest_sql.BEST_THRESHOLD,
