@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsieve.llm.arrays import Ragged, running_total
 from cardsieve.llm.corpus import identity, texts
@@ -41,6 +42,9 @@ _FOOTER = np.dtype([("blocks", "<i8"), ("documents", "<i8"), ("magic", "S8")])
 
 _IDS_AT_ONCE = 1024 * BLOCK_VALUES
 
+# Writers and readers hold a file's indexes in memory, so a task begins another file when they reach this size.
+MAX_INDEX_BYTES = 16 * 1024 * 1024
+
 
 def write_token_files(
     docs: DataFrame, folder: str, tokenizer: SharedTokenizer, end_id: int, percentile: float = 90
@@ -60,21 +64,21 @@ def write_token_files(
     location = SharedPath(spark, folder).uri
 
     def write(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        if (first := next(parts, None)) is None:
-            return
-        shard = TaskContext.get().partitionId()
-        name = f"tokens-{shard:06d}-{uuid.uuid4().hex}.pfor"
-        files, path = FileSystem.from_uri(f"{location}/{name}")
-        with files.open_output_stream(path) as stream:
-            writer = TokenFileWriter(stream, percentile)
-            for part in chain([first], parts):
-                writer.add(part["doc_id"], tokenizer.encoder().encode(part["text"]).ended_with(end_id))
-            sizes = writer.finish()
-        yield {"shard": [shard], "file": [name], **{measure: [size] for measure, size in sizes.items()}}
+        for shard, first in enumerate(parts, TaskContext.get().partitionId() << 32):
+            name = f"tokens-{shard:016x}-{uuid.uuid4().hex}.pfor"
+            files, path = FileSystem.from_uri(f"{location}/{name}")
+            with files.open_output_stream(path) as stream:
+                writer = TokenFileWriter(stream, percentile)
+                for part in chain([first], parts):
+                    writer.add(part["doc_id"], tokenizer.encoder().encode(part["text"]).ended_with(end_id))
+                    if writer.index_bytes >= MAX_INDEX_BYTES:
+                        break
+                sizes = writer.finish()
+            yield {"shard": [shard], "file": [name], **{measure: [size] for measure, size in sizes.items()}}
 
     ordered = texts(docs, identity()).repartitionByRange(shuffle_partitions(spark), "identity")
     rows = ordered.sortWithinPartitions("identity").drop("identity")
-    schema = "shard int, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
+    schema = "shard bigint, file string, n_documents bigint, n_tokens bigint, n_bytes bigint"
     map_tasks(rows, write, schema).write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
 
@@ -101,7 +105,8 @@ def read_token_files(spark: SparkSession, folder: str, packed: bool = False) ->
     manifest = cumulated(spark.read.parquet(f"{folder}/manifest"), ["n_tokens"], ["shard"])
     shards = manifest.selectExpr("shard", "file", "n_tokens_so_far - n_tokens AS start")
     schema = f"doc_id bigint, start bigint, n_tokens bigint, ids {'binary' if packed else 'array<int>'}"
-    return map_tasks(shards.repartitionById(shuffle_partitions(spark), "shard"), read, schema)
+    reader = F.expr("int(shiftright(shard, 32) + (shard & 4294967295))")
+    return map_tasks(shards.repartitionById(shuffle_partitions(spark), reader), read, schema)
 
 
 class TokenFileWriter:
@@ -114,6 +119,10 @@ class TokenFileWriter:
         self._block_sizes = [np.empty(0, np.int64)]
         self._documents = [np.empty(0, _DOCUMENT)]
 
+    @property
+    def index_bytes(self) -> int:
+        return sum(part.nbytes for part in (*self._block_sizes, *self._documents))
+
     def add(self, doc_ids: pa.Array, ids: Ragged) -> None:
         columns = [np.asarray(doc_ids.fill_null(0)), np.asarray(doc_ids.is_valid()), ids.lengths]
         self._documents.append(np.rec.fromarrays(columns, _DOCUMENT))

@@ -14,7 +14,7 @@ from cardsieve.llm.pfor import decode_blocks, encode_blocks
 from cardsieve.llm.queries import BYTE_TOKENIZER
 from cardsieve.llm.token_files import TokenFile, TokenFileWriter, read_token_files, write_token_files
 from tests.llm.samples import AWKWARD_TEXTS, corpus, library_ids, prose, with_clashing_columns
-from tests.rows import tuples
+from tests.rows import session_settings, tuples
 
 
 @settings(deadline=None, max_examples=200)
@@ -69,6 +69,15 @@ def test_documents_come_back_in_id_order(spark, byte_tokenizer, tmp_path):
         write_token_files(corpus(spark, rows), folder, byte_tokenizer, end_id=2)
 
 
+def test_a_task_begins_another_file_when_its_indexes_are_full(spark, byte_tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr("cardsieve.llm.token_files.MAX_INDEX_BYTES", 100)
+    docs = corpus(spark, [(key, "one") for key in range(200)])
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        manifest = write_token_files(docs, str(tmp_path), byte_tokenizer, end_id=2)
+    assert max(tuples(manifest, "n_documents")) == (6,)
+    assert tuples(read_token_files(spark, str(tmp_path)), "doc_id", "start") == [(key, 2 * key) for key in range(200)]
+
+
 def test_an_empty_corpus_has_no_files(spark, byte_tokenizer, tmp_path):
     assert write_token_files(corpus(spark, []), str(tmp_path), byte_tokenizer, end_id=2).collect() == []
     assert read_token_files(spark, str(tmp_path)).collect() == []
