@@ -62,6 +62,13 @@ def test_scoring_writes_predictions_and_cases(spark, raw, exports, files, tmp_pa
         main(["score", *files, f"--model={exports}", "--threshold=tuned"], spark)
 
 
+def test_a_refitted_model_can_be_scored_with(spark, exports, files, tmp_path):
+    main(["refit", *files, f"--model={exports}"], spark)
+    main(["score", *files, f"--model={tmp_path}/model"], spark)
+    scores = {score for (score,) in tuples(spark.read.parquet(f"{tmp_path}/scores"), "fraud_proba")}
+    assert scores and all(0.4 < score < 0.6 for score in scores)
+
+
 def test_exported_cases_hold_the_features_of_the_flagged_users(spark, medium_data):
     features = by_key(DataFolder(spark, medium_data).features(TEST))
     batches = tuples(scoring.score_and_export(spark, medium_data).where("is_fraud = 1"), "id_user", "batch")
