@@ -65,7 +65,7 @@ CASELESS_KINDS = ("email", "ipv6")
 LAYOUT = r"[^\p{Alnum}]"
 
 # No form begins with a plain word before another, apart from "card number". Seeing that first saves most of the work.
-_NOT_PROSE = r"(?!\p{L}++[,.]?\s(?!(?i:number|no)\b)\p{L})"
+_NOT_PROSE = r"(?!\p{L}\p{Ll}*+[,.]?\s(?!(?i:number|no)\b)\p{L})"
 _ANY_FORM = _NOT_PROSE + "(?:" + "|".join(f"(?:{form.lead})(?:{form.value})" for form in FORMS) + ")"
 
 
