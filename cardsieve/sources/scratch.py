@@ -32,11 +32,11 @@ def lasting_scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark).path}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, **write_options: str) -> DataFrame:
     """Compute the rows once, store them durably and read them from there from now on."""
     spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path, compression=compression)
+    rows.write.options(**write_options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
