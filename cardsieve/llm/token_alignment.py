@@ -141,7 +141,8 @@ class LinkCounts:
 def count_links(aligned: DataFrame, pair: TokenizerPair) -> LinkCounts:
     """Count the pairs in a result of ``align_tokens``, which is stored for it. Drop the columns you do not need."""
     others = F.struct(*[quoted(name) for name in aligned.columns if name not in _LINKS]).alias("row")
-    stored = materialize(aligned.select(others, *named(row_no="monotonically_increasing_id()"), *_LINKS), "zstd")
+    numbered = aligned.select(others, *named(row_no="monotonically_increasing_id()"), *_LINKS)
+    stored = materialize(numbered, compression="zstd")
     size, code_type = pair.a.size, pair.code_type
 
     def count(parts: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
