@@ -61,7 +61,7 @@ class Ledger:
             self.log.replace(TRANSACTIONS.conform(lines))
             if self.users is not None:
                 self.attempts.replace(clean_transactions(self.log.read()).select(*FEATURE_SOURCES))
-                self.features.replace(feature_table(self.attempts.read(), clean_users(self.users)))
+                self.features.replace(materialize(feature_table(self.attempts.read(), clean_users(self.users))))
             if self.model is not None:
                 self.predictions.replace(self._predict(self.features.read()))
 
@@ -80,19 +80,20 @@ class Ledger:
         changed = clean_transactions(changed_lines(compared)).select(*FEATURE_SOURCES)
         self.attempts.upsert(changed, deleted=moved_lines(compared))
         histories = materialize(self.attempts.lookup(affected))
-        left_without_attempts = affected.join(histories.select("id_user").distinct(), "id_user", "left_anti")
         users = join_by_size(USERS.conform(self.users), affected, how="left_semi", spread="timestamp_reg")
-        self.features.upsert(feature_table(histories, clean_users(users)), deleted=left_without_attempts)
+        features = materialize(feature_table(histories, clean_users(users)))
+        left_without_attempts = affected.join(features, "id_user", "left_anti")
+        self.features.upsert(features, deleted=left_without_attempts)
         if self.model is None:
             return None
-        rescored = materialize(self._predict(self.features.lookup(affected)))
+        rescored = self._predict(features)
         transitions = materialize(flag_transitions(affected, self.predictions.lookup(affected), rescored))
         self.transitions.append(transitions.selectExpr(f"{self.store.version + 1}L AS delivery", "*"))
         self.predictions.upsert(rescored, deleted=left_without_attempts)
         return transitions
 
     def _predict(self, features: DataFrame) -> DataFrame:
-        return predict(features, self.model).select("id_user", "fraud_proba", "is_fraud")
+        return materialize(predict(features, self.model).select("id_user", "fraud_proba", "is_fraud"))
 
     def _check_nothing_goes_stale(self) -> None:
         for table, source, name in ((self.features, self.users, "user file"), (self.predictions, self.model, "model")):

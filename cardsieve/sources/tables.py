@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cardsieve.operators.skew import join_by_size
-from cardsieve.settings import partition_rows
+from cardsieve.settings import partition_rows, shuffle_partitions
 from cardsieve.sources.commits import commit_number, committed_names, publishing
 from cardsieve.sources.filesystem import OwnFolder, SharedPath
-from cardsieve.sources.scratch import materialize_counted
 
 # Bounds the note of a commit. The partitions of a still larger table hold several files.
 MAX_PARTITIONS = 2**16
@@ -31,6 +30,9 @@ MAX_PARTITIONS = 2**16
 # A process removes a partition that it wrote itself once so many of its later commits have done without it.
 KEPT_COMMITS = 20
 
+# A write of few partitions is still shared among tasks, but not in pieces smaller than this.
+_LEAST_ROWS_PER_TASK = 25_000
+
 
 class Store:
     """A folder of tables, for one writer at a time."""
@@ -145,7 +147,8 @@ class _Partitioned:
         folder, written = OwnFolder(self.store.spark, f"{self.path}/_commit={self.store.open_commit}"), Observation()
         marked = rows.selectExpr("*", f"{partitions} + {self._remainder(partitions)} AS _partition")
         order = ["_partition", *self._order]
-        ordered = marked.repartitionByRange(self._files_for(at_most), *order).sortWithinPartitions(*order)
+        tasks = min(at_most // _LEAST_ROWS_PER_TASK, shuffle_partitions(self.store.spark))
+        ordered = marked.repartitionByRange(max(tasks, self._files_for(at_most)), *order).sortWithinPartitions(*order)
         ordered.observe(written, F.count("*").alias("rows")).write.parquet(folder.path, "append", "_partition")
         return folder, written.get["rows"]
 
@@ -166,9 +169,10 @@ class Table(_Partitioned):
     def upsert(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Add the rows in place of those with the same keys, and drop the ``deleted`` keys. Once per commit.
 
-        A table that has outgrown its partitions is written anew as a whole, with twice as many or more.
+        Both are read more than once, so costly ones should be stored. A table that has outgrown its partitions is
+        written anew as a whole, with twice as many or more.
         """
-        rows, added = materialize_counted(rows)
+        added = rows.count()
         gone = rows.select(self.keys) if deleted is None else rows.select(self.keys).union(deleted.select(self.keys))
         with self.store.commit():
             blank = {"schema": rows.schema.jsonValue(), "rows": 0, "partitions": 1, "commit_of": {}}

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from cardsieve.sources.scratch import scratch_scope
+from cardsieve.sources.scratch import materialize, scratch_scope
 from cardsieve.sources.tables import Store, Table
 
 
@@ -68,4 +68,4 @@ class LiveTable(ABC):
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope(self.spark), self.store.commit(version):
-            self.table.upsert(self.changed_rows(batch))
+            self.table.upsert(materialize(self.changed_rows(batch)))
