@@ -49,7 +49,7 @@ FORMS = (
     Form("secret", rf"{_BASE64_LINE}(?:\s++{_BASE64_LINE})*+", lead=_KEY_BLOCK),
     Form("iban", r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4})(?: ?\d{4}){2}(?: ?[A-Z0-9]{4}){0,4}(?: ?\d{1,3})?"),
     Form("card", r"\d{4}(?:[ -]?\d{4}){3}", lead=_CARD_WORD),
-    Form("card", _CARD_NETWORK + r"\d{4}(?:-?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
+    Form("card", r"\d{4}(?:-?\d{4}){3}|3[47]\d\d[ -]?\d{6}[ -]?\d{5}"),
     # Without a word for it, this may be just four numbers in a row.
     Form("card", _CARD_NETWORK + r"\d{4}(?:[ -]?\d{4}){3}", checked=True),
     Form("ssn", r"\d{3}-\d\d-\d{4}"),
