@@ -112,8 +112,8 @@ class Fit:
         able = np.flatnonzero(np.minimum(right.imag, total.imag - right.imag) >= settings.least_weight)
         if not len(able):
             return None
-        merits = settings.merits(right[able]) + settings.merits(total - right[able])
-        gain, best = merits.max() - settings.merits(total), able[merits.argmax()]
+        gains = settings.merits(right[able]) + settings.merits(total - right[able]) - settings.merits(total)
+        gain, best = gains.max(), able[gains.argmax()]
         return (gain, cells[best], right[best]) if gain >= max(settings.min_gain, _LEAST_GAIN) else None
 
     def apply(self, tree: np.ndarray, node: int, split: Split | None) -> list[int]:
