@@ -322,11 +322,14 @@ def _without_hopeless(passages: DataFrame, items: DataFrame, rule: MatchRule) ->
     """Drop, before any shuffle, the passages that provably stay below the threshold.
 
     Most near fingerprints come from frequent words alone. Each word that the item lacks adds a shingle of
-    weight one to the union, and what is shared weighs less than the item has words.
+    weight one to the union, and so does each word of the item that a passage of full length lacks, as in a
+    text that only repeats a few. What is shared weighs less than the item has words.
     """
     paired = join_by_size(passages, items.select("item", "words"), "item", spread="identity")
     allowance = F.size("words") * (1 / rule.min_similarity - 1)
-    return paired.where(F.size(F.array_except("passage", "words")) <= allowance).drop("words")
+    foreign = F.size(F.array_except("passage", "words"))
+    displaced = F.size(F.array_except("words", "passage")) - (F.size("words") - F.size("passage"))
+    return paired.where((foreign <= allowance) & (displaced <= allowance)).drop("words")
 
 
 def _item_windows(items: DataFrame) -> DataFrame:
