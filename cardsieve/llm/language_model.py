@@ -37,8 +37,8 @@ BLOCK_BYTES = 8 * 1024 * 1024
 # agree on what the units mean before they part for longer.
 _ROUND_BOUNDS = (0, 1 / 16, 3 / 16, 1 / 2, 1)
 
-# A corpus has a shard for every so many training subwords, which bounds the work of a task.
-SUBWORDS_PER_SHARD = 4_000_000
+# A round has a shard for every so many of its subwords, which bounds the work of a task.
+SUBWORDS_PER_SHARD = 3_000_000
 
 _BLOCK_SCHEMA = """
     doc_ids array<bigint>, held_out array<boolean>, draws array<bigint>, subwords array<int>,
@@ -113,8 +113,8 @@ def train_language_model(corpus: EncodedCorpus, settings: AttentionSettings = At
     counts = np.append(_subword_counts(corpus), documents)
     alphabetical = np.append(corpus.tokenizer.alphabetical_ids(), corpus.tokenizer.size)
     network = AttentionModel.untrained(counts, alphabetical, settings)
-    shards = max(math.ceil(counts.sum() / SUBWORDS_PER_SHARD), 1)
     for start, stop in pairwise(_ROUND_BOUNDS):
+        shards = max(math.ceil(counts.sum() * (stop - start) / SUBWORDS_PER_SHARD), 1)
         network = _train_round(corpus, network, shards, start, stop)
     return LanguageModel(network, WordCounts.of(blocks, entries), documents, corpus.tokenizer.digest)
 

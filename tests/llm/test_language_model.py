@@ -106,7 +106,7 @@ def test_held_out_text_in_the_learnt_order_beats_the_same_words_shuffled(spark,
 
 
 def test_scores_do_not_depend_on_the_partitioning(spark, byte_tokenizer, monkeypatch):
-    monkeypatch.setattr("cardsieve.llm.language_model.SUBWORDS_PER_SHARD", 12_000)
+    monkeypatch.setattr("cardsieve.llm.language_model.SUBWORDS_PER_SHARD", 4000)
     rows, scores = [(key, prose(key, 80)) for key in range(200)], []
     for partitions in (1, 32):
         encoded = encode_corpus(corpus(spark, rows, partitions), byte_tokenizer)
