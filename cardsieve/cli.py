@@ -16,12 +16,13 @@ from cardsieve.plans.features import backfill_snapshots, build_features
 from cardsieve.plans.loading import load_transactions, load_users
 from cardsieve.plans.refresh import Ledger
 from cardsieve.plans.scoring import score_and_export
-from cardsieve.plans.training import fit_service_model, refit_saved_model, train_fraud_model
+from cardsieve.plans.training import MODEL, fit_service_model, refit_saved_model, train_fraud_model
 from cardsieve.queries import backtest, features, inputs, insights, scoring, training
 from cardsieve.session import build_session
 from cardsieve.settings import LOG_TIME_FORMAT, USER_TIME_FORMAT
+from cardsieve.sources.booster_files import read_booster, write_booster
 from cardsieve.sources.layouts import MalformedInputError
-from cardsieve.sources.models import load_model
+from cardsieve.sources.models import load_model, save_model
 from cardsieve.sources.readers import read_transactions, read_users
 from cardsieve.sources.sinks import write_table
 from cardsieve.streaming.arrivals import arriving_transactions, arriving_users
@@ -49,6 +50,7 @@ _PATHS = {
     "transactions": "payment log: headed CSV or Parquet, as a file, folder or glob",
     "users": "user file: headed CSV or Parquet, as a file, folder or glob",
     "model": "folder of a saved model",
+    "booster": "XGBoost model, as a JSON file",
     "data": "folder with the train and test tables and a saved model",
     "inbox": "folder in which Parquet files of log lines arrive",
     "user-inbox": "folder in which Parquet files of user rows arrive",
@@ -108,6 +110,16 @@ def _refit(spark: SparkSession, args: Arguments) -> None:
     refit_saved_model(spark, args.transactions, args.users, args.model, args.out)
 
 
+def _import_model(spark: SparkSession, args: Arguments) -> None:
+    """Turn an XGBoost JSON file into a saved model."""
+    save_model(read_booster(spark, args.booster, args.input_names), f"{args.out}/{MODEL}")
+
+
+def _export_model(spark: SparkSession, args: Arguments) -> None:
+    """Write the model in service as an XGBoost JSON file."""
+    write_booster(load_model(spark, args.model), args.out)
+
+
 def _score(spark: SparkSession, args: Arguments) -> None:
     """Score users, and export predictions and the cases of flagged users."""
     score_and_export(spark, args.transactions, args.users, args.model, args.out, args.threshold, args.cases_per_batch)
@@ -190,6 +202,9 @@ def _parser() -> argparse.ArgumentParser:
             fitting.add_argument(option, type=setting.type, default=setting.default, help="default: %(default)s")
 
     command("refit", _refit, "transactions", "users", "model")
+    importing = command("import-model", _import_model, "booster")
+    importing.add_argument("--input-names", nargs="+", metavar="NAME", help="the inputs in order; default: the file's")
+    command("export-model", _export_model, "model")
     score = command("score", _score, "transactions", "users", "model")
     score.add_argument("--threshold", type=_threshold, default=FLAG_THRESHOLD, help="a probability, or 'tuned'")
     score.add_argument("--cases-per-batch", type=int, default=CASES_PER_BATCH, help="default: %(default)s")

@@ -42,6 +42,15 @@ def flagged_users(features: DataFrame, model: FraudModel, threshold: float = FLA
     return predict(features, model, threshold).where("is_fraud = 1").drop("is_fraud")
 
 
+def compare_scores(
+    features: DataFrame, model: FraudModel, other: FraudModel, threshold: float = FLAG_THRESHOLD
+) -> DataFrame:
+    """Every user's ``fraud_proba``, their ``other_proba`` from a second model, and whether the ``flag_differs``."""
+    scored = score_users(score_users(features, other).withColumnRenamed("fraud_proba", "other_proba"), model)
+    own_flag, other_flag = (apply_threshold(F.col(name), threshold) for name in ("fraud_proba", "other_proba"))
+    return scored.select("id_user", "fraud_proba", "other_proba", (own_flag != other_flag).alias("flag_differs"))
+
+
 def out_of_fold_scores(folded: DataFrame, model: FraudModel) -> DataFrame:
     """Add ``fraud_proba`` from the trees of each user's own ``fold``, which were fitted without them."""
     forest = model.forest
