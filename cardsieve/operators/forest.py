@@ -96,13 +96,25 @@ class Forest:
     def contributions(self, block: np.ndarray) -> np.ndarray:
         """Inputs by users: how far the splits on each input moved the log-odds."""
         credits = np.zeros_like(block)
+        for nodes, children in self._steps(block):
+            change = self._value[children] - self._value[nodes]
+            np.add.at(credits, (self._input[nodes], np.arange(block.shape[1])), change)
+        return credits[: self._spare]
+
+    def decisions(self, block: np.ndarray) -> np.ndarray:
+        """Inputs by users: how many splits on each input the user passed."""
+        users, counts = block.shape[1], np.zeros(block.size, np.int64)
+        for nodes, _ in self._steps(block):
+            counts += np.bincount((self._input.take(nodes) * users + np.arange(users)).ravel(), minlength=block.size)
+        return counts.reshape(block.shape)[: self._spare]
+
+    def _steps(self, block: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Level by level, as trees by users: the nodes that the users leave and those that they reach."""
         nodes = self._start(block)
         for _ in range(self._depth):
             children = self._descend(block, nodes)
-            change = self._value[children] - self._value[nodes]
-            np.add.at(credits, (self._input[nodes], np.arange(block.shape[1])), change)
+            yield nodes, children
             nodes = children
-        return credits[: self._spare]
 
     def _walk(self, block: np.ndarray) -> np.ndarray:
         nodes = self._start(block)

@@ -9,7 +9,7 @@ import pytest
 
 from cardsieve.operators import model as model_module
 from cardsieve.operators import scoring
-from cardsieve.operators.importance import gain_importance
+from cardsieve.operators.importance import gain_importance, input_usage
 from cardsieve.sources.models import load_model, save_model
 from tests.brute_force import walk
 from tests.rows import by_key, failure_model, frame, leaf, model_of, split, tuples
@@ -190,3 +190,20 @@ def test_importance_averages_only_over_the_folds_that_use_an_input(spark):
     trees = {1: [stump("b", 4), stump("b", 16)], 2: [stump("b", 20)], 3: [stump("a", 15), stump("c", 99)]}
     model = model_of(spark, trees)
     assert tuples(gain_importance(model.trees)) == [("a", 15, 1, 1, 2), ("b", 15, 2, 3, 3), ("c", 99, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("users", [USERS + USERS[:9], []])
+def test_input_usage_equals_following_every_user(spark, users):
+    decisions, met, effects = Counter(), Counter(), Counter()
+    for user in users:
+        steps = [step for tree in TREES[5] for step in pairwise(walk(tree, inputs_of(user)))]
+        for name in {node["feature"] for node, _ in steps}:
+            changes = [child["node_value"] - node["node_value"] for node, child in steps if node["feature"] == name]
+            decisions[name] += len(changes)
+            met[name] += 1
+            effects[name] += abs(sum(changes)) / len(users)
+    splits = Counter(node["feature"] for tree in TREES[5] for node in tree if "feature" in node)
+    usage = input_usage(frame(spark, users, SCHEMA).repartition(3), model_of(spark, TREES))
+    assert tuples(usage) == [
+        (name, 1.0, splits[name], decisions[name], met[name], pytest.approx(effects[name])) for name in sorted(splits)
+    ]
