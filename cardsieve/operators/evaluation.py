@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cardsieve.functions.numbers import apply_threshold
 from cardsieve.functions.sql import array_of_names, named
 from cardsieve.operators.features.catalog import category_cells
+from cardsieve.operators.folds import FOLDS
 from cardsieve.operators.ordering import cumulated, numbered
 
 # The candidate thresholds are 0.01, 0.02 and so on up to this many percent.
@@ -35,16 +36,22 @@ def f1_curve(scored: DataFrame) -> DataFrame:
     Users are counted once, by the highest whole percent that their score reaches. All thresholds
     are then worked out from those 101 or fewer counts.
     """
-    bins = scored.groupBy(*named(reached=PERCENT_REACHED)).agg(*named(**_CLASS_SIZES))
+    return _curves(scored.groupBy(*named(reached=PERCENT_REACHED)).agg(*named(**_CLASS_SIZES)))
+
+
+def _curves(bins: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """One ``f1_curve`` for each value of the keys, from the class sizes by percent ``reached``."""
 
     def users(label: str, comparison: str) -> str:
         return f"aggregate(bins, 0L, (n, bin) -> n + if(bin.reached {comparison} threshold_pct, bin.{label}, 0))"
 
     f1 = "coalesce(try_divide(2 * true_positives, 2 * true_positives + false_positives + false_negatives), 0D)"
     return (
-        bins.selectExpr("collect_list(struct(*)) AS bins")
-        .selectExpr("bins", f"explode(sequence(1, {HIGHEST_THRESHOLD_PCT})) AS threshold_pct")
+        bins.groupBy(*keys)
+        .agg(*named(bins="collect_list(struct(reached, frauds, others))"))
+        .selectExpr("*", f"explode(sequence(1, {HIGHEST_THRESHOLD_PCT})) AS threshold_pct")
         .selectExpr(
+            *keys,
             "threshold_pct",
             "threshold_pct / 100 AS threshold",
             f"{users('frauds', '>=')} AS true_positives",
@@ -67,6 +74,22 @@ def tuned_threshold(scored: DataFrame) -> float:
     return best_threshold(scored).first().threshold
 
 
+def held_out_thresholds(scored: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """For each ``fold``, the best threshold of the other folds, their ``tuning_f1``, and how its own users fare at it.
+
+    The F1 of ``best_threshold`` is the highest of 98 tries on the same users, and so flatters the model. Here no user
+    is judged by a threshold that their score helped to pick, and the spread of the thresholds shows how firm the
+    choice is. A fold needs users inside and outside it to get a row. All folds share one count of the users.
+    """
+    bins = scored.groupBy(*named(own_fold="fold", reached=PERCENT_REACHED)).agg(*named(**_CLASS_SIZES))
+    sides = bins.selectExpr("*", f"explode(sequence(1, {folds})) AS fold").selectExpr("*", "own_fold = fold AS judged")
+    outcomes = "struct(f1, true_positives, false_positives, false_negatives, true_negatives)"
+    both = named(tuning_f1="max(f1) FILTER (WHERE NOT judged)", own=f"max({outcomes}) FILTER (WHERE judged)")
+    tried = _curves(sides, ["fold", "judged"]).groupBy("fold", "threshold").agg(*both).dropna()
+    best = named(best="max_by(struct(threshold, tuning_f1, own), struct(tuning_f1, -threshold))")
+    return tried.groupBy("fold").agg(*best).select("fold", "best.threshold", "best.tuning_f1", "best.own.*")
+
+
 def confusion_cohorts(scored: DataFrame, cuts: Mapping[str, float]) -> DataFrame:
     """Size and mean score of all four cohorts at each named threshold, empty cohorts included."""
     rows = [F.struct(F.lit(cut).alias("cut"), F.lit(threshold).alias("threshold")) for cut, threshold in cuts.items()]

@@ -12,7 +12,7 @@ from cardsieve.functions.numbers import apply_threshold
 from cardsieve.operators.boosting import BoosterSettings, cross_validate, fit_classifier
 from cardsieve.operators.cases import false_alarm_audit, misclassified_users
 from cardsieve.operators.cleaning import clean_transactions, clean_users
-from cardsieve.operators.evaluation import best_threshold, ranked_cohorts
+from cardsieve.operators.evaluation import best_threshold, held_out_thresholds, ranked_cohorts
 from cardsieve.operators.features.catalog import FEATURES
 from cardsieve.operators.features.table import labelled_features
 from cardsieve.operators.folds import FOLDS, stratified_folds
@@ -51,10 +51,10 @@ def train_fraud_model(
 ) -> TrainingResult:
     """Cross-validate boosted trees on raw files, tune the threshold and analyse the mistakes.
 
-    Fills ``out_dir`` with ``oof_scores``, ``validation_curve``, ``feature_importance``, ``false_alarm_audit``,
-    ``misclassified_users``, ``ranked_cohorts``, the ``model`` with all folds, of which the last is in service,
-    and, once all that is complete, ``summary``. Each finished fold is committed to ``fits``, so a run that is
-    started again after a stop fits only the other folds. Other users or settings start afresh.
+    Fills ``out_dir`` with ``oof_scores``, ``validation_curve``, ``held_out_thresholds``, ``feature_importance``,
+    ``false_alarm_audit``, ``misclassified_users``, ``ranked_cohorts``, the ``model`` with all folds, of which the last
+    is in service, and, once all that is complete, ``summary``. Each finished fold is committed to ``fits``, so a run
+    that is started again after a stop fits only the other folds. Other users or settings start afresh.
     """
     lines, users = read_transactions(spark, log_path), read_users(spark, users_path, labelled=True)
     folded = folded_features(lines, users, settings)
@@ -70,6 +70,7 @@ def train_fraud_model(
     misclassified = write_table(misclassified_users(scored, best.threshold), out_dir, "misclassified_users")
     cohorts = write_table(ranked_cohorts(scored, best.threshold, carry=FEATURES), out_dir, "ranked_cohorts")
     curve = write_table(_held_out_curve(folded, model), out_dir, "validation_curve")
+    write_table(held_out_thresholds(scored), out_dir, "held_out_thresholds")
     save_model(replace(model, tuned_threshold=best.threshold), f"{out_dir}/{MODEL}")
 
     summary = {

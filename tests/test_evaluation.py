@@ -43,6 +43,22 @@ def test_the_lowest_of_the_best_thresholds_wins(spark, pairs, expected):
     assert tuples(evaluation.best_threshold(scored(spark, pairs))) == [expected]
 
 
+@pytest.mark.parametrize("folds", [(1, 2, 3, 4, 5), (2, 5), (3,), ()])
+def test_a_fold_is_judged_at_the_best_threshold_of_the_others(spark, folds):
+    rng = random.Random(6)
+    rows = [(rng.choice(folds), *pair) for pair in SCORES if folds]
+    expected = []
+    for fold in folds:
+        own, others = ([(label, score) for at, label, score in rows if (at == fold) == side] for side in (True, False))
+        if others:
+            best = max(ON_THE_GRID[1:99], key=lambda threshold: brute_force.f1(others, threshold))
+            users = Counter((label, score >= best) for label, score in own)
+            outcomes = users[1, True], users[0, True], users[1, False], users[0, False]
+            expected.append((fold, best, brute_force.f1(others, best), brute_force.f1(own, best), *outcomes))
+    folded = frame(spark, rows, "fold int, is_fraud int, fraud_proba double")
+    assert tuples(evaluation.held_out_thresholds(folded)) == expected
+
+
 def test_ranking_quality_equals_comparing_all_pairs(spark, many_slices):
     precisions = [fmean(label for label, other in SCORES if other >= own) for is_fraud, own in SCORES if is_fraud]
     expected = (len(SCORES), len(precisions), brute_force.roc_auc(SCORES), fmean(precisions))
