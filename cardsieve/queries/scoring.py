@@ -5,10 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsieve.operators import behaviour, encoding, scoring
 from cardsieve.operators.cases import CASE_FEATURES
 from cardsieve.operators.features.catalog import feature_cells
+from cardsieve.operators.importance import input_usage
 from cardsieve.operators.precedents import similar_cases
 from cardsieve.plans import scoring as job
 from cardsieve.plans.refresh import Ledger
 from cardsieve.queries.data_folder import NEW, TEST, DataFolder, output_folder
+from cardsieve.sources.booster_files import read_booster, write_booster
 from cardsieve.sources.models import load_columns
 from cardsieve.sources.scratch import materialize
 from cardsieve.sources.sinks import read_case_batches, write_table
@@ -45,6 +47,21 @@ def fold_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.fold_model_agreement(data.features(TEST), data.model())
 
 
+def model_input_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every input of the model in service with its gain, the test users who meet it, and how far it moves scores."""
+    data = DataFolder(spark, data_dir)
+    return input_usage(data.features(TEST), data.model())
+
+
+def exported_model_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the model in service as an XGBoost file, and compare every test user's score with the file's."""
+    data = DataFolder(spark, data_dir)
+    model = data.model()
+    exported = read_booster(spark, write_booster(model, output_folder(spark, out_dir)))
+    compared = scoring.compare_scores(data.features(TEST), model, exported)
+    return compared.withColumnRenamed("other_proba", "exported_proba")
+
+
 def flagged_user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole feature rows of the flagged users, with their scores."""
     data = DataFolder(spark, data_dir)

@@ -1,5 +1,7 @@
 """DuckDB statements of the results in ``scoring``. Trees are walked by a recursive join."""
 
+from collections.abc import Callable
+
 from cardsieve.queries.features_sql import cells_of, feature_table_of
 from cardsieve.queries.inputs_sql import UNLABELLED_USERS
 
@@ -11,8 +13,13 @@ def _aligned(features: str) -> str:
     """
 
 
-def walks_of(features: str, trees: str = "fold = 5") -> str:
+def _single(number: str) -> str:
+    return f"least(greatest({number}, -3.4e38), 3.4e38)::FLOAT::DOUBLE"
+
+
+def walks_of(features: str, trees: str = "fold = 5", rounded: Callable[[str], str] = str) -> str:
     """A WITH clause defining ``features``, ``inputs``, every node visited in ``walk``, and ``leaves``."""
+    goes_left = f"{rounded('coalesce(input_value, 0)')} < {rounded('walk.threshold')}"
     return f"""
     WITH RECURSIVE features AS MATERIALIZED ({features}),
     inputs AS MATERIALIZED ({_aligned("FROM features")}),
@@ -26,8 +33,8 @@ def walks_of(features: str, trees: str = "fold = 5") -> str:
         FROM walk
         LEFT JOIN inputs ON inputs.id_user = walk.id_user AND column_name = walk.feature
         JOIN nodes child ON child.tree_id = walk.tree_id
-            AND child.node = if(coalesce(input_value, 0) < walk.threshold, walk.left_child, walk.right_child)),
-    leaves AS (SELECT id_user, fold, round_no, node_value FROM walk WHERE feature IS NULL),
+            AND child.node = if({goes_left}, walk.left_child, walk.right_child)),
+    leaves AS (SELECT id_user, fold, round_no, {rounded("node_value")} AS node_value FROM walk WHERE feature IS NULL),
     scores AS (
         SELECT id_user, fold, sum(node_value ORDER BY round_no) AS margin, 1 / (1 + exp(-margin)) AS fraud_proba
         FROM leaves GROUP BY id_user, fold)
@@ -102,3 +109,18 @@ FROM ({_AFFECTED_USERS})
 LEFT JOIN ({walks_of(TEST_FEATURES)} SELECT id_user, fraud_proba AS old_proba FROM scores) USING (id_user)
 LEFT JOIN ({walks_of(_MERGED_FEATURES)} SELECT id_user, fraud_proba AS new_proba FROM scores) USING (id_user)
 """
+
+SINGLE_PRECISION_SCORES = f"""
+SELECT id_user, fraud_proba, exported_proba, (fraud_proba >= 0.9) != (exported_proba >= 0.9) AS flag_differs
+FROM ({walks_of(TEST_FEATURES)} FROM scores)
+JOIN ({walks_of(TEST_FEATURES, rounded=_single)} SELECT id_user, fraud_proba AS exported_proba FROM scores)
+USING (id_user)
+"""
+
+INPUT_USAGE = f"""{walks_of(TEST_FEATURES)},
+met AS (SELECT id_user, decided_by AS feature, count(*) AS decisions, sum(credit) AS effect FROM walk GROUP BY ALL),
+gains AS (SELECT feature, avg(gain) AS gain_importance, count(*) AS splits FROM nodes GROUP BY feature)
+SELECT feature, gain_importance, splits, coalesce(sum(decisions), 0)::BIGINT AS decisions, count(id_user) AS users,
+    coalesce(sum(abs(effect)) / (SELECT count(*) FROM features), 0) AS mean_effect
+FROM gains LEFT JOIN met USING (feature) WHERE feature IS NOT NULL GROUP BY feature, gain_importance, splits
+"""

@@ -5,9 +5,10 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsieve.operators import encoding, folds
+from cardsieve.operators import encoding, evaluation, folds
 from cardsieve.operators.boosting import BoosterSettings, cross_validate
 from cardsieve.operators.importance import top_features
+from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import out_of_fold_scores
 from cardsieve.operators.screening import screening_rules
 from cardsieve.operators.training_matrix import input_bins
@@ -123,13 +124,18 @@ def cross_validation_curve(
     return training.validation_curve(data.lines(), data.users(labelled=True), BoosterSettings(rounds), _fits(out_dir))
 
 
+def held_out_thresholds(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
+) -> DataFrame:
+    """Train the fold models and judge each fold at the threshold that the others' out-of-fold scores suggest."""
+    return evaluation.held_out_thresholds(out_of_fold_scores(*_cross_validated(spark, data_dir, out_dir, rounds)))
+
+
 def trained_top_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, rounds: int = ROUNDS
 ) -> DataFrame:
     """Train the fold models, export the gain of all inputs and return the 100 most important."""
-    data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
-    folded = training.folded_features(data.lines(), data.users(labelled=True), settings)
-    (model,) = cross_validate(folded, [settings], progress_dir=_fits(out_dir))
+    _, model = _cross_validated(spark, data_dir, out_dir, rounds)
     importance = training.export_importance(model, output_folder(spark, out_dir))
     return top_features(importance).select("importance_rank", "feature", "gain_importance", "folds_used")
 
@@ -159,6 +165,16 @@ def refit_saved_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     return training.refit_saved_model(spark, *paths, data_dir, output_folder(spark, out_dir))
 
 
+def _cross_validated(
+    spark: SparkSession, data_dir: str, out_dir: str | None, rounds: int
+) -> tuple[DataFrame, FraudModel]:
+    """The labelled users with their folds, and the model of all folds."""
+    data, settings = DataFolder(spark, data_dir), BoosterSettings(rounds)
+    folded = training.folded_features(data.lines(), data.users(labelled=True), settings)
+    (model,) = cross_validate(folded, [settings], progress_dir=_fits(out_dir))
+    return folded, model
+
+
 def _fits(out_dir: str | None) -> str | None:
     """Where finished fits are kept for a rerun. Without an output folder there can be none."""
     return out_dir and f"{out_dir}/{training.FITS}"

@@ -72,6 +72,8 @@ STATEMENTS = {
     scoring.aligned_scoring_matrix: scoring_sql.ALIGNED_MATRIX,
     scoring.unseen_categories: scoring_sql.UNSEEN_CATEGORIES,
     scoring.fold_model_agreement: scoring_sql.FOLD_AGREEMENT,
+    scoring.model_input_usage: scoring_sql.INPUT_USAGE,
+    scoring.exported_model_scores: scoring_sql.SINGLE_PRECISION_SCORES,
     scoring.flagged_user_features: scoring_sql.FLAGGED_FEATURES,
     scoring.flagged_user_reasons: scoring_sql.FLAG_REASONS,
     scoring.merge_new_transactions: scoring_sql.MERGED_LOG,

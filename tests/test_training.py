@@ -50,7 +50,7 @@ def run(spark, medium_data, out_dir):
 
 def test_every_analysis_that_fits_trees_grows_900_by_default():
     defaults = [inspect.signature(analysis).parameters.get("rounds") for analysis in ANALYSES.values()]
-    assert [rounds.default for rounds in defaults if rounds] == [900] * 8
+    assert [rounds.default for rounds in defaults if rounds] == [900] * 9
 
 
 def test_a_planted_pattern_is_found_in_users_the_model_never_saw(labelled):
@@ -128,6 +128,14 @@ def test_the_stored_curve_has_4500_rows_and_every_fold_ends_better_than_a_coin(r
     assert len(losses) == 4500 and all(0 < loss < math.log(2) for *_, loss in losses[-5:])
 
 
+def test_thresholds_from_the_other_folds_beat_flagging_everyone(spark, medium_data, run, out_dir):
+    stored = spark.read.parquet(f"{out_dir}/held_out_thresholds")
+    assert tuples(training.held_out_thresholds(spark, medium_data, str(out_dir))) == tuples(stored)
+    pairs, folds = tuples(run.scores, "is_fraud", "oof_proba"), tuples(stored)
+    assert len(folds) == 5 and sum(sum(row[-4:]) for row in folds) == len(pairs)
+    assert all(f1 > brute_force.f1(pairs, 0) for (f1,) in tuples(stored, "f1"))
+
+
 def test_the_stored_outputs_agree_with_the_scores(run, out_dir):
     outcomes = tuples(run.scores, "id_user", "is_fraud", "oof_pred")
     wrong = [user for user, label, predicted in outcomes if label != predicted]
