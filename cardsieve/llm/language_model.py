@@ -28,7 +28,7 @@ from cardsieve.llm.corpus import texts
 from cardsieve.llm.learning import Adam, Weights
 from cardsieve.llm.tokenizing import SharedTokenizer
 from cardsieve.llm.word_counts import WordCounts, vocabulary_counts
-from cardsieve.llm.workers import Columns, map_slices, map_tasks, vector_sum
+from cardsieve.llm.workers import Columns, map_slices, map_tasks, short_lived_shuffles, vector_sum
 from cardsieve.sources.scratch import materialize
 
 BLOCK_BYTES = 8 * 1024 * 1024
@@ -113,10 +113,11 @@ def train_language_model(corpus: EncodedCorpus, settings: AttentionSettings = At
     counts = np.append(_subword_counts(corpus), documents)
     alphabetical = np.append(corpus.tokenizer.alphabetical_ids(), corpus.tokenizer.size)
     network = AttentionModel.untrained(counts, alphabetical, settings)
-    for start, stop in pairwise(_ROUND_BOUNDS):
-        shards = max(math.ceil(counts.sum() * (stop - start) / SUBWORDS_PER_SHARD), 1)
-        network = _train_round(corpus, network, shards, start, stop)
-    return LanguageModel(network, WordCounts.of(blocks, entries), documents, corpus.tokenizer.digest)
+    with short_lived_shuffles(blocks.sparkSession):
+        for start, stop in pairwise(_ROUND_BOUNDS):
+            shards = max(math.ceil(counts.sum() * (stop - start) / SUBWORDS_PER_SHARD), 1)
+            network = _train_round(corpus, network, shards, start, stop)
+        return LanguageModel(network, WordCounts.of(blocks, entries), documents, corpus.tokenizer.digest)
 
 
 def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:

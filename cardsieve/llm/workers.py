@@ -4,6 +4,7 @@ import io
 import math
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +24,8 @@ SLICE_BYTES = 3 * 1024 * 1024
 # No task adds up more vectors than about this many.
 VECTORS_PER_SUM = 32
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Columns = dict[str, pa.Array | np.ndarray | list]
 
 _supplied_applications: set[str] = set()
@@ -99,6 +102,17 @@ def vector_sum(vectors: DataFrame, count: int, zeros: np.ndarray) -> np.ndarray:
     return total(vectors.toArrow().to_batches())
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark free a query's shuffle as soon as it ends. Otherwise it stays on disk until a garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def _prepare(spark: SparkSession, schema: str | StructType) -> tuple[StructType, Callable[[Columns], pa.RecordBatch]]:
     """The parsed schema, and a function that gives columns its order and types."""
     supply_library(spark)

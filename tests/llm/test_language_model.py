@@ -115,6 +115,12 @@ def test_scores_do_not_depend_on_the_partitioning(spark, byte_tokenizer, monkeyp
     assert scores[0] == pytest.approx(scores[1], rel=1e-5)
 
 
+def test_training_leaves_the_settings_of_the_session_as_they_were(spark, byte_tokenizer):
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    train_language_model(encode_corpus(corpus(spark, [(1, "a few words")]), byte_tokenizer), TINY)
+    assert spark.conf.get(cleanup) == "false"
+
+
 def test_the_query_holds_out_the_ids_with_remainder_one(spark, small_data):
     docs = tuples(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id", "text")
     sizes = [(key, zlib.crc32(str(key).encode()) % 5 == 1, len(tokens(text))) for key, text in docs]
