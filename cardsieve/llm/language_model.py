@@ -27,7 +27,7 @@ from cardsieve.llm.attention import AttentionModel, AttentionSettings
 from cardsieve.llm.corpus import texts
 from cardsieve.llm.learning import Adam, Weights
 from cardsieve.llm.tokenizing import SharedTokenizer
-from cardsieve.llm.word_counts import WordCounts, vocabulary_counts
+from cardsieve.llm.word_counts import WordCounts, by_block, vocabulary_counts
 from cardsieve.llm.workers import Columns, map_slices, map_tasks, short_lived_shuffles, vector_sum
 from cardsieve.sources.scratch import materialize
 
@@ -160,8 +160,9 @@ def score_documents(corpus: EncodedCorpus, model: LanguageModel) -> DataFrame:
     blocks = corpus.blocks.select("block", "doc_ids", "held_out", "n_words", "documents", "spellings")
     layout = blocks.drop("spellings").selectExpr("*", "array(0D) AS scores", "array(0L) AS n_subwords").schema
     scored = map_slices(blocks, network_scores, layout.toNullable())
-    known = model.word_counts.for_blocks(corpus.blocks)
-    return map_tasks(scored.join(known.hint("merge"), "block", "left"), with_baseline, _SCORE_SCHEMA)
+    block_count = corpus.blocks.count()
+    known = model.word_counts.for_blocks(corpus.blocks, block_count).hint("merge")
+    return map_tasks(by_block(scored, block_count).join(known, "block", "left"), with_baseline, _SCORE_SCHEMA)
 
 
 def _subword_counts(corpus: EncodedCorpus) -> np.ndarray:

@@ -26,6 +26,7 @@ from cardsieve.sources.scratch import materialize
 
 ENTRIES_PER_BUCKET = 200_000
 BUCKETS_PER_TASK = 4
+BLOCKS_PER_TASK = 4
 
 _MULTIPLIER = 0x9E3779B1
 
@@ -62,8 +63,8 @@ class WordCounts:
         """One row per ``word``, with its ``count``."""
         return self.table.selectExpr("inline(arrays_zip(split(rtrim(string(words)), ' '), counts)) AS (word, count)")
 
-    def for_blocks(self, blocks: DataFrame) -> DataFrame:
-        """Per ``block``, a value ``known`` that ``vocabulary_counts`` unpacks. A block may lack its row."""
+    def for_blocks(self, blocks: DataFrame, block_count: int) -> DataFrame:
+        """Spread ``by_block``, a value ``known`` that ``vocabulary_counts`` unpacks. A block may lack its row."""
 
         def with_places(vocabulary: pa.RecordBatch) -> pa.RecordBatch:
             return vocabulary.set_column(1, "place", pa.array(np.arange(len(vocabulary))))
@@ -81,7 +82,12 @@ class WordCounts:
         # A bucket's counts have no block, so they sort before the blocks that ask for them.
         both = union_by_name([_dealt(blocks, self.buckets, with_places), self.table])
         answers = _per_bucket(both, self.buckets, answer, "block bigint, places binary, counts binary")
-        return answers.groupBy("block").agg(*named(known="collect_list(struct(places, counts))"))
+        return by_block(answers, block_count).groupBy("block").agg(*named(known="collect_list(struct(places, counts))"))
+
+
+def by_block(rows: DataFrame, block_count: int) -> DataFrame:
+    """Spread rows by their ``block``. The number of tasks follows the corpus, so that their size does not."""
+    return rows.repartition(_tasks(rows, block_count, BLOCKS_PER_TASK), "block")
 
 
 def vocabulary_counts(known: pa.ListScalar, size: int) -> np.ndarray:
@@ -126,11 +132,15 @@ def _per_bucket(
         for _, own in groupby(single_buckets(parts), lambda part: part["bucket"][0]):
             yield from function(own)
 
-    tasks = max(min(buckets, shuffle_partitions(rows.sparkSession)), buckets // BUCKETS_PER_TASK)
+    tasks = _tasks(rows, buckets, BUCKETS_PER_TASK)
     placed = rows.repartitionById(tasks, F.expr(f"int(bucket % {tasks})"))
     return map_tasks(placed.sortWithinPartitions("bucket", "block"), task, schema)
 
 
+def _tasks(rows: DataFrame, units: int, units_per_task: int) -> int:
+    return max(min(units, shuffle_partitions(rows.sparkSession)), units // units_per_task, 1)
+
+
 def _joined(words: pa.Array, sizes: Sequence[int]) -> pa.Array:
     return Ragged.of_bytes(words).ended_with(ord(" ")).joined(running_total(sizes)).to_binary()
 

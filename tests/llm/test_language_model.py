@@ -121,6 +121,12 @@ def test_training_leaves_the_settings_of_the_session_as_they_were(spark, byte_to
     assert spark.conf.get(cleanup) == "false"
 
 
+def test_more_blocks_are_scored_by_more_tasks(spark, byte_tokenizer):
+    encoded = encode_corpus(corpus(spark, [(key, prose(key, 9)) for key in range(48)]), byte_tokenizer, block_bytes=1)
+    plan = score_documents(encoded, train_language_model(encoded, TINY))._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"Exchange hashpartitioning\(block#\w+, (\d+)\)", plan) == ["12", "12"]
+
+
 def test_the_query_holds_out_the_ids_with_remainder_one(spark, small_data):
     docs = tuples(spark.read.parquet(f"{small_data}/documents.parquet"), "doc_id", "text")
     sizes = [(key, zlib.crc32(str(key).encode()) % 5 == 1, len(tokens(text))) for key, text in docs]
