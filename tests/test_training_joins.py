@@ -2,7 +2,9 @@
 
 import re
 
+from cardsieve.operators.boosting import BoosterSettings
 from cardsieve.operators.encoding import input_vectors, training_vocabulary
+from cardsieve.plans import training
 from cardsieve.sources.scratch import materialize
 from tests.plans import plan_of
 from tests.test_boosting import plain_users
@@ -12,3 +14,10 @@ def test_input_vectors_broadcast_no_table_of_users(spark):
     users = materialize(plain_users(spark, 50, gender="string(id % 3)"))
     plan = plan_of(input_vectors(users, materialize(training_vocabulary(users))))
     assert re.findall(r"(\w+Join) \[id_user", plan) == ["SortMergeJoin"]
+
+
+def test_reading_folded_users_broadcasts_no_folds(spark, monkeypatch):
+    monkeypatch.setattr(training, "labelled_features", lambda *_: plain_users(spark, 50, is_fraud="int(id % 2)"))
+    folded = training.folded_features(None, None, BoosterSettings())
+    assert "Exchange" not in plan_of(folded)
+    assert dict(folded.groupBy("fold").count().collect()) == dict.fromkeys(range(1, 6), 10)
