@@ -60,7 +60,7 @@ class Ledger:
         with self.store.commit():
             self.log.replace(TRANSACTIONS.conform(lines))
             if self.users is not None:
-                self.attempts.replace(clean_transactions(self.log.read()).select(*FEATURE_SOURCES))
+                self.attempts.replace(_cleaned(self.log.read()))
                 self.features.replace(materialize(feature_table(self.attempts.read(), clean_users(self.users))))
             if self.model is not None:
                 self.predictions.replace(self._predict(self.features.read()))
@@ -77,8 +77,7 @@ class Ledger:
         return DeliveryReport(compared, affected, transitions)
 
     def _refresh(self, compared: DataFrame, affected: DataFrame) -> DataFrame | None:
-        changed = clean_transactions(changed_lines(compared)).select(*FEATURE_SOURCES)
-        self.attempts.upsert(changed, deleted=moved_lines(compared))
+        self.attempts.upsert(_cleaned(changed_lines(compared)), deleted=moved_lines(compared))
         histories = materialize(self.attempts.lookup(affected))
         users = join_by_size(USERS.conform(self.users), affected, how="left_semi", spread="timestamp_reg")
         features = materialize(feature_table(histories, clean_users(users)))
@@ -101,3 +100,8 @@ class Ledger:
                 raise ValueError(f"{table.path} exists, so a delivery needs the {name}")
             if source is not None and not table.exists():
                 raise ValueError(f"The ledger was started without the {name}, so it has no {table.name} to update")
+
+
+def _cleaned(lines: DataFrame) -> DataFrame:
+    """The attempts of the lines, stored, since a table reads its new rows several times and cleaning is costly."""
+    return materialize(clean_transactions(lines).select(*FEATURE_SOURCES), compression="zstd")
