@@ -1,7 +1,10 @@
 """What reading CSV files with line breaks inside fields costs. The records are made up."""
 
+import pyarrow.parquet as pq
 import pytest
 
+from cardsieve.sources.csv_files import read_csv
+from cardsieve.sources.layouts import TRANSACTION_FILES
 from cardsieve.sources.readers import read_transactions
 from tests.plans import written_plans
 from tests.rows import session_settings, tuples
@@ -17,3 +20,10 @@ def test_records_are_numbered_without_sorting_the_lines_of_a_split(spark, tmp_pa
         assert tuples(read_transactions(spark, path), "tx_seq", "timestamp_tr") == RECORDS
     of_lines = [plan for plan in plans if "value#" in plan]
     assert of_lines and not any("Window" in plan for plan in of_lines)
+
+
+def test_scratch_copies_of_lines_and_records_are_tightly_compressed(spark, tmp_path):
+    path = write_csv(tmp_path / "log.csv", ["tx_seq", "timestamp_tr", "id_user"], *RECORDS)
+    files = read_csv(spark, path, TRANSACTION_FILES).inputFiles() + read_transactions(spark, path).inputFiles()
+    stored = [pq.read_metadata(file.removeprefix("file://")) for file in files]
+    assert {own.row_group(0).column(0).compression for own in stored if own.num_rows} == {"ZSTD"}
