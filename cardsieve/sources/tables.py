@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that change together under one commit marker.
 
-A change to a ``Table`` rewrites the partitions that it touches, by an anti-join and a union, into the folder of its
+A change to a ``Table`` rewrites the partitions that it touches, in one shuffle, into the folder of its
 commit. All other partitions keep their files. A ``History`` is only ever appended to. Each commit notes which folder
 holds each partition, so a reader sees either the old or the new state of all tables.
 
@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from copy import deepcopy
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from cardsieve.operators.skew import join_by_size
 from cardsieve.settings import partition_rows, shuffle_partitions
 from cardsieve.sources.commits import commit_number, committed_names, publishing
 from cardsieve.sources.filesystem import OwnFolder, SharedPath
+from cardsieve.sources.layouts import union_by_name
 
 # Bounds the note of a commit. The partitions of a still larger table hold several files.
 MAX_PARTITIONS = 2**16
@@ -33,6 +34,8 @@ KEPT_COMMITS = 20
 # A write of few partitions is still shared among tasks, but not in pieces smaller than this.
 _LEAST_ROWS_PER_TASK = 25_000
 
+_OLD, _NEW, _GONE = range(3)
+
 
 class Store:
     """A folder of tables, for one writer at a time."""
@@ -142,13 +145,16 @@ class _Partitioned:
     def _partitions_for(self, rows: int) -> int:
         return min(1 << self._files_for(rows).bit_length() - 1, MAX_PARTITIONS)
 
-    def _write(self, rows: DataFrame, at_most: int, partitions: int) -> tuple[OwnFolder, int]:
-        """Write to the open commit's folder, and count. Tasks get ranges of rows, so a hot partition gets many."""
-        folder, written = OwnFolder(self.store.spark, f"{self.path}/_commit={self.store.open_commit}"), Observation()
+    def _arranged(self, rows: DataFrame, at_most: int, partitions: int) -> DataFrame:
+        """Add ``_partition`` and give the tasks ranges of rows, so that a hot partition gets many."""
         marked = rows.selectExpr("*", f"{partitions} + {self._remainder(partitions)} AS _partition")
-        order = ["_partition", *self._order]
         tasks = min(at_most // _LEAST_ROWS_PER_TASK, shuffle_partitions(self.store.spark))
-        ordered = marked.repartitionByRange(max(tasks, self._files_for(at_most)), *order).sortWithinPartitions(*order)
+        return marked.repartitionByRange(max(tasks, self._files_for(at_most)), "_partition", *self._order)
+
+    def _write(self, arranged: DataFrame) -> tuple[OwnFolder, int]:
+        """Write to the open commit's folder, and count."""
+        folder, written = OwnFolder(self.store.spark, f"{self.path}/_commit={self.store.open_commit}"), Observation()
+        ordered = arranged.sortWithinPartitions("_partition", *self._order)
         ordered.observe(written, F.count("*").alias("rows")).write.parquet(folder.path, "append", "_partition")
         return folder, written.get["rows"]
 
@@ -178,22 +184,39 @@ class Table(_Partitioned):
             blank = {"schema": rows.schema.jsonValue(), "rows": 0, "partitions": 1, "commit_of": {}}
             state = self.store.tables.setdefault(self.name, blank)
             partitions = max(self._partitions_for(state["rows"] + added), state["partitions"])
-            touched = self._partitions_of(gone) if partitions == state["partitions"] else set(state["commit_of"])
+            keeps_layout = state["commit_of"] and partitions == state["partitions"]
+            touched = self._partitions_of(gone) if keeps_layout else set(state["commit_of"])
             untouched = {number: commit for number, commit in state["commit_of"].items() if number not in touched}
             old = self._scan(touched)
             old_rows = old.count() if untouched else state["rows"]
-            merged = old.join(gone, self.keys, "left_anti").select(old["*"]).unionByName(rows, allowMissingColumns=True)
-            folder, new_rows = self._write(merged, old_rows + added, partitions)
+            if old_rows:
+                arranged = self._replacing(old, gone, rows, old_rows + added, partitions)
+            else:
+                arranged = self._arranged(union_by_name([old, rows]), added, partitions)
+            folder, new_rows = self._write(arranged)
 
             filled = [name.removeprefix("_partition=") for name in folder.children() if name.startswith("_partition=")]
             self.store.remember_own(self.name, folder, filled)
             state |= {
-                "schema": merged.schema.jsonValue(),
+                "schema": arranged.drop("_partition").schema.jsonValue(),
                 "rows": state["rows"] - old_rows + new_rows,
                 "partitions": partitions,
                 "commit_of": untouched | dict.fromkeys(filled, self.store.open_commit),
             }
 
+    def _replacing(self, old: DataFrame, gone: DataFrame, new: DataFrame, at_most: int, partitions: int) -> DataFrame:
+        """The new rows and the old ones whose keys are not ``gone``, arranged.
+
+        The keys travel in the shuffle that arranges the rows. An anti-join would move the old rows a second time.
+        """
+        matching = gone.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
+        marked = union_by_name(
+            rows.withColumn("_role", F.lit(role)) for rows, role in ((old, _OLD), (new, _NEW), (matching, _GONE))
+        )
+        is_gone = F.max("_role").over(Window.partitionBy("_partition", *self.keys)) == _GONE
+        judged = self._arranged(marked, at_most, partitions).withColumn("_is_gone", is_gone)
+        return judged.where(f"_role = {_NEW} OR NOT _is_gone").drop("_role", "_is_gone")
+
     def _scan(self, partitions: set[str] | None) -> DataFrame:
         state = self._state()
         numbers = state["commit_of"].keys() if partitions is None else state["commit_of"].keys() & partitions
@@ -209,7 +232,7 @@ class History(_Partitioned):
         added = rows.count()
         partitions = self._partitions_for(added)
         with self.store.commit():
-            self._write(rows, added, partitions)
+            self._write(self._arranged(rows, added, partitions))
             most = max(partitions, self._state()["partitions"]) if self.exists() else partitions
             self.store.tables[self.name] = {"schema": rows.schema.jsonValue(), "partitions": most}
 
