@@ -33,8 +33,9 @@ class RecentActivity(LiveTable):
         return clean_transactions(lines).select("id_user", *self._KEPT)
 
     def changed_rows(self, batch: DataFrame) -> DataFrame:
-        candidates = materialize(last_attempts(batch, max(RECENT_COUNTS)).drop("order_from_end"))
+        candidates = batch
         if self.table.exists():
+            candidates = materialize(batch, compression="zstd")
             kept = self.table.lookup(candidates).selectExpr("id_user", "inline(last_attempts)")
             candidates = candidates.unionByName(kept)
         family = recent_activity_family() + Family({"last_attempts": f"collect_list(struct({', '.join(self._KEPT)}))"})
