@@ -2,10 +2,19 @@
 
 import re
 
+from cardsieve.operators.boosting import fit_classifier
 from cardsieve.queries.data_folder import DataFolder
-from tests.plans import plan_of
+from tests.plans import plan_of, written_plans
+from tests.test_boosting import WHOLE, plain_users
 
 
 def test_features_broadcast_no_profiles(spark, made_up_data):
     plan = plan_of(DataFolder(spark, made_up_data).labelled_features())
     assert re.findall(r"(\w+Join) \[id_user", plan) == ["SortMergeJoin"]
+
+
+def test_naming_the_splits_broadcasts_no_vocabulary(spark, monkeypatch):
+    users = plain_users(spark, 80, gender="string(id % 4)", is_fraud="int(id % 4 = 2)")
+    plans = written_plans(monkeypatch)
+    assert fit_classifier(users, WHOLE).forest.inputs == ["gender_2"]
+    assert re.findall(r"(\w+Join) \[column_pos", plans[-1]) == ["SortMergeJoin"]
