@@ -31,3 +31,16 @@ def test_resident_users_grow_the_trees_of_plain_histograms():
         block.advance(margins, fit, expected[-1:], STARTS)
     assert np.array_equal(list(ResidentUsers(block, STARTS).boost(fit, [])), expected)
     assert np.array_equal(list(ResidentUsers(block, STARTS).boost(fit, expected[:2])), expected[2:])
+
+
+def test_the_side_with_fewer_users_is_summed_even_if_it_weighs_more(monkeypatch):
+    resident, sizes = ResidentUsers(mixed_block(2000), STARTS), []
+    histogram = resident.groups.histogram
+
+    def counted(pairs, users=None):
+        sizes.append(len(pairs if users is None else users))
+        return histogram(pairs, users)
+
+    monkeypatch.setattr(resident.groups, "histogram", counted)
+    list(resident.boost(Fit(BoosterSettings(1, 2, row_sample=1), 50.0), []))
+    assert len(sizes) == 2 and sizes[1] < sizes[0] / 2
