@@ -1,5 +1,7 @@
 """How much work boosting does for the same trees. The users are made up."""
 
+import cProfile
+
 import numpy as np
 
 from cardsieve.operators.resident_users import ResidentUsers
@@ -44,3 +46,11 @@ def test_the_side_with_fewer_users_is_summed_even_if_it_weighs_more(monkeypatch)
     monkeypatch.setattr(resident.groups, "histogram", counted)
     list(resident.boost(Fit(BoosterSettings(1, 2, row_sample=1), 50.0), []))
     assert len(sizes) == 2 and sizes[1] < sizes[0] / 2
+
+
+def test_the_search_for_a_split_takes_few_calls():
+    cells, sums = np.array([0, 1, MAX_BINS, MAX_BINS + 1]), np.array([1 + 9j, -1 + 9j, 5 + 8j, -5 + 10j])
+    profile = cProfile.Profile()
+    _, cell, right = profile.runcall(Fit(BoosterSettings(), 1.0).best_split, cells, sums, np.complex128(18j))
+    assert (cell, right) == (MAX_BINS + 1, -5 + 10j)
+    assert sum(entry.callcount for entry in profile.getstats()) < 40
