@@ -4,6 +4,7 @@ import re
 
 from cardsieve.operators.boosting import fit_classifier
 from cardsieve.queries.data_folder import DataFolder
+from cardsieve.queries.training import training_vectors
 from tests.plans import plan_of, written_plans
 from tests.test_boosting import WHOLE, plain_users
 
@@ -18,3 +19,9 @@ def test_naming_the_splits_broadcasts_no_vocabulary(spark, monkeypatch):
     plans = written_plans(monkeypatch)
     assert fit_classifier(users, WHOLE).forest.inputs == ["gender_2"]
     assert re.findall(r"(\w+Join) \[column_pos", plans[-1]) == ["SortMergeJoin"]
+
+
+def test_no_step_from_the_raw_files_to_the_vectors_broadcasts_users(spark, made_up_data, monkeypatch):
+    plans = written_plans(monkeypatch)
+    plans.append(plan_of(training_vectors(spark, made_up_data)))
+    assert re.findall(r"(\w+Join) \[id_user", "".join(plans)) == ["SortMergeJoin"] * 2
