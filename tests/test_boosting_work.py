@@ -1,9 +1,11 @@
 """How much work boosting does for the same trees. The users are made up."""
 
 import cProfile
+from types import SimpleNamespace
 
 import numpy as np
 
+from cardsieve.operators import boosting
 from cardsieve.operators.resident_users import ResidentUsers
 from cardsieve.operators.tree_growth import MAX_BINS, Block, BoosterSettings, Fit
 
@@ -54,3 +56,11 @@ def test_the_search_for_a_split_takes_few_calls():
     _, cell, right = profile.runcall(Fit(BoosterSettings(), 1.0).best_split, cells, sums, np.complex128(18j))
     assert (cell, right) == (MAX_BINS + 1, -5 + 10j)
     assert sum(entry.callcount for entry in profile.getstats()) < 40
+
+
+def test_many_fits_get_as_few_tasks_as_hold_their_users(spark, monkeypatch):
+    matrix, tasks = SimpleNamespace(spark=spark, users=2_000_000, class_sizes=lambda _: (1_500_000, 100_000)), []
+    monkeypatch.setattr(boosting, "simultaneous_tasks", lambda _: 12)
+    monkeypatch.setattr(boosting, "grow_in_step", lambda *given: tasks.append(given[3]) or [])
+    boosting.grow(matrix, [Fit(BoosterSettings(seed=seed), 1.0) for seed in range(20)])
+    assert tasks == [2] * 18 + [6] * 2
