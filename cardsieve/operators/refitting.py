@@ -11,7 +11,7 @@ from cardsieve.operators.folds import positive_weight
 from cardsieve.operators.model import FraudModel
 from cardsieve.operators.scoring import model_inputs
 from cardsieve.operators.tree_growth import BoosterSettings, loss_pairs
-from cardsieve.sources.array_tables import ArrayTable, Bundle
+from cardsieve.sources.array_tables import ArrayTable, Bundle, small_batches
 
 # The users' margins are stored after every so many trees. In between, tasks add up the latest leaf values again.
 TREES_PER_MARGINS = 32
@@ -29,25 +29,34 @@ def refit_model(
     spark, forest = labelled.sparkSession, model.service_forest
     table = model.in_service().trees.toArrow().sort_by("round_no")
     trees = table.to_pylist()
+    leaf_type = np.min_scalar_type(max((len(tree["nodes"]) for tree in trees), default=0))
 
-    def walk(users: pa.RecordBatch) -> Bundle:
+    def walk(users: pa.RecordBatch) -> pa.RecordBatch:
         leaves = np.hstack([forest.leaves(block) for _, block in forest.blocks(users["numbers"], users["indicators"])])
+        lists = pa.ListArray.from_arrays(np.arange(len(users) + 1) * len(leaves), leaves.T.ravel().astype(leaf_type))
+        return pa.record_batch({"leaves": lists, "is_fraud": users["is_fraud"]})
+
+    def by_tree(users: pa.RecordBatch) -> Bundle:
+        leaves = np.ascontiguousarray(users["leaves"].flatten().to_numpy().reshape(len(users), -1).T)
         return {"leaves": leaves, "labels": users["is_fraud"].to_numpy(), "margins": np.zeros(len(users))}
 
     def count_labels(bundles: Iterator[Bundle]) -> Iterator[dict]:
         return ({"label": [0, 1], "users": np.bincount(bundle["labels"], minlength=2)} for bundle in bundles)
 
-    stored = ArrayTable.of(labelled.where("is_fraud IN (0, 1)").select("is_fraud", *model_inputs(labelled)), walk)
-    sizes = dict(stored.scan(count_labels, "label int, users bigint").groupBy("label").sum("users").collect())
-    weight, latest, reached = positive_weight(sizes.get(0, 0), sizes.get(1, 0)), [], []
-    for tree in trees:
-        if len(latest) == TREES_PER_MARGINS:
-            stored, latest = _with_margins_stored(stored, latest), []
-        users, gradients, hessians = _summed_upwards(tree["nodes"], _leaf_sums(stored, latest, weight, tree["nodes"]))
-        latest.append(settings.node_values(gradients + 1j * hessians))
-        reached.append(users.astype(np.int64))
-        for node, value in zip(tree["nodes"], latest[-1]):
-            node["node_value"] = value
+    inputs = labelled.where("is_fraud IN (0, 1)").select("is_fraud", *model_inputs(labelled))
+    with small_batches(spark):
+        stored = ArrayTable.of(inputs, by_tree, condense=walk)
+        sizes = dict(stored.scan(count_labels, "label int, users bigint").groupBy("label").sum("users").collect())
+        weight, latest, reached = positive_weight(sizes.get(0, 0), sizes.get(1, 0)), [], []
+        for tree in trees:
+            if len(latest) == TREES_PER_MARGINS:
+                stored, latest = _with_margins_stored(stored, latest), []
+            in_leaves = _leaf_sums(stored, latest, weight, tree["nodes"])
+            users, gradients, hessians = _summed_upwards(tree["nodes"], in_leaves)
+            latest.append(settings.node_values(gradients + 1j * hessians))
+            reached.append(users.astype(np.int64))
+            for node, value in zip(tree["nodes"], latest[-1]):
+                node["node_value"] = value
     stored.discard()
 
     facts = {**model.settings, "positive_weight": weight, "training_users": sum(sizes.values())}
